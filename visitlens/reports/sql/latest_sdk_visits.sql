@@ -1,0 +1,11 @@
+-- The first ten visits to newer food-service brands on the top Android SDK of any January.
+with top_version as (
+    select max(sdk_version) as sdk_version from visits where platform = 2 and month(visit_date) = 1
+),
+new_brands as (from brands where vertical = 'Food Service' and date_added > date '2018-01-01')
+select v.*, b.* exclude (brand)
+from visits v
+join new_brands b on b.brand = v.brand
+semi join top_version t on t.sdk_version = v.sdk_version
+order by all nulls last
+limit 10

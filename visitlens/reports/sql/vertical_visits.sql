@@ -1,0 +1,6 @@
+-- The first ten food-service visits, with brand details.
+select v.*, b.* exclude (brand)
+from visits v
+join brands b on b.brand = v.brand and b.vertical = 'Food Service'
+order by all nulls last
+limit 10

@@ -1,0 +1,7 @@
+-- The first ten food-service visits stored under a month after January 2018.
+with later as (from visits where visit_month > date '2018-01-01')
+select v.*, b.* exclude (brand)
+from later v
+join brands b on b.brand = v.brand and b.vertical = 'Food Service'
+order by all nulls last
+limit 10
