@@ -6,13 +6,16 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from visitlens.catalog import Job, sql_definition
+from visitlens.sources import files
 from visitlens.sources.schemas import SCHEMAS
 
 _ARROW_TYPES = {
@@ -166,6 +169,19 @@ def assert_matches_sql(result: DataFrame, job: Job, data_dir: str) -> int:
     return len(found)
 
 
+def page_rank_by_algebra(edges: list[tuple], damping: float = 0.85) -> dict:
+    """The exact PageRank of edges (source, target, weight), from the walk's balance equations."""
+    nodes = sorted({node for edge in edges for node in edge[:2]})
+    place = {node: number for number, node in enumerate(nodes)}
+    walk = np.zeros((len(nodes), len(nodes)))
+    for source, target, weight in edges:
+        walk[place[source], place[target]] += weight
+    walk[walk.sum(axis=1) == 0] = 1
+    walk /= walk.sum(axis=1, keepdims=True)
+    jumps = np.full(len(nodes), (1 - damping) / len(nodes))
+    return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - damping * walk.T, jumps)))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
@@ -182,6 +198,26 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at_commit(number: int, *, after: bool = False) -> Iterator[None]:
+    """Stop a job just before, or ``after``, its ``number``-th change to a stored table."""
+    publish, commits = files.publish_text, itertools.count(1)
+
+    def publish_or_stop(spark: SparkSession, path: str, text: str) -> None:
+        is_fatal = next(commits) == number
+        if after or not is_fatal:
+            publish(spark, path, text)
+        if is_fatal:
+            raise Stopped(path)
+
+    with mock.patch.object(files, "publish_text", publish_or_stop):
+        yield
+
+
 def executed_plan(result: DataFrame) -> str:
     """Run a query and return the plan that adaptive execution settled on."""
     result.collect()

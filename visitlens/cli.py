@@ -44,7 +44,7 @@ def _add_job(commands: argparse._SubParsersAction, job: Job) -> None:
             help=None if required else "default: %(default)s",
         )
     command.add_argument("--export", metavar="FOLDER", help="write the result to this new folder")
-    command.add_argument("--format", choices=EXPORT_OPTIONS, default="parquet", help="of the export")
+    command.add_argument("--format", choices=EXPORT_OPTIONS, default="parquet", help="for --export")
 
 
 def build_parser() -> argparse.ArgumentParser:

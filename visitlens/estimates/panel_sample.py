@@ -29,7 +29,12 @@ def sample_users(visits: DataFrame, one_in: int = 10, seed: int = 0) -> DataFram
 
 
 def panel_user_sample(
-    spark: SparkSession, data_dir: str, *, one_in: int = 10, seed: int = 0, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    one_in: int = 10,
+    seed: int = 0,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Draw a part of the panel balanced by app, and store those users' visits with weights."""
     folder = output_folder(spark, out_dir)

@@ -76,7 +76,8 @@ def audience_overlap(visits: DataFrame, brand_list: DataFrame) -> DataFrame:
 def dwell_quantiles(raw_visits: DataFrame, filtered_visits: DataFrame) -> DataFrame:
     """The 10th, 50th and 95th percentile of known dwell times per brand and outcome."""
     percents = (10, 50, 95)
-    quantiles = F.percentile_approx("dwell_seconds", [p / 100 for p in percents], _QUANTILE_ACCURACY)
+    fractions = [percent / 100 for percent in percents]
+    quantiles = F.percentile_approx("dwell_seconds", fractions, _QUANTILE_ACCURACY)
     return (
         all_stops(raw_visits, filtered_visits)
         .where(F.col("dwell_seconds") >= 0)

@@ -1,13 +1,16 @@
 """Forecasts of weekly brand visits.
 
 One brand's weeks are noisy, and most of their movement is the panel growing. So the forecast is
-top-down: the total of all brands follows a damped trend, and each brand takes its exponentially
-weighted share of it. Every term is a weighted sum of weekly counts, so it is one aggregation.
+top-down: the total of all brands follows a damped trend, and each brand takes a share of it.
+
+A brand's share starts from its exponentially weighted history, which steadies small brands. It
+moves towards the share of the last four weeks as far as the gap between the two exceeds counting
+noise (James-Stein shrinkage), so a large brand's real changes are followed at once.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.functions.measures import sum_if
@@ -17,11 +20,10 @@ from visitlens.sources.workspace import checkpointed
 
 FIRST_FORECAST_WEEK = date(2019, 11, 4)
 
-_SHARE_HALF_LIFE_WEEKS = 8
-_LEVEL_WEEKS = 2  # the level is the mean of this many last weeks
-_TREND_WEEKS = 4  # the trend compares two means of this many weeks ...
-_TREND_GAP_WEEKS = 8  # ... that lie this far apart
+_BLOCK_WEEKS = 4  # level and trend come from the last three blocks of this many weeks
 _TREND_DAMPING = 0.5
+_SHARE_HALF_LIFE_WEEKS = 8
+_DISPERSION = 2  # variance of a count over its mean; above 1 because users come back
 
 
 def forecast_weeks(weekly: DataFrame, first_week: date, weeks: int = 4) -> DataFrame:
@@ -33,33 +35,32 @@ def forecast_weeks(weekly: DataFrame, first_week: date, weeks: int = 4) -> DataF
     if first_week.weekday() != 0:
         raise ValueError(f"first_week must be a Monday, got {first_week}")
     age = F.datediff(F.lit(first_week), "visit_week") / 7 - 1
-
-    def mean_of(count: int, weeks_ago: int = 0) -> Column:
-        return sum_if(age.between(weeks_ago, weeks_ago + count - 1), "visits") / count
+    last, middle, first = (sum_if(F.floor(age / _BLOCK_WEEKS) == n, "visits") for n in range(3))
+    history = [
+        F.sum(F.col("visits") * F.pow(0.5, age / _SHARE_HALF_LIFE_WEEKS)).alias("weight"),
+        last.alias("recent"),
+    ]
+    # The median of both steps and 0: growth is carried on only as far as both steps show it.
+    growth = F.sort_array(F.array(last - middle, middle - first, F.lit(0)))[1].alias("growth")
 
     past = weekly.where(F.col("visit_week") < first_week)
-    weight = F.sum(F.col("visits") * F.pow(0.5, age / _SHARE_HALF_LIFE_WEEKS)).alias("weight")
-    trend = (mean_of(_TREND_WEEKS) - mean_of(_TREND_WEEKS, _TREND_GAP_WEEKS)) / _TREND_GAP_WEEKS
-    has_trend = F.max(age) >= _TREND_GAP_WEEKS + _TREND_WEEKS - 1
-    total = past.agg(
-        F.struct(
-            weight,
-            mean_of(_LEVEL_WEEKS).alias("level"),
-            F.when(has_trend, trend).otherwise(0.0).alias("trend"),
-        )
-    ).scalar()
+    total = past.agg(F.struct(*history, growth)).scalar()
+    blocks_ahead = (F.col("ahead") + (_BLOCK_WEEKS + 1) / 2) / _BLOCK_WEEKS
+    all_brands = (total["recent"] + _TREND_DAMPING * total["growth"] * blocks_ahead) / _BLOCK_WEEKS
 
-    weeks_from_level = F.col("ahead") + (_LEVEL_WEEKS + 1) / 2
-    all_brands = total["level"] + _TREND_DAMPING * total["trend"] * weeks_from_level
-    forecast = F.try_divide(F.col("weight"), total["weight"]) * all_brands
+    expected = total["recent"] * F.try_divide(F.col("weight"), total["weight"])
+    surprise = F.col("recent") - expected
+    noise = _DISPERSION * F.greatest(expected, F.lit(1))
+    trust = F.greatest(1 - F.try_divide(noise, surprise * surprise), F.lit(0))
+    share = F.try_divide(expected + trust * surprise, total["recent"])
     return (
         past.groupBy("brand")
-        .agg(weight)
+        .agg(*history)
         .withColumn("ahead", F.explode(F.lit(list(range(weeks)))))
         .select(
             "brand",
             F.date_add(F.lit(first_week), F.col("ahead") * 7).alias("visit_week"),
-            F.greatest(forecast, F.lit(0.0)).alias("forecast_visits"),
+            F.greatest(share * all_brands, F.lit(0.0)).alias("forecast_visits"),
         )
     )
 

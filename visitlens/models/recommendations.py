@@ -62,7 +62,8 @@ def fit_brand_model(
         histories = histories.withColumn("items", kept)
 
     pairs = pair_counts(histories).toArrow()
-    first, second = pc.index_in(pc.list_flatten(pairs["items"]), modelled).to_numpy().reshape(-1, 2).T
+    positions = pc.index_in(pc.list_flatten(pairs["items"]), modelled)
+    first, second = positions.to_numpy().reshape(-1, 2).T
     shared = np.diag(visitors[: len(modelled)] + _RIDGE)
     shared[first, second] = shared[second, first] = pairs["baskets"].to_numpy()
     inverse = np.linalg.inv(shared)

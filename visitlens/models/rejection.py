@@ -69,7 +69,11 @@ def score_stops(stops: DataFrame, model_path: str) -> DataFrame:
 
 
 def visit_rejection_model(
-    spark: SparkSession, data_dir: str, *, scored_from: date = SCORED_FROM, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    scored_from: date = SCORED_FROM,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Score recent stops by their chance of rejection, learned from the filter's past decisions.
 

@@ -15,16 +15,19 @@ SEGMENTS = 6
 MIN_VISITS = 10
 
 
-def market_profiles(visits: DataFrame, brands: DataFrame, min_visits: int = MIN_VISITS) -> DataFrame:
+def market_profiles(
+    visits: DataFrame, brands: DataFrame, min_visits: int = MIN_VISITS
+) -> DataFrame:
     """Each user's ``profile``: their fraction of visits in each market, in order of its name.
 
     A brand counts towards its smallest market, and users need ``min_visits`` such visits.
     """
-    homes = brands.where(known("brand", "market")).groupBy("brand").agg(F.min("market").alias("market"))
+    placed = brands.where(known("brand", "market"))
+    homes = placed.groupBy("brand").agg(F.min("market").alias("market"))
     markets = homes.agg(F.sort_array(F.collect_set("market"))).scalar()
     profile = F.transform(
         "markets",
-        lambda market: F.coalesce(F.try_element_at("by_market", market), F.lit(0)) / F.col("visits"),
+        lambda name: F.coalesce(F.try_element_at("by_market", name), F.lit(0)) / F.col("visits"),
     )
     return (
         attach(visits.where(known("user_id")), homes, "brand", "inner")
@@ -47,7 +50,10 @@ def segment_users(profiles: DataFrame, segments: int = SEGMENTS, seed: int = 0)
     if points.isEmpty():
         assigned = points.withColumn("segment", F.lit(0))
     else:
-        kmeans = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment")
+        # The block solver fails when there are fewer distinct profiles than segments.
+        kmeans = KMeans(
+            k=segments, seed=seed, maxIter=50, tol=1e-3, solver="row", predictionCol="segment"
+        )
         assigned = kmeans.fit(points).transform(points)
     means = assigned.groupBy("segment").agg(
         vector_to_array(Summarizer.mean(F.col("features"))).alias("mean")

@@ -26,9 +26,9 @@ from visitlens.defaults import AS_OF
 from visitlens.functions.dates import each_month_from, month_number, month_of, month_start
 from visitlens.functions.daysets import distinct_days
 from visitlens.functions.measures import known, sum_if
-from visitlens.operators.joins import keep_matching
+from visitlens.operators.joins import attach
 from visitlens.sources.tables import read_tables
-from visitlens.sources.workspace import checkpointed
+from visitlens.sources.workspace import materialized
 
 SPAN_MONTHS = 3
 MIN_RATIO = 1.25
@@ -137,7 +137,9 @@ def _lasting_shifts(
     is_far = F.greatest(*rate.values()) >= min_ratio * F.least(*rate.values())
     strength = F.struct(F.abs("z_score"), "shift_month")
     nearby = (
-        Window.partitionBy("brand").orderBy(month_number("shift_month")).rangeBetween(1 - span, span - 1)
+        Window.partitionBy("brand")
+        .orderBy(month_number("shift_month"))
+        .rangeBetween(1 - span, span - 1)
     )
     return (
         _around_shifts(monthly, span)
@@ -164,14 +166,19 @@ def _like_for_like_changes(
 ) -> DataFrame:
     """Per shift, the array ``changes``: five log rate ratios with ever more held equal."""
     depths = range(len(_HELD_EQUAL) + 1)
-    held = (F.when(F.col("depth") > n, F.col(name)).alias(name) for n, name in enumerate(_HELD_EQUAL))
+    held = (
+        F.when(F.col("depth") > place, F.col(name)).alias(name)
+        for place, name in enumerate(_HELD_EQUAL)
+    )
     stratum = F.struct("depth", *held).alias("stratum")
 
     def by_stratum(monthly: DataFrame, key: list[str], *measures: str) -> DataFrame:
+        month = each_month_from("shift_month", range(-span, span))
+        compared = shifts.select(*key, "shift_month").distinct().withColumn("month", month)
         return (
-            keep_matching(_around_shifts(monthly, span), shifts, key)
+            attach(monthly, compared, [*key, "month"], "inner")
             .withColumn("depth", F.explode(F.lit(list(depths))))
-            .groupBy(*key, stratum)
+            .groupBy(*key, "shift_month", stratum)
             .agg(*_sums_by_side(*measures))
         )
 
@@ -185,8 +192,8 @@ def _like_for_like_changes(
 
     changes = F.array(change("visits", 0), *(change("stops", depth) for depth in depths))
     return (
-        by_stratum(stops, _SHIFT, "visits", "stops")
-        .join(by_stratum(exposure, ["shift_month"], "days"), ["shift_month", "stratum"])
+        by_stratum(stops, ["brand"], "visits", "stops")
+        .join(by_stratum(exposure, [], "days"), ["shift_month", "stratum"])
         .groupBy(*_SHIFT)
         .agg(changes.alias("changes"))
     )
@@ -208,13 +215,15 @@ def explain_shifts(
     neighbouring months that qualify, the clearest is kept. The cause is the effect that pushes
     hardest in the direction of the shift, and the shift ``is_real`` if that is demand.
     """
-    exposure = checkpointed(user_exposure(visits, user_days).where(F.col("month") < month_start(as_of)))
-    stops = checkpointed(_user_stops(visits, filtered_visits, exposure))
-    shifts = checkpointed(_lasting_shifts(stops, exposure, span, min_ratio, min_z_score))
+    is_full_month = F.col("month") < month_start(as_of)
+    exposure = materialized(user_exposure(visits, user_days).where(is_full_month))
+    stops = materialized(_user_stops(visits, filtered_visits, exposure))
+    shifts = materialized(_lasting_shifts(stops, exposure, span, min_ratio, min_z_score))
 
     remaining = [F.col("changes")[step] for step in range(len(_CAUSES))] + [F.lit(0.0)]
     effects = {
-        f"{cause}_effect": remaining[step] - remaining[step + 1] for step, cause in enumerate(_CAUSES)
+        f"{cause}_effect": remaining[step] - remaining[step + 1]
+        for step, cause in enumerate(_CAUSES)
     }
     pushes = (
         F.struct((F.col(effect) * F.signum("z_score")).alias("push"), F.lit(cause).alias("cause"))

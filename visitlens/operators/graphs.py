@@ -1,35 +1,35 @@
 """Connected components and PageRank, as iterated joins with reliable checkpoints."""
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitlens.operators.joins import attach
-from visitlens.sources.workspace import checkpointed
+from visitlens.sources.workspace import checkpointed, materialized
 
 _STEPS_PER_CHECKPOINT = 6
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Group the nodes of undirected links ``(source, target)``.
+    """Group the integer nodes of undirected links ``(source, target)``.
 
     Returns ``(node, component, size)`` for each node that is linked to another one, where
     ``component`` is the smallest node of its group.
 
     The method is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): each node merges
-    into whichever of itself and its neighbours has the smallest hash. The graph shrinks by a
-    constant factor each time, so even one long chain takes a logarithmic number of passes, and
-    a finished group costs nothing in later ones.
+    into the nearby node with the smallest hash. The graph shrinks by a constant factor each time,
+    so even one long chain takes a logarithmic number of passes, and a finished group costs
+    nothing in later ones.
     """
-    reverse = links.select(F.col("target").alias("source"), F.col("source").alias("target"))
-    edges = _simple_edges(links.select("source", "target").unionByName(reverse))
+    edges = _simple_edges(links)
     merges = [_choose_leaders(edges, seed=0)]
     while not (edges := _contract(edges, merges[-1])).isEmpty():
         merges.append(_choose_leaders(edges, seed=len(merges)))
 
     leaders = merges.pop()
     for earlier in reversed(merges):
-        later = leaders.select(F.col("node").alias("leader"), F.col("leader").alias("final"))
-        leaders = attach(earlier, later, "leader").select(
+        leaders = earlier.join(leaders.toDF("leader", "final"), "leader", "left").select(
             "node", F.coalesce("final", "leader").alias("leader")
         )
     leaders = checkpointed(leaders)
@@ -40,20 +40,47 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
-    return checkpointed(edges.where(F.col("source") != F.col("target")).distinct())
+    """The distinct edges between different nodes, each in one direction."""
+    lower, upper = (end("source", "target").cast("long") for end in (F.least, F.greatest))
+    proper = edges.where(F.col("source") != F.col("target"))
+    return checkpointed(proper.select(lower.alias("source"), upper.alias("target")).distinct())
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def ticket(column: str):
-        return F.struct(F.xxhash64(F.lit(seed), column).alias("hash"), F.col(column).alias("node"))
+    """Each ``node`` and its ``leader``: the smallest hash that one batch of edges connects it to.
 
-    winner = F.min(F.least(ticket("source"), ticket("target")))
-    return edges.groupBy(F.col("source").alias("node")).agg(winner["node"].alias("leader"))
+    That covers at least its neighbours. Once the graph has shrunk to a few batches it covers long
+    paths too, which saves the last passes.
+    """
+
+    def leaders_in_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
+        nodes = np.concatenate([batch["source"], batch["target"]])
+        hashes = np.concatenate([batch["source_hash"], batch["target_hash"]])
+        nodes, first_seen, ends = np.unique(nodes, return_index=True, return_inverse=True)
+        by_hash = np.argsort(hashes[first_seen])
+        ends = np.argsort(by_hash)[ends].reshape(2, -1)
+
+        parent = np.arange(len(nodes))
+        while np.any((roots := parent[ends])[0] != roots[1]):
+            np.minimum.at(parent, roots.max(axis=0), roots.min(axis=0))
+            while np.any(parent != parent[parent]):
+                parent = parent[parent]
+        return pa.record_batch({"node": nodes[by_hash], "leader": nodes[by_hash][parent]})
+
+    def hashed(column: str) -> Column:
+        return F.xxhash64(F.lit(seed), column)
+
+    return materialized(
+        edges.withColumns({"source_hash": hashed("source"), "target_hash": hashed("target")})
+        .mapInArrow(lambda batches: map(leaders_in_batch, batches), "node long, leader long")
+        .groupBy("node")
+        .agg(F.min_by("leader", hashed("leader")).alias("leader"))
+    )
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("source", "target"):
-        merged = attach(edges, leaders.withColumnRenamed("node", end), end, "inner")
+        merged = edges.join(leaders.withColumnRenamed("node", end), end)
         edges = merged.withColumn(end, F.col("leader")).drop("leader")
     return _simple_edges(edges)
 
@@ -66,7 +93,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4)
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
-    walk = checkpointed(_transitions(edges))
+    walk = materialized(_transitions(edges))
     scores = walk.select(F.col("target").alias("node")).distinct().withColumn("score", F.lit(1.0))
 
     # Scores are scaled to average 1. If a step moves none by more than e * (1 - damping), each
@@ -96,8 +123,9 @@ def _transitions(edges: DataFrame) -> DataFrame:
     nodes = edges.select(F.explode(F.array("source", "target")).alias("source")).distinct()
     extra = F.lit(None).cast(edges.schema["source"].dataType)
     node_count = nodes.agg(F.count("*")).scalar()
+    dead_ends = nodes.join(outflow, "source", "left_anti")
     return (
-        followed.union(nodes.join(outflow, "source", "left_anti").select("source", extra, F.lit(1.0)))
+        followed.union(dead_ends.select("source", extra, F.lit(1.0)))
         .union(nodes.select(extra, "source", F.try_divide(F.lit(1.0), node_count)))
         .union(nodes.select("source", "source", F.lit(0.0)))
         .union(edges.sparkSession.range(1).select(extra, extra, F.lit(0.0)))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from visitlens.functions.measures import total_within
 from visitlens.sources.workspace import checkpointed
 
-_SWEEPS_PER_CHECKPOINT = 5
+_SWEEPS_PER_CHECKPOINT = 10
+_FEW_CELLS = 10_000  # up to this many cells stay in one partition, which saves every shuffle
 
 
 def rake(
@@ -30,6 +31,8 @@ def rake(
     for sweep in range(sweeps):
         if sweep % _SWEEPS_PER_CHECKPOINT == 0:
             weighted = checkpointed(weighted)
+            if weighted.count() <= _FEW_CELLS:
+                weighted = weighted.coalesce(1)
         for rescaled in rescalings:
             weighted = weighted.withColumn("weight", rescaled)
     return weighted.select(*traits, "weight")

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlens.functions.dates import utc_date
+from visitlens.functions.measures import known
+from visitlens.operators.skew import hot_keys, is_hot
 
 
 def steps(
@@ -49,46 +51,49 @@ def as_of_join(
     record_time: str,
     values: Sequence[str],
     name: str,
+    hot: Sequence | None = None,
 ) -> DataFrame:
     """Give each event the latest record of its key at or before its time.
 
     The record comes as a struct ``name`` of ``record_time`` and ``values``, or null if there is
     none. Ties go to the greatest ``values``, in their order, with null lowest. A null key or
-    time matches nothing. Both times are instants.
+    time matches nothing. Both times are instants. Identical events may come back as one row; the
+    added column ``copies`` says how many a row stands for.
 
-    Events and records are merged into one timeline, never paired, so the work stays linear
-    when a key is hot on both sides.
+    Events and records are merged into one timeline, never paired, so the work stays linear when
+    a key is hot on both sides. Only the ``hot`` keys, which are found if not given, are cut into
+    days. All other rows are shuffled once.
     """
-    known = records.dropna(subset=[key, record_time]).select(key, record_time, *values).distinct()
-    timeline = (
-        events.select(key, F.col(event_time).alias("_time"), F.struct("*").alias("_event"))
-        .unionByName(
-            known.select(
-                key, F.col(record_time).alias("_time"), F.struct(record_time, *values).alias(name)
-            ),
-            allowMissingColumns=True,
-        )
-        .withColumn("_day", utc_date("_time"))
+    record = F.struct(record_time, *values).alias(name)
+    event_rows = events.select(key, F.col(event_time).alias("_time"), F.struct("*").alias("_event"))
+    record_rows = records.select(key, F.col(record_time).alias("_time"), record)
+    timeline = event_rows.unionByName(
+        record_rows.where(known(key, "_time")), allowMissingColumns=True
     )
-    is_event = F.col("_event").isNotNull()
+    on_hot_key = is_hot(key, hot_keys(timeline, key) if hot is None else hot)
+    in_days = timeline.where(on_hot_key).withColumn("_day", utc_date("_time"))
+    without_copies = in_days.groupBy(*in_days.columns).agg(F.count("*").alias("copies"))
 
     # The record in force when a day begins joins that day without a time, and so sorts first.
-    earlier_days = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days_before = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     carried_over = (
-        timeline.groupBy(key, "_day")
-        .agg(F.max(name).alias(name), F.bool_or(is_event).alias("_needed"))
-        .withColumn(name, F.max(name).over(earlier_days))
-        .where(F.col("_needed") & F.col(name).isNotNull())
-        .drop("_needed")
+        in_days.groupBy(key, "_day")
+        .agg(F.max(name).alias(name))
+        .withColumn(name, F.max(name).over(days_before))
     )
+
+    is_event = F.col("_event").isNotNull()
     so_far = (
         Window.partitionBy(key, "_day")
         .orderBy("_time", is_event)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        timeline.unionByName(carried_over, allowMissingColumns=True)
+        timeline.where(~on_hot_key)
+        .withColumn("copies", F.lit(1))
+        .unionByName(without_copies, allowMissingColumns=True)
+        .unionByName(carried_over, allowMissingColumns=True)
         .withColumn(name, F.max(name).over(so_far))
         .where(is_event)
-        .select("_event.*", name)
+        .select("_event.*", name, "copies")
     )

@@ -57,7 +57,11 @@ def merge_delivery(table: StoredTable, delivery: DataFrame) -> None:
     if not table.months():
         table.replace(_reduce_to_current(delivered))
         return
-    corrected = table.read().join(delivered.select("visit_id").distinct(), "visit_id", "left_semi")
+    # Ids grow with time, so their range lets the search skip most files of the history.
+    ids = delivered.select("visit_id")
+    lowest, highest = ids.agg(F.min("visit_id"), F.max("visit_id")).first()
+    in_range = table.read().where(F.col("visit_id").between(lowest, highest))
+    corrected = in_range.join(ids.distinct(), "visit_id", "left_semi")
     receipts = delivered.select(month_of(utc_date("received_utc")).alias("first_month"))
     touched = table.months_in(corrected.select("first_month").union(receipts))
     versions = table.read(touched).select(*_COLUMNS).unionByName(delivered)

@@ -40,7 +40,7 @@ def inventory(published: dict[str, DataFrame]) -> DataFrame:
             for source, table in published.items()
         ),
     )
-    name = F.format_string("%s_%04d%02d", "source_table", F.year("shard_month"), F.month("shard_month"))
+    name = F.concat("source_table", F.date_format("shard_month", "_yyyyMM"))
     return rows.groupBy("source_table", "shard_month").agg(
         name.alias("monthly_name"),
         F.count("*").alias("row_count"),

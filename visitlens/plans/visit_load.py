@@ -7,7 +7,7 @@ from visitlens.functions.dates import month_of, utc_date
 from visitlens.functions.measures import known
 from visitlens.sources.stored import StoredTable
 from visitlens.sources.tables import read_table
-from visitlens.sources.workspace import checkpointed, output_folder
+from visitlens.sources.workspace import materialized, output_folder
 
 LOADED_TABLE = "loaded_visits"
 QUARANTINE_TABLE = "quarantined_visits"
@@ -42,7 +42,7 @@ def with_load_status(visits: DataFrame, position: Column) -> DataFrame:
     )
     arrival = F.struct("loaded_utc", position.alias("position"))
     checked = visits.withColumns({"fault": fault, "arrival": arrival})
-    repeated = checkpointed(
+    repeated = materialized(
         checked.where(F.col("fault").isNull())
         .groupBy("visit_id")
         .agg(F.min("arrival").alias("first_arrival"), F.count("*").alias("rows"))
@@ -64,7 +64,9 @@ def load_account(loaded: DataFrame, quarantined: DataFrame) -> DataFrame:
     )
 
 
-def visit_table_load(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def visit_table_load(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
     """Validate all visits, store or quarantine each, and account for every row.
 
     Both tables are replaced as a whole, so a second run or a restart adds no row twice.

@@ -12,7 +12,7 @@ from visitlens.functions.measures import known
 from visitlens.operators.itemsets import frequent_sets, pair_counts
 from visitlens.operators.joins import keep_matching
 from visitlens.sources.tables import read_table, read_tables
-from visitlens.sources.workspace import checkpointed
+from visitlens.sources.workspace import checkpointed, materialized
 
 
 def brands_per_user(visits: DataFrame, brands: DataFrame) -> DataFrame:
@@ -59,7 +59,8 @@ def monthly_brand_sets(
     fraction ``min_support`` of all baskets, and in at least ``min_baskets``.
     """
     basket = ["user_id", "visit_month"]
-    members = checkpointed(visits.where(known(*basket, "brand")).select(*basket, "brand").distinct())
+    member = [*basket, "brand"]
+    members = materialized(visits.where(known(*member)).select(*member).distinct())
     total = members.select(*basket).distinct().count()
     # In floating point 0.07 * 100 exceeds 7, which would drop the sets right on the threshold.
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * total))
@@ -80,7 +81,9 @@ def monthly_brand_sets(
     )
 
 
-def brand_cross_visitation(spark: SparkSession, data_dir: str, *, year: int = SHARE_YEAR) -> DataFrame:
+def brand_cross_visitation(
+    spark: SparkSession, data_dir: str, *, year: int = SHARE_YEAR
+) -> DataFrame:
     """For every two brands, the users who visited both in one year, against chance."""
     visits, brands = read_tables(spark, data_dir, "visits", "brands")
     return cross_visitation(visits.where(Period.year(year).holds("visit_month")), brands)

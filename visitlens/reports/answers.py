@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitlens.defaults import GENDER_ANSWERS, GENDER_QUESTION, SURVEY_MONTH, SURVEY_PLATFORM
-from visitlens.functions.measures import known, share_within
+from visitlens.functions.measures import known, share_within, total_within
 from visitlens.sources.tables import in_shard, read_table, read_tables
+from visitlens.sources.workspace import checkpointed
 
 
 def _answer_group(named_answers: Sequence[str]) -> Column:
@@ -22,14 +23,14 @@ def responses_to(responses: DataFrame, question: str, month: date) -> DataFrame:
 
 
 def latest_answers(responses: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The last option chosen for each non-null key.
+    """The last option chosen for each key.
 
     An answer without a time counts as the earliest, and ties go to the smallest option.
     """
     time = F.col("answered_timestamp_utc")
     latest_first = F.struct(time.isNull(), -F.unix_micros(time), "answer_id")
     return (
-        responses.where(known(*key, "answer_id"))
+        responses.where(known("answer_id"))
         .groupBy(*key)
         .agg(F.min(latest_first)["answer_id"].alias("answer_id"))
     )
@@ -46,8 +47,9 @@ def respondents_by_group(responses: DataFrame, named_answers: Sequence[str]) ->
 
 def final_answer_shares(responses: DataFrame) -> DataFrame:
     """Per month and closed question, how many surveys ended on each option."""
+    identified = responses.where(known("survey_id", "question"))
     return (
-        latest_answers(responses, ["shard_month", "survey_id", "question"])
+        latest_answers(identified, ["shard_month", "survey_id", "question"])
         .groupBy("shard_month", "question", "answer_id")
         .agg(F.count("*").alias("final_answers"))
         .withColumn("answer_share", share_within("final_answers", "shard_month", "question"))
@@ -65,16 +67,26 @@ def audience_by_answer(
     groups = latest_answers(responses.where(F.col("question") == question), ["user_id"]).select(
         "user_id", _answer_group(named_answers)
     )
-    visitors = visits.where(known("brand")).groupBy("user_id", "brand").count().join(groups, "user_id")
-    sizes = visitors.groupBy("answer_group").agg(F.count_distinct("user_id").alias("group_users"))
-    usual_share = F.col("group_users") / sizes.agg(F.sum("group_users")).scalar()
+    # Marking one brand of each user lets the same pass count every group's distinct users.
+    is_marked = F.row_number().over(Window.partitionBy("user_id").orderBy("brand")) == 1
+    audiences = checkpointed(
+        visits.where(known("brand"))
+        .groupBy("user_id", "brand")
+        .count()
+        .join(groups, "user_id")
+        .withColumn("is_marked", is_marked)
+        .groupBy("brand", "answer_group")
+        .agg(
+            F.sum("count").alias("visits"),
+            F.count("*").alias("visitors"),
+            F.count_if("is_marked").alias("marks"),
+        )
+    )
+    usual_share = total_within("marks", "answer_group") / audiences.agg(F.sum("marks")).scalar()
     return (
-        visitors.groupBy("brand", "answer_group")
-        .agg(F.sum("count").alias("visits"), F.count("*").alias("visitors"))
-        .withColumn("audience_share", share_within("visitors", "brand"))
-        .join(sizes, "answer_group")
+        audiences.withColumn("audience_share", share_within("visitors", "brand"))
         .withColumn("audience_index", F.col("audience_share") * 100 / usual_share)
-        .select("brand", "answer_group", "visits", "visitors", "audience_share", "audience_index")
+        .drop("marks")
     )
 
 

@@ -1,13 +1,18 @@
 """Checks of the tables against each other, which find the rows that distort the reports."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlens.functions.dates import month_of
+from visitlens.functions.dates import month_of, utc_date, whole_seconds_between
 from visitlens.functions.daysets import distinct_days
 from visitlens.functions.measures import known
 from visitlens.functions.text import folded_name
-from visitlens.sources.tables import read_tables
+from visitlens.sources.tables import read_table, read_tables
+
+RUSHED_FRACTION = 0.25
 
 
 def visit_differences(visits: DataFrame, history: DataFrame) -> DataFrame:
@@ -86,6 +91,55 @@ def unmatched_brands(visits: DataFrame, brands: DataFrame) -> DataFrame:
     )
 
 
+def repeated_brand_records(visits: DataFrame, brands: DataFrame) -> DataFrame:
+    """The brands with several records, the columns on which those disagree, and their visits.
+
+    A report that pairs visits with brand records counts up to ``surplus_visits`` too many.
+    """
+    details = [column for column in brands.columns if column != "brand"]
+    # Inside a struct, null takes part in the comparison like any other value.
+    conflicts = (F.when(F.min(F.struct(name)) != F.max(F.struct(name)), name) for name in details)
+    repeated = (
+        brands.where(known("brand"))
+        .groupBy("brand")
+        .agg(F.count("*").alias("records"), F.concat_ws(",", *conflicts).alias("conflicts"))
+        .where(F.col("records") > 1)
+    )
+    return (
+        repeated.join(visits.groupBy("brand").agg(F.count("*").alias("visits")), "brand", "left")
+        .fillna({"visits": 0})
+        .withColumn("surplus_visits", F.col("visits") * (F.col("records") - 1))
+    )
+
+
+def survey_timeline_faults(
+    surveys: DataFrame, rushed_fraction: float = RUSHED_FRACTION
+) -> DataFrame:
+    """Per month and app, the completed surveys and those whose timestamps cast doubt on that.
+
+    A completion is rushed if it took less than ``rushed_fraction`` of the survey's length. It can
+    have several faults, and counts once in ``doubtful_surveys``.
+    """
+    completed, viewed = F.col("completed_timestamp_utc"), F.col("viewed_timestamp_utc")
+    seconds = whole_seconds_between(viewed, completed)
+    faults = {
+        "also_terminated": known("terminated_timestamp_utc"),
+        "never_viewed": viewed.isNull(),
+        "before_view": completed < viewed,
+        "after_expiry": utc_date(completed) > F.col("expiry_date"),
+        "rushed": (seconds >= 0) & (seconds < F.col("loi") * (60 * rushed_fraction)),
+    }
+    return (
+        surveys.where(completed.isNotNull())
+        .groupBy("shard_month", "app_id")
+        .agg(
+            F.count("*").alias("completed_surveys"),
+            F.count_if(reduce(operator.or_, faults.values())).alias("doubtful_surveys"),
+            *(F.count_if(fault).alias(name) for name, fault in faults.items()),
+        )
+    )
+
+
 def visit_history_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits on which the two clean visit tables disagree."""
     return visit_differences(*read_tables(spark, data_dir, "visits", "visits_history"))
@@ -99,3 +153,15 @@ def reported_days_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_brand_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brand spellings that category reports drop, each with the brand it probably means."""
     return unmatched_brands(*read_tables(spark, data_dir, "visits", "brands"))
+
+
+def brand_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The brands that are listed more than once, and how far that inflates their visits."""
+    return repeated_brand_records(*read_tables(spark, data_dir, "visits", "brands"))
+
+
+def survey_timeline_audit(
+    spark: SparkSession, data_dir: str, *, rushed_fraction: float = RUSHED_FRACTION
+) -> DataFrame:
+    """Completed surveys that are counted and paid although their timestamps do not add up."""
+    return survey_timeline_faults(read_table(spark, data_dir, "surveys"), rushed_fraction)

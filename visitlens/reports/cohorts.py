@@ -143,7 +143,8 @@ def cohort_sizes(
     calendar = visits.sparkSession.range(months.months, numPartitions=1).select(
         F.add_months(F.lit(months.start), F.col("id").cast("int")).alias("as_of_month")
     )
-    return calendar.join(active, "as_of_month", "left").join(steady, "as_of_month", "left").fillna(0)
+    sizes = calendar.join(active, "as_of_month", "left").join(steady, "as_of_month", "left")
+    return sizes.fillna(0)
 
 
 def retention(visits: DataFrame) -> DataFrame:
@@ -157,7 +158,8 @@ def retention(visits: DataFrame) -> DataFrame:
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
         .groupBy("cohort_month", months_since.alias("months_since"))
         .agg(F.count("*").alias("retained_users"))
-        .select("cohort_month", "months_since", cohort_users.alias("cohort_users"), "retained_users")
+        .withColumn("cohort_users", cohort_users)
+        .select("cohort_month", "months_since", "cohort_users", "retained_users")
         .withColumn("retention", F.col("retained_users") / F.col("cohort_users"))
     )
 

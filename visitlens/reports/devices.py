@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.defaults import PHONE_MODEL
-from visitlens.functions.measures import known, percentage
+from visitlens.functions.measures import known, percentage, sum_if
 from visitlens.operators.graphs import connected_components
 from visitlens.operators.joins import attach, keep_matching
 from visitlens.operators.timelines import as_of_join
@@ -24,7 +24,8 @@ def visits_of_model_owners(visits: DataFrame, user_devices: DataFrame, model: st
 def visits_of_one_model_owner(visits: DataFrame, user_devices: DataFrame, model: str) -> DataFrame:
     """All visits of the smallest user id that has both visits and such a phone."""
     phones = user_devices.where(F.col("device_model").contains(model))
-    candidates = visits.select("user_id").distinct().join(phones.select("user_id").distinct(), "user_id")
+    owners = phones.select("user_id").distinct()
+    candidates = visits.select("user_id").distinct().join(owners, "user_id")
     return visits.where(F.col("user_id") == candidates.agg(F.min("user_id")).scalar())
 
 
@@ -35,13 +36,8 @@ def rejection_rates_by_model(
 
     Stops with no user, or from before the user's first phone, fall under a null model.
     """
-    deliveries = (
-        all_stops(raw_visits, filtered_visits)
-        .groupBy("user_id", "received_utc")
-        .agg(F.count("*").alias("stops"), F.count_if("is_rejected").alias("rejected"))
-    )
     with_phone = as_of_join(
-        deliveries,
+        all_stops(raw_visits, filtered_visits).select("user_id", "received_utc", "is_rejected"),
         user_devices,
         key="user_id",
         event_time="received_utc",
@@ -51,7 +47,10 @@ def rejection_rates_by_model(
     )
     return (
         with_phone.groupBy("phone.device_model")
-        .agg(F.sum("stops").alias("stops"), F.sum("rejected").alias("rejected_visits"))
+        .agg(
+            F.sum("copies").alias("stops"),
+            sum_if(F.col("is_rejected"), "copies").alias("rejected_visits"),
+        )
         .select(
             "device_model",
             (F.col("stops") - F.col("rejected_visits")).alias("registered_visits"),
@@ -72,12 +71,12 @@ def identity_groups(
         .agg(F.min("user_id").alias("target"), F.count("*").alias("users"))
         .where(F.col("users").between(2, max_users_per_device))
     )
-    links = attach(owners, shared_phones, "device_id", "inner").withColumnRenamed("user_id", "source")
-    groups = connected_components(links).withColumnRenamed("node", "user_id")
+    links = attach(owners, shared_phones, "device_id", "inner")
+    groups = connected_components(links.withColumnRenamed("user_id", "source"))
     return (
         owners.select("user_id")
         .distinct()
-        .join(groups, "user_id", "left")
+        .join(groups.withColumnRenamed("node", "user_id"), "user_id", "left")
         .select(
             "user_id",
             F.coalesce("component", "user_id").alias("group_id"),
@@ -86,7 +85,9 @@ def identity_groups(
     )
 
 
-def device_model_visits(spark: SparkSession, data_dir: str, *, model: str = PHONE_MODEL) -> DataFrame:
+def device_model_visits(
+    spark: SparkSession, data_dir: str, *, model: str = PHONE_MODEL
+) -> DataFrame:
     """All registered stops of the users who have a given phone model."""
     raw_visits, user_devices = read_tables(spark, data_dir, "raw_visits", "user_devices")
     return visits_of_model_owners(raw_visits, user_devices, model)

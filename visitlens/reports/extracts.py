@@ -83,9 +83,10 @@ def latest_sdk_visits(
     any platform and date.
     """
     visits, brands = read_tables(spark, data_dir, "visits", "brands")
-    sample = visits.where((F.col("platform") == platform) & (F.month("visit_date") == month_of_year))
+    sets_version = (F.col("platform") == platform) & (F.month("visit_date") == month_of_year)
+    on_version = on_highest_sdk(visits, among=visits.where(sets_version))
     new_brands = brands.where(F.col("date_added") > added_after)
-    return first_rows(with_brand_details(on_highest_sdk(visits, sample), new_brands, vertical), rows)
+    return first_rows(with_brand_details(on_version, new_brands, vertical), rows)
 
 
 def latest_sdk_visits_in_month(

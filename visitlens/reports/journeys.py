@@ -8,7 +8,7 @@ from visitlens.functions.measures import known, share_within
 from visitlens.operators.graphs import page_rank
 from visitlens.operators.timelines import steps
 from visitlens.sources.tables import read_table, read_tables
-from visitlens.sources.workspace import checkpointed
+from visitlens.sources.workspace import materialized
 
 
 def brand_moves(visits: DataFrame, *, same_day: bool = False) -> DataFrame:
@@ -40,7 +40,9 @@ def switching(visits: DataFrame, brands: DataFrame, market: str) -> DataFrame:
 
 def flow_scores(visits: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each brand's same-day moves from and to other brands, and its PageRank over them."""
-    moves = checkpointed(brand_moves(visits, same_day=True).where(F.col("source") != F.col("target")))
+    changes_brand = F.col("source") != F.col("target")
+    moves = materialized(brand_moves(visits, same_day=True).where(changes_brand))
+    scores = page_rank(moves.withColumnRenamed("moves", "weight"), damping)
     arriving = moves.select(F.col("target").alias("brand"), F.col("moves").alias("moves_in"))
     leaving = moves.select(F.col("source").alias("brand"), F.col("moves").alias("moves_out"))
     return (
@@ -48,14 +50,13 @@ def flow_scores(visits: DataFrame, damping: float = 0.85) -> DataFrame:
         .fillna(0)
         .groupBy("brand")
         .agg(F.sum("moves_in").alias("moves_in"), F.sum("moves_out").alias("moves_out"))
-        .join(
-            page_rank(moves.withColumnRenamed("moves", "weight"), damping).toDF("brand", "flow_score"),
-            "brand",
-        )
+        .join(scores.toDF("brand", "flow_score"), "brand")
     )
 
 
-def brand_switching(spark: SparkSession, data_dir: str, *, market: str = LIMITED_SERVICE) -> DataFrame:
+def brand_switching(
+    spark: SparkSession, data_dir: str, *, market: str = LIMITED_SERVICE
+) -> DataFrame:
     """Within one market, whether each brand's visitors come back or go to which rival."""
     return switching(*read_tables(spark, data_dir, "visits", "brands"), market)
 

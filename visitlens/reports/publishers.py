@@ -21,7 +21,9 @@ def app_publishers(survey_apps: DataFrame) -> DataFrame:
     return survey_apps.groupBy("app_id").agg(F.min("app_publisher").alias("app_publisher"))
 
 
-def survey_costs(rates: DataFrame, minutes: int, as_of: date, *, in_band: bool = False) -> DataFrame:
+def survey_costs(
+    rates: DataFrame, minutes: int, as_of: date, *, in_band: bool = False
+) -> DataFrame:
     """Each publisher's cost of a completed and of a terminated survey of a given length.
 
     Adds up the rates that have not ended by ``as_of`` and that price terminations on their own.
@@ -35,8 +37,8 @@ def survey_costs(rates: DataFrame, minutes: int, as_of: date, *, in_band: bool =
         (F.sum(cost) * minutes).cast(MONEY).alias(f"total_{cost}")
         for cost in ("complete_cost", "terminate_cost")
     ]
-    running = rates.where(F.col("survey_date_til") >= as_of)
-    return running.where(fits & ~F.col("count_terminate_as_complete")).groupBy("app_publisher").agg(*totals)
+    applies = fits & ~F.col("count_terminate_as_complete") & (F.col("survey_date_til") >= as_of)
+    return rates.where(applies).groupBy("app_publisher").agg(*totals)
 
 
 def costliest(costs: DataFrame) -> DataFrame:
@@ -48,12 +50,12 @@ def costliest(costs: DataFrame) -> DataFrame:
     )
 
 
-def payouts(surveys: DataFrame, survey_apps: DataFrame, rates: DataFrame) -> DataFrame:
-    """What each publisher is owed per month for completed and terminated surveys.
+def priced_surveys(surveys: DataFrame, survey_apps: DataFrame, rates: DataFrame) -> DataFrame:
+    """Completed and terminated surveys in lots that are priced alike, with their ``price``.
 
-    Identical survey rows count once. A survey is paid at the lowest rate that covers its length
-    and the UTC date of its offer, and is counted as unpriced if there is none. Surveys that are
-    alike in these respects are counted first and priced together.
+    Identical survey rows count once. The price is the lowest of the publisher's rates that cover
+    the survey's length and the UTC date of its offer, or null if there is none. Counting the
+    ``surveys`` of a lot first keeps the range join as small as the calendar.
     """
     completed = known("completed_timestamp_utc")
     lots = (
@@ -76,16 +78,32 @@ def payouts(surveys: DataFrame, survey_apps: DataFrame, rates: DataFrame) -> Dat
     )
     paid_in_full = F.col("is_completed") | F.col("count_terminate_as_complete")
     price = F.when(paid_in_full, F.col("complete_cost")).otherwise(F.col("terminate_cost"))
-    owed = F.sum(F.col("price") * (F.col("loi") * F.col("surveys")))
     return (
         lots.join(rates.withColumnRenamed("app_publisher", "rate_publisher"), covers, "left")
         .groupBy(*lots.columns)
         .agg(F.min(price).alias("price"))
-        .groupBy("shard_month", "app_publisher")
+    )
+
+
+def payouts(lots: DataFrame) -> DataFrame:
+    """What each publisher is owed per month for its :func:`priced_surveys`."""
+    owed = F.sum(F.col("price") * (F.col("loi") * F.col("surveys")))
+    return lots.groupBy("shard_month", "app_publisher").agg(
+        F.sum("surveys").alias("finished_surveys"),
+        sum_if(F.col("price").isNull(), "surveys").alias("unpriced_surveys"),
+        F.coalesce(owed, F.lit(0)).cast(MONEY).alias("payout"),
+    )
+
+
+def missing_rates(lots: DataFrame) -> DataFrame:
+    """The :func:`priced_surveys` without a price, per publisher and length, and their dates."""
+    return (
+        lots.where(F.col("price").isNull())
+        .groupBy("app_publisher", "loi")
         .agg(
-            F.sum("surveys").alias("finished_surveys"),
-            sum_if(F.col("price").isNull(), "surveys").alias("unpriced_surveys"),
-            F.coalesce(owed, F.lit(0)).cast(MONEY).alias("payout"),
+            F.sum("surveys").alias("unpriced_surveys"),
+            F.min("offer_date").alias("first_date"),
+            F.max("offer_date").alias("last_date"),
         )
     )
 
@@ -119,4 +137,11 @@ def most_expensive_publisher(
 
 def publisher_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each publisher is owed per month, with the surveys that no rate covers."""
-    return payouts(*read_tables(spark, data_dir, "surveys", "survey_apps", "publisher_costs"))
+    tables = read_tables(spark, data_dir, "surveys", "survey_apps", "publisher_costs")
+    return payouts(priced_surveys(*tables))
+
+
+def rate_card_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lengths and dates for which a publisher ran surveys that its rate card does not price."""
+    tables = read_tables(spark, data_dir, "surveys", "survey_apps", "publisher_costs")
+    return missing_rates(priced_surveys(*tables))

@@ -1,13 +1,14 @@
 """What becomes of detected stops: registered, rejected by a filter rule, or loaded as clean."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitlens.defaults import AS_OF, RECONCILED_MONTH
-from visitlens.functions.dates import Period, month_of
-from visitlens.functions.measures import known, percentage
+from visitlens.functions.dates import Period, month_of, utc_date
+from visitlens.functions.measures import flag, known, percentage
 from visitlens.sources.tables import in_shard, read_table, read_tables
 
 
@@ -74,6 +75,29 @@ def visit_funnel(raw_visits: DataFrame, filtered_visits: DataFrame, visits: Data
     )
 
 
+def load_delays(visits: DataFrame, within_days: Sequence[int] = (1, 3, 7, 30)) -> DataFrame:
+    """Per calendar month, the percentage of visits loaded within so many days.
+
+    The delay runs from the visit's date to the UTC date of its first load.
+    """
+    delay = F.datediff(utc_date(F.min("loaded_utc")), "visit_date")
+    loaded_in_time = (
+        (F.avg(flag(F.col("delay") <= days)) * 100).alias(f"loaded_by_day_{days}")
+        for days in within_days
+    )
+    return (
+        visits.where(known("visit_date"))
+        .groupBy("visit_id", "visit_date")
+        .agg(delay.alias("delay"))
+        .groupBy(month_of("visit_date").alias("visit_month"))
+        .agg(
+            F.count("*").alias("visits"),
+            *loaded_in_time,
+            F.max("delay").alias("longest_delay_days"),
+        )
+    )
+
+
 def filtered_visits_by_rule(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, months: int = 12
 ) -> DataFrame:
@@ -92,3 +116,8 @@ def visit_reconciliation(
 def monthly_visit_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every month's stops, followed from rejection or registration to the clean table."""
     return visit_funnel(*read_tables(spark, data_dir, "raw_visits", "filtered_visits", "visits"))
+
+
+def visit_load_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon each month's visits were loaded, which tells when its figures are final."""
+    return load_delays(read_table(spark, data_dir, "visits"))

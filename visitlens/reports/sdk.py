@@ -69,7 +69,11 @@ def version_adoption(visits: DataFrame) -> DataFrame:
         .groupBy(*version, "user_id")
         .agg(F.count("*").alias("visits"), distinct_days("visit_date").alias("days"))
         .groupBy(*version)
-        .agg(F.sum("visits").alias("visits"), F.count("*").alias("users"), F.sum("days").alias("days"))
+        .agg(
+            F.sum("visits").alias("visits"),
+            F.count("*").alias("users"),
+            F.sum("days").alias("days"),
+        )
         .select(
             *version,
             "visits",

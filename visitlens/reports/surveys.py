@@ -39,7 +39,8 @@ def outcome_rate(surveys: DataFrame, outcome: str, month: date, as_of: date) ->
         raise ValueError(f"outcome must be one of {OUTCOMES}, got {outcome!r}")
     count = f"{outcome}_surveys"
     rate = percentage(count, "total_surveys").alias(f"{count}_percentage_{month:%Y%m}")
-    return in_shard(surveys, month).agg(*_outcome_counts(as_of)).select(count, "total_surveys", rate)
+    counts = in_shard(surveys, month).agg(*_outcome_counts(as_of))
+    return counts.select(count, "total_surveys", rate)
 
 
 def outcomes_by_publisher(surveys: DataFrame, survey_apps: DataFrame, as_of: date) -> DataFrame:

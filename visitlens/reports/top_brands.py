@@ -34,7 +34,8 @@ def weekly_by_volume(history: DataFrame, visits: DataFrame, top: int = TOP_BRAND
 
     The flag is null for a brand that is null or has no rank.
     """
-    flags = volume_ranks(visits).select("brand", flag(F.col("volume_rank") <= top).alias("top_brand"))
+    is_top = flag(F.col("volume_rank") <= top)
+    flags = volume_ranks(visits).select("brand", is_top.alias("top_brand"))
     return visits_per_stored_week(history, "visits_per_week").join(flags, "brand", "left")
 
 
@@ -87,7 +88,9 @@ def compare_definitions(
     )
 
 
-def top_brand_definitions(spark: SparkSession, data_dir: str, *, top: int = TOP_BRANDS) -> DataFrame:
+def top_brand_definitions(
+    spark: SparkSession, data_dir: str, *, top: int = TOP_BRANDS
+) -> DataFrame:
     """Every brand's standing by visit volume, industry rank and curated list, side by side."""
     tables = read_tables(spark, data_dir, "visits", "brands", "top_brand_list")
     return compare_definitions(*tables, top)

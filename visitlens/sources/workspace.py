@@ -31,3 +31,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute rows once into shared space and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialized(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a Parquet table in shared space.
+
+    Unlike a checkpoint, the table can be read by column, and Spark knows its true size when it
+    plans a join. It stays until the shared folder's retention policy removes it.
+    """
+    spark = rows.sparkSession
+    path = output_folder(spark, None)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

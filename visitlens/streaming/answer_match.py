@@ -1,83 +1,103 @@
-"""Matching the stream of survey answers to the stream of survey offers."""
+"""Matching the stream of survey answers to the stream of survey offers.
+
+Either side may arrive first, by any margin, so a join of the two streams would have to hold both
+in executor state for good, and could not split a hot survey. Instead both feeds go into one log
+split by month. Each batch is joined to the part of the log around its own times, as a batch join.
+"""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from visitlens.functions.dates import follows_within, whole_seconds_between
+from visitlens.functions.dates import (
+    follows_within,
+    month_of,
+    month_start,
+    utc_date,
+    whole_seconds_between,
+)
 from visitlens.functions.measures import known
+from visitlens.sources.stored import StoredTable
 from visitlens.sources.tables import stream_table
 from visitlens.sources.workspace import output_folder
-from visitlens.streaming.runner import catch_up
+from visitlens.streaming.runner import append_once, batch_writer, catch_up
 
-LANES = 4
+TIMELY_HOURS = 24
 
+_OFFERED, _ANSWERED = "offered_timestamp_utc", "answered_timestamp_utc"
+_OFFER = ("app_id", _OFFERED)
+_ANSWER = ("user_id", "question", "answer_id", _ANSWERED)
 
-def timely_answers(
-    surveys: DataFrame,
-    responses: DataFrame,
-    within: timedelta = timedelta(hours=24),
-    lanes: int = LANES,
-) -> DataFrame:
+
+def timely_answers(surveys: DataFrame, responses: DataFrame, within: timedelta) -> DataFrame:
     """Pair each offer with the answers given to it at most ``within`` later, copies included.
 
-    Works on streams and on tables. A join of streams gets no help from adaptive execution, so
-    the key of a hot survey is split in two ways. Time is cut into slots as long as ``within``,
-    and an offer meets only the answers of its own slot and the next. Each answer also takes one
-    of ``lanes`` lanes, and an offer waits in all of them.
+    Time is cut into slots as long as ``within``, and an offer meets only the answers of its own
+    slot and the next. A survey id that is hot on both sides is thus not compared all with all.
     """
-    offered, answered = "offered_timestamp_utc", "answered_timestamp_utc"
-    offer = ["survey_id", "app_id", offered]
-    answer = ["user_id", "question", "answer_id", answered]
 
-    def slot(instant: str):
+    def slot(instant: str) -> Column:
         return F.floor(F.unix_seconds(instant) / within.total_seconds())
 
-    offers = (
-        surveys.select(*offer)
-        .withColumn("slot", F.explode(F.array(slot(offered), slot(offered) + 1)))
-        .withColumn("lane", F.explode(F.lit(list(range(lanes)))))
-    )
-    # Exact copies hash alike, so the input split goes into the hash too. An answer finds the
-    # same offers in every lane.
-    answers = responses.where(known("survey_id", answered)).select(
-        "survey_id",
-        *answer,
-        slot(answered).alias("slot"),
-        F.pmod(F.hash(F.spark_partition_id(), *answer), F.lit(lanes)).alias("lane"),
-    )
+    own_and_next = F.explode(F.array(slot(_OFFERED), slot(_OFFERED) + 1))
+    offers = surveys.select("survey_id", *_OFFER, own_and_next.alias("slot"))
+    answers = responses.select("survey_id", *_ANSWER, slot(_ANSWERED).alias("slot"))
+    delay = whole_seconds_between(_OFFERED, _ANSWERED).alias("delay_seconds")
     return (
-        offers.join(answers, ["survey_id", "slot", "lane"])
-        .where(follows_within(offered, answered, within))
-        .select(*offer, *answer, whole_seconds_between(offered, answered).alias("delay_seconds"))
+        offers.where(known(_OFFERED))
+        .join(answers.where(known(_ANSWERED)), ["survey_id", "slot"])
+        .where(follows_within(_OFFERED, _ANSWERED, within))
+        .select("survey_id", *_OFFER, *_ANSWER, delay)
     )
 
 
-def matches_writer(matches: DataFrame, folder: str) -> DataStreamWriter:
-    """Append matches to ``<folder>/data`` through Spark's exactly-once Parquet sink."""
-    return matches.writeStream.format("parquet").options(
-        path=f"{folder}/data", checkpointLocation=f"{folder}/checkpoint"
+def _logged_around(batch: DataFrame, log: StoredTable, within: timedelta) -> DataFrame:
+    """The months of the log that come as close as ``within`` to a month of the batch."""
+    reach = timedelta(days=within.days + 1)
+    spans = [(month_start(m - reach), month_start(m, 1) + reach) for m in log.months_in(batch)]
+    return log.read(m for m in log.months() if any(start <= m < end for start, end in spans))
+
+
+def matches_writer(
+    surveys: DataFrame,
+    responses: DataFrame,
+    matches: StoredTable,
+    within: timedelta = timedelta(hours=TIMELY_HOURS),
+) -> DataStreamWriter:
+    """Append each pair to ``matches`` in the batch that brings the later of its two rows."""
+    feed = (
+        surveys.select("survey_id", *_OFFER)
+        .unionByName(responses.select("survey_id", *_ANSWER), allowMissingColumns=True)
+        .withColumn("month", month_of(utc_date(F.coalesce(_OFFERED, _ANSWERED))))
+        .where(known("survey_id", "month"))
     )
+    log = StoredTable(matches.spark, f"{matches.path}/feeds", month_column="month")
+    matches.create_if_absent(timely_answers(surveys, responses, within).schema)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        append_once(log, batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+        nearby = _logged_around(batch, log, within)
+        is_new = F.col("batch_id") == batch_id
+        for_new_offers = timely_answers(nearby.where(is_new), nearby, within)
+        for_old_offers = timely_answers(nearby.where(~is_new), nearby.where(is_new), within)
+        append_once(matches, for_new_offers.unionByName(for_old_offers), batch_id)
+
+    return batch_writer(feed, matches, apply)
 
 
 def stream_survey_answer_match(
     spark: SparkSession,
     data_dir: str,
     *,
-    hours: int = 24,
-    lanes: int = LANES,
+    hours: int = TIMELY_HOURS,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Give each timely survey answer the app and the delay of its offer, as both stream in.
-
-    ``hours`` and ``lanes`` shape the stored state, so keep them fixed for an ``out_dir``.
-    """
-    folder = f"{output_folder(spark, out_dir)}/matched_answers"
+    """Give each timely survey answer the app and the delay of its offer, as both stream in."""
+    matches = StoredTable(spark, f"{output_folder(spark, out_dir)}/matched_answers")
     surveys = stream_table(spark, data_dir, "surveys", files_per_batch)
     responses = stream_table(spark, data_dir, "survey_responses", files_per_batch)
-    matches = timely_answers(surveys, responses, timedelta(hours=hours), lanes)
-    catch_up(spark, matches_writer(matches, folder))
-    return spark.read.schema(matches.schema).parquet(f"{folder}/data")
+    catch_up(spark, matches_writer(surveys, responses, matches, timedelta(hours=hours)))
+    return matches.read()

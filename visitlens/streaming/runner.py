@@ -62,6 +62,13 @@ def batch_writer(
     )
 
 
+def append_once(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
+    """Append the rows of a batch, unless an earlier attempt at that batch has done so."""
+    label = f"batch {batch_id}"
+    if label not in table.labels():
+        table.append(rows, [label])
+
+
 def upsert_writer(changes: DataFrame, table: StoredTable, key: Sequence[str]) -> DataStreamWriter:
     """Keep the latest row of each key. A table split by month must have the month in its key."""
     table.create_if_absent(changes.schema)

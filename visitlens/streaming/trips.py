@@ -6,6 +6,7 @@ which is unbounded for an account that never rests. So the stops are kept in a t
 month, and each batch rebuilds just the trips that it can have changed.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,10 +16,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from visitlens.functions.dates import month_of, wall_clock_minute
 from visitlens.functions.measures import known
 from visitlens.operators.joins import attach
+from visitlens.operators.skew import hot_keys, is_hot
 from visitlens.sources.stored import StoredTable
 from visitlens.sources.tables import stream_table
 from visitlens.sources.workspace import output_folder
-from visitlens.streaming.runner import batch_writer, catch_up
+from visitlens.streaming.runner import append_once, batch_writer, catch_up
 
 MAX_GAP_MINUTES = 60
 
@@ -27,30 +29,48 @@ def _month(local_time: Column | str) -> Column:
     return month_of(F.to_date(local_time))
 
 
-def trips(stops: DataFrame, gap_minutes: int = MAX_GAP_MINUTES) -> DataFrame:
+def _with_trip_start(spans: DataFrame, first: str, last: str, gap: timedelta) -> DataFrame:
+    history = Window.partitionBy("user_id").orderBy(first)
+    continues = F.col(first) <= F.lag(last).over(history) + gap
+    opening = F.when(continues, None).otherwise(F.col(first))
+    return spans.withColumn("trip_start", opening).withColumn(
+        "trip_start", F.max("trip_start").over(history)
+    )
+
+
+def _summarise(stops: DataFrame) -> DataFrame:
+    return stops.groupBy("user_id", "trip_start").agg(
+        F.max("arrival_local").alias("trip_end"),
+        F.count_distinct("visit_id").alias("stops"),
+        # Brand names are few, and a second distinct count would triple the shuffled rows.
+        F.size(F.collect_set("brand")).cast("long").alias("brand_count"),
+    )
+
+
+def trips(
+    stops: DataFrame, hot_users: Sequence[int], gap_minutes: int = MAX_GAP_MINUTES
+) -> DataFrame:
     """Group dated stops into trips, which end at a wall-clock gap of more than ``gap_minutes``.
 
-    Time is cut into slots as long as the gap. All of a user's stops in one slot share a trip, so
-    only the slots are put in order, and the calendar bounds their number for any user.
+    The stops of ``hot_users`` are too many to sort in one task. Their time is cut into slots as
+    long as the gap: all stops in a slot share a trip, so only the slots need to be put in order.
     """
-    slotted = stops.withColumn("slot", F.floor(wall_clock_minute("arrival_local") / gap_minutes))
-    history = Window.partitionBy("user_id").orderBy("slot")
-    continues = F.col("first") <= F.lag("last").over(history) + timedelta(minutes=gap_minutes)
-    slots = (
-        slotted.groupBy("user_id", "slot")
-        .agg(F.min("arrival_local").alias("first"), F.max("arrival_local").alias("last"))
-        .withColumn("opening", F.when(continues, None).otherwise(F.col("first")))
-        .select("user_id", "slot", F.max("opening").over(history).alias("trip_start"))
-    )
-    return (
-        slotted.join(slots, ["user_id", "slot"])
-        .groupBy("user_id", "trip_start")
-        .agg(
-            F.max("arrival_local").alias("trip_end"),
-            F.count_distinct("visit_id").alias("stops"),
-            F.count_distinct("brand").alias("brand_count"),
-        )
+    on_hot_user = is_hot("user_id", hot_users)
+    gap = timedelta(minutes=gap_minutes)
+    ordinary = _with_trip_start(stops.where(~on_hot_user), "arrival_local", "arrival_local", gap)
+    if not hot_users:
+        return _summarise(ordinary)
+    slot = F.floor(wall_clock_minute("arrival_local") / gap_minutes)
+    slotted = stops.where(on_hot_user).withColumn("slot", slot)
+    slots = slotted.groupBy("user_id", "slot").agg(
+        F.min("arrival_local").alias("first"), F.max("arrival_local").alias("last")
     )
+    heavy = slotted.join(_with_trip_start(slots, "first", "last", gap), ["user_id", "slot"])
+    return _summarise(ordinary).unionByName(_summarise(heavy))
+
+
+def _with_end_month(trip_rows: DataFrame) -> DataFrame:
+    return trip_rows.withColumn("month", _month("trip_end"))
 
 
 def _read_from(table: StoredTable, times: DataFrame, time: Column) -> DataFrame:
@@ -60,12 +80,12 @@ def _read_from(table: StoredTable, times: DataFrame, time: Column) -> DataFrame:
 
 
 def _rebuild_trips(
-    arrived: DataFrame, stop_log: StoredTable, trip_table: StoredTable, gap_minutes: int
+    arrived: DataFrame, stop_log: StoredTable, table: StoredTable, gap_minutes: int
 ) -> None:
     """Redo each user's trips from the first one that their earliest new stop can reach."""
     gap = timedelta(minutes=gap_minutes)
     earliest = arrived.groupBy("user_id").agg(F.min("arrival_local").alias("since"))
-    recent = attach(_read_from(trip_table, earliest, F.col("since") - gap), earliest, "user_id")
+    recent = attach(_read_from(table, earliest, F.col("since") - gap), earliest, "user_id")
     is_reached = F.coalesce(F.col("trip_end") + gap >= F.col("since"), F.lit(False))
 
     restarts = (
@@ -75,13 +95,11 @@ def _rebuild_trips(
         .groupBy("user_id")
         .agg(F.min("since").alias("since"))
     )
-    stops = attach(_read_from(stop_log, restarts, F.col("since")), restarts, "user_id", "inner")
-    rebuilt = trips(stops.where(F.col("arrival_local") >= F.col("since")), gap_minutes)
+    logged = _read_from(stop_log, restarts, F.col("since"))
+    stops = attach(logged, restarts, "user_id", "inner").where("arrival_local >= since")
+    rebuilt = _with_end_month(trips(stops, hot_keys(logged, "user_id"), gap_minutes))
     untouched = recent.where(~is_reached).drop("since")
-    trip_table.replace_months(
-        untouched.unionByName(rebuilt.withColumn("month", _month("trip_end"))),
-        trip_table.months_in(recent),
-    )
+    table.replace_months(untouched.unionByName(rebuilt), table.months_in(recent))
 
 
 def trip_table(spark: SparkSession, folder: str) -> StoredTable:
@@ -98,20 +116,15 @@ def trips_writer(
         "user_id", "arrival_local", "visit_id", "brand", _month("arrival_local").alias("month")
     )
     stop_log.create_if_absent(stops.schema)
-
-    def all_trips() -> DataFrame:
-        return trips(stop_log.read(), gap_minutes).withColumn("month", _month("trip_end"))
-
-    table.create_if_absent(all_trips().schema)
+    table.create_if_absent(_with_end_month(trips(stop_log.read([]), [])).schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        label = f"batch {batch_id}"
-        if label not in stop_log.labels():
-            stop_log.append(batch, [label])
+        append_once(stop_log, batch, batch_id)
         if table.months():
             _rebuild_trips(batch, stop_log, table, gap_minutes)
         else:
-            table.replace(all_trips())
+            logged = stop_log.read()
+            table.replace(_with_end_month(trips(logged, hot_keys(logged, "user_id"), gap_minutes)))
 
     return batch_writer(stops, table, apply)
 
