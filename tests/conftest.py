@@ -99,7 +99,7 @@ def rough_dir(sample_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def tables(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
     """Write the given rows as input tables, leave the others empty, and return their folder."""
 
@@ -113,6 +113,11 @@ def tables(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
     return write
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tables: Callable[..., str]) -> str:
+    return tables()
+
+
 @pytest.fixture
 def out_dir(tmp_path: Path) -> str:
     return str(tmp_path / "out")

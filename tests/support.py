@@ -123,10 +123,13 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def _fetched(result: DataFrame | pa.Table) -> pa.Table:
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def ordered_rows(result: DataFrame | pa.Table) -> list[tuple]:
     """A result's rows in its own order."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in _fetched(result).columns)))
 
 
 def _sorted(unsorted: Iterable[tuple]) -> list[tuple]:
@@ -154,8 +157,8 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, job: Job, data_dir: str) -> int:
-    """Check a result's columns, types and rows against the job's SQL, and count the rows."""
+def assert_matches_sql(result: DataFrame | pa.Table, job: Job, data_dir: str) -> None:
+    """Check a result's columns, types and rows against the job's SQL."""
 
     def columns(table: pa.Table) -> list[tuple[str, str]]:
         return [
@@ -163,10 +166,9 @@ def assert_matches_sql(result: DataFrame, job: Job, data_dir: str) -> int:
             for field in table.schema
         ]
 
-    found, expected = result.toArrow(), run_sql(data_dir, sql_definition(job))
+    found, expected = _fetched(result), run_sql(data_dir, sql_definition(job))
     assert columns(found) == columns(expected), f"{columns(found)} != {columns(expected)}"
     assert_rows(found, ordered_rows(expected))
-    return len(found)
 
 
 def page_rank_by_algebra(edges: list[tuple], damping: float = 0.85) -> dict:
@@ -219,6 +221,12 @@ def stopping_at_commit(number: int, *, after: bool = False) -> Iterator[None]:
 
 
 def executed_plan(result: DataFrame) -> str:
-    """Run a query and return the plan that adaptive execution settled on."""
+    """Run a query and return the plan that adaptive execution settled on, subqueries included."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString()
+    final, initial_at = [], None
+    for line in result._jdf.queryExecution().executedPlan().toString().splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if initial_at is None or depth < initial_at:
+            initial_at = depth if "== Initial Plan ==" in line else None
+            final.append(line)
+    return "\n".join(final)

@@ -20,6 +20,7 @@ from visitlens.operators.skew import hot_keys
 from visitlens.operators.timelines import as_of_join, steps
 from visitlens.operators.updates import update, update_matching, upsert
 
+HOT_CHOICES = [None, [1], [None], [1, 2, 3, None]]
 TINY_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
 
 
@@ -73,33 +74,27 @@ def test_first_rows_do_not_depend_on_partitioning(flagged):
     assert rows(first_rows(flagged.repartition(3), 3)) == [(5, "x"), (5, "x"), (6, "y")]
 
 
-def test_hot_keys_are_the_heavy_non_null_ones(spark):
+def test_hot_keys_are_the_heavy_ones_null_included(spark):
     key = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 3 == 1, F.col("id") % 500)
-    assert hot_keys(spark.range(90_000).select(key.alias("key")), "key") == [-1]
+    assert set(hot_keys(spark.range(90_000).select(key.alias("key")), "key")) == {-1, None}
 
 
-@pytest.mark.parametrize("across_days", [True, False])
-def test_steps_are_those_of_each_sorted_history(spark, rng, across_days):
-    def time():
-        return local("2019-03-08") + timedelta(hours=5 * rng.randrange(40))
-
-    events = sorted((rng.randrange(3), time(), rng.choice("abc")) for _ in range(70))
-    result = steps(
-        spark.createDataFrame(events[::-1], "key int, time timestamp_ntz, value string"),
-        key="key",
-        day=F.to_date("time"),
-        order=["time"],
-        value="value",
-        across_days=across_days,
-    )
-    assert rows(result) == sorted(
-        (one[2], other[2])
-        for one, other in pairwise(events)
-        if one[0] == other[0] and (across_days or one[1].date() == other[1].date())
+@pytest.mark.parametrize("hot", HOT_CHOICES)
+def test_steps_are_those_of_each_sorted_history_whichever_keys_are_hot(spark, rng, hot):
+    times = [None, *(local("2019-03-10T01:58") + timedelta(seconds=n * n) for n in range(25))]
+    events = [
+        (rng.choice([1, 2, 3, None]), rng.choice(times), rng.choice(["a", "b", None]))
+        for _ in range(200)
+    ]
+    frame = spark.createDataFrame(events, "key int, time timestamp_ntz, value string")
+    result = steps(frame, key="key", time="time", values=["value"], hot=hot)
+    points = sorted({event for event in events if None not in event})
+    assert rows(result.select("source.*", "target.*")) == sorted(
+        (*one[1:], *other[1:]) for one, other in pairwise(points) if one[0] == other[0]
     )
 
 
-@pytest.mark.parametrize("hot", [None, [1], [1, 2, 3]])
+@pytest.mark.parametrize("hot", HOT_CHOICES)
 def test_as_of_join_finds_the_latest_record_whichever_keys_are_hot(spark, rng, hot):
     times = [None, *(utc("2019-11-01") + timedelta(hours=8 * n) for n in range(25))]
     events = [(rng.choice([1, 2, 3, None]), rng.choice(times)) for _ in range(200)]

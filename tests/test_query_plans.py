@@ -25,7 +25,7 @@ AS_IF_LARGE = {
 @pytest.fixture
 def plan_of(spark, small_dir):
     def final_plan(name: str, data_dir: str = small_dir) -> str:
-        return executed_plan(JOBS[name](spark, data_dir)).rpartition("== Initial Plan ==")[0]
+        return executed_plan(JOBS[name](spark, data_dir))
 
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         yield final_plan
@@ -69,6 +69,7 @@ def test_month_of_a_partitioned_source_is_read_alone(spark, small_dir, tmp_path,
         ("app_day_rank", "visits"),
         ("traffic_rollup", "visits"),
         ("cohort_sizes_by_month", "visits"),
+        ("brand_share_change", "visits"),
         ("brand_switching", "visits"),
         ("brand_share_intervals", "visits"),
         ("monthly_visit_funnel", "raw_visits"),

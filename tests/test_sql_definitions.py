@@ -1,5 +1,8 @@
 """Every job against the SQL that lies beside it, on sound, damaged and empty tables."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql
@@ -10,24 +13,35 @@ WITH_SQL = [name for name, job in JOBS.items() if sql_definition(job)]
 WITHOUT_SQL = [name for name in JOBS if name not in (*WITH_SQL, "report_book_run")]
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_job_matches_its_sql_on_the_sample(spark, sample_dir, name):
-    job = JOBS[name]
-    assert assert_matches_sql(job(spark, sample_dir), job, sample_dir) > 0
+@pytest.fixture(scope="module")
+def results(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+    """The results for all selected tests, computed side by side: a small job uses just one core."""
 
+    def run(name: str, data_dir: str):
+        return JOBS[name](spark, data_dir).toArrow()
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_job_matches_its_sql_on_damaged_tables(spark, rough_dir, name):
-    job = JOBS[name]
-    assert_matches_sql(job(spark, rough_dir), job, rough_dir)
+    cases = [
+        (item.callspec.params["name"], item.callspec.params["inputs"])
+        for item in request.session.items
+        if item.path == request.path
+    ]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (name, inputs): pool.submit(run, name, request.getfixturevalue(inputs))
+        for name, inputs in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("inputs", ["sample_dir", "rough_dir", "empty_dir"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_job_matches_its_sql_on_empty_tables(spark, tables, name):
-    job, data_dir = JOBS[name], tables()
-    assert_matches_sql(job(spark, data_dir), job, data_dir)
+def test_job_matches_its_sql(results, request, name, inputs):
+    result = results[name, inputs].result()
+    assert_matches_sql(result, JOBS[name], request.getfixturevalue(inputs))
+    assert len(result) > 0 or inputs != "sample_dir"
 
 
+@pytest.mark.parametrize("inputs", ["rough_dir", "empty_dir"])
 @pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_job_without_sql_gives_no_rows_on_empty_tables(spark, tables, name):
-    assert JOBS[name](spark, tables()).collect() == []
+def test_job_without_sql_has_rows_unless_its_tables_are_empty(results, name, inputs):
+    assert (len(results[name, inputs].result()) == 0) == (inputs == "empty_dir")

@@ -22,6 +22,7 @@ VOLUME_YEAR = 2017
 SHARE_YEAR = 2019
 RECONCILED_MONTH = date(2017, 5, 1)
 EXTRACT_MONTH = date(2018, 1, 1)
+NEW_BRANDS_AFTER = date(2018, 1, 1)
 SURVEY_MONTH = date(2019, 11, 1)
 
 # Thresholds and sizes.

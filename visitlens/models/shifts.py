@@ -52,7 +52,10 @@ def user_exposure(visits: DataFrame, user_days: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("user_id").orderBy("month")
     ever = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     filled = {
-        column: F.coalesce(F.last(column, True).over(so_far), F.first(column, True).over(ever))
+        column: F.coalesce(
+            F.last(column, ignorenulls=True).over(so_far),
+            F.first(column, ignorenulls=True).over(ever),
+        )
         for column in ("app_id", "sdk_version")
     }
     return (

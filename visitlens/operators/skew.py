@@ -1,7 +1,8 @@
-"""Setting hot keys apart, so that only they pay for a method that spreads a key over tasks."""
+"""Hot keys and piles of copies, where adaptive execution cannot split them."""
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +20,6 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     """
     heaviest = (
         rows.select(key)
-        .where(F.col(key).isNotNull())
         .sample(_SAMPLED_FRACTION, seed=0)
         .groupBy(key)
         .count()
@@ -31,5 +31,26 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 
 
 def is_hot(key: str, hot: Sequence) -> Column:
-    """Whether a row's key is among ``hot``. Null always is, as many rows may lack a key."""
-    return F.col(key).isNull() | F.col(key).isin(list(hot))
+    """Whether a row's key is among ``hot``, which may include None. The answer is never null.
+
+    Without hot keys it is a constant, so Spark drops the work that is meant for them.
+    """
+    if not hot:
+        return F.lit(False)
+    named = [value for value in hot if value is not None]
+    return F.when(F.col(key).isNull(), None in hot).otherwise(F.col(key).isin(named))
+
+
+def distinct_in_stream(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once.
+
+    Unlike a batch ``distinct``, streaming deduplication does not combine rows before its shuffle,
+    so all copies of a row would go to one task. Here each task thins them out first.
+    """
+
+    def thin_out(batches):
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates()

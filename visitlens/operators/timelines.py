@@ -1,45 +1,48 @@
 """Operators over each key's rows in order of time.
 
 A window over the key would hand the whole history of a hot key, such as a shared demo account,
-to one task. These operators cut each history into days instead, work on the days in parallel,
-and join up the days through one summary row each.
+to one task. These operators cut the histories of hot keys into minutes, work on the minutes in
+parallel, and join them up through one summary row each. All other rows are shuffled just once.
+
+The ``hot`` keys are found by sampling unless they are given. They never affect the result.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitlens.functions.dates import utc_date
+from visitlens.functions.dates import wall_clock_minute
 from visitlens.functions.measures import known
 from visitlens.operators.skew import hot_keys, is_hot
 
 
 def steps(
-    rows: DataFrame,
-    *,
-    key: str,
-    day: Column,
-    order: Sequence[str],
-    value: str,
-    across_days: bool = True,
+    rows: DataFrame, *, key: str, time: str, values: Sequence[str], hot: Sequence | None = None
 ) -> DataFrame:
-    """One row ``(source, target)`` with the ``value`` of every two consecutive rows of a key.
+    """One row ``(source, target)`` for every two consecutive points in a key's history.
 
-    Rows follow each other by ``order`` and then by ``value``, none of which may be null, and
-    ``day`` must never decrease in that order.
+    A point is a struct of the wall-clock ``time`` and ``values``, and points follow each other in
+    that order. Copies of a point count once, and rows with a null in any of these are left out.
     """
-    days = rows.withColumn("_day", day).repartition(key, "_day")
-    in_day = Window.partitionBy(key, "_day").orderBy(*order, value)
-    pairs = days.select(F.lag(value).over(in_day).alias("source"), F.col(value).alias("target"))
-    if across_days:
-        position = F.struct(*order, value)
-        ends = days.groupBy(key, "_day").agg(
-            F.min(position)[value].alias("target"), F.max(position)[value].alias("_closing")
-        )
-        day_before = F.lag("_closing").over(Window.partitionBy(key).orderBy("_day"))
-        pairs = pairs.unionByName(ends.select(day_before.alias("source"), "target"))
-    return pairs.where(F.col("source").isNotNull())
+    points = rows.where(known(key, time, *values)).select(key, time, *values)
+    on_hot_key = is_hot(key, hot_keys(rows, key) if hot is None else hot)
+    in_minutes = points.where(on_hot_key).withColumn("_minute", wall_clock_minute(time))
+    point = F.struct(time, *values)
+
+    point_before = F.lag(point).over(Window.partitionBy(key, "_minute").orderBy(time, *values))
+    inside = (
+        points.where(~on_hot_key)
+        .unionByName(in_minutes.distinct(), allowMissingColumns=True)
+        .select(point_before.alias("source"), point.alias("target"))
+    )
+    minute_before = F.lag("last").over(Window.partitionBy(key).orderBy("_minute"))
+    between = (
+        in_minutes.groupBy(key, "_minute")
+        .agg(F.min(point).alias("target"), F.max(point).alias("last"))
+        .select(minute_before.alias("source"), "target")
+    )
+    return inside.unionByName(between).where(F.col("source") != F.col("target"))
 
 
 def as_of_join(
@@ -61,8 +64,7 @@ def as_of_join(
     added column ``copies`` says how many a row stands for.
 
     Events and records are merged into one timeline, never paired, so the work stays linear when
-    a key is hot on both sides. Only the ``hot`` keys, which are found if not given, are cut into
-    days. All other rows are shuffled once.
+    a key is hot on both sides.
     """
     record = F.struct(record_time, *values).alias(name)
     event_rows = events.select(key, F.col(event_time).alias("_time"), F.struct("*").alias("_event"))
@@ -71,20 +73,21 @@ def as_of_join(
         record_rows.where(known(key, "_time")), allowMissingColumns=True
     )
     on_hot_key = is_hot(key, hot_keys(timeline, key) if hot is None else hot)
-    in_days = timeline.where(on_hot_key).withColumn("_day", utc_date("_time"))
-    without_copies = in_days.groupBy(*in_days.columns).agg(F.count("*").alias("copies"))
+    minute = F.floor(F.unix_seconds("_time") / 60)
+    in_minutes = timeline.where(on_hot_key).withColumn("_minute", minute)
+    without_copies = in_minutes.groupBy(*in_minutes.columns).agg(F.count("*").alias("copies"))
 
-    # The record in force when a day begins joins that day without a time, and so sorts first.
-    days_before = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    # The record in force when a minute begins joins it without a time, and so sorts first.
+    earlier = Window.partitionBy(key).orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
     carried_over = (
-        in_days.groupBy(key, "_day")
+        in_minutes.groupBy(key, "_minute")
         .agg(F.max(name).alias(name))
-        .withColumn(name, F.max(name).over(days_before))
+        .withColumn(name, F.max(name).over(earlier))
     )
 
     is_event = F.col("_event").isNotNull()
     so_far = (
-        Window.partitionBy(key, "_day")
+        Window.partitionBy(key, "_minute")
         .orderBy("_time", is_event)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

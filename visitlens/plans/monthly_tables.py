@@ -18,17 +18,17 @@ MONTHLY_SOURCES = ("raw_visits", "filtered_visits", "surveys", "survey_responses
 
 def published_table(spark: SparkSession, out_dir: str, source: str) -> StoredTable:
     """The published copy of a source. Its ``read([month])`` touches that month's files only."""
-    return StoredTable(spark, f"{out_dir}/{source}", month_column="shard_month")
+    return StoredTable(spark, f"{out_dir}/{source}", month_column="shard_month", in_time_order=True)
 
 
 def publish_all(rows: DataFrame, table: StoredTable) -> None:
-    """Publish every month of a source. Rows arrive in order of time, so none is shuffled."""
-    table.replace_months(rows, table.months(), regroup=False)
+    """Publish every month of a source, replacing whatever was published before."""
+    table.replace(rows)
 
 
 def publish_month(rows: DataFrame, table: StoredTable, month: date) -> None:
     """Replace one published month by the source's rows for it, leaving other months alone."""
-    table.replace_months(in_shard(rows, month), [month_start(month)], regroup=False)
+    table.replace_months(in_shard(rows, month), [month_start(month)])
 
 
 def inventory(published: dict[str, DataFrame]) -> DataFrame:

@@ -6,7 +6,7 @@ A user is *active* in a month if their phone reported data on enough days of it.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitlens.defaults import ACTIVE_DAYS, ACTIVE_MONTHS, AS_OF, FOOD_SERVICE, STABLE_MONTHS
@@ -94,7 +94,7 @@ def cohort_sizes(
     on to the later months that look back on it.
     """
 
-    def looking_back(user_months: DataFrame, span: int):
+    def looking_back(user_months: DataFrame, span: int) -> GroupedData:
         return (
             user_months.repartition("user_id")
             .withColumn("as_of_month", each_month_from("month", range(1, span + 1)))

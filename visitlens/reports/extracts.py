@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlens.defaults import ANDROID, EXTRACT_MONTH, FOOD_SERVICE, PREVIEW_ROWS
+from visitlens.defaults import ANDROID, EXTRACT_MONTH, FOOD_SERVICE, NEW_BRANDS_AFTER, PREVIEW_ROWS
 from visitlens.functions.dates import month_start
 from visitlens.operators.ranking import first_rows
 from visitlens.sources.sinks import preview
@@ -72,7 +72,7 @@ def latest_sdk_visits(
     data_dir: str,
     *,
     vertical: str = FOOD_SERVICE,
-    added_after: date = EXTRACT_MONTH,
+    added_after: date = NEW_BRANDS_AFTER,
     month_of_year: int = 1,
     platform: int = ANDROID,
     rows: int = PREVIEW_ROWS,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.defaults import LIMITED_SERVICE
-from visitlens.functions.measures import known, share_within
+from visitlens.functions.measures import share_within
 from visitlens.operators.graphs import page_rank
 from visitlens.operators.timelines import steps
 from visitlens.sources.tables import read_table, read_tables
@@ -16,16 +16,11 @@ def brand_moves(visits: DataFrame, *, same_day: bool = False) -> DataFrame:
 
     Copies of a visit count once. Visits at the same time follow each other by id, then brand.
     """
-    stop = ["user_id", "arrival_local", "visit_id", "brand"]
-    moves = steps(
-        visits.where(known(*stop)).select(*stop).distinct(),
-        key="user_id",
-        day=F.to_date("arrival_local"),
-        order=["arrival_local", "visit_id"],
-        value="brand",
-        across_days=not same_day,
-    )
-    return moves.groupBy("source", "target").agg(F.count("*").alias("moves"))
+    moves = steps(visits, key="user_id", time="arrival_local", values=["visit_id", "brand"])
+    if same_day:
+        moves = moves.where(F.to_date("source.arrival_local") == F.to_date("target.arrival_local"))
+    ends = (F.col(end)["brand"].alias(end) for end in ("source", "target"))
+    return moves.groupBy(*ends).agg(F.count("*").alias("moves"))
 
 
 def switching(visits: DataFrame, brands: DataFrame, market: str) -> DataFrame:

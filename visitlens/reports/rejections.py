@@ -45,15 +45,13 @@ def visit_funnel(raw_visits: DataFrame, filtered_visits: DataFrame, visits: Data
     The three tables are stacked and grouped by visit id instead of joined, so copies of an id
     collapse before the shuffle and never multiply.
     """
-    sightings = (
-        all_stops(raw_visits, filtered_visits)
-        .select("visit_id", "shard_month", "is_rejected")
-        .unionByName(visits.select("visit_id", F.lit(True).alias("is_clean")), True)
-    )
+    stops = all_stops(raw_visits, filtered_visits).select("visit_id", "shard_month", "is_rejected")
+    clean = visits.select("visit_id", F.lit(True).alias("is_clean"))
     same_id = Window.partitionBy("visit_id")
     is_registered = F.col("registered") > 0
     return (
-        sightings.groupBy("visit_id", "shard_month")
+        stops.unionByName(clean, allowMissingColumns=True)
+        .groupBy("visit_id", "shard_month")
         .agg(
             F.count_if(~F.col("is_rejected")).alias("registered"),
             F.count_if("is_rejected").alias("rejected"),

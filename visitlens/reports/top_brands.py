@@ -70,13 +70,13 @@ def compare_definitions(
     visits: DataFrame, brands: DataFrame, top_brand_list: DataFrame, top: int = TOP_BRANDS
 ) -> DataFrame:
     """One row per brand named in any of the three tables, with a flag for each definition."""
-    mentions = (
-        volume_ranks(visits)
-        .unionByName(brands.select("brand", _has_industry_rank().alias("is_ranked")), True)
-        .unionByName(top_brand_list.select("brand", F.lit(True).alias("is_listed")), True)
-    )
+    recorded = brands.select("brand", _has_industry_rank().alias("is_ranked"))
+    listed = top_brand_list.select("brand", F.lit(True).alias("is_listed"))
     return (
-        mentions.where(known("brand"))
+        volume_ranks(visits)
+        .unionByName(recorded, allowMissingColumns=True)
+        .unionByName(listed, allowMissingColumns=True)
+        .where(known("brand"))
         .groupBy("brand")
         .agg(
             F.coalesce(F.max("visits"), F.lit(0)).alias("visits"),

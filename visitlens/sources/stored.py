@@ -43,7 +43,9 @@ class StoredTable:
     """A table under ``path``.
 
     With ``month_column`` it is split by that date column, and single months can be read or
-    replaced. With ``view``, ``spark.table(view)`` gives its rows after every change.
+    replaced. Rows are shuffled together by month so that files come out large, unless they are
+    said to come ``in_time_order``. With ``view``, ``spark.table(view)`` gives the table's rows
+    after every change.
     """
 
     def __init__(
@@ -52,11 +54,13 @@ class StoredTable:
         path: str,
         *,
         month_column: str | None = None,
+        in_time_order: bool = False,
         view: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.month_column = month_column
+        self.in_time_order = in_time_order
         self.view = view
 
     def labels(self) -> list[str]:
@@ -102,15 +106,10 @@ class StoredTable:
         version = self._current()
         self._commit(version, rows.schema, [*version.folders, *self._write(rows)], labels)
 
-    def replace_months(
-        self, rows: DataFrame, months: Iterable[date | None] = (), *, regroup: bool = True
-    ) -> None:
-        """Replace the months that occur in ``rows``, and empty any others among ``months``.
-
-        Turn ``regroup`` off to save a shuffle where the rows already lie in order of time.
-        """
+    def replace_months(self, rows: DataFrame, months: Iterable[date | None] = ()) -> None:
+        """Replace the months that occur in ``rows``, and empty any others among ``months``."""
         version = self._current()
-        written = self._write(rows, regroup)
+        written = self._write(rows)
         replaced = {*months, *map(_month_of_folder, written)}
         kept = [folder for folder in version.folders if _month_of_folder(folder) not in replaced]
         self._commit(version, rows.schema, kept + written, version.labels)
@@ -128,13 +127,13 @@ class StoredTable:
         text = files.read_text(self.spark, f"{self.path}/versions/{names[-1]}")
         return _Version(**json.loads(text))
 
-    def _write(self, rows: DataFrame, regroup: bool = True) -> list[str]:
+    def _write(self, rows: DataFrame) -> list[str]:
         name = f"write={uuid4().hex}"
         target = f"{self.path}/data/{name}"
         if self.month_column is None:
             rows.write.parquet(target)
             return [name]
-        if regroup:
+        if not self.in_time_order:
             # Unlike a repartition, a rebalance spreads a heavy month over many tasks.
             rows = rows.hint("rebalance", self.month_column)
         rows.write.partitionBy(self.month_column).parquet(target)

@@ -6,21 +6,22 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from visitlens.defaults import FREQUENT_ABOVE, WATCHED_BRAND
 from visitlens.functions.measures import known
+from visitlens.operators.skew import distinct_in_stream
 from visitlens.sources.stored import StoredTable
 from visitlens.sources.tables import stream_table
 from visitlens.sources.workspace import output_folder
-from visitlens.streaming.runner import catch_up, log_writer
+from visitlens.streaming.runner import catch_up, log_writer, pin_parameters
 
 
 def alerts_writer(
     visits: DataFrame, log: StoredTable, brand: str, more_than: int = FREQUENT_ABOVE
 ) -> DataStreamWriter:
     """Log each user and stored month once, when their distinct visits pass ``more_than``."""
+    pin_parameters(log, brand=brand, more_than=more_than)
     key = ["user_id", "visit_month"]
+    watched = visits.where((F.col("brand") == brand) & known(*key))
     frequent = (
-        visits.where((F.col("brand") == brand) & known(*key))
-        .select(*key, "visit_id")
-        .dropDuplicates()
+        distinct_in_stream(watched.select(*key, "visit_id"))
         .groupBy(*key)
         .count()
         .where(F.col("count") > more_than)

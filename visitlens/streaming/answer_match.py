@@ -22,7 +22,13 @@ from visitlens.functions.measures import known
 from visitlens.sources.stored import StoredTable
 from visitlens.sources.tables import stream_table
 from visitlens.sources.workspace import output_folder
-from visitlens.streaming.runner import append_once, batch_writer, catch_up
+from visitlens.streaming.runner import (
+    append_once,
+    batch_writer,
+    catch_up,
+    input_log,
+    pin_parameters,
+)
 
 TIMELY_HOURS = 24
 
@@ -67,13 +73,14 @@ def matches_writer(
     within: timedelta = timedelta(hours=TIMELY_HOURS),
 ) -> DataStreamWriter:
     """Append each pair to ``matches`` in the batch that brings the later of its two rows."""
+    pin_parameters(matches, within=within)
     feed = (
         surveys.select("survey_id", *_OFFER)
         .unionByName(responses.select("survey_id", *_ANSWER), allowMissingColumns=True)
         .withColumn("month", month_of(utc_date(F.coalesce(_OFFERED, _ANSWERED))))
         .where(known("survey_id", "month"))
     )
-    log = StoredTable(matches.spark, f"{matches.path}/feeds", month_column="month")
+    log = input_log(matches)
     matches.create_if_absent(timely_answers(surveys, responses, within).schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:

@@ -8,12 +8,14 @@ from visitlens.defaults import ACTIVE_DAYS
 from visitlens.functions.dates import month_of, utc_date
 from visitlens.functions.daysets import day_count, day_set, nth_day
 from visitlens.functions.measures import known
+from visitlens.operators.skew import distinct_in_stream
+from visitlens.operators.updates import upsert
 from visitlens.reports.rejections import all_stops
 from visitlens.reports.top_brands import flag_listed, visits_per_stored_week
 from visitlens.sources.stored import StoredTable
 from visitlens.sources.tables import read_table, stream_table
 from visitlens.sources.workspace import output_folder
-from visitlens.streaming.runner import catch_up, upsert_writer
+from visitlens.streaming.runner import batch_writer, catch_up, pin_parameters, upsert_writer
 
 # A stop is late if it is received more than this many days after the day it was made.
 LATE_AFTER_DAYS = 2
@@ -25,10 +27,17 @@ def weekly_visits_writer(
     """Keep the distinct visits per brand and stored week, flagged by a static curated list.
 
     Each visit is its own key in the deduplication state, so a busy brand spreads over all tasks.
+    Every batch flags the whole table, so old weeks follow a list that was edited between runs.
     """
-    new_visits = visits.select("brand", "visit_week", "visit_id").dropDuplicates()
-    weekly = flag_listed(visits_per_stored_week(new_visits, "weekly_visits"), top_brand_list)
-    return upsert_writer(weekly, table, ["brand", "visit_week"])
+    new_visits = distinct_in_stream(visits.select("brand", "visit_week", "visit_id"))
+    weekly = visits_per_stored_week(new_visits, "weekly_visits").withColumn("top_brands", F.lit(0))
+    table.create_if_absent(weekly.schema)
+
+    def apply(batch: DataFrame, _batch_id: int) -> None:
+        merged = upsert(table.read(), batch, ["brand", "visit_week"])
+        table.replace(flag_listed(merged, top_brand_list).hint("rebalance"))
+
+    return batch_writer(weekly, table, apply)
 
 
 def visit_days_writer(
@@ -38,6 +47,7 @@ def visit_days_writer(
 
     The state of a user's month is one integer, however many visits they make.
     """
+    pin_parameters(table, min_days=min_days)
     user_months = (
         visits.where(known("user_id", "visit_date"))
         .groupBy("user_id", month_of("visit_date").alias("visit_month"))
@@ -59,6 +69,7 @@ def daily_outcomes_writer(
     late_after_days: int = LATE_AFTER_DAYS,
 ) -> DataStreamWriter:
     """Keep the stops of both feeds, and the late ones, per UTC day of receipt, outcome and rule."""
+    pin_parameters(table, late_after_days=late_after_days)
     key = ["received_date", "outcome", "filtered_rule"]
     delay = F.datediff("received_date", F.to_date("arrival_local"))
     daily = (

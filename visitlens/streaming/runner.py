@@ -5,29 +5,38 @@ whether it sees a batch once or twice, which makes the jobs exactly-once.
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from visitlens.operators.updates import upsert, without_keys
+from visitlens.sources import files
 from visitlens.sources.stored import StoredTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Without a watermark the state only grows. So it is kept on disk instead of the heap, and a batch
+# saves only its changes to it.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_STARTING = Lock()
 
 
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a stream with its state in RocksDB, unless the session names another store.
+    """Start a stream with its state in RocksDB, unless the session's settings say otherwise.
 
-    Without a watermark the state only grows, so it belongs on disk and not on the heap.
+    The stream copies the settings as it starts, so the session gets its own back afterwards.
     """
-    if spark.conf.get(_STATE_STORE, None):
+    with _STARTING, ExitStack() as restore:
+        for key, value in _STATE_SETTINGS.items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+                restore.callback(spark.conf.unset, key)
         return writer.start()
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(_STATE_STORE)
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
@@ -39,6 +48,16 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
         query.stop()
 
 
+def pin_parameters(table: StoredTable, **parameters: object) -> None:
+    """Refuse to continue a table with other parameters than those that its rows were made with."""
+    path = f"{table.path}/parameters"
+    given = ", ".join(f"{name}={value}" for name, value in parameters.items())
+    if not files.exists(table.spark, path):
+        files.publish_text(table.spark, path, given)
+    elif (pinned := files.read_text(table.spark, path)) != given:
+        raise ValueError(f"{table.path} was started with {pinned}; use a new folder for {given}")
+
+
 def batch_writer(
     changes: DataFrame, table: StoredTable, apply: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
@@ -62,6 +81,11 @@ def batch_writer(
     )
 
 
+def input_log(table: StoredTable) -> StoredTable:
+    """Where the stream behind a table keeps its past input, split by a column ``month``."""
+    return StoredTable(table.spark, f"{table.path}/input", month_column="month", in_time_order=True)
+
+
 def append_once(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
     """Append the rows of a batch, unless an earlier attempt at that batch has done so."""
     label = f"batch {batch_id}"

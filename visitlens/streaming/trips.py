@@ -20,7 +20,13 @@ from visitlens.operators.skew import hot_keys, is_hot
 from visitlens.sources.stored import StoredTable
 from visitlens.sources.tables import stream_table
 from visitlens.sources.workspace import output_folder
-from visitlens.streaming.runner import append_once, batch_writer, catch_up
+from visitlens.streaming.runner import (
+    append_once,
+    batch_writer,
+    catch_up,
+    input_log,
+    pin_parameters,
+)
 
 MAX_GAP_MINUTES = 60
 
@@ -38,12 +44,11 @@ def _with_trip_start(spans: DataFrame, first: str, last: str, gap: timedelta) ->
     )
 
 
-def _summarise(stops: DataFrame) -> DataFrame:
+def _summarise(stops: DataFrame, brand_count: Column) -> DataFrame:
     return stops.groupBy("user_id", "trip_start").agg(
         F.max("arrival_local").alias("trip_end"),
         F.count_distinct("visit_id").alias("stops"),
-        # Brand names are few, and a second distinct count would triple the shuffled rows.
-        F.size(F.collect_set("brand")).cast("long").alias("brand_count"),
+        brand_count.cast("long").alias("brand_count"),
     )
 
 
@@ -58,15 +63,16 @@ def trips(
     on_hot_user = is_hot("user_id", hot_users)
     gap = timedelta(minutes=gap_minutes)
     ordinary = _with_trip_start(stops.where(~on_hot_user), "arrival_local", "arrival_local", gap)
-    if not hot_users:
-        return _summarise(ordinary)
     slot = F.floor(wall_clock_minute("arrival_local") / gap_minutes)
     slotted = stops.where(on_hot_user).withColumn("slot", slot)
     slots = slotted.groupBy("user_id", "slot").agg(
         F.min("arrival_local").alias("first"), F.max("arrival_local").alias("last")
     )
     heavy = slotted.join(_with_trip_start(slots, "first", "last", gap), ["user_id", "slot"])
-    return _summarise(ordinary).unionByName(_summarise(heavy))
+    # A second distinct count costs a shuffle, which ordinary users' small brand sets can spare.
+    return _summarise(ordinary, F.size(F.collect_set("brand"))).unionByName(
+        _summarise(heavy, F.count_distinct("brand"))
+    )
 
 
 def _with_end_month(trip_rows: DataFrame) -> DataFrame:
@@ -111,7 +117,8 @@ def trips_writer(
     visits: DataFrame, table: StoredTable, gap_minutes: int = MAX_GAP_MINUTES
 ) -> DataStreamWriter:
     """Keep a :func:`trip_table` current from a stream of visits."""
-    stop_log = StoredTable(table.spark, f"{table.path}/stops", month_column="month")
+    pin_parameters(table, gap_minutes=gap_minutes)
+    stop_log = input_log(table)
     stops = visits.where(known("user_id", "arrival_local")).select(
         "user_id", "arrival_local", "visit_id", "brand", _month("arrival_local").alias("month")
     )
