@@ -3,27 +3,16 @@
 import os
 import random
 from collections.abc import Callable, Iterator
-from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.datasets import crowded_rows, damaged_rows
 from tests.support import add_rows, input_rows
 from visitlens.session import build_session
 from visitlens.sources.schemas import SCHEMAS
 
-# Ids and stamps that the warehouse assigns itself, which damage must not turn into nulls.
-NEVER_NULL = {
-    "raw_visits": {"visit_id", "received_utc", "shard_month"},
-    "filtered_visits": {"visit_id", "received_utc", "shard_month"},
-    "visits": {"visit_id", "loaded_utc"},
-    "visits_history": {"visit_id"},
-    "surveys": {"survey_id", "offered_timestamp_utc", "shard_month"},
-    "survey_apps": {"app_id"},
-}
-HOT_USER = 42
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -64,36 +53,12 @@ def large_dir(data_root: Path) -> str:
     return str(data_root / "sf0.1")
 
 
-def _roughen(table: str, sound: list[dict], rng: random.Random) -> list[dict]:
-    rough = []
-    for row in map(dict, sound):
-        if "user_id" in row and rng.random() < 1 / 3:
-            rough.append({**row, "user_id": HOT_USER})
-        for column, value in row.items():
-            luck = rng.random()
-            if luck < 0.02 and column not in NEVER_NULL.get(table, ()):
-                row[column] = None
-            elif luck < 0.04:
-                row[column] = rng.choice(sound)[column]
-            elif luck < 0.06 and isinstance(value, datetime):
-                row[column] = value + timedelta(microseconds=rng.randrange(1_000_000))
-            elif luck < 0.06 and isinstance(value, date) and column != "shard_month":
-                row[column] = value + timedelta(days=rng.randrange(20))
-        rough += [row] * rng.choices([1, 2, 3], [92, 6, 2])[0]
-    rng.shuffle(rough)
-    return rough
-
-
 @pytest.fixture(scope="session")
 def rough_dir(sample_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
-    """The sample tables, damaged on purpose for the tests and spread over three files each.
-
-    They get nulls, copies, values swapped between rows, month buckets off the first of the month,
-    times with fractions of a second, no order, and one user who holds a quarter of all rows.
-    """
+    """The sample tables, damaged on purpose and spread over three files each."""
     folder = tmp_path_factory.mktemp("rough")
     for table in SCHEMAS:
-        rough = _roughen(table, input_rows(sample_dir, table), random.Random(table))
+        rough = damaged_rows(table, input_rows(sample_dir, table), random.Random(table))
         for part in range(3):
             add_rows(folder, table, rough[part::3])
     return str(folder)
@@ -113,6 +78,11 @@ def tables(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
     return write
 
 
+@pytest.fixture(scope="session")
+def crowded_dir(tables: Callable[..., str]) -> str:
+    return tables(**{table: crowded_rows(table, random.Random(table)) for table in SCHEMAS})
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tables: Callable[..., str]) -> str:
     return tables()

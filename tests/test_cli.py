@@ -34,6 +34,7 @@ def test_options_take_the_types_of_the_parameters():
     parse = build_parser().parse_args
     book = parse(["report_book_run", "in", "--out-dir", "out", "--as-of", "2020-02-03"])
     assert (book.data_dir, book.out_dir, book.as_of) == ("in", "out", day("2020-02-03"))
+    assert parse(["vertical_visits", "in", "--no-repeatable"]).repeatable is False
     refresh = parse(["brand_weekly_refresh", "in", "--new-load-from", "2020-02-03T06:00"])
     assert (refresh.new_load_from, refresh.out_dir) == (utc("2020-02-03T06:00"), None)
 

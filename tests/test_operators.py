@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, local, page_rank_by_algebra, rows, settings, utc
 from visitlens.operators.graphs import connected_components, page_rank
 from visitlens.operators.itemsets import frequent_sets, pair_counts
-from visitlens.operators.joins import keep_matching, mark_matching
+from visitlens.operators.joins import extract_matching, keep_matching, mark_matching
 from visitlens.operators.raking import rake
 from visitlens.operators.ranking import first_rows, with_count_rank
 from visitlens.operators.sampling import poisson_draw, stratified_sample
@@ -41,6 +41,7 @@ def listed(spark):
 
 def test_matching_neither_multiplies_rows_nor_matches_null(flagged, listed):
     assert rows(keep_matching(flagged, listed, "key")) == [(5, "x"), (5, "x")]
+    assert rows(extract_matching(flagged, listed, "key")) == [(5, "x"), (5, "x")]
     marked = mark_matching(flagged, listed, "key", "found")
     assert [row[-1] for row in rows(marked)] == [True, True, False, False]
 

@@ -1,13 +1,16 @@
 """The properties of the physical plans on which the jobs' behaviour at scale rests."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import executed_plan, settings
+from tests.datasets import HOT_USER
+from tests.support import executed_plan, rows, settings
 from visitlens.catalog import all_jobs
-from visitlens.operators.joins import keep_matching, mark_matching
+from visitlens.operators.joins import keep_matching, mark_matching, salted_join
+from visitlens.operators.skew import distinct_in_stream
 from visitlens.sources.tables import read_table
 
 JOBS = all_jobs()
@@ -20,6 +23,12 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
 }
+# Neither a broadcast nor adaptive execution can come to the rescue of a hot key.
+WITHOUT_HELP = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.shuffle.partitions": "64",
+}
 
 
 @pytest.fixture
@@ -90,10 +99,27 @@ def test_first_rows_need_no_full_sort(spark, small_dir, name):
 @pytest.mark.parametrize(
     "name", ["active_every_month_visits", "frequent_visitor_visits", "device_model_visits"]
 )
-def test_extracts_split_the_rows_of_a_hot_user(spark, rough_dir, plan_of, name):
-    with settings(spark, AS_IF_LARGE):
-        plan = plan_of(name, rough_dir)
-    assert "skew=true" in plan and "Broadcast" not in plan
+def test_extracts_split_the_rows_of_a_hot_user(spark, rough_dir, name):
+    with settings(spark, WITHOUT_HELP):
+        placed = JOBS[name](spark, rough_dir).select("user_id", F.spark_partition_id())
+        assert len({task for user, task in rows(placed) if user == HOT_USER}) > 1
+
+
+def test_salted_join_spreads_a_pile_of_copies_and_keeps_every_row(spark):
+    key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id") % 1000)
+    facts = spark.range(0, 96_000, numPartitions=16).select(key.alias("key"))
+    lookup = spark.range(500).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    with settings(spark, WITHOUT_HELP):
+        joined = salted_join(facts, lookup, "key", "left")
+        assert rows(joined) == rows(facts.join(lookup, "key", "left"))
+        assert max(Counter(rows(joined.select(F.spark_partition_id()))).values()) < 96_000 / 6
+
+
+def test_copies_are_thinned_out_before_a_stream_shuffles_them(spark):
+    copies = spark.range(1000).select(F.when(F.col("id") % 2 == 0, "A").alias("brand"))
+    plan = executed_plan(distinct_in_stream(copies))
+    assert plan.index("Exchange") < plan.index("MapInArrow")
+    assert rows(distinct_in_stream(copies)) == [("A",), (None,)]
 
 
 def test_hot_key_is_split_although_the_lookup_was_grouped_by_it(spark):

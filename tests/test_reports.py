@@ -96,6 +96,13 @@ def test_sorted_reports_come_in_order(spark, small_dir, name, sort_columns):
     assert ordered_rows(found) == ordered_rows(expected)
 
 
+def test_quick_examples_are_rows_of_the_extract(spark, tables):
+    visits = [visit(user, "Diner" if user % 2 else "Shop", "2019-01-01") for user in range(40)]
+    data_dir = tables(visits=visits, brands=[DINER, SHOP])
+    users = column(extracts.vertical_visits(spark, data_dir, repeatable=False), "user_id")
+    assert len(set(users)) == 10 and all(user % 2 for user in users)
+
+
 def test_after_a_month_excludes_that_month(spark, tables):
     visits = [visit(1, "Diner", "2018-01-20"), visit(2, "Diner", "2018-02-01")]
     data_dir = tables(visits=visits, brands=[DINER])

@@ -78,6 +78,15 @@ def test_table_is_updated_from_itself_and_earlier_reads_stay_valid(monthly):
     assert all(superseded in path for path in before.inputFiles())
 
 
+def test_reader_sees_what_another_job_has_stored_since(spark, monthly):
+    table, frame = monthly
+    reader = StoredTable(spark, table.path)
+    assert reader.read().count() == 3
+    table.append(frame((JANUARY, 4)))
+    table.append(frame((JANUARY, 5)))
+    assert reader.read().count() == 5
+
+
 def test_failed_write_leaves_the_table_as_it_was(monthly):
     table, _ = monthly
     failing = table.read().where(F.assert_true(F.col("n") < 3, "broken row").isNull())

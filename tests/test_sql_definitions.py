@@ -1,4 +1,4 @@
-"""Every job against the SQL that lies beside it, on sound, damaged and empty tables."""
+"""Every job against the SQL that lies beside it, on sound, damaged, crowded and empty tables."""
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -33,7 +33,7 @@ def results(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("inputs", ["sample_dir", "rough_dir", "empty_dir"])
+@pytest.mark.parametrize("inputs", ["sample_dir", "rough_dir", "crowded_dir", "empty_dir"])
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_job_matches_its_sql(results, request, name, inputs):
     result = results[name, inputs].result()
@@ -41,7 +41,9 @@ def test_job_matches_its_sql(results, request, name, inputs):
     assert len(result) > 0 or inputs != "sample_dir"
 
 
-@pytest.mark.parametrize("inputs", ["rough_dir", "empty_dir"])
+@pytest.mark.parametrize("inputs", ["rough_dir", "crowded_dir", "empty_dir"])
 @pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_job_without_sql_has_rows_unless_its_tables_are_empty(results, name, inputs):
-    assert (len(results[name, inputs].result()) == 0) == (inputs == "empty_dir")
+def test_job_without_sql_copes_with_awkward_tables(results, name, inputs):
+    row_count = len(results[name, inputs].result())
+    assert row_count > 0 or inputs != "rough_dir"
+    assert row_count == 0 or inputs != "empty_dir"

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime
 from typing import get_args
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from visitlens.catalog import Job, all_jobs, summary
@@ -20,7 +21,11 @@ def _instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-_CONVERTERS = {date: date.fromisoformat, datetime: _instant}
+_PARSING = {
+    bool: {"action": argparse.BooleanOptionalAction},
+    date: {"type": date.fromisoformat},
+    datetime: {"type": _instant},
+}
 
 
 def sql(spark: SparkSession, data_dir: str, *, query: str) -> DataFrame:
@@ -38,7 +43,7 @@ def _add_job(commands: argparse._SubParsersAction, job: Job) -> None:
         required = parameter.default is parameter.empty
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
-            type=_CONVERTERS.get(kind, kind),
+            **_PARSING.get(kind, {"type": kind}),
             default=parameter.default,
             required=required,
             help=None if required else "default: %(default)s",
@@ -64,7 +69,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("visitlens").setLevel(logging.INFO)
     try:
         result = job(build_session(), **options)
-    except SchemaError as error:
+    except (AnalysisException, SchemaError) as error:
         raise SystemExit(f"visitlens: {error}") from error
     if target:
         export(result, target, file_format)

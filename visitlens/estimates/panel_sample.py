@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.functions.measures import known
+from visitlens.operators.joins import salted_join
 from visitlens.operators.sampling import stratified_sample
 from visitlens.sources.stored import snapshot
 from visitlens.sources.tables import read_table
@@ -40,6 +41,6 @@ def panel_user_sample(
     folder = output_folder(spark, out_dir)
     visits = read_table(spark, data_dir, "visits")
     drawn = snapshot(sample_users(visits, one_in, seed), USERS_TABLE, folder).read()
-    weighted = visits.join(drawn.select("user_id", "sample_weight"), "user_id")
-    snapshot(weighted.select(*visits.columns, "sample_weight"), VISITS_TABLE, folder)
+    weighted = salted_join(visits, drawn.select("user_id", "sample_weight"), "user_id")
+    snapshot(weighted, VISITS_TABLE, folder)
     return drawn

@@ -1,25 +1,34 @@
 """Joins of a large table to a lookup that is computed from data and grows with it.
 
 No side is ever forced into a broadcast: Spark broadcasts a lookup that it has found to be small,
-and otherwise shuffles both sides and splits the partitions of hot keys.
+and otherwise shuffles both sides. Hot keys are then split in one of two ways. Aggregated rows are
+left to adaptive execution. Raw rows are salted, because adaptive execution goes by compressed
+bytes, and so overlooks a pile of exact copies.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitlens.operators.skew import hot_keys, is_hot
 
-def attach(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to an aggregated ``lookup``, whose columns come after their own.
+_SALTS = 1024
 
-    Adaptive execution splits a hot partition only when both sides come straight out of the
-    join's own shuffles. A lookup that was just grouped by the join key needs no shuffle, so all
-    rows of a hot key would meet in one task. Rebalancing the lookup prevents that.
-    """
-    joined = rows.join(lookup.hint("rebalance"), on, how)
+
+def _own_columns_first(joined: DataFrame, rows: DataFrame) -> DataFrame:
     added = [column for column in joined.columns if column not in rows.columns]
     return joined.select(*rows.columns, *added)
 
 
+def attach(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
+    """Join ``rows`` to an aggregated ``lookup``, in a shape that adaptive execution can split.
+
+    It splits a hot partition only when both sides come straight out of the join's own shuffles.
+    A lookup that was just grouped by the join key needs no shuffle, so all rows of a hot key
+    would meet in one task. Rebalancing the lookup prevents that.
+    """
+    return _own_columns_first(rows.join(lookup.hint("rebalance"), on, how), rows)
+
+
 def keep_matching(rows: DataFrame, keys: DataFrame, on: str | list[str]) -> DataFrame:
     """The rows whose key occurs in ``keys``, each as often as before. Null matches nothing."""
     return attach(rows, keys.select(on).distinct(), on, "left_semi")
@@ -29,3 +38,23 @@ def mark_matching(rows: DataFrame, keys: DataFrame, on: str | list[str], name: s
     """Add a column ``name``, true if the row's key occurs in ``keys`` and otherwise false."""
     marks = keys.select(on).distinct().withColumn(name, F.lit(True))
     return attach(rows, marks, on).withColumn(name, F.col(name).isNotNull())
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join raw ``rows`` to a ``lookup`` that has one row per key, spreading hot keys over tasks.
+
+    A hot key's rows are salted with the input split that they come from, which a retried task
+    finds again, and its lookup row is repeated for every salt. Other keys are left as they are.
+    """
+    on_hot_key = is_hot(on, hot_keys(rows, on))
+    salt = F.when(on_hot_key, F.spark_partition_id() % _SALTS).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(on_hot_key, _SALTS - 1).otherwise(0)))
+    joined = rows.withColumn("_salt", salt).join(
+        lookup.withColumn("_salt", every_salt), [on, "_salt"], how
+    )
+    return _own_columns_first(joined.drop("_salt"), rows)
+
+
+def extract_matching(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """:func:`keep_matching` for raw rows, through a :func:`salted_join`."""
+    return salted_join(rows, keys.select(on).distinct(), on, "left_semi")

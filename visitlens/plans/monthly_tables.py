@@ -48,6 +48,21 @@ def inventory(published: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def _publish(
+    spark: SparkSession, data_dir: str, out_dir: str, source: str, month: date | None
+) -> DataFrame:
+    table = published_table(spark, out_dir, source)
+    if month:
+        publish_month(read_table(spark, data_dir, source), table, month)
+        return table.read()
+    publish_all(read_table(spark, data_dir, source), table)
+    if newest := max(table.months() - {None}, default=None):
+        by_now = in_shard(read_table(spark, data_dir, source), newest)
+        if by_now.count() != table.read([newest]).count():
+            publish_month(by_now, table, newest)
+    return table.read()
+
+
 def monthly_tables_publish(
     spark: SparkSession, data_dir: str, *, month: date | None = None, out_dir: str | None = None
 ) -> DataFrame:
@@ -57,19 +72,10 @@ def monthly_tables_publish(
     keeps filling during a long copy, it is then read back and published again if it has grown.
     """
     folder = output_folder(spark, out_dir)
-
-    @inheritable_thread_target(spark)
-    def publish(source: str) -> DataFrame:
-        table = published_table(spark, folder, source)
-        if month:
-            publish_month(read_table(spark, data_dir, source), table, month)
-            return table.read()
-        publish_all(read_table(spark, data_dir, source), table)
-        if newest := max(table.months() - {None}, default=None):
-            by_now = in_shard(read_table(spark, data_dir, source), newest)
-            if by_now.count() != table.read([newest]).count():
-                publish_month(by_now, table, newest)
-        return table.read()
-
+    copies = {}
     with ThreadPoolExecutor(len(MONTHLY_SOURCES)) as pool:
-        return inventory(dict(zip(MONTHLY_SOURCES, pool.map(publish, MONTHLY_SOURCES))))
+        for source in MONTHLY_SOURCES:
+            # Wrapped anew each time, so that no two threads share one set of job properties.
+            publish = inheritable_thread_target(spark)(_publish)
+            copies[source] = pool.submit(publish, spark, data_dir, folder, source, month)
+    return inventory({source: copy.result() for source, copy in copies.items()})

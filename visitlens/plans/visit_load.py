@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from visitlens.functions.dates import month_of, utc_date
 from visitlens.functions.measures import known
+from visitlens.operators.joins import salted_join
 from visitlens.sources.stored import StoredTable
 from visitlens.sources.tables import read_table
 from visitlens.sources.workspace import materialized, output_folder
@@ -49,7 +50,7 @@ def with_load_status(visits: DataFrame, position: Column) -> DataFrame:
         .where(F.col("rows") > 1)
     )
     status = F.when(F.col("arrival") != F.col("first_arrival"), "repeat").otherwise("loaded")
-    return checked.join(repeated, "visit_id", "left").select(
+    return salted_join(checked, repeated, "visit_id", "left").select(
         *visits.columns, F.coalesce("fault", status).alias("status")
     )
 

@@ -33,7 +33,9 @@ def cross_visitation(visits: DataFrame, brands: DataFrame) -> DataFrame:
     baskets = checkpointed(brands_per_user(visits, brands).select("items"))
     audiences = baskets.select(F.explode("items").alias("brand")).groupBy("brand").count()
     users = baskets.agg(F.count("*")).scalar()
-    expected = F.col("visitors_a").cast("double") * F.col("visitors_b") / users
+    lift = (F.col("baskets").cast("double") * users) / (
+        F.col("visitors_a").cast("double") * F.col("visitors_b")
+    )
     return (
         pair_counts(baskets)
         .withColumns({"brand_a": F.col("items")[0], "brand_b": F.col("items")[1]})
@@ -45,7 +47,7 @@ def cross_visitation(visits: DataFrame, brands: DataFrame) -> DataFrame:
             "visitors_a",
             "visitors_b",
             F.col("baskets").alias("shared_visitors"),
-            (F.col("baskets") / expected).alias("lift"),
+            lift.alias("lift"),
         )
     )
 

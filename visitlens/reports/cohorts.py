@@ -13,7 +13,7 @@ from visitlens.defaults import ACTIVE_DAYS, ACTIVE_MONTHS, AS_OF, FOOD_SERVICE,
 from visitlens.functions.dates import Period, each_month_from, month_number, month_of, month_start
 from visitlens.functions.daysets import distinct_days
 from visitlens.functions.measures import known
-from visitlens.operators.joins import keep_matching
+from visitlens.operators.joins import extract_matching, keep_matching
 from visitlens.reports.extracts import in_vertical
 from visitlens.reports.sdk import users_on_one_version
 from visitlens.sources.tables import read_table, read_tables
@@ -175,7 +175,7 @@ def active_any_month_visits(
     """All visits of the users who were active in any of the last full months."""
     visits, user_days = read_tables(spark, data_dir, "visits", "user_days_per_month")
     cohort = active_users(user_days, Period.last_full_months(months, as_of), 1, min_days)
-    return keep_matching(visits, cohort, "user_id")
+    return extract_matching(visits, cohort, "user_id")
 
 
 def active_every_month_visits(
@@ -193,7 +193,7 @@ def active_every_month_visits(
     visits, user_days = read_tables(spark, data_dir, "visits", "user_days_per_month")
     period = Period.last_full_months(months, as_of)
     cohort = active_users(user_days, period, months, min_days, count_rows=True)
-    return keep_matching(visits, cohort, "user_id")
+    return extract_matching(visits, cohort, "user_id")
 
 
 def active_any_month_vertical_visits(
@@ -210,7 +210,7 @@ def active_any_month_vertical_visits(
         spark, data_dir, "visits", "user_days_per_month", "brands"
     )
     cohort = active_users(user_days, Period.last_full_months(months, as_of), 1, min_days)
-    return keep_matching(in_vertical(visits, brands, vertical), cohort, "user_id")
+    return extract_matching(in_vertical(visits, brands, vertical), cohort, "user_id")
 
 
 def active_every_month_vertical_visits(
@@ -227,7 +227,7 @@ def active_every_month_vertical_visits(
         spark, data_dir, "visits", "user_days_per_month", "brands"
     )
     cohort = active_users(user_days, Period.last_full_months(months, as_of), months, min_days)
-    return keep_matching(in_vertical(visits, brands, vertical), cohort, "user_id")
+    return extract_matching(in_vertical(visits, brands, vertical), cohort, "user_id")
 
 
 def cohort_sizes_by_month(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from visitlens.defaults import PHONE_MODEL
 from visitlens.functions.measures import known, percentage, sum_if
 from visitlens.operators.graphs import connected_components
-from visitlens.operators.joins import attach, keep_matching
+from visitlens.operators.joins import attach, extract_matching
 from visitlens.operators.timelines import as_of_join
 from visitlens.reports.rejections import all_stops
 from visitlens.sources.tables import read_table, read_tables
@@ -18,7 +18,7 @@ MAX_USERS_PER_DEVICE = 10
 def visits_of_model_owners(visits: DataFrame, user_devices: DataFrame, model: str) -> DataFrame:
     """All visits of the users who ever had a phone whose model name contains ``model``."""
     phones = user_devices.where(F.col("device_model").contains(model))
-    return keep_matching(visits, phones, "user_id")
+    return extract_matching(visits, phones, "user_id")
 
 
 def visits_of_one_model_owner(visits: DataFrame, user_devices: DataFrame, model: str) -> DataFrame:

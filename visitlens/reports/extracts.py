@@ -36,12 +36,26 @@ def on_highest_sdk(visits: DataFrame, among: DataFrame) -> DataFrame:
     return visits.where(F.col("sdk_version") == among.agg(F.max("sdk_version")).scalar())
 
 
+def examples(extract: DataFrame, rows: int, repeatable: bool) -> DataFrame:
+    """A few rows of an extract.
+
+    Picking the same ones in every run takes a full scan. If any will do, Spark stops reading as
+    soon as it has enough.
+    """
+    return first_rows(extract, rows) if repeatable else extract.limit(rows)
+
+
 def vertical_visits(
-    spark: SparkSession, data_dir: str, *, vertical: str = FOOD_SERVICE, rows: int = PREVIEW_ROWS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    vertical: str = FOOD_SERVICE,
+    rows: int = PREVIEW_ROWS,
+    repeatable: bool = True,
 ) -> DataFrame:
     """A few example visits to brands of one vertical, with the brands' details."""
     visits, brands = read_tables(spark, data_dir, "visits", "brands")
-    return first_rows(with_brand_details(visits, brands, vertical), rows)
+    return examples(with_brand_details(visits, brands, vertical), rows, repeatable)
 
 
 def vertical_visits_after(
@@ -51,11 +65,12 @@ def vertical_visits_after(
     vertical: str = FOOD_SERVICE,
     after: date = EXTRACT_MONTH,
     rows: int = PREVIEW_ROWS,
+    repeatable: bool = True,
 ) -> DataFrame:
     """A few example visits to one vertical from the months that start strictly after a date."""
     visits, brands = read_tables(spark, data_dir, "visits", "brands")
     later = visits.where(F.col("visit_month") > after)
-    return first_rows(with_brand_details(later, brands, vertical), rows)
+    return examples(with_brand_details(later, brands, vertical), rows, repeatable)
 
 
 def vertical_visits_in_month(
@@ -76,6 +91,7 @@ def latest_sdk_visits(
     month_of_year: int = 1,
     platform: int = ANDROID,
     rows: int = PREVIEW_ROWS,
+    repeatable: bool = True,
 ) -> DataFrame:
     """A few example visits to newly listed brands, made on a platform's top SDK of any January.
 
@@ -86,7 +102,7 @@ def latest_sdk_visits(
     sets_version = (F.col("platform") == platform) & (F.month("visit_date") == month_of_year)
     on_version = on_highest_sdk(visits, among=visits.where(sets_version))
     new_brands = brands.where(F.col("date_added") > added_after)
-    return first_rows(with_brand_details(on_version, new_brands, vertical), rows)
+    return examples(with_brand_details(on_version, new_brands, vertical), rows, repeatable)
 
 
 def latest_sdk_visits_in_month(

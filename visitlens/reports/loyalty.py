@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from visitlens.defaults import FREQUENT_ABOVE, WATCHED_BRAND
 from visitlens.functions.measures import known, sum_if
-from visitlens.operators.joins import keep_matching
+from visitlens.operators.joins import extract_matching, keep_matching
 from visitlens.sources.tables import read_table
 
 # The heading of the daily counts for the default watched brand.
@@ -26,10 +26,14 @@ def frequent_visitors(visits: DataFrame, brand: str, more_than: int = FREQUENT_A
     )
 
 
-def daily_counts(visits: DataFrame, name: str = "visits") -> DataFrame:
-    """Visit rows per date in order of date, undated ones last."""
-    counts = visits.groupBy("visit_date").agg(F.count("*").alias(name))
-    return counts.orderBy(F.asc_nulls_last("visit_date"))
+def daily_visits_of(visits: DataFrame, cohort: DataFrame, name: str = "visits") -> DataFrame:
+    """The visit rows of a cohort's users per date, in order of date with undated ones last."""
+    return (
+        keep_matching(visits.groupBy("user_id", "visit_date").count(), cohort, "user_id")
+        .groupBy("visit_date")
+        .agg(F.sum("count").alias(name))
+        .orderBy(F.asc_nulls_last("visit_date"))
+    )
 
 
 def frequent_visitor_shares(visits: DataFrame, more_than: int = FREQUENT_ABOVE) -> DataFrame:
@@ -59,7 +63,7 @@ def frequent_visitor_visits(
 ) -> DataFrame:
     """All visits, to any brand, of the users who frequented one brand in some month."""
     visits = read_table(spark, data_dir, "visits")
-    return keep_matching(visits, frequent_visitors(visits, brand, more_than), "user_id")
+    return extract_matching(visits, frequent_visitors(visits, brand, more_than), "user_id")
 
 
 def frequent_visitor_daily_visits(
@@ -71,8 +75,8 @@ def frequent_visitor_daily_visits(
     count_column: str = DAILY_COLUMN,
 ) -> DataFrame:
     """Daily visits to all brands by the frequent visitors of one brand."""
-    visits = frequent_visitor_visits(spark, data_dir, brand=brand, more_than=more_than)
-    return daily_counts(visits, count_column)
+    visits = read_table(spark, data_dir, "visits")
+    return daily_visits_of(visits, frequent_visitors(visits, brand, more_than), count_column)
 
 
 def frequent_visitor_daily_brand_visits(
@@ -85,8 +89,7 @@ def frequent_visitor_daily_brand_visits(
 ) -> DataFrame:
     """Daily visits to one brand by its own frequent visitors."""
     at_brand = read_table(spark, data_dir, "visits").where(F.col("brand") == brand)
-    cohort = frequent_visitors(at_brand, brand, more_than)
-    return daily_counts(keep_matching(at_brand, cohort, "user_id"), count_column)
+    return daily_visits_of(at_brand, frequent_visitors(at_brand, brand, more_than), count_column)
 
 
 def brand_frequent_visitors(

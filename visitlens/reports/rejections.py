@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from visitlens.defaults import AS_OF, RECONCILED_MONTH
 from visitlens.functions.dates import Period, month_of, utc_date
-from visitlens.functions.measures import flag, known, percentage
+from visitlens.functions.measures import known, percentage
 from visitlens.sources.tables import in_shard, read_table, read_tables
 
 
@@ -80,7 +80,7 @@ def load_delays(visits: DataFrame, within_days: Sequence[int] = (1, 3, 7, 30)) -
     """
     delay = F.datediff(utc_date(F.min("loaded_utc")), "visit_date")
     loaded_in_time = (
-        (F.avg(flag(F.col("delay") <= days)) * 100).alias(f"loaded_by_day_{days}")
+        (F.count_if(F.col("delay") <= days) * 100.0 / F.count("*")).alias(f"loaded_by_day_{days}")
         for days in within_days
     )
     return (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from visitlens.defaults import ACTIVE_DAYS, AS_OF, BURGER, SHARE_YEAR, STABLE_MONTHS
 from visitlens.functions.dates import Period, month_number, month_of
-from visitlens.functions.measures import share_within, total_within
+from visitlens.functions.measures import known, share_within, sum_if, total_within
 from visitlens.operators.joins import mark_matching
 from visitlens.reports.cohorts import monthly_visit_days, stable_users
 from visitlens.sources.tables import read_table, read_tables
@@ -50,7 +50,7 @@ def share_history(visits: DataFrame) -> DataFrame:
     An earlier share is 0 if the brand had no visits then, and null if nobody had any.
     """
     counts = (
-        visits.where(F.col("visit_date").isNotNull())
+        visits.where(known("visit_date"))
         .groupBy("brand", month_of("visit_date").alias("visit_month"))
         .agg(F.count("*").alias("visits"))
     )
@@ -87,7 +87,7 @@ def market_leaders(visits: DataFrame, brands: DataFrame, top: int = 5) -> DataFr
     markets = brands.select("brand", "market").dropna().distinct()
     standings = Window.partitionBy("market", "visit_month").orderBy(F.desc("visits"))
     return (
-        visits.where(F.col("visit_month").isNotNull())
+        visits.where(known("visit_month"))
         .groupBy("brand", "visit_month")
         .agg(F.count("*").alias("visits"), F.count_distinct("user_id").alias("visitors"))
         .join(markets, "brand")
@@ -113,10 +113,14 @@ def shares_beside_stable_panel(
     """
     recent = visits.where(period.holds("visit_date"))
     stable = stable_users(recent, monthly_visit_days(recent), period, min_days)
+    counts = recent.groupBy("user_id", "brand", month_of("visit_date").alias("visit_month")).count()
     return (
-        mark_matching(recent, stable, "user_id", "is_stable")
-        .groupBy("brand", month_of("visit_date").alias("visit_month"))
-        .agg(F.count("*").alias("visits"), F.count_if("is_stable").alias("stable_visits"))
+        mark_matching(counts, stable, "user_id", "is_stable")
+        .groupBy("brand", "visit_month")
+        .agg(
+            F.sum("count").alias("visits"),
+            sum_if(F.col("is_stable"), "count").alias("stable_visits"),
+        )
         .withColumn("visit_share", share_within("visits", "visit_month"))
         .withColumn("stable_share", share_within("stable_visits", "visit_month"))
     )

@@ -20,6 +20,6 @@ select
     device_model,
     count(*) filter (not is_rejected) as registered_visits,
     count(*) filter (is_rejected) as rejected_visits,
-    100 * avg(is_rejected::int) as rejected_percentage
+    100 * rejected_visits / count(*) as rejected_percentage
 from credited
 group by all

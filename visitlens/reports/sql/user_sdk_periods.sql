@@ -24,7 +24,8 @@ runs as (
 )
 select
     *,
-    case sign(sdk_version - lag(sdk_version) over (partition by user_id order by first_date))
+    case sign(sdk_version::bigint - lag(sdk_version) over history)
         when 1 then 'upgrade' when -1 then 'rollback' else 'first'
     end as change_kind
 from runs
+window history as (partition by user_id order by first_date)

@@ -19,7 +19,7 @@ from visitlens.defaults import (
 )
 from visitlens.functions.dates import Period, week_of
 from visitlens.functions.measures import known
-from visitlens.operators.joins import attach, keep_matching
+from visitlens.operators.joins import attach
 from visitlens.operators.ranking import with_count_rank
 from visitlens.reports.extracts import in_vertical, with_brand_details
 from visitlens.sources.tables import read_table, read_tables
@@ -169,13 +169,16 @@ def traffic_per_user_day(
     sizes = panel.groupBy("visit_month").agg(
         F.count("*").alias("panel_users"), F.sum("days").alias("panel_days")
     )
-    traffic = (
-        keep_matching(visits.where(known("brand")), panel, ["user_id", "visit_month"])
+    return (
+        visits.where(known("brand"))
+        .groupBy("user_id", "visit_month", "brand")
+        .count()
+        .join(panel, ["user_id", "visit_month"])
         .groupBy("brand", "visit_month")
-        .agg(F.count("*").alias("visits"))
-    )
-    return attach(traffic, sizes, "visit_month", "inner").withColumn(
-        "visits_per_1000_days", F.try_divide(F.col("visits") * 1000.0, F.col("panel_days"))
+        .agg(F.sum("count").alias("visits"))
+        .join(sizes, "visit_month")
+        .select("brand", "visit_month", "visits", "panel_users", "panel_days")
+        .withColumn("visits_per_1000_days", F.try_divide(F.col("visits") * 1000.0, "panel_days"))
     )
 
 

@@ -62,6 +62,7 @@ class StoredTable:
         self.month_column = month_column
         self.in_time_order = in_time_order
         self.view = view
+        self._latest_seen = _Version()
 
     def labels(self) -> list[str]:
         """The labels stored with the rows, by which a job recognises work it has finished."""
@@ -120,12 +121,20 @@ class StoredTable:
         written = files.names_in(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in written if name not in in_use]
 
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/versions/{number:010d}.json"
+
     def _current(self) -> _Version:
-        names = files.names_in(self.spark, f"{self.path}/versions")
-        if not names:
-            return _Version()
-        text = files.read_text(self.spark, f"{self.path}/versions/{names[-1]}")
-        return _Version(**json.loads(text))
+        """The latest version. A stream makes thousands, so they are listed only the first time."""
+        number = self._latest_seen.number
+        if not number and (names := files.names_in(self.spark, f"{self.path}/versions")):
+            number = int(names[-1].removesuffix(".json"))
+        while files.exists(self.spark, self._version_file(number + 1)):
+            number += 1
+        if number != self._latest_seen.number:
+            text = files.read_text(self.spark, self._version_file(number))
+            self._latest_seen = _Version(**json.loads(text))
+        return self._latest_seen
 
     def _write(self, rows: DataFrame) -> list[str]:
         name = f"write={uuid4().hex}"
@@ -143,7 +152,7 @@ class StoredTable:
         self, base: _Version, schema: StructType, folders: Sequence[str], labels: Sequence[str]
     ) -> None:
         version = _Version(base.number + 1, schema.jsonValue(), folders, labels)
-        target = f"{self.path}/versions/{version.number:010d}.json"
+        target = self._version_file(version.number)
         files.publish_text(self.spark, target, json.dumps(asdict(version)))
         if self.view:
             self.read().createOrReplaceTempView(self.view)

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from visitlens.functions.dates import month_of, wall_clock_minute
 from visitlens.functions.measures import known
-from visitlens.operators.joins import attach
+from visitlens.operators.joins import attach, salted_join
 from visitlens.operators.skew import hot_keys, is_hot
 from visitlens.sources.stored import StoredTable
 from visitlens.sources.tables import stream_table
@@ -64,7 +64,7 @@ def trips(
     gap = timedelta(minutes=gap_minutes)
     ordinary = _with_trip_start(stops.where(~on_hot_user), "arrival_local", "arrival_local", gap)
     slot = F.floor(wall_clock_minute("arrival_local") / gap_minutes)
-    slotted = stops.where(on_hot_user).withColumn("slot", slot)
+    slotted = stops.where(on_hot_user).distinct().withColumn("slot", slot)
     slots = slotted.groupBy("user_id", "slot").agg(
         F.min("arrival_local").alias("first"), F.max("arrival_local").alias("last")
     )
@@ -102,7 +102,7 @@ def _rebuild_trips(
         .agg(F.min("since").alias("since"))
     )
     logged = _read_from(stop_log, restarts, F.col("since"))
-    stops = attach(logged, restarts, "user_id", "inner").where("arrival_local >= since")
+    stops = salted_join(logged, restarts, "user_id").where("arrival_local >= since")
     rebuilt = _with_end_month(trips(stops, hot_keys(logged, "user_id"), gap_minutes))
     untouched = recent.where(~is_reached).drop("since")
     table.replace_months(untouched.unionByName(rebuilt), table.months_in(recent))
