@@ -112,6 +112,11 @@ def input_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def complete_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
+    """Some columns of an input table, from the rows in which none of them is null."""
+    return ordered_rows(pq.read_table(f"{data_dir}/{table}.parquet").select(columns).drop_null())
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the input tables."""
     with duckdb.connect() as connection:

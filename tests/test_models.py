@@ -7,7 +7,17 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import add_rows, assert_rows, day, input_rows, offer, rows, run_sql, stop, visit
+from tests.support import (
+    add_rows,
+    assert_rows,
+    complete_rows,
+    day,
+    input_rows,
+    offer,
+    rows,
+    stop,
+    visit,
+)
 from visitlens.models.completion import survey_completion_model
 from visitlens.models.forecast import brand_weekly_forecast
 from visitlens.models.recommendations import brand_recommendations, fit_brand_model, recommend
@@ -27,9 +37,12 @@ def area_under_curve(labels: pd.Series, scores: pd.Series) -> float:
 
 def test_completion_model_predicts_the_held_out_month(spark, data_dir):
     scored = survey_completion_model(spark, data_dir).toArrow()
-    offers = """select survey_id, (completed_timestamp_utc is not null)::int
-                from (select distinct * from surveys) where shard_month = '2019-11-01'"""
-    assert rows(scored.drop("probability")) == rows(run_sql(data_dir, offers))
+    distinct = {tuple(row.values()): row for row in input_rows(data_dir, "surveys")}.values()
+    assert rows(scored.drop("probability")) == sorted(
+        (row["survey_id"], int(row["completed_timestamp_utc"] is not None))
+        for row in distinct
+        if row["shard_month"] == day("2019-11-01")
+    )
     frame = scored.to_pandas()
     assert frame.probability.between(0, 1).all()
     assert area_under_curve(frame.completed, frame.probability) >= 0.68
@@ -61,9 +74,12 @@ def test_stored_completion_model_scores_odd_offers_without_training(spark, table
 
 def test_rejection_model_predicts_the_held_out_months(spark, data_dir):
     scored = visit_rejection_model(spark, data_dir).toArrow()
-    stops = """select visit_id, 0 from raw_visits where shard_month >= '2019-10-01' union all
-               select visit_id, 1 from filtered_visits where shard_month >= '2019-10-01'"""
-    assert rows(scored.drop("probability")) == rows(run_sql(data_dir, stops))
+    assert rows(scored.drop("probability")) == sorted(
+        (visit_id, label)
+        for label, table in enumerate(["raw_visits", "filtered_visits"])
+        for visit_id, month in complete_rows(data_dir, table, "visit_id", "shard_month")
+        if month >= day("2019-10-01")
+    )
     frame = scored.to_pandas()
     assert frame.probability.between(0, 1).all()
     assert area_under_curve(frame.rejected, frame.probability) >= 0.85
@@ -88,14 +104,10 @@ def test_rejection_model_scores_equal_stops_alike_and_is_kept(spark, tables, out
 
 
 def test_segments_are_tight_and_hold_their_nearest_users(spark, data_dir):
-    counts = run_sql(
-        data_dir,
-        """select user_id, market, count(*) as n
-           from visits
-           join (select brand, min(market) as market from brands group by 1) using (brand)
-           where user_id is not null and market is not null group by all""",
-    )
-    matrix = counts.to_pandas().pivot(index="user_id", columns="market", values="n").fillna(0)
+    markets = dict(sorted(complete_rows(data_dir, "brands", "brand", "market"), reverse=True))
+    visits = complete_rows(data_dir, "visits", "user_id", "brand")
+    counts = Counter((user, markets[brand]) for user, brand in visits if brand in markets)
+    matrix = pd.Series(counts).unstack(fill_value=0)
     matrix = matrix[matrix.sum(axis=1) >= 10]
     profiles = matrix.div(matrix.sum(axis=1), axis=0)
 
@@ -121,11 +133,10 @@ def test_segments_of_fewer_users_than_segments(spark, tables):
 
 def test_recommendations_beat_popularity_on_later_visits(spark, data_dir):
     earlier, later = defaultdict(set), defaultdict(set)
-    seen = """select distinct user_id, brand, visit_date < '2019-10-01'
-              from visits semi join brands using (brand)
-              where user_id is not null and visit_date is not null"""
-    for user, brand, is_earlier in rows(run_sql(data_dir, seen)):
-        (earlier if is_earlier else later)[user].add(brand)
+    listed = {brand for (brand,) in complete_rows(data_dir, "brands", "brand")}
+    for user, brand, date in complete_rows(data_dir, "visits", "user_id", "brand", "visit_date"):
+        if brand in listed:
+            (earlier if date < day("2019-10-01") else later)[user].add(brand)
     visitors = Counter(brand for brands in earlier.values() for brand in brands)
     popular = sorted(visitors, key=lambda brand: (-visitors[brand], brand))
 
@@ -166,10 +177,12 @@ def test_recommendations_reach_beyond_the_modelled_brands(spark):
 
 
 def test_forecast_is_as_good_as_the_recent_mean(spark, data_dir):
-    weekly = """select brand, date_trunc('week', visit_date)::date, count(*)
-                from visits_history semi join top_brand_list using (brand)
-                where visit_date is not null group by all"""
-    counts = Counter({(brand, week): n for brand, week, n in rows(run_sql(data_dir, weekly))})
+    listed = {brand for (brand,) in complete_rows(data_dir, "top_brand_list", "brand")}
+    counts = Counter(
+        (brand, date - timedelta(days=date.weekday()))
+        for brand, date in complete_rows(data_dir, "visits_history", "brand", "visit_date")
+        if brand in listed
+    )
     weeks = [day("2019-11-04") + timedelta(weeks=ahead) for ahead in range(-4, 4)]
     brands = sorted({brand for brand, week in counts if week < weeks[4]})
 

@@ -3,12 +3,15 @@
 These pin down the readings that a job and its SQL could get wrong together, and the sort orders.
 """
 
+from collections import Counter
 from decimal import Decimal
+from itertools import pairwise
 
 import pytest
 
 from tests.support import (
     assert_rows,
+    complete_rows,
     day,
     offer,
     ordered_rows,
@@ -308,21 +311,16 @@ def test_funnel_counts_an_id_in_each_month_that_registered_it(spark, tables):
     ]
 
 
-@pytest.mark.parametrize("data_dir", ["small_dir", "rough_dir"])
+@pytest.mark.parametrize("data_dir", ["small_dir", "rough_dir", "crowded_dir"])
 def test_flow_rank_matches_the_exact_solution(spark, request, data_dir):
     data_dir = request.getfixturevalue(data_dir)
-    moves = """
-        with stops as (
-            select distinct user_id, arrival_local, visit_id, brand from visits
-            where user_id is not null and arrival_local is not null and brand is not null
-        ),
-        steps as (
-            select brand, lead(brand) over history as next_brand from stops
-            window history as (partition by user_id order by arrival_local, visit_id, brand)
-            qualify lead(arrival_local::date) over history = arrival_local::date
-        )
-        select *, count(*) from steps where brand <> next_brand group by all"""
-    edges = rows(run_sql(data_dir, moves))
+    stops = complete_rows(data_dir, "visits", "user_id", "arrival_local", "visit_id", "brand")
+    moves = Counter(
+        (one[3], other[3])
+        for one, other in pairwise(sorted(set(stops)))
+        if one[0] == other[0] and one[1].date() == other[1].date() and one[3] != other[3]
+    )
+    edges = [(*move, count) for move, count in moves.items()]
 
     result = rows(journeys.brand_flow_rank(spark, data_dir))
 

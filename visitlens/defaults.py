@@ -27,8 +27,8 @@ SURVEY_MONTH = date(2019, 11, 1)
 
 # Thresholds and sizes.
 ACTIVE_DAYS = 15  # days of data that make a user active in a month
-ACTIVE_MONTHS = 3  # full months over which activity is judged
-STABLE_MONTHS = 6  # full months over which SDK stability is judged
+ACTIVE_MONTHS = 3  # full months over which activity is measured
+STABLE_MONTHS = 6  # full months over which SDK stability is measured
 FREQUENT_ABOVE = 2  # monthly visits to a brand that a frequent visitor exceeds
 TOP_BRANDS = 100  # worst volume rank of a top brand
 SURVEY_MINUTES = 6  # survey length for which rate cards are compared

@@ -80,8 +80,8 @@ def _user_stops(visits: DataFrame, filtered_visits: DataFrame, exposure: DataFra
         return rows.select("user_id", "brand", month, F.lit(is_clean).alias("is_clean"))
 
     return (
-        feed(visits, F.col("visit_date"), True)
-        .unionByName(feed(filtered_visits, F.to_date("arrival_local"), False))
+        feed(visits, F.col("visit_date"), is_clean=True)
+        .unionByName(feed(filtered_visits, F.to_date("arrival_local"), is_clean=False))
         .where(known("brand"))
         .groupBy("user_id", "month", "brand")
         .agg(F.count_if("is_clean").alias("visits"), F.count("*").alias("stops"))
@@ -107,10 +107,12 @@ def _sums_by_side(*measures: str) -> list[Column]:
     ]
 
 
-def _lasting_shifts(
-    stops: DataFrame, exposure: DataFrame, span: int, min_ratio: float, min_z_score: float
-) -> DataFrame:
-    """The months in which a brand's rate moves far, clearly and for good."""
+def _compare_spans(stops: DataFrame, exposure: DataFrame, span: int) -> DataFrame:
+    """Each brand's rate before and after every month that has two observed spans around it.
+
+    ``z_score`` is the difference in standard errors. ``lasts`` says that the monthly rates of the
+    two spans do not overlap.
+    """
     panel = (
         exposure.groupBy("month")
         .agg(F.sum("days").alias("days"))
@@ -137,13 +139,6 @@ def _lasting_shifts(
     before, after = _sides().values()
     rate = {side: F.col(f"visits_{side}") / F.col(f"days_{side}") for side in _sides()}
     variance = sum(F.col(f"variance_{side}") / F.pow(f"days_{side}", 2) for side in _sides())
-    is_far = F.greatest(*rate.values()) >= min_ratio * F.least(*rate.values())
-    strength = F.struct(F.abs("z_score"), "shift_month")
-    nearby = (
-        Window.partitionBy("brand")
-        .orderBy(month_number("shift_month"))
-        .rangeBetween(1 - span, span - 1)
-    )
     return (
         _around_shifts(monthly, span)
         .groupBy(*_SHIFT)
@@ -152,18 +147,32 @@ def _lasting_shifts(
             (lies_above(after, before) | lies_above(before, after)).alias("lasts"),
         )
         .join(spans, "shift_month")
-        .withColumn("z_score", F.try_divide(rate["after"] - rate["before"], F.sqrt(variance)))
-        .where(F.col("lasts") & is_far & (F.abs("z_score") >= min_z_score))
-        .withColumn("is_strongest", strength == F.max(strength).over(nearby))
-        .where("is_strongest")
         .select(
             *_SHIFT,
             *((rate[side] * 1000).alias(f"visits_per_1000_days_{side}") for side in rate),
-            "z_score",
+            F.try_divide(rate["after"] - rate["before"], F.sqrt(variance)).alias("z_score"),
+            "lasts",
         )
     )
 
 
+def _clear_shifts(
+    comparisons: DataFrame, span: int, min_ratio: float, min_z_score: float
+) -> DataFrame:
+    """The comparisons that show a large, significant and lasting change; one per neighbourhood."""
+    rates = [f"visits_per_1000_days_{side}" for side in _sides()]
+    is_large = F.greatest(*rates) >= min_ratio * F.least(*rates)
+    strength = F.struct(F.abs("z_score"), "shift_month")
+    history = Window.partitionBy("brand").orderBy(month_number("shift_month"))
+    strongest_nearby = F.max(strength).over(history.rangeBetween(1 - span, span - 1))
+    return (
+        comparisons.where(F.col("lasts") & is_large & (F.abs("z_score") >= min_z_score))
+        .withColumn("is_strongest", strength == strongest_nearby)
+        .where("is_strongest")
+        .drop("lasts", "is_strongest")
+    )
+
+
 def _like_for_like_changes(
     shifts: DataFrame, stops: DataFrame, exposure: DataFrame, span: int
 ) -> DataFrame:
@@ -221,7 +230,8 @@ def explain_shifts(
     is_full_month = F.col("month") < month_start(as_of)
     exposure = materialized(user_exposure(visits, user_days).where(is_full_month))
     stops = materialized(_user_stops(visits, filtered_visits, exposure))
-    shifts = materialized(_lasting_shifts(stops, exposure, span, min_ratio, min_z_score))
+    comparisons = _compare_spans(stops, exposure, span)
+    shifts = materialized(_clear_shifts(comparisons, span, min_ratio, min_z_score))
 
     remaining = [F.col("changes")[step] for step in range(len(_CAUSES))] + [F.lit(0.0)]
     effects = {

@@ -9,6 +9,7 @@ from visitlens.operators.joins import attach
 from visitlens.sources.workspace import checkpointed, materialized
 
 _STEPS_PER_CHECKPOINT = 6
+_FINEST_TOLERANCE = 1e-8  # below this, floating-point noise could keep the scores from settling
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = _simple_edges(links)
     merges = [_choose_leaders(edges, seed=0)]
-    while not (edges := _contract(edges, merges[-1])).isEmpty():
+    while not (edges := _merge_nodes(edges, merges[-1])).isEmpty():
         merges.append(_choose_leaders(edges, seed=len(merges)))
 
     leaders = merges.pop()
@@ -54,12 +55,14 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """
 
     def leaders_in_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
+        # Number the nodes in order of their hashes.
         nodes = np.concatenate([batch["source"], batch["target"]])
         hashes = np.concatenate([batch["source_hash"], batch["target_hash"]])
         nodes, first_seen, ends = np.unique(nodes, return_index=True, return_inverse=True)
         by_hash = np.argsort(hashes[first_seen])
         ends = np.argsort(by_hash)[ends].reshape(2, -1)
 
+        # Hang each edge's larger root under its smaller one, and flatten, until they all agree.
         parent = np.arange(len(nodes))
         while np.any((roots := parent[ends])[0] != roots[1]):
             np.minimum.at(parent, roots.max(axis=0), roots.min(axis=0))
@@ -78,7 +81,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _merge_nodes(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("source", "target"):
         merged = edges.join(leaders.withColumnRenamed("node", end), end)
         edges = merged.withColumn(end, F.col("leader")).drop("leader")
@@ -91,8 +94,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4)
     Weights are positive. The scores sum to 1, and each is within the fraction ``tolerance`` of
     its limit. ``edges`` is read several times, so checkpoint it if it is costly.
     """
-    if not (0 <= damping < 1 and tolerance > 0):
-        raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
+    if not (0 <= damping < 1 and tolerance >= _FINEST_TOLERANCE):
+        raise ValueError(f"need 0 <= damping < 1 and tolerance >= {_FINEST_TOLERANCE}")
     walk = materialized(_transitions(edges))
     scores = walk.select(F.col("target").alias("node")).distinct().withColumn("score", F.lit(1.0))
 

@@ -78,9 +78,13 @@ def _families(sets: DataFrame) -> DataFrame:
 
 
 def _count_candidates(baskets: DataFrame, families: Broadcast | None) -> DataFrame:
-    """Count each family's stem with every two of its tails; without families, all pairs."""
+    """Count each family's stem with every two of its tails; without families, all pairs.
+
+    The helpers are nested so that they travel with the task, and executors need no installation.
+    """
 
     def bit_vectors(chunk: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+        """The chunk's sorted items, and for each a row of bits: the baskets that hold it."""
         items = pc.list_flatten(chunk)
         names = pc.unique(items).sort()
         basket = pc.list_parent_indices(chunk).to_numpy().astype(np.uint64)
@@ -90,6 +94,7 @@ def _count_candidates(baskets: DataFrame, families: Broadcast | None) -> DataFra
         return names, vectors
 
     def count_family(vectors: np.ndarray, stem: list[int], tails: np.ndarray):
+        """Yield sets, as rows of item numbers, with the number of baskets that hold each."""
         held = vectors[tails] & np.bitwise_and.reduce(vectors[stem])
         for first in range(len(tails) - 1):
             counts = np.bitwise_count(held[first] & held[first + 1 :]).sum(axis=1, dtype=np.int64)
