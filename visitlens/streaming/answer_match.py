@@ -84,6 +84,8 @@ def matches_writer(
     matches.create_if_absent(timely_answers(surveys, responses, within).schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         append_once(log, batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
         nearby = _logged_around(batch, log, within)
         is_new = F.col("batch_id") == batch_id

@@ -15,7 +15,13 @@ from visitlens.reports.top_brands import flag_listed, visits_per_stored_week
 from visitlens.sources.stored import StoredTable
 from visitlens.sources.tables import read_table, stream_table
 from visitlens.sources.workspace import output_folder
-from visitlens.streaming.runner import batch_writer, catch_up, pin_parameters, upsert_writer
+from visitlens.streaming.runner import (
+    batch_writer,
+    catch_up,
+    computed_once,
+    pin_parameters,
+    upsert_writer,
+)
 
 # A stop is late if it is received more than this many days after the day it was made.
 LATE_AFTER_DAYS = 2
@@ -33,6 +39,7 @@ def weekly_visits_writer(
     weekly = visits_per_stored_week(new_visits, "weekly_visits").withColumn("top_brands", F.lit(0))
     table.create_if_absent(weekly.schema)
 
+    @computed_once
     def apply(batch: DataFrame, _batch_id: int) -> None:
         merged = upsert(table.read(), batch, ["brand", "visit_week"])
         table.replace(flag_listed(merged, top_brand_list).hint("rebalance"))

@@ -15,6 +15,8 @@ from visitlens.operators.updates import upsert, without_keys
 from visitlens.sources import files
 from visitlens.sources.stored import StoredTable
 
+BatchSink = Callable[[DataFrame, int], None]
+
 # Without a watermark the state only grows. So it is kept on disk instead of the heap, and a batch
 # saves only its changes to it.
 _STATE_SETTINGS = {
@@ -58,15 +60,25 @@ def pin_parameters(table: StoredTable, **parameters: object) -> None:
         raise ValueError(f"{table.path} was started with {pinned}; use a new folder for {given}")
 
 
-def batch_writer(
-    changes: DataFrame, table: StoredTable, apply: Callable[[DataFrame, int], None]
-) -> DataStreamWriter:
-    """A writer that hands each batch of changed rows, computed only once, to ``apply``.
+def batch_writer(changes: DataFrame, table: StoredTable, apply: BatchSink) -> DataStreamWriter:
+    """A writer that hands each batch of new or changed rows, and its id, to ``apply``.
 
     The stream's checkpoint lies inside the table's folder, since neither is valid alone.
     """
+    return (
+        changes.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{table.path}/checkpoint")
+        .foreachBatch(apply)
+    )
+
+
+def computed_once(apply: BatchSink) -> BatchSink:
+    """Cache each batch of a stateful stream, which would otherwise update its state at every use.
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    An empty batch is computed too, since that saves the state, but is not passed on.
+    """
+
+    def with_cache(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             if batch.count():
@@ -74,11 +86,7 @@ def batch_writer(
         finally:
             batch.unpersist()
 
-    return (
-        changes.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{table.path}/checkpoint")
-        .foreachBatch(handle)
-    )
+    return with_cache
 
 
 def input_log(table: StoredTable) -> StoredTable:
@@ -97,6 +105,7 @@ def upsert_writer(changes: DataFrame, table: StoredTable, key: Sequence[str]) ->
     """Keep the latest row of each key. A table split by month must have the month in its key."""
     table.create_if_absent(changes.schema)
 
+    @computed_once
     def apply(batch: DataFrame, _batch_id: int) -> None:
         if table.month_column:
             table.replace_months(upsert(table.read(table.months_in(batch)), batch, key))
@@ -110,6 +119,7 @@ def log_writer(events: DataFrame, table: StoredTable, key: Sequence[str]) -> Dat
     """Append the first row of each key to a table that is split by a month in that key."""
     table.create_if_absent(events.schema)
 
+    @computed_once
     def apply(batch: DataFrame, _batch_id: int) -> None:
         table.append(without_keys(batch, table.read(table.months_in(batch)), key))
 

@@ -126,6 +126,8 @@ def trips_writer(
     table.create_if_absent(_with_end_month(trips(stop_log.read([]), [])).schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         append_once(stop_log, batch, batch_id)
         if table.months():
             _rebuild_trips(batch, stop_log, table, gap_minutes)
