@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import day, response, rows, stop
+from tests.support import assert_matches_sql, day, response, rows, stop
+from visitlens.catalog import all_jobs
 from visitlens.sources import files
 from visitlens.sources.schemas import SCHEMAS
 from visitlens.sources.sinks import EXPORT_OPTIONS, export
@@ -39,6 +40,14 @@ def test_partitioned_table_with_extra_columns_reads_like_a_plain_one(spark, smal
     assert rows(read_table(spark, str(tmp_path), "surveys")) == rows(plain)
 
 
+@pytest.mark.parametrize("name", ["visit_table_load", "stream_frequent_visitor_alerts"])
+def test_jobs_that_depend_on_files_take_a_partitioned_table(spark, small_dir, tmp_path, name):
+    visits = read_table(spark, small_dir, "visits")
+    visits.write.partitionBy("visit_month").parquet(str(tmp_path / "visits.parquet"))
+    job = all_jobs()[name]
+    assert_matches_sql(job(spark, str(tmp_path)), job, small_dir)
+
+
 @pytest.fixture
 def monthly(spark, out_dir):
     def frame(*values):

@@ -33,13 +33,12 @@ def with_load_status(visits: DataFrame, position: Column) -> DataFrame:
     first row of an id is found by aggregation, since a window would sort all its copies in one
     task, and only the ids that do repeat are joined back.
     """
-    in_buckets = (F.col("visit_month") == month_of("visit_date")) & F.datediff(
-        "visit_date", "visit_week"
-    ).between(0, 6)
+    in_month = F.col("visit_month") == month_of("visit_date")
+    in_week = F.datediff("visit_date", "visit_week").between(0, 6)
     fault = (
         F.when(~known("user_id"), "no_user")
         .when(~known("visit_date", "visit_week", "visit_month"), "no_date")
-        .when(~in_buckets, "wrong_bucket")
+        .when(~(in_month & in_week), "wrong_bucket")
     )
     arrival = F.struct("loaded_utc", position.alias("position"))
     checked = visits.withColumns({"fault": fault, "arrival": arrival})

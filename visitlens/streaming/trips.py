@@ -3,7 +3,7 @@
 A late visit can join two trips, and the joined trip's distinct visits and brands cannot be told
 from the counts of its parts. A session window would have to hold them all in one state value,
 which is unbounded for an account that never rests. So the stops are kept in a table split by
-month, and each batch rebuilds just the trips that it can have changed.
+month, and each batch rebuilds only its own users' trips, from their earliest new stop on.
 """
 
 from collections.abc import Sequence
