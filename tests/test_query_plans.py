@@ -115,6 +115,18 @@ def test_salted_join_spreads_a_pile_of_copies_and_keeps_every_row(spark):
         assert max(Counter(rows(joined.select(F.spark_partition_id()))).values()) < 96_000 / 6
 
 
+def test_filter_reaches_the_scan_through_a_salted_join_of_a_hot_key(spark, tmp_path):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000).alias("key")
+    facts = spark.range(0, 96_000, numPartitions=1).select(key, (F.col("id") % 2).alias("month"))
+    facts.write.partitionBy("month").parquet(path := str(tmp_path / "facts"))
+    with settings(spark, WITHOUT_HELP):
+        joined = salted_join(spark.read.parquet(path), spark.range(1000).toDF("key"), "key")
+        one_month = joined.where("month = 1")
+        assert re.search(r"PartitionFilters: \[[^]]*month#\d+ = 1", executed_plan(one_month))
+        per_task = Counter(rows(one_month.select(F.spark_partition_id())))
+    assert per_task.total() == 48_000 and max(per_task.values()) < 48_000 / 20
+
+
 def test_copies_are_thinned_out_before_a_stream_shuffles_them(spark):
     copies = spark.range(1000).select(F.when(F.col("id") % 2 == 0, "A").alias("brand"))
     plan = executed_plan(distinct_in_stream(copies))

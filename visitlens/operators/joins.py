@@ -6,10 +6,12 @@ left to adaptive execution. Raw rows are salted, because adaptive execution goes
 bytes, and so overlooks a pile of exact copies.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitlens.operators.skew import hot_keys, is_hot
+from visitlens.operators.skew import hot_keys, is_hot, row_salt
 
 _SALTS = 1024
 
@@ -40,14 +42,16 @@ def mark_matching(rows: DataFrame, keys: DataFrame, on: str | list[str], name: s
     return attach(rows, marks, on).withColumn(name, F.col(name).isNotNull())
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, on: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: str, how: str = "inner", hot: Sequence | None = None
+) -> DataFrame:
     """Join raw ``rows`` to a ``lookup`` that has one row per key, spreading hot keys over tasks.
 
-    A hot key's rows are salted with the input split that they come from, which a retried task
-    finds again, and its lookup row is repeated for every salt. Other keys are left as they are.
+    A hot key's rows are salted, and its lookup row is repeated for every salt. Other keys are left
+    as they are. Pass the ``hot`` keys if you know them; otherwise the key column is sampled now.
     """
-    on_hot_key = is_hot(on, hot_keys(rows, on))
-    salt = F.when(on_hot_key, F.spark_partition_id() % _SALTS).otherwise(0)
+    on_hot_key = is_hot(on, hot_keys(rows, on) if hot is None else hot)
+    salt = F.when(on_hot_key, F.pmod(row_salt(rows), F.lit(_SALTS)).cast("int")).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(on_hot_key, _SALTS - 1).otherwise(0)))
     joined = rows.withColumn("_salt", salt).join(
         lookup.withColumn("_salt", every_salt), [on, "_salt"], how
@@ -55,6 +59,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: str, how: str = "inner")
     return _own_columns_first(joined.drop("_salt"), rows)
 
 
-def extract_matching(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+def extract_matching(
+    rows: DataFrame, keys: DataFrame, on: str, hot: Sequence | None = None
+) -> DataFrame:
     """:func:`keep_matching` for raw rows, through a :func:`salted_join`."""
-    return salted_join(rows, keys.select(on).distinct(), on, "left_semi")
+    return salted_join(rows, keys.select(on).distinct(), on, "left_semi", hot)

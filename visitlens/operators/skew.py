@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +42,21 @@ def is_hot(key: str, hot: Sequence) -> Column:
     return F.when(F.col(key).isNull(), None in hot).otherwise(F.col(key).isin(named))
 
 
+def row_salt(rows: DataFrame) -> Column:
+    """A number that tells exact copies of a row apart, and that a retried task finds again.
+
+    Rows that come straight from Parquet files are salted with their position there. Any others get
+    their partition, at the price that Spark will not move a later filter past the salt.
+    """
+    try:
+        origin = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.spark_partition_id()
+    if "row_index" not in rows.select(origin).schema[0].dataType.names:
+        return F.spark_partition_id()
+    return F.xxhash64(origin["file_name"], origin["row_index"])
+
+
 def distinct_in_stream(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream, once.
 
