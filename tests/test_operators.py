@@ -126,17 +126,16 @@ def test_as_of_join_finds_the_latest_record_whichever_keys_are_hot(spark, rng, h
     )
 
 
-@pytest.mark.parametrize("batches", [{}, TINY_BATCHES], ids=["one batch", "many batches"])
-def test_components_follow_long_chains_stars_and_cycles(spark, rng, batches):
+@pytest.mark.parametrize("edges_per_task", [1000, 10], ids=["one pass", "many passes"])
+def test_components_follow_long_chains_stars_and_cycles(spark, rng, edges_per_task):
     nodes = rng.sample(range(-(2**62), 2**62 - 1), 123)
     chain, star, cycle = nodes[:80], nodes[80:120], nodes[120:]
     links = [*pairwise(chain), *((star[0], leaf) for leaf in star), *combinations(cycle, 2)]
     links += [(1, 1), (2, None), links[0], links[1][::-1]]
-    with settings(spark, batches):
-        result = connected_components(spark.createDataFrame(links, "source long, target long"))
-        assert rows(result) == sorted(
-            (node, min(group), len(group)) for group in (chain, star, cycle) for node in group
-        )
+    frame = spark.createDataFrame(links, "source long, target long")
+    assert rows(connected_components(frame, edges_per_task)) == sorted(
+        (node, min(group), len(group)) for group in (chain, star, cycle) for node in group
+    )
 
 
 def test_page_rank_handles_dead_ends_and_closed_loops(spark):

@@ -1,5 +1,8 @@
 """Connected components and PageRank, as iterated joins with reliable checkpoints."""
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,7 +15,7 @@ _STEPS_PER_CHECKPOINT = 6
 _FINEST_TOLERANCE = 1e-8  # below this, floating-point noise could keep the scores from settling
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, edges_per_task: int = 500_000) -> DataFrame:
     """Group the integer nodes of undirected links ``(source, target)``.
 
     Returns ``(node, component, size)`` for each node that is linked to another one, where
@@ -21,19 +24,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     The method is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): each node merges
     into the nearby node with the smallest hash. The graph shrinks by a constant factor each time,
     so even one long chain takes a logarithmic number of passes, and a finished group costs
-    nothing in later ones.
+    nothing in later ones. A task holds about ``edges_per_task`` edges at most.
     """
-    edges = _simple_edges(links)
-    merges = [_choose_leaders(edges, seed=0)]
-    while not (edges := _merge_nodes(edges, merges[-1])).isEmpty():
-        merges.append(_choose_leaders(edges, seed=len(merges)))
+    edges, merges = _simple_edges(links), []
+    while True:
+        tasks = max(1, math.ceil(edges.count() / edges_per_task))
+        merges.append(_choose_leaders(edges.repartition(tasks), seed=len(merges)))
+        if tasks == 1:
+            break
+        edges = _merge_nodes(edges, merges[-1])
 
     leaders = merges.pop()
     for earlier in reversed(merges):
-        leaders = earlier.join(leaders.toDF("leader", "final"), "leader", "left").select(
-            "node", F.coalesce("final", "leader").alias("leader")
+        followed = earlier.join(leaders.toDF("leader", "final"), "leader", "left")
+        leaders = checkpointed(
+            followed.select("node", F.coalesce("final", "leader").alias("leader"))
         )
-    leaders = checkpointed(leaders)
     groups = leaders.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
@@ -44,20 +50,23 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
     """The distinct edges between different nodes, each in one direction."""
     lower, upper = (end("source", "target").cast("long") for end in (F.least, F.greatest))
     proper = edges.where(F.col("source") != F.col("target"))
-    return checkpointed(proper.select(lower.alias("source"), upper.alias("target")).distinct())
+    return materialized(proper.select(lower.alias("source"), upper.alias("target")).distinct())
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each ``node`` and its ``leader``: the smallest hash that one batch of edges connects it to.
+    """Each ``node`` and its ``leader``: the smallest hash that one task's edges connect it to.
 
-    That covers at least its neighbours. Once the graph has shrunk to a few batches it covers long
-    paths too, which saves the last passes.
+    That covers at least its neighbours, and its whole group once all edges fit in one task.
     """
 
-    def leaders_in_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def leaders_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        held = pa.Table.from_batches(batches)
+
         # Number the nodes in order of their hashes.
-        nodes = np.concatenate([batch["source"], batch["target"]])
-        hashes = np.concatenate([batch["source_hash"], batch["target_hash"]])
+        nodes = np.concatenate([held["source"], held["target"]])
+        hashes = np.concatenate([held["source_hash"], held["target_hash"]])
         nodes, first_seen, ends = np.unique(nodes, return_index=True, return_inverse=True)
         by_hash = np.argsort(hashes[first_seen])
         ends = np.argsort(by_hash)[ends].reshape(2, -1)
@@ -68,14 +77,14 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
             np.minimum.at(parent, roots.max(axis=0), roots.min(axis=0))
             while np.any(parent != parent[parent]):
                 parent = parent[parent]
-        return pa.record_batch({"node": nodes[by_hash], "leader": nodes[by_hash][parent]})
+        yield pa.record_batch({"node": nodes[by_hash], "leader": nodes[by_hash][parent]})
 
     def hashed(column: str) -> Column:
         return F.xxhash64(F.lit(seed), column)
 
     return materialized(
         edges.withColumns({"source_hash": hashed("source"), "target_hash": hashed("target")})
-        .mapInArrow(lambda batches: map(leaders_in_batch, batches), "node long, leader long")
+        .mapInArrow(leaders_in_task, "node long, leader long")
         .groupBy("node")
         .agg(F.min_by("leader", hashed("leader")).alias("leader"))
     )
