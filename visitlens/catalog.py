@@ -40,5 +40,7 @@ def summary(job: Job) -> str:
 def sql_definition(job: Job) -> str | None:
     """DuckDB SQL that gives the job's result under its default parameters, if SQL can state it."""
     package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
     definition = resources.files(package) / "sql" / f"{job.__name__}.sql"
     return definition.read_text(encoding="utf-8") if definition.is_file() else None
