@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from itertools import pairwise
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 SLICE_BYTES = 2 << 20
 
 
@@ -56,7 +58,7 @@ def annotate(
 
     def per_batch(*columns: pa.Array) -> pa.Array:
         parts = []
-        for part in _slices(columns[0], slice_bytes):
+        for part in slices(columns[0], slice_bytes):
             found = compute(*(column[part] for column in columns))
             arrays = [pa.array(found[field.name], field.type) for field in fields]
             parts.append(pa.StructArray.from_arrays(arrays, fields=fields))
@@ -67,7 +69,17 @@ def annotate(
     return rows.select(*columns_of(rows.drop(*added.names)), results)
 
 
-def _slices(values: pa.Array, slice_bytes: int) -> Iterator[slice]:
+def slices(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive runs of whole values, of about ``slice_bytes`` each."""
     sizes = pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64)
     cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // slice_bytes)) + 1
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(values)]))
+
+
+def keeping_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an operator that filters or edits documents, and return just their own columns.
+
+    Columns beyond ``DOCUMENT_COLUMNS`` are hidden from it, so that it cannot replace them.
+    """
+    hidden = [name if name in DOCUMENT_COLUMNS else f"own_{uuid4().hex}" for name in docs.columns]
+    return operator(docs.toDF(*hidden)).select(*hidden).toDF(*docs.columns)

@@ -1,0 +1,25 @@
+"""Joins to lookups that grow with the corpus, and so must be measured before they are used."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from visitlens.operators.joins import salted_join
+from visitlens.operators.skew import MAX_HOT_KEYS, MIN_HOT_ROWS
+
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def join_counted(
+    rows: DataFrame, lookup: DataFrame, on: str, count: str, how: str = "inner"
+) -> DataFrame:
+    """Join to a stored lookup whose ``count`` says how many rows have each key, salting hot keys."""
+    heaviest = lookup.where(F.col(count) >= MIN_HOT_ROWS).orderBy(F.desc(count)).select(on)
+    return salted_join(rows, lookup, on, how, [key for [key] in heaviest.take(MAX_HOT_KEYS)])
+
+
+def broadcast_if_few(lookup: DataFrame) -> DataFrame:
+    """Mark a stored lookup of a few numbers per row for broadcast, if its row count allows.
+
+    That spares the texts a shuffle. A larger lookup is joined by a shuffle of both sides.
+    """
+    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup

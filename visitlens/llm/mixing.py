@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitlens.llm.corpus import columns_of, read_corpus_table
-from visitlens.operators.joins import salted_join
-from visitlens.operators.skew import MAX_HOT_KEYS, MIN_HOT_ROWS
+from visitlens.llm.lookups import join_counted
 from visitlens.sources.workspace import materialized
 
 _ADDED = ("size", "source_size", "target", "rate", "copy")
@@ -101,8 +100,6 @@ def mix_sources(
         raise ValueError("need total_share >= 0 and max_rate > 0")
     size = word_count() if size is None else F.coalesce(size.cast("long"), F.lit(0))
     rates = repetition_rates(docs, weights, size, float(total_share), float(max_rate))
-    largest = rates.where(F.col("documents") >= MIN_HOT_ROWS).orderBy(F.desc("documents"))
-    hot = [row.source_key for row in largest.take(MAX_HOT_KEYS)]
 
     identity = F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
     drawn = docs.select(
@@ -114,7 +111,7 @@ def mix_sources(
     copies = (F.floor("rate") + (F.col("draw") < F.col("rate") % 1).cast("int")).cast("int")
     emit = F.explode_outer if keep_unused else F.explode
     return (
-        salted_join(drawn, rates, "source_key", "left", hot)
+        join_counted(drawn, rates, "source_key", "documents", "left")
         .withColumn("copy", emit(F.when(copies > 0, F.sequence(F.lit(1), copies))))
         .select("doc.*", *_ADDED)
     )
