@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.llm.corpus import read_corpus_table, row_hash, with_text
-from visitlens.operators.joins import extract_matching
+from visitlens.llm.lookups import join_counted
 from visitlens.sources.workspace import materialized
 
 _OCCURRENCE = ("doc_id", "row_hash", "span")
@@ -82,13 +82,15 @@ def _with_spans(docs: DataFrame, occurrences: DataFrame, name: str) -> DataFrame
     """Add the sorted spans of each row's occurrences as ``name``, or null if it has none.
 
     The row hash is part of the join condition and not a column. Every such join then needs the
-    same shuffle of the documents, which Spark runs once and reuses.
+    same shuffle of the documents, which Spark runs once and reuses. The spans grow with the
+    corpus, so they are never broadcast, and a hash join spares the texts a sort.
     """
     per_row = (
         occurrences.groupBy("doc_id", "row_hash")
         .agg(F.sort_array(F.collect_set("span")).alias("spans"))
         .hint("rebalance")
         .select(F.struct("doc_id", "row_hash", "spans").alias(name))
+        .hint("shuffle_hash")
     )
     found = F.col(name)
     same_row = F.col("doc_id").eqNullSafe(found["doc_id"]) & (row_hash(docs) == found["row_hash"])
@@ -133,9 +135,9 @@ def remove_repeated_chunks(
         .where(F.col("passage").rlike(r"\S"))
         .select(*_OCCURRENCE, fingerprint(F.col("passage")).alias("fingerprint"))
     )
-    repeated = chunks.groupBy("fingerprint").count().where(F.col("count") > 1)
+    repeated = materialized(chunks.groupBy("fingerprint").count().where(F.col("count") > 1))
     suspects = materialized(
-        extract_matching(chunks, repeated, "fingerprint").select(*_OCCURRENCE).distinct()
+        join_counted(chunks, repeated, "fingerprint", "count").select(*_OCCURRENCE).distinct()
     )
 
     # Grouping by the passage compares the bytes, and a task sends on only one copy of each.
