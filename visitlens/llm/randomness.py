@@ -2,26 +2,31 @@
 
 import math
 from collections.abc import Sequence
-from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
+from string import digits
 
 import numpy as np
 
 from visitlens.llm.arrays import offsets_of, owners_of
 
+# The letters from most to least frequent in English. Random tokens are uniform in any order, and
+# in this one words pile up at one end, where the tests notice them even in a short token.
+_LOWER = "etaoinshrdlcumwfgypbvkjxqz"
+_UPPER = _LOWER.upper()
+
 # The alphabets in which keys and tokens are commonly written, smallest first.
 ENCODINGS = {
     "hex": digits + "abcdef",
     "upper hex": digits + "ABCDEF",
-    "lower case": ascii_lowercase,
-    "upper case": ascii_uppercase,
-    "base32": ascii_uppercase + "234567",
-    "base36": digits + ascii_lowercase,
-    "upper base36": digits + ascii_uppercase,
-    "letters": ascii_letters,
-    "base62": digits + ascii_letters,
-    "base64": digits + ascii_letters + "+/",
-    "base64url": digits + ascii_letters + "-_",
-    "mixed base64": digits + ascii_letters + "+/-_",
+    "lower case": _LOWER,
+    "upper case": _UPPER,
+    "base32": _UPPER + "234567",
+    "base36": _LOWER + digits,
+    "upper base36": _UPPER + digits,
+    "letters": _LOWER + _UPPER,
+    "base62": _LOWER + _UPPER + digits,
+    "base64": _LOWER + _UPPER + digits + "+/",
+    "base64url": _LOWER + _UPPER + digits + "-_",
+    "mixed base64": _LOWER + _UPPER + digits + "+/-_",
 }
 
 _SYMBOL_TABLES = {
@@ -61,7 +66,8 @@ def battery(tokens: Sequence[bytes], encoding: str) -> np.ndarray:
     """Three p-values for each token of two or more symbols; small ones speak against randomness.
 
     - Uniformity: chi-squared over single symbols and over ranges of about four expected symbols,
-      which shows a short token's lack of digits or capitals.
+      which shows a short token's lack of digits, capitals or rare letters. A token also fails by
+      being too even, as a listing of the alphabet is.
     - Runs: how often the token crosses between the lower and upper half of the alphabet.
     - Serial correlation: how well each symbol's value predicts the next.
     """
@@ -79,7 +85,8 @@ def battery(tokens: Sequence[bytes], encoding: str) -> np.ndarray:
         return 2 * normal_tail(np.abs(sums) / np.sqrt(lengths - 1))
 
     fine = _uniformity(symbols, offsets, base, np.full(len(tokens), base))
-    coarse = _uniformity(symbols, offsets, base, np.clip(lengths // 4, 2, base))
+    coarse = _uniformity(symbols, offsets, base, ranges := np.clip(lengths // 4, 2, base))
+    tries = np.where(ranges == base, 2, 3)
+    uniformity = np.minimum(1, tries * np.min([fine, 1 - fine, coarse], axis=0))
     standard = (symbols - (base - 1) / 2) / math.sqrt((base**2 - 1) / 12)
-    uniformity = np.minimum(1, 2 * np.minimum(fine, coarse))
     return np.column_stack([uniformity, neighbours(np.sign(standard)), neighbours(standard)])

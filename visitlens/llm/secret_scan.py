@@ -2,7 +2,7 @@
 
 The battery can only say that a token *might* be random, as many short ordinary words might. To
 control false discoveries, each candidate therefore gets *decoys*: stretches of the same document's
-ordinary text, in the same alphabet and of the same length. Their scores over the whole corpus show
+ordinary text, written like a name in its alphabet and length. Their scores over the corpus show
 how random ordinary text looks. The Benjamini-Hochberg procedure then picks the candidates that
 look more so, separately for each encoding and band of lengths.
 """
@@ -39,6 +39,7 @@ _PATTERNS = {
 }
 
 _DECOYS_PER_CANDIDATE = 16
+_DECOY_DIGITS = 4
 _MIN_DECOYS = 8
 _REJECTION_LEVEL = 1e-4  # a token that fails any one test at this level is never called random
 
@@ -55,23 +56,31 @@ def _pattern_spans(text: str) -> Iterator[tuple[int, str, int]]:
                 yield match.start(), kind, match.end()
 
 
+def _as_identifier(text: bytes, alphabet: bytes) -> bytes:
+    """Ordinary words run together as in a name: capitalised if the alphabet has both cases."""
+    cased = text.lower() if alphabet.islower() else text.upper() if alphabet.isupper() else text.title()
+    return cased.translate(None, bytes(set(range(128)) - set(alphabet)))
+
+
 def _tokens(text: str, candidate: re.Pattern) -> Iterator[tuple[str, bytes, tuple]]:
-    """The encoding, bytes and span of each candidate in a text, and of its decoys, which have none."""
+    """The encoding, bytes and span of each candidate in a text, and of its decoys, which have none.
+
+    A decoy ends in some of its candidate's digits, as a name might end in a year or a version.
+    """
     found = defaultdict(list)
     for match in candidate.finditer(text):
         found[infer_encoding(match[0])].append(match)
     ordinary = candidate.sub("", text).encode("ascii", "ignore") if found else b""
 
     for encoding, matches in found.items():
-        alphabet = ENCODINGS[encoding].encode()
-        cased = ordinary.lower() if alphabet.islower() else ordinary
-        cased = ordinary.upper() if alphabet.isupper() else cased
-        spare, used = cased.translate(None, bytes(set(range(128)) - set(alphabet))), 0
+        spare, used = _as_identifier(ordinary, ENCODINGS[encoding].encode()), 0
         for match in matches:
             yield encoding, match[0].encode(), match.span()
-            length = len(match[0])
+            number = re.sub(r"\D", "", match[0])[-_DECOY_DIGITS:].encode()
+            length = len(match[0]) - len(number)
             for _ in range(min(_DECOYS_PER_CANDIDATE, (len(spare) - used) // length)):
-                yield encoding, spare[used : (used := used + length)], (None, None)
+                yield encoding, spare[used : used + length] + number, (None, None)
+                used += length
 
 
 def _scan(candidate: re.Pattern, batch: pa.Array) -> dict:
