@@ -46,13 +46,15 @@ class _Contest:
     candidates: np.ndarray
     running: np.ndarray
 
-    def narrowed(self, weights: np.ndarray, known: np.ndarray, slack: np.ndarray, k: int):
+    def narrowed(
+        self, weights: np.ndarray, known: np.ndarray, slack: np.ndarray, k: int
+    ) -> "_Contest":
         """Without the candidates whose upper bound is under the k-th best lower bound."""
         weights = weights[self.queries]
         partial = np.where(self.running, weights @ known[self.candidates].T, -np.inf)
         doubt = np.abs(weights) @ slack[self.candidates].T
         bar = np.partition(partial - doubt, -k, axis=1)[:, -k, None]
-        running = partial + doubt >= bar
+        running = self.running & (partial + doubt >= bar)
 
         # Of those known to score exactly the bar, only the first k can win the tie.
         tied = (doubt == 0) & (partial == bar)
@@ -78,17 +80,17 @@ def finalists(
     everyone = np.arange(len(vectors))
     steps = np.array_split(np.arange(len(weights)), math.ceil(len(weights) / _QUERIES_IN_STEP))
     contests = (_Contest(step, everyone, everyone != barred[step, None]) for step in steps)
-    readings = _readings(vectors)
-    while contests:
-        reading, undecided = next(readings, None), []
+    for known, slack in _readings(vectors):
+        undecided, in_doubt = [], slack.any()
         for contest in contests:
-            goes_on = (contest.running.sum(axis=1) > k) & (reading is not None)
-            decided = contest.among(~goes_on)
-            rows, columns = np.nonzero(decided.running)
-            yield decided.queries[rows], decided.candidates[columns]
+            contest = contest.narrowed(weights, known, slack, min(k, len(vectors)))
+            goes_on = (contest.running.sum(axis=1) > k) & in_doubt
+            rows, columns = np.nonzero(contest.running & ~goes_on[:, None])
+            yield contest.queries[rows], contest.candidates[columns]
             if goes_on.any():
-                undecided.append(contest.among(goes_on).narrowed(weights, *reading, k))
-        contests = undecided
+                undecided.append(contest.among(goes_on))
+        if not (contests := undecided):
+            return
 
 
 def _search_shard(rows: pa.Table, k: int, exclude_self: bool) -> pa.Table:
