@@ -8,12 +8,13 @@ bytes, and so overlooks a pile of exact copies.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitlens.operators.skew import hot_keys, is_hot, row_salt
+from visitlens.operators.skew import MAX_HOT_KEYS, MIN_HOT_ROWS, hot_keys, is_hot, row_salt
 
 _SALTS = 1024
+_GRID_SIDE = 64
 
 
 def _own_columns_first(joined: DataFrame, rows: DataFrame) -> DataFrame:
@@ -59,8 +60,41 @@ def salted_join(
     return _own_columns_first(joined.drop("_salt"), rows)
 
 
+def join_counted(
+    rows: DataFrame, lookup: DataFrame, on: str, count: str, how: str = "inner"
+) -> DataFrame:
+    """A :func:`salted_join` to a stored lookup whose ``count`` says how many rows have each key."""
+    heaviest = lookup.where(F.col(count) >= MIN_HOT_ROWS).orderBy(F.desc(count)).select(on)
+    return salted_join(rows, lookup, on, how, [key for [key] in heaviest.take(MAX_HOT_KEYS)])
+
+
 def extract_matching(
     rows: DataFrame, keys: DataFrame, on: str, hot: Sequence | None = None
 ) -> DataFrame:
     """:func:`keep_matching` for raw rows, through a :func:`salted_join`."""
     return salted_join(rows, keys.select(on).distinct(), on, "left_semi", hot)
+
+
+def grid_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join of raw rows, where the first column of ``on`` may be hot on either side.
+
+    A side deals its hot keys' rows, exact copies too, into bands, and the other side repeats its
+    rows of those keys for each band. Every pair meets in just one cell of the resulting grid.
+    """
+    key = on[0]
+    hot_left, hot_right = (is_hot(key, hot_keys(side, key)) for side in (left, right))
+
+    def own_band(side: DataFrame, on_hot_key: Column) -> Column:
+        band = F.pmod(F.hash(*side.columns, row_salt(side)), F.lit(_GRID_SIDE))
+        return F.when(on_hot_key, band).otherwise(0)
+
+    def every_band(on_hot_key: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.when(on_hot_key, _GRID_SIDE - 1).otherwise(0)))
+
+    rows = left.withColumn("_row", own_band(left, hot_left))
+    columns = right.withColumn("_column", own_band(right, hot_right))
+    return (
+        rows.withColumn("_column", every_band(hot_right))
+        .join(columns.withColumn("_row", every_band(hot_left)), [*on, "_row", "_column"])
+        .drop("_row", "_column")
+    )

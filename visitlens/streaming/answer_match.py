@@ -19,6 +19,7 @@ from visitlens.functions.dates import (
     whole_seconds_between,
 )
 from visitlens.functions.measures import known
+from visitlens.operators.joins import grid_join
 from visitlens.sources.stored import StoredTable
 from visitlens.sources.tables import stream_table
 from visitlens.sources.workspace import output_folder
@@ -41,19 +42,20 @@ def timely_answers(surveys: DataFrame, responses: DataFrame, within: timedelta)
     """Pair each offer with the answers given to it at most ``within`` later, copies included.
 
     Time is cut into slots as long as ``within``, and an offer meets only the answers of its own
-    slot and the next. A survey id that is hot on both sides is thus not compared all with all.
+    slot and the next. A survey id that is hot on both sides is thus not compared all with all,
+    and its rows within a slot are spread over tasks.
     """
 
     def slot(instant: str) -> Column:
         return F.floor(F.unix_seconds(instant) / within.total_seconds())
 
     own_and_next = F.explode(F.array(slot(_OFFERED), slot(_OFFERED) + 1))
+    surveys, responses = surveys.where(known(_OFFERED)), responses.where(known(_ANSWERED))
     offers = surveys.select("survey_id", *_OFFER, own_and_next.alias("slot"))
     answers = responses.select("survey_id", *_ANSWER, slot(_ANSWERED).alias("slot"))
     delay = whole_seconds_between(_OFFERED, _ANSWERED).alias("delay_seconds")
     return (
-        offers.where(known(_OFFERED))
-        .join(answers.where(known(_ANSWERED)), ["survey_id", "slot"])
+        grid_join(offers, answers, ["survey_id", "slot"])
         .where(follows_within(_OFFERED, _ANSWERED, within))
         .select("survey_id", *_OFFER, *_ANSWER, delay)
     )
@@ -81,7 +83,8 @@ def matches_writer(
         .where(known("survey_id", "month"))
     )
     log = input_log(matches)
-    matches.create_if_absent(timely_answers(surveys, responses, within).schema)
+    no_rows = matches.spark.createDataFrame([], feed.schema).limit(0)
+    matches.create_if_absent(timely_answers(no_rows, no_rows, within).schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
