@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from visitlens.defaults import GENDER_ANSWERS, GENDER_QUESTION, SURVEY_MONTH, SURVEY_PLATFORM
 from visitlens.functions.measures import known, share_within, total_within
+from visitlens.operators.skew import row_salt
 from visitlens.sources.tables import in_shard, read_table, read_tables
 from visitlens.sources.workspace import checkpointed
 
@@ -99,11 +100,13 @@ def question_responses(
     month: date = SURVEY_MONTH,
 ) -> DataFrame:
     """One month's responses to one question on one survey platform, sorted by survey."""
+    responses = responses_to(read_table(spark, data_dir, "survey_responses"), question, month)
+    # A sort keeps equal keys in one task, so the salt lets it split a survey with many responses.
     return (
-        responses_to(read_table(spark, data_dir, "survey_responses"), question, month)
-        .where(F.col("survey_platform") == platform)
-        .select("survey_id", "user_id", "answer_id")
-        .orderBy(F.asc_nulls_last("survey_id"))
+        responses.where(F.col("survey_platform") == platform)
+        .select("survey_id", "user_id", "answer_id", row_salt(responses).alias("salt"))
+        .orderBy(F.asc_nulls_last("survey_id"), "user_id", "answer_id", "salt")
+        .drop("salt")
     )
 
 
