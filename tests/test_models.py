@@ -20,7 +20,7 @@ from tests.support import (
 )
 from visitlens.models.completion import survey_completion_model
 from visitlens.models.forecast import brand_weekly_forecast
-from visitlens.models.recommendations import brand_recommendations, fit_brand_model, recommend
+from visitlens.models.recommendations import brand_recommendations, brand_weights, recommend
 from visitlens.models.rejection import visit_rejection_model
 from visitlens.models.segments import visitor_segments
 
@@ -157,25 +157,33 @@ def test_recommendations_beat_popularity_on_later_visits(spark, data_dir):
     assert hits > popular_hits
 
 
-def test_recommendations_reach_beyond_the_modelled_brands(spark):
-    visited = {1: "ABCDE", 2: "ABCD", 3: "ABC", 4: "AB", 5: "A"}
-    histories = spark.createDataFrame(
-        [(user, list(brands)) for user, brands in visited.items()],
-        "user_id long, items array<string>",
-    )
-    model = fit_brand_model(histories, choices=2, max_modelled=2)
-    assert model.weights.shape == (2, 2)
-    assert rows(recommend(histories, model, choices=2).drop("score")) == [
-        (2, 1, "E"),
-        (3, 1, "D"),
-        (3, 2, "E"),
-        (4, 1, "C"),
-        (4, 2, "D"),
-        (5, 1, "B"),
-        (5, 2, "C"),
+def histories_of(spark, visited: list[list[str]]):
+    return spark.createDataFrame(list(enumerate(visited)), "user_id long, items array<string>")
+
+
+def test_users_get_all_their_candidates_if_there_are_few(spark):
+    histories = histories_of(spark, [list("ABCDE"), list("ABCD"), list("ABC"), ["Z"]])
+    result = recommend(histories, brand_weights(histories), choices=2, weights_per_pass=4)
+    assert rows(result.drop("score")) == [
+        (0, 1, "Z"),
+        (1, 1, "E"),
+        (1, 2, "Z"),
+        (2, 1, "D"),
+        (2, 2, "E"),
+        (3, 1, "A"),
+        (3, 2, "B"),
     ]
 
 
+def test_niche_pair_is_found_among_thousands_of_brands_in_any_number_of_passes(spark):
+    common = [[f"brand {n % 2500}", f"brand {(n + 1) % 2500}"] for n in range(10_000)]
+    histories = histories_of(spark, [["niche 1"], *[["niche 1", "niche 2"]] * 3, *common])
+    weights = brand_weights(histories)
+    in_one_pass = rows(recommend(histories, weights))
+    assert in_one_pass[0][:3] == (0, 1, "niche 2") and len(in_one_pass) == 10 * 10_004
+    assert rows(recommend(histories, weights, weights_per_pass=3000)) == in_one_pass
+
+
 def test_forecast_is_as_good_as_the_recent_mean(spark, data_dir):
     listed = {brand for (brand,) in complete_rows(data_dir, "top_brand_list", "brand")}
     counts = Counter(

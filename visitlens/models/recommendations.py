@@ -1,18 +1,21 @@
 """The brands that each user is most likely to try next.
 
-The model is a ridge regression of each brand on all others (EASE; Steck, WWW 2019). It needs
-only how many users visited each two brands. Spark counts that over all users, and what is left
-to solve is a matrix whose size does not depend on the panel. Matrix factorisation would instead
-send the factors of nearly every user to the task that holds a popular brand.
+Each brand that a user has visited votes for others by the share of its visitors who go there too,
+damped by the other brand's popularity (Deshpande and Karypis, ACM TOIS 2004). The weights are a
+sparse table with a row for every two brands that share a visitor. Matrix factorisation would
+instead send the factors of nearly every user to the task that holds a popular brand.
 """
 
-from dataclasses import dataclass
+import math
+from collections.abc import Iterator
 from datetime import date
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitlens.operators.itemsets import pair_counts
@@ -22,92 +25,94 @@ from visitlens.sources.workspace import checkpointed
 
 LEARN_BEFORE = date(2019, 10, 1)
 CHOICES = 10
+WEIGHTS_PER_PASS = 1_000_000
 
-MAX_MODELLED_BRANDS = 2000  # bounds the weight matrix at 32 MB
-_RIDGE = 300.0
-_POPULARITY_WEIGHT = 1e-3
-_USERS_PER_BLOCK = 2000
+_PRIOR_VISITORS = 10  # keeps the few visitors of a rare brand from deciding much
+_POPULARITY_WEIGHT = 1e-12  # only orders the brands for which nothing votes
 
 
-@dataclass(frozen=True)
-class BrandModel:
-    """Brands by falling popularity, and the weights between the first ``len(weights)`` of them."""
+def brand_weights(histories: DataFrame) -> DataFrame:
+    """``(source, brand, weight)`` from one row per user with their visited brands as ``items``.
 
-    brands: list[str]
-    base_scores: np.ndarray
-    weights: np.ndarray
-
-
-def fit_brand_model(
-    histories: DataFrame, choices: int = CHOICES, max_modelled: int = MAX_MODELLED_BRANDS
-) -> BrandModel:
-    """Learn from one row per user with their visited brands as ``items``.
-
-    The ``max_modelled`` most popular brands get weights. Further ones are scored by popularity
-    alone, and the model lists as many as it takes to leave every user ``choices`` unvisited ones.
+    Every brand also has a row with a null source, whose tiny weight counts for all users.
     """
-    (longest,) = histories.agg(F.max(F.size("items"))).first()
-    popular = (
-        histories.select(F.explode("items").alias("brand"))
-        .groupBy("brand")
-        .count()
-        .orderBy(F.desc("count"), "brand")
-        .limit(max(max_modelled, (longest or 0) + choices))
-        .toArrow()
-    )
-    visitors = popular["count"].to_numpy()
-    modelled = popular["brand"].combine_chunks()[:max_modelled]
-    if len(modelled) < len(popular):
-        kept = F.array_intersect("items", F.lit(modelled.to_pylist()))
-        histories = histories.withColumn("items", kept)
-
-    pairs = pair_counts(histories).toArrow()
-    positions = pc.index_in(pc.list_flatten(pairs["items"]), modelled)
-    first, second = positions.to_numpy().reshape(-1, 2).T
-    shared = np.diag(visitors[: len(modelled)] + _RIDGE)
-    shared[first, second] = shared[second, first] = pairs["baskets"].to_numpy()
-    inverse = np.linalg.inv(shared)
-    weights = np.eye(len(modelled)) - inverse / np.diag(inverse)
-    base_scores = _POPULARITY_WEIGHT * visitors / visitors.max(initial=1)
-    return BrandModel(popular["brand"].to_pylist(), base_scores, weights)
-
-
-def recommend(histories: DataFrame, model: BrandModel, choices: int = CHOICES) -> DataFrame:
-    """Each user's best ``choices`` brands among those that they have not visited."""
-    shared = histories.sparkSession.sparkContext.broadcast(
-        (model.brands, model.base_scores, model.weights)
+    visitors = histories.select(F.explode("items").alias("brand")).groupBy("brand").count()
+    both_ways = F.explode(F.array("items", F.reverse("items")))
+    share = F.col("baskets") / (F.col("source_count") + _PRIOR_VISITORS)
+    votes = (
+        pair_counts(histories)
+        .withColumn("items", both_ways)
+        .select(F.col("items")[0].alias("source"), F.col("items")[1].alias("brand"), "baskets")
+        .join(visitors.toDF("source", "source_count"), "source")
+        .join(visitors, "brand")
+        .withColumn("weight", share / F.sqrt(F.col("count") + _PRIOR_VISITORS))
     )
+    popularity = visitors.withColumn("weight", _POPULARITY_WEIGHT * F.log1p("count"))
+    return votes.unionByName(popularity, allowMissingColumns=True).select("source", "brand", "weight")
+
+
+def _best_in_block(histories: DataFrame, block: pa.Table, choices: int) -> DataFrame:
+    """Each user's best unvisited brands among those whose weights are all in ``block``."""
+    brands = pc.unique(block["brand"]).sort()
+    base_scores = block.filter(block["source"].is_null()).sort_by("brand")["weight"].to_numpy()
+    votes = block.drop_null().sort_by("source")
+    sources = pc.unique(votes["source"])
+    starts = np.searchsorted(pc.index_in(votes["source"], sources), np.arange(len(sources) + 1))
+    targets, weights = pc.index_in(votes["brand"], brands).to_numpy(), votes["weight"].to_numpy()
 
     def best_unvisited(users: pa.RecordBatch) -> pa.RecordBatch:
-        names, base_scores, weights = shared.value
-        brands = pa.array(names, pa.string())
-        columns = pc.index_in(pc.list_flatten(users["items"]), brands)
-        rows = pc.list_parent_indices(users["items"]).filter(columns.is_valid())
-        visited = np.zeros((len(users), len(brands)), bool)
-        visited[rows.to_numpy(), columns.drop_null().to_numpy()] = True
-
-        scores = np.where(visited, -np.inf, base_scores)
-        scores[:, : len(weights)] += visited[:, : len(weights)] @ weights
-        best = np.argpartition(-scores, range(min(choices, len(brands))))[:, :choices]
-        user, place = np.nonzero(~np.take_along_axis(visited, best, axis=1))
+        items, offsets = users["items"].values, users["items"].offsets.to_pylist()
+        voting, visited = (pc.index_in(items, names).to_pylist() for names in (sources, brands))
+        rows, picks, picked_scores = [], [], []
+        for row, (first, last) in enumerate(pairwise(offsets)):
+            scores = base_scores.copy()
+            for source in sorted(set(voting[first:last]) - {None}):
+                own = slice(starts[source], starts[source + 1])
+                scores[targets[own]] += weights[own]
+            scores[list(set(visited[first:last]) - {None})] = -np.inf
+            best = np.argsort(-scores, kind="stable")[: min(choices, np.isfinite(scores).sum())]
+            rows += [row] * len(best)
+            picks += best.tolist()
+            picked_scores += scores[best].tolist()
         return pa.record_batch(
             {
-                "user_id": users["user_id"].take(user),
-                "choice_rank": pa.array(place + 1, pa.int32()),
-                "brand": brands.take(best[user, place]),
-                "score": scores[user, best[user, place]],
+                "user_id": users["user_id"].take(pa.array(rows, pa.int64())),
+                "brand": brands.take(pa.array(picks, pa.int64())),
+                "score": pa.array(picked_scores, pa.float64()),
             }
         )
 
-    def score_partition(batches):
-        for batch in batches:
-            for start in range(0, len(batch), _USERS_PER_BLOCK):
-                yield best_unvisited(batch.slice(start, _USERS_PER_BLOCK))
+    def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(best_unvisited, batches)
 
-    schema = "user_id bigint, choice_rank int, brand string, score double"
+    schema = "user_id bigint, brand string, score double"
     return histories.select("user_id", "items").mapInArrow(score_partition, schema)
 
 
+def recommend(
+    histories: DataFrame,
+    weights: DataFrame,
+    choices: int = CHOICES,
+    weights_per_pass: int = WEIGHTS_PER_PASS,
+) -> DataFrame:
+    """Each user's best ``choices`` brands among those that they have not visited.
+
+    The weights are counted, and sent to the tasks in blocks of about ``weights_per_pass``. Each
+    block scores some of the brands for all users, and the blocks' best are merged.
+    """
+    weights = checkpointed(weights)
+    passes = max(1, math.ceil(weights.count() / weights_per_pass))
+    pass_of_brand = F.pmod(F.xxhash64("brand"), F.lit(passes))
+    blocks = (weights.where(pass_of_brand == number).toArrow() for number in range(passes))
+    found = (checkpointed(_best_in_block(histories, block, choices)) for block in blocks)
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "brand"))
+    return (
+        reduce(DataFrame.union, found)
+        .select("user_id", rank.alias("choice_rank"), "brand", "score")
+        .where(F.col("choice_rank") <= choices)
+    )
+
+
 def brand_recommendations(
     spark: SparkSession, data_dir: str, *, learn_before: date = LEARN_BEFORE, choices: int = CHOICES
 ) -> DataFrame:
@@ -115,4 +120,4 @@ def brand_recommendations(
     visits, brands = read_tables(spark, data_dir, "visits", "brands")
     earlier = visits.where(F.col("visit_date") < learn_before)
     histories = checkpointed(brands_per_user(earlier, brands))
-    return recommend(histories, fit_brand_model(histories, choices), choices)
+    return recommend(histories, brand_weights(histories), choices)
