@@ -12,7 +12,7 @@ from visitlens.functions.measures import known
 from visitlens.operators.itemsets import frequent_sets, pair_counts
 from visitlens.operators.joins import keep_matching
 from visitlens.sources.tables import read_table, read_tables
-from visitlens.sources.workspace import checkpointed, materialized
+from visitlens.sources.workspace import checkpointed
 
 
 def brands_per_user(visits: DataFrame, brands: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def monthly_brand_sets(
     """
     basket = ["user_id", "visit_month"]
     member = [*basket, "brand"]
-    members = materialized(visits.where(known(*member)).select(*member).distinct())
+    members = checkpointed(visits.where(known(*member)).select(*member).distinct())
     total = members.select(*basket).distinct().count()
     # In floating point 0.07 * 100 exceeds 7, which would drop the sets right on the threshold.
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * total))
