@@ -1,20 +1,32 @@
 """Operators over each key's rows in order of time.
 
 A window over the key would hand the whole history of a hot key, such as a shared demo account,
-to one task. These operators cut the histories of hot keys into minutes, work on the minutes in
-parallel, and join them up through one summary row each. All other rows are shuffled just once.
+to one task. These operators cut the histories of hot keys into stretches of equal size, even where
+all their rows share one timestamp. They work on the stretches in parallel and join them up through
+one summary row each. All other rows are shuffled just once.
 
 The ``hot`` keys are found by sampling unless they are given. They never affect the result.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitlens.functions.dates import wall_clock_minute
 from visitlens.functions.measures import known
 from visitlens.operators.skew import hot_keys, is_hot
+from visitlens.sources.workspace import checkpointed
+
+
+def _in_stretches(hot_rows: DataFrame, hot: Sequence, *order: Column | str) -> DataFrame:
+    """Add ``_stretch``, which numbers consecutive ranges of the rows in the given order.
+
+    Spark draws the ranges from a sample, so a checkpoint fixes them for all later uses.
+    """
+    if not hot:
+        return hot_rows.withColumn("_stretch", F.lit(0))
+    ranged = hot_rows.repartitionByRange(*order)
+    return checkpointed(ranged.withColumn("_stretch", F.spark_partition_id()))
 
 
 def steps(
@@ -26,21 +38,22 @@ def steps(
     that order. Copies of a point count once, and rows with a null in any of these are left out.
     """
     points = rows.where(known(key, time, *values)).select(key, time, *values)
-    on_hot_key = is_hot(key, hot_keys(rows, key) if hot is None else hot)
-    in_minutes = points.where(on_hot_key).withColumn("_minute", wall_clock_minute(time))
+    hot = hot_keys(rows, key) if hot is None else hot
+    on_hot_key = is_hot(key, hot)
+    stretched = _in_stretches(points.where(on_hot_key).distinct(), hot, key, time, *values)
     point = F.struct(time, *values)
 
-    point_before = F.lag(point).over(Window.partitionBy(key, "_minute").orderBy(time, *values))
+    point_before = F.lag(point).over(Window.partitionBy(key, "_stretch").orderBy(time, *values))
     inside = (
         points.where(~on_hot_key)
-        .unionByName(in_minutes.distinct(), allowMissingColumns=True)
+        .unionByName(stretched, allowMissingColumns=True)
         .select(point_before.alias("source"), point.alias("target"))
     )
-    minute_before = F.lag("last").over(Window.partitionBy(key).orderBy("_minute"))
+    stretch_before = F.lag("last").over(Window.partitionBy(key).orderBy("_stretch"))
     between = (
-        in_minutes.groupBy(key, "_minute")
+        stretched.groupBy(key, "_stretch")
         .agg(F.min(point).alias("target"), F.max(point).alias("last"))
-        .select(minute_before.alias("source"), "target")
+        .select(stretch_before.alias("source"), "target")
     )
     return inside.unionByName(between).where(F.col("source") != F.col("target"))
 
@@ -72,29 +85,28 @@ def as_of_join(
     timeline = event_rows.unionByName(
         record_rows.where(known(key, "_time")), allowMissingColumns=True
     )
-    on_hot_key = is_hot(key, hot_keys(timeline, key) if hot is None else hot)
-    minute = F.floor(F.unix_seconds("_time") / 60)
-    in_minutes = timeline.where(on_hot_key).withColumn("_minute", minute)
-    without_copies = in_minutes.groupBy(*in_minutes.columns).agg(F.count("*").alias("copies"))
+    hot = hot_keys(timeline, key) if hot is None else hot
+    on_hot_key, is_event = is_hot(key, hot), F.col("_event").isNotNull()
+    counted = timeline.where(on_hot_key).groupBy(*timeline.columns).agg(F.count("*").alias("copies"))
+    stretched = _in_stretches(counted, hot, key, "_time", is_event, "_event", name)
 
-    # The record in force when a minute begins joins it without a time, and so sorts first.
-    earlier = Window.partitionBy(key).orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    # The record in force when a stretch begins joins it without a time, and so sorts first.
+    earlier = Window.partitionBy(key).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
     carried_over = (
-        in_minutes.groupBy(key, "_minute")
+        stretched.groupBy(key, "_stretch")
         .agg(F.max(name).alias(name))
         .withColumn(name, F.max(name).over(earlier))
     )
 
-    is_event = F.col("_event").isNotNull()
     so_far = (
-        Window.partitionBy(key, "_minute")
+        Window.partitionBy(key, "_stretch")
         .orderBy("_time", is_event)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
         timeline.where(~on_hot_key)
         .withColumn("copies", F.lit(1))
-        .unionByName(without_copies, allowMissingColumns=True)
+        .unionByName(stretched, allowMissingColumns=True)
         .unionByName(carried_over, allowMissingColumns=True)
         .withColumn(name, F.max(name).over(so_far))
         .where(is_event)
