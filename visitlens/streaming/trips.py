@@ -3,7 +3,8 @@
 A late visit can join two trips, and the joined trip's distinct visits and brands cannot be told
 from the counts of its parts. A session window would have to hold them all in one state value,
 which is unbounded for an account that never rests. So the stops are kept in a table split by
-month, and each batch rebuilds only its own users' trips, from their earliest new stop on.
+month. Each batch rebuilds only the trips around its own stops, and stores again only the months in
+which a trip has changed.
 """
 
 from collections.abc import Sequence
@@ -15,11 +16,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from visitlens.functions.dates import month_of, wall_clock_minute
 from visitlens.functions.measures import known
-from visitlens.operators.joins import attach, salted_join
+from visitlens.operators.joins import salted_join
 from visitlens.operators.skew import hot_keys, is_hot
 from visitlens.sources.stored import StoredTable
 from visitlens.sources.tables import stream_table
-from visitlens.sources.workspace import output_folder
+from visitlens.sources.workspace import checkpointed, output_folder
 from visitlens.streaming.runner import (
     append_once,
     batch_writer,
@@ -30,6 +31,8 @@ from visitlens.streaming.runner import (
 
 MAX_GAP_MINUTES = 60
 
+_SALTS = 1024
+
 
 def _month(local_time: Column | str) -> Column:
     return month_of(F.to_date(local_time))
@@ -59,16 +62,21 @@ def trips(
 
     The stops of ``hot_users`` are too many to sort in one task. Their time is cut into slots as
     long as the gap: all stops in a slot share a trip, so only the slots need to be put in order.
+    The stops find their slot again by a salted join, since a stuck clock can put them all in one.
     """
     on_hot_user = is_hot("user_id", hot_users)
     gap = timedelta(minutes=gap_minutes)
     ordinary = _with_trip_start(stops.where(~on_hot_user), "arrival_local", "arrival_local", gap)
     slot = F.floor(wall_clock_minute("arrival_local") / gap_minutes)
-    slotted = stops.where(on_hot_user).distinct().withColumn("slot", slot)
+    salt = F.pmod(F.hash("arrival_local", "visit_id", "brand"), F.lit(_SALTS))
+    slotted = stops.where(on_hot_user).distinct().withColumns({"slot": slot, "salt": salt})
     slots = slotted.groupBy("user_id", "slot").agg(
-        F.min("arrival_local").alias("first"), F.max("arrival_local").alias("last")
+        F.min("arrival_local").alias("first"),
+        F.max("arrival_local").alias("last"),
+        F.collect_set("salt").alias("salt"),
     )
-    heavy = slotted.join(_with_trip_start(slots, "first", "last", gap), ["user_id", "slot"])
+    started = _with_trip_start(slots, "first", "last", gap).withColumn("salt", F.explode("salt"))
+    heavy = slotted.join(started, ["user_id", "slot", "salt"])
     # A second distinct count costs a shuffle, which ordinary users' small brand sets can spare.
     return _summarise(ordinary, F.size(F.collect_set("brand"))).unionByName(
         _summarise(heavy, F.count_distinct("brand"))
@@ -79,33 +87,59 @@ def _with_end_month(trip_rows: DataFrame) -> DataFrame:
     return trip_rows.withColumn("month", _month("trip_end"))
 
 
-def _read_from(table: StoredTable, times: DataFrame, time: Column) -> DataFrame:
-    """The table's months from that of the earliest ``time`` on."""
-    (first,) = times.agg(_month(F.min(time))).first()
-    return table.read(month for month in table.months() if month >= first)
+def _spans_by_user(times: DataFrame) -> DataFrame:
+    """Per user, ``spans`` from the ``first`` to the ``last`` time of each ``month`` of new stops."""
+    return (
+        times.groupBy("user_id", "month")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        .groupBy("user_id")
+        .agg(F.collect_list(F.struct("month", "first", "last")).alias("spans"))
+    )
+
+
+def _reached_trips(
+    new_times: DataFrame, table: StoredTable, hot_users: Sequence[int], gap: timedelta
+) -> DataFrame:
+    """The stored trips within ``gap`` of a user's new stops, with the ``spans`` that reach each."""
+    first_month, latest = new_times.agg(_month(F.min("first") - gap), F.max("last") + gap).first()
+    stored = table.read(month for month in table.months() if month >= first_month)
+    not_later = F.col("trip_start") <= F.lit(latest.isoformat()).cast("timestamp_ntz")
+
+    def reaches(span: Column) -> Column:
+        return (F.col("trip_end") + gap >= span.first) & (F.col("trip_start") - gap <= span.last)
+
+    return (
+        salted_join(stored.where(not_later), _spans_by_user(new_times), "user_id", hot=hot_users)
+        .withColumn("spans", F.filter("spans", reaches))
+        .where(F.size("spans") > 0)
+    )
 
 
 def _rebuild_trips(
     arrived: DataFrame, stop_log: StoredTable, table: StoredTable, gap_minutes: int
 ) -> None:
-    """Redo each user's trips from the first one that their earliest new stop can reach."""
-    gap = timedelta(minutes=gap_minutes)
-    earliest = arrived.groupBy("user_id").agg(F.min("arrival_local").alias("since"))
-    recent = attach(_read_from(table, earliest, F.col("since") - gap), earliest, "user_id")
-    is_reached = F.coalesce(F.col("trip_end") + gap >= F.col("since"), F.lit(False))
-
-    restarts = (
-        recent.where(is_reached)
-        .select("user_id", F.col("trip_start").alias("since"))
-        .unionByName(earliest)
-        .groupBy("user_id")
-        .agg(F.min("since").alias("since"))
+    """Redo the trips that new stops reach, from just the stops of those trips and the new ones."""
+    time = F.col("arrival_local")
+    new_times = checkpointed(
+        arrived.groupBy("user_id", "month").agg(F.min(time).alias("first"), F.max(time).alias("last"))
     )
-    logged = _read_from(stop_log, restarts, F.col("since"))
-    stops = salted_join(logged, restarts, "user_id").where("arrival_local >= since")
-    rebuilt = _with_end_month(trips(stops, hot_keys(logged, "user_id"), gap_minutes))
-    untouched = recent.where(~is_reached).drop("since")
-    table.replace_months(untouched.unionByName(rebuilt), table.months_in(recent))
+    hot_users = hot_keys(stop_log.read(stop_log.months_in(new_times)), "user_id")
+    gap = timedelta(minutes=gap_minutes)
+    reached = checkpointed(_reached_trips(new_times, table, hot_users, gap))
+
+    old_times = reached.select("user_id", F.explode("spans.month"), "trip_start", "trip_end")
+    times = new_times.union(old_times)
+    each_month = F.sequence(_month("first"), _month("last"), F.make_ym_interval(months=F.lit(1)))
+    logged = stop_log.read(stop_log.months_in(times.select(F.explode(each_month).alias("month"))))
+    in_span = F.exists("spans", lambda span: time.between(span.first, span.last))
+    stops = salted_join(logged, _spans_by_user(times), "user_id", hot=hot_users).where(in_span)
+    rebuilt = checkpointed(_with_end_month(trips(stops.drop("spans"), hot_users, gap_minutes)))
+
+    replaced = reached.select(*rebuilt.columns)
+    added, removed = rebuilt.subtract(replaced), replaced.subtract(rebuilt)
+    if changed := table.months_in(added.union(removed)):
+        kept = table.read(changed).join(removed, ["user_id", "trip_start"], "left_anti")
+        table.replace_months(kept.unionByName(added), changed)
 
 
 def trip_table(spark: SparkSession, folder: str) -> StoredTable:
