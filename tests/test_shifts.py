@@ -1,11 +1,13 @@
 """Shifts planted in a made-up panel must be found in the right month, with the right cause."""
 
 import math
+import random
+from collections import Counter, defaultdict
 
 import pytest
 
-from tests.support import day, rows, stop, visit
-from visitlens.models.shifts import traffic_shift_causes
+from tests.support import day, input_rows, rows, stop, visit
+from visitlens.models.shifts import partner_traffic_shift_causes, traffic_shift_causes
 
 USERS = range(120)
 MONTHS = range(1, 12)
@@ -25,13 +27,25 @@ def stricter_filter(user: int, after: bool) -> dict:
 
 
 def keener_sdk(user: int, after: bool) -> dict:
-    return {"visits": 6, "sdk_version": 2} if after and user % 2 else {"visits": 2}
+    return {"visits": 6, "elsewhere": 3, "sdk_version": 2} if after and user % 2 else {"visits": 2}
+
+
+def keener_sdk_for_everyone(user: int, after: bool) -> dict:
+    return {"visits": 4, "elsewhere": 2, "sdk_version": 2} if after else {"visits": 2}
+
+
+def demand_during_a_harmless_release(user: int, after: bool) -> dict:
+    return {"visits": 4, "sdk_version": 2} if after else {"visits": 2}
+
+
+def everyone_goes_out_more(user: int, after: bool) -> dict:
+    return {"visits": 4, "elsewhere": 2} if after else {"visits": 2}
 
 
 def growing_app(user: int, after: bool) -> dict | None:
     if user % 2:
         return {"visits": 2}
-    return {"visits": 6, "app_id": 2} if after or user == 0 else None
+    return {"visits": 6, "elsewhere": 3, "app_id": 2} if after or user < 6 else None
 
 
 def keener_newcomers(user: int, after: bool) -> dict | None:
@@ -41,14 +55,14 @@ def keener_newcomers(user: int, after: bool) -> dict | None:
 
 
 def panel(behaviour) -> dict[str, list[dict]]:
-    """Tables in which ``behaviour(user, month)`` sets a user's month at brand A, or absence."""
+    """Tables in which ``behaviour(user, month)`` sets a user's month, or their absence."""
     visits, rejected, user_days = [], [], []
     for user in USERS:
         for month in MONTHS:
             if (habits := behaviour(user, month)) is None:
                 continue
             first = f"2019-{month:02}-01"
-            brands = ["A"] * habits.pop("visits") + ["Steady"]
+            brands = ["A"] * habits.pop("visits") + ["Control"] * habits.pop("elsewhere", 1)
             rejected += [stop(user, "A", first) for _ in range(habits.pop("rejected", 0))]
             visits += [visit(user, brand, first, **habits) for brand in brands]
             user_days.append({"user_id": user, "visit_month": day(first), "days_data": 20})
@@ -61,18 +75,58 @@ def panel(behaviour) -> dict[str, list[dict]]:
         (more_demand, "demand", 2),
         (closing, "demand", 0),
         (stricter_filter, "filter", 0.5),
+        (demand_during_a_harmless_release, "demand", 2),
         (keener_sdk, "sdk", 2),
-        (growing_app, "app_mix", 2),
+        (keener_sdk_for_everyone, "sdk", 2),
+        (growing_app, "app_mix", 1.83),
+        (everyone_goes_out_more, "all_brands", 2),
         (keener_newcomers, "panel", 2),
     ],
 )
 def test_planted_shift_is_explained(spark, tables, change, cause, ratio):
     data_dir = tables(**panel(lambda user, month: change(user, month >= SHIFT_MONTH)))
-    [shift] = traffic_shift_causes(spark, data_dir).collect()
-    assert (shift.brand, shift.shift_month.month) == ("A", SHIFT_MONTH)
-    assert (shift.cause, shift.is_real) == (cause, cause == "demand")
-    assert math.exp(shift.log_change) == pytest.approx(ratio, abs=0.1)
-    assert shift[f"{cause}_effect"] == pytest.approx(shift.log_change, abs=0.01)
+    shifts = traffic_shift_causes(spark, data_dir).collect()
+    moves_all = cause in ("sdk", "app_mix", "all_brands")
+    assert sorted(shift.brand for shift in shifts) == (["A", "Control"] if moves_all else ["A"])
+    for shift in shifts:
+        assert shift.shift_month.month == SHIFT_MONTH
+        assert (shift.cause, shift.is_real) == (cause, cause == "demand")
+        assert math.exp(shift.log_change) == pytest.approx(ratio, abs=0.1)
+        if ratio:
+            assert shift[f"{cause}_effect"] == pytest.approx(shift.log_change, abs=0.01)
+
+
+def test_demand_is_real_under_a_harmless_release_every_month(spark, tables):
+    def behaviour(user: int, month: int) -> dict:
+        return more_demand(user, month >= SHIFT_MONTH) | {"sdk_version": month}
+
+    [shift] = traffic_shift_causes(spark, tables(**panel(behaviour))).collect()
+    assert shift.is_real and shift.sdk_effect == pytest.approx(0, abs=0.01)
+
+
+def test_shift_that_no_user_spans_is_undetermined(spark, tables):
+    def behaviour(user: int, month: int) -> dict | None:
+        after = month >= SHIFT_MONTH
+        return more_demand(user, after) if user % 2 == after else None
+
+    [shift] = traffic_shift_causes(spark, tables(**panel(behaviour))).collect()
+    assert (shift.cause, shift.is_real) == ("undetermined", False)
+
+
+def test_partner_panel_has_real_shifts_until_each_users_brands_are_shuffled(spark, tables, large_dir):
+    found = Counter(row.cause for row in partner_traffic_shift_causes(spark, large_dir).collect())
+    assert min(found[cause] for cause in ("demand", "sdk", "app_mix", "filter")) >= 10
+
+    names = "partner_visits", "partner_filtered_visits", "partner_user_days"
+    visits, rejected, user_days = (input_rows(large_dir, name) for name in names)
+    histories, rng = defaultdict(list), random.Random(0)
+    for row in visits + rejected:
+        histories[row["user_id"]].append(row)
+    for history in histories.values():
+        for row, brand in zip(history, rng.sample([row["brand"] for row in history], len(history))):
+            row["brand"] = brand
+    shuffled = tables(**dict(zip(names, (visits, rejected, user_days))))
+    assert partner_traffic_shift_causes(spark, shuffled).where("is_real").count() <= 3
 
 
 def test_spike_heavy_user_and_panel_growth_are_no_shifts(spark, tables):

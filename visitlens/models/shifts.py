@@ -3,18 +3,8 @@
 Traffic is a brand's visits per day of data, so mere growth of the panel is no shift. A shift
 lasts if every month after it lies on the same side of every month before it.
 
-To find the cause, the change is measured five times, each time holding one more thing equal.
-What a step takes away is the effect of that thing, and the effects add up to the change:
-
-==================  =====================================================================
-``filter_effect``   count rejected stops too, so the filter rules play no part
-``app_mix_effect``  compare each app only with itself
-``sdk_effect``      compare each app and SDK version only with itself
-``panel_effect``    compare each user only with themselves, on the same app and version
-``demand_effect``   what is left: the same people, measured alike, came more or less often
-==================  =====================================================================
-
-Changes are natural logarithms of Mantel-Haenszel rate ratios, so 0.69 is a doubling.
+Every brand is tested in every month, so false discoveries are controlled over all those tests.
+:mod:`visitlens.models.shift_effects` splits each shift into the effects of its possible causes.
 """
 
 from datetime import date
@@ -25,19 +15,17 @@ from pyspark.sql import functions as F
 from visitlens.defaults import AS_OF
 from visitlens.functions.dates import each_month_from, month_number, month_of, month_start
 from visitlens.functions.daysets import distinct_days
-from visitlens.functions.measures import known, sum_if
-from visitlens.operators.joins import attach
+from visitlens.functions.measures import known
+from visitlens.models.shift_effects import CAUSES, SHIFT, SIDES, by_side, on_side, shift_effects
 from visitlens.sources.tables import read_tables
-from visitlens.sources.workspace import materialized
+from visitlens.sources.workspace import checkpointed
 
 SPAN_MONTHS = 3
 MIN_RATIO = 1.25
-MIN_Z_SCORE = 3.0
+MIN_Z_SCORE = 2.5
+FALSE_DISCOVERY_RATE = 0.1
 
-_SHIFT = ["brand", "shift_month"]
-_HELD_EQUAL = ("app_id", "sdk_version", "user_id")
-_CAUSES = ("filter", "app_mix", "sdk", "panel", "demand")
-_CONTINUITY = 0.25  # keeps the ratio finite for a brand that opens or closes
+_MIN_CAUSE_Z_SCORE = 3.0
 
 
 def user_exposure(visits: DataFrame, user_days: DataFrame) -> DataFrame:
@@ -46,7 +34,9 @@ def user_exposure(visits: DataFrame, user_days: DataFrame) -> DataFrame:
     Reported days are held between the days seen and the length of the month. A month without
     visits takes the app and version of the user's nearest earlier, or else later, visits.
     """
-    seen = visits.select(*_HELD_EQUAL, "visit_date", month_of("visit_date").alias("month"))
+    seen = visits.select(
+        "user_id", "app_id", "sdk_version", "visit_date", month_of("visit_date").alias("month")
+    )
     told = user_days.select("user_id", "days_data", month_of("visit_month").alias("month"))
     days = F.greatest(F.max("days_data"), distinct_days("visit_date"))
     so_far = Window.partitionBy("user_id").orderBy("month")
@@ -85,7 +75,7 @@ def _user_stops(visits: DataFrame, filtered_visits: DataFrame, exposure: DataFra
         .where(known("brand"))
         .groupBy("user_id", "month", "brand")
         .agg(F.count_if("is_clean").alias("visits"), F.count("*").alias("stops"))
-        .join(exposure.drop("days"), ["user_id", "month"])
+        .join(exposure, ["user_id", "month"], "left_semi")
     )
 
 
@@ -94,24 +84,15 @@ def _around_shifts(monthly: DataFrame, span: int) -> DataFrame:
     return monthly.withColumn("shift_month", each_month_from("month", range(1 - span, span + 1)))
 
 
-def _sides() -> dict[str, Column]:
-    is_after = F.col("month") >= F.col("shift_month")
-    return {"before": ~is_after, "after": is_after}
-
-
 def _sums_by_side(*measures: str) -> list[Column]:
-    return [
-        sum_if(on_side, measure).alias(f"{measure}_{side}")
-        for measure in measures
-        for side, on_side in _sides().items()
-    ]
+    return [by_side(F.col(m), side).alias(f"{m}_{side}") for m in measures for side in SIDES]
 
 
 def _compare_spans(stops: DataFrame, exposure: DataFrame, span: int) -> DataFrame:
     """Each brand's rate before and after every month that has two observed spans around it.
 
-    ``z_score`` is the difference in standard errors. ``lasts`` says that the monthly rates of the
-    two spans do not overlap.
+    ``strength`` is the difference in rough standard errors. ``lasts`` says that the monthly rates
+    of the two spans do not overlap.
     """
     panel = (
         exposure.groupBy("month")
@@ -136,79 +117,70 @@ def _compare_spans(stops: DataFrame, exposure: DataFrame, span: int) -> DataFram
         highest_below = F.max(F.when(lower, F.col("rate")).otherwise(0))
         return (F.count_if(upper) == span) & (F.min(F.when(upper, F.col("rate"))) > highest_below)
 
-    before, after = _sides().values()
-    rate = {side: F.col(f"visits_{side}") / F.col(f"days_{side}") for side in _sides()}
-    variance = sum(F.col(f"variance_{side}") / F.pow(f"days_{side}", 2) for side in _sides())
+    before, after = map(on_side, SIDES)
+    rate = {side: F.col(f"visits_{side}") / F.col(f"days_{side}") for side in SIDES}
+    variance = sum(F.col(f"variance_{side}") / F.pow(f"days_{side}", 2) for side in SIDES)
     return (
         _around_shifts(monthly, span)
-        .groupBy(*_SHIFT)
+        .groupBy(*SHIFT)
         .agg(
             *_sums_by_side("visits", "variance"),
             (lies_above(after, before) | lies_above(before, after)).alias("lasts"),
         )
         .join(spans, "shift_month")
         .select(
-            *_SHIFT,
+            *SHIFT,
             *((rate[side] * 1000).alias(f"visits_per_1000_days_{side}") for side in rate),
-            F.try_divide(rate["after"] - rate["before"], F.sqrt(variance)).alias("z_score"),
+            F.try_divide(rate["after"] - rate["before"], F.sqrt(variance)).alias("strength"),
             "lasts",
         )
     )
 
 
-def _clear_shifts(
-    comparisons: DataFrame, span: int, min_ratio: float, min_z_score: float
-) -> DataFrame:
-    """The comparisons that show a large, significant and lasting change; one per neighbourhood."""
-    rates = [f"visits_per_1000_days_{side}" for side in _sides()]
+def _candidates(comparisons: DataFrame, span: int, min_ratio: float) -> DataFrame:
+    """The comparisons that show a large and lasting change; the clearest of each neighbourhood."""
+    rates = [f"visits_per_1000_days_{side}" for side in SIDES]
     is_large = F.greatest(*rates) >= min_ratio * F.least(*rates)
-    strength = F.struct(F.abs("z_score"), "shift_month")
+    strength = F.struct(F.abs("strength"), "shift_month")
     history = Window.partitionBy("brand").orderBy(month_number("shift_month"))
     strongest_nearby = F.max(strength).over(history.rangeBetween(1 - span, span - 1))
     return (
-        comparisons.where(F.col("lasts") & is_large & (F.abs("z_score") >= min_z_score))
+        comparisons.where(F.col("lasts") & is_large)
         .withColumn("is_strongest", strength == strongest_nearby)
         .where("is_strongest")
-        .drop("lasts", "is_strongest")
+        .select(*SHIFT, *rates)
     )
 
 
-def _like_for_like_changes(
-    shifts: DataFrame, stops: DataFrame, exposure: DataFrame, span: int
-) -> DataFrame:
-    """Per shift, the array ``changes``: five log rate ratios with ever more held equal."""
-    depths = range(len(_HELD_EQUAL) + 1)
-    held = (
-        F.when(F.col("depth") > place, F.col(name)).alias(name)
-        for place, name in enumerate(_HELD_EQUAL)
+def _with_q_values(measured: DataFrame, tests: int) -> DataFrame:
+    """Add the false-discovery rate at which each ``z_score`` stands out among so many tests.
+
+    This is the Benjamini-Hochberg procedure, with ``exp(-z * z / 2)`` as a cautious p-value. Only
+    the few thousand possible hundredths of a z-score are put in order.
+    """
+    level = F.floor(F.least(F.abs("z_score"), F.lit(30.0)) * 100) / 100
+    as_clear = F.sum("count").over(Window.orderBy(F.desc("level")))
+    rate = F.least(F.exp(-F.pow("level", 2) / 2) * tests / as_clear, F.lit(1.0))
+    q_values = (
+        measured.groupBy(level.alias("level"))
+        .count()
+        .select("level", rate.alias("rate"))
+        .select("level", F.min("rate").over(Window.orderBy("level")).alias("q_value"))
     )
-    stratum = F.struct("depth", *held).alias("stratum")
-
-    def by_stratum(monthly: DataFrame, key: list[str], *measures: str) -> DataFrame:
-        month = each_month_from("shift_month", range(-span, span))
-        compared = shifts.select(*key, "shift_month").distinct().withColumn("month", month)
-        return (
-            attach(monthly, compared, [*key, "month"], "inner")
-            .withColumn("depth", F.explode(F.lit(list(depths))))
-            .groupBy(*key, "shift_month", stratum)
-            .agg(*_sums_by_side(*measures))
-        )
+    return measured.withColumn("level", level).join(F.broadcast(q_values), "level").drop("level")
 
-    def change(measure: str, depth: int) -> Column:
-        def weighted(side: str, other: str) -> Column:
-            weight = F.col(f"days_{other}") / (F.col("days_before") + F.col("days_after"))
-            term = F.when(F.col("stratum.depth") == depth, F.col(f"{measure}_{side}") * weight)
-            return F.sum(term) + _CONTINUITY
 
-        return F.log(weighted("after", "before") / weighted("before", "after"))
+def _cause(false_discovery_rate: float) -> Column:
+    """The effect that pushes hardest in a shift's direction, if both are clear of the noise."""
 
-    changes = F.array(change("visits", 0), *(change("stops", depth) for depth in depths))
-    return (
-        by_stratum(stops, ["brand"], "visits", "stops")
-        .join(by_stratum(exposure, [], "days"), ["shift_month", "stratum"])
-        .groupBy(*_SHIFT)
-        .agg(changes.alias("changes"))
-    )
+    def push(cause: str) -> Column:
+        size = F.col(cause)["effect"] * F.signum("z_score")
+        is_clear = size > _MIN_CAUSE_Z_SCORE * F.col(cause)["error"]
+        return F.struct(size.alias("size"), is_clear.alias("is_clear"), F.lit(cause).alias("cause"))
+
+    hardest = F.greatest(*map(push, CAUSES))
+    is_settled = (F.col("q_value") <= false_discovery_rate) & hardest["is_clear"]
+    return F.when(is_settled, hardest["cause"]).otherwise("undetermined")
 
 
 def explain_shifts(
@@ -219,35 +191,35 @@ def explain_shifts(
     span: int = SPAN_MONTHS,
     min_ratio: float = MIN_RATIO,
     min_z_score: float = MIN_Z_SCORE,
+    false_discovery_rate: float = FALSE_DISCOVERY_RATE,
 ) -> DataFrame:
-    """One row per brand and lasting shift, with its five effects and the main ``cause``.
+    """One row per brand and lasting shift, with its effects, their errors and the main ``cause``.
 
-    The ``span`` full months from ``shift_month`` on are compared with those before. Their rates
-    must differ by the factor ``min_ratio`` and by ``min_z_score`` standard errors; of
-    neighbouring months that qualify, the clearest is kept. The cause is the effect that pushes
-    hardest in the direction of the shift, and the shift ``is_real`` if that is demand.
+    The ``span`` full months from ``shift_month`` on are compared with those before. A shift is
+    listed if their rates differ by the factor ``min_ratio`` and by ``min_z_score`` standard errors.
+    It gets a cause only if its ``q_value`` is within ``false_discovery_rate`` and its largest
+    effect exceeds three errors. Otherwise, as when no user spans it, it is 'undetermined'. A shift
+    ``is_real`` if its cause is demand.
     """
     is_full_month = F.col("month") < month_start(as_of)
-    exposure = materialized(user_exposure(visits, user_days).where(is_full_month))
-    stops = materialized(_user_stops(visits, filtered_visits, exposure))
-    comparisons = _compare_spans(stops, exposure, span)
-    shifts = materialized(_clear_shifts(comparisons, span, min_ratio, min_z_score))
-
-    remaining = [F.col("changes")[step] for step in range(len(_CAUSES))] + [F.lit(0.0)]
-    effects = {
-        f"{cause}_effect": remaining[step] - remaining[step + 1]
-        for step, cause in enumerate(_CAUSES)
-    }
-    pushes = (
-        F.struct((F.col(effect) * F.signum("z_score")).alias("push"), F.lit(cause).alias("cause"))
-        for cause, effect in zip(_CAUSES, effects)
+    exposure = checkpointed(user_exposure(visits, user_days).where(is_full_month))
+    stops = checkpointed(_user_stops(visits, filtered_visits, exposure))
+    comparisons = checkpointed(_compare_spans(stops, exposure, span))
+    shifts = checkpointed(_candidates(comparisons, span, min_ratio))
+    measured = checkpointed(
+        shifts.join(shift_effects(shifts, stops, exposure, span), SHIFT)
+        .withColumn("z_score", F.col("change.effect") / F.col("change.error"))
+        .where(F.abs("z_score") >= min_z_score)
     )
-    return (
-        shifts.join(_like_for_like_changes(shifts, stops, exposure, span), _SHIFT)
-        .withColumns({"log_change": remaining[0], **effects})
-        .withColumn("cause", F.greatest(*pushes)["cause"])
-        .withColumn("is_real", F.col("cause") == "demand")
-        .drop("changes")
+    cause = _cause(false_discovery_rate)
+    return _with_q_values(measured, comparisons.count()).select(
+        *shifts.columns,
+        "z_score",
+        "q_value",
+        F.col("change.effect").alias("log_change"),
+        *(F.col(c)[part].alias(f"{c}_{part}") for c in CAUSES for part in ("effect", "error")),
+        cause.alias("cause"),
+        (cause == "demand").alias("is_real"),
     )
 
 
@@ -259,7 +231,24 @@ def traffic_shift_causes(
     span: int = SPAN_MONTHS,
     min_ratio: float = MIN_RATIO,
     min_z_score: float = MIN_Z_SCORE,
+    false_discovery_rate: float = FALSE_DISCOVERY_RATE,
 ) -> DataFrame:
     """Lasting shifts in brand traffic, split into real demand and artefacts of measurement."""
     tables = read_tables(spark, data_dir, "visits", "filtered_visits", "user_days_per_month")
-    return explain_shifts(*tables, as_of, span, min_ratio, min_z_score)
+    return explain_shifts(*tables, as_of, span, min_ratio, min_z_score, false_discovery_rate)
+
+
+def partner_traffic_shift_causes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = AS_OF,
+    span: int = SPAN_MONTHS,
+    min_ratio: float = MIN_RATIO,
+    min_z_score: float = MIN_Z_SCORE,
+    false_discovery_rate: float = FALSE_DISCOVERY_RATE,
+) -> DataFrame:
+    """Lasting shifts in brand traffic and their causes, in the partner's panel."""
+    names = "partner_visits", "partner_filtered_visits", "partner_user_days"
+    tables = read_tables(spark, data_dir, *names)
+    return explain_shifts(*tables, as_of, span, min_ratio, min_z_score, false_discovery_rate)

@@ -1,4 +1,4 @@
-"""The twelve input tables: each column's name and Spark type, in order.
+"""The input tables: each column's name and Spark type, in order.
 
 No table has a unique key, any row may come twice, and nearly every column may be null.
 """
@@ -90,6 +90,21 @@ SCHEMAS: dict[str, dict[str, str]] = {
     },
 }
 
+PANEL_TABLES = tuple(SCHEMAS)
+
+# The tables of a partner's panel, which an input folder need not have.
+SCHEMAS |= {
+    "partner_visits": _CLEAN_VISIT,
+    "partner_filtered_visits": {
+        "visit_id": "bigint",
+        "user_id": "bigint",
+        "brand": "string",
+        "arrival_local": "timestamp_ntz",
+        "filtered_rule": "string",
+    },
+    "partner_user_days": SCHEMAS["user_days_per_month"],
+}
+
 
 def ddl(table: str) -> str:
     """A table's schema in the form that Spark's readers take."""

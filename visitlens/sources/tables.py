@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from visitlens.functions.dates import month_start
 from visitlens.sources import files
-from visitlens.sources.schemas import SCHEMAS, ddl
+from visitlens.sources.schemas import PANEL_TABLES, SCHEMAS, ddl
 
 
 class SchemaError(ValueError):
@@ -68,4 +68,5 @@ def stream_table(
 def register_views(spark: SparkSession, data_dir: str) -> None:
     """Make every input table available to ``spark.sql`` under its own name."""
     for table in SCHEMAS:
-        read_table(spark, data_dir, table).createOrReplaceTempView(table)
+        if table in PANEL_TABLES or files.exists(spark, f"{data_dir}/{table}.parquet"):
+            read_table(spark, data_dir, table).createOrReplaceTempView(table)
