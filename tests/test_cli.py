@@ -26,15 +26,17 @@ def test_documentation_lists_exactly_the_jobs():
 
 
 def test_every_sql_file_belongs_to_a_job_of_its_package():
-    for definition in (REPOSITORY / "visitlens").glob("*/sql/*.sql"):
-        assert all_jobs()[definition.stem].__module__.split(".")[1] == definition.parts[-3]
+    packages = {name: job.__module__.split(".")[1] for name, job in all_jobs().items()}
+    for package in set(packages.values()):
+        for definition in (REPOSITORY / "visitlens" / package).glob("sql/*.sql"):
+            assert packages[definition.stem] == package
 
 
 def test_options_take_the_types_of_the_parameters():
     parse = build_parser().parse_args
     book = parse(["report_book_run", "in", "--out-dir", "out", "--as-of", "2020-02-03"])
     assert (book.data_dir, book.out_dir, book.as_of) == ("in", "out", day("2020-02-03"))
-    assert parse(["vertical_visits", "in", "--no-repeatable"]).repeatable is False
+    assert parse(["vertical_visits", "in", "--repeatable"]).repeatable is True
     refresh = parse(["brand_weekly_refresh", "in", "--new-load-from", "2020-02-03T06:00"])
     assert (refresh.new_load_from, refresh.out_dir) == (utc("2020-02-03T06:00"), None)
 

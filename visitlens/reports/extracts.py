@@ -51,7 +51,7 @@ def vertical_visits(
     *,
     vertical: str = FOOD_SERVICE,
     rows: int = PREVIEW_ROWS,
-    repeatable: bool = True,
+    repeatable: bool = False,
 ) -> DataFrame:
     """A few example visits to brands of one vertical, with the brands' details."""
     visits, brands = read_tables(spark, data_dir, "visits", "brands")
@@ -65,7 +65,7 @@ def vertical_visits_after(
     vertical: str = FOOD_SERVICE,
     after: date = EXTRACT_MONTH,
     rows: int = PREVIEW_ROWS,
-    repeatable: bool = True,
+    repeatable: bool = False,
 ) -> DataFrame:
     """A few example visits to one vertical from the months that start strictly after a date."""
     visits, brands = read_tables(spark, data_dir, "visits", "brands")
@@ -91,7 +91,7 @@ def latest_sdk_visits(
     month_of_year: int = 1,
     platform: int = ANDROID,
     rows: int = PREVIEW_ROWS,
-    repeatable: bool = True,
+    repeatable: bool = False,
 ) -> DataFrame:
     """A few example visits to newly listed brands, made on a platform's top SDK of any January.
 
