@@ -16,13 +16,13 @@ from tests.support import (
     offer,
     ordered_rows,
     rows,
-    run_sql,
     stop,
     stopping_at_commit,
     utc,
     visit,
 )
-from visitlens.catalog import all_jobs, sql_definition
+from tests.test_extracts import QUALIFYING_PAIRS, assert_examples
+from visitlens.catalog import all_jobs
 from visitlens.plans import book, current_visits, monthly_tables, user_months, visit_load
 from visitlens.plans import weekly_brands as weekly
 from visitlens.sources.stored import StoredTable
@@ -186,9 +186,12 @@ def test_book_resumes_after_a_stop_and_stores_every_answer(spark, small_dir, out
     sections = ["food_service"] * 9 + ["brands"] * 10 + ["panel"] * 6 + ["surveys"] * 8
     assert [section for section, _, _ in contents] == sections
     for section, name, row_count in contents:
-        expected = ordered_rows(run_sql(small_dir, sql_definition(all_jobs()[name])))
-        assert_rows(answer(section, name).read(), expected)
-        assert row_count == len(expected)
+        stored = answer(section, name).read().toArrow()
+        assert row_count == len(stored)
+        if name in QUALIFYING_PAIRS:
+            assert_examples(stored, name, small_dir)
+        else:
+            assert_matches_sql(stored, all_jobs()[name], small_dir)
 
     with stopping_at_commit(1):
         assert ordered_rows(book.report_book_run(spark, small_dir, out_dir=out_dir)) == contents
@@ -196,6 +199,14 @@ def test_book_resumes_after_a_stop_and_stores_every_answer(spark, small_dir, out
             book.report_book_run(spark, small_dir, out_dir=out_dir, as_of=book.AS_OF + timedelta(1))
 
 
+def test_book_derives_shares_and_market_counts_without_reading_visits_again(spark, small_dir, out_dir):
+    questions = dict(book._sections(spark, small_dir, out_dir, book.AS_OF)["brands"])
+    derived = [name for name in questions if "share" in name or "market" in name]
+    assert len(derived) == 5
+    for name in derived:
+        assert not any("visits.parquet" in file for file in questions[name]().inputFiles())
+
+
 def test_book_checks_every_input_before_it_stores_anything(spark, tables, tmp_path):
     data_dir = tables()
     mistyped = pa.table({"app_publisher": [1]})

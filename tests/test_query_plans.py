@@ -2,16 +2,20 @@
 
 import re
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.datasets import HOT_USER
-from tests.support import executed_plan, rows, settings
+from tests.support import WITHOUT_HELP, executed_plan, local, ordered_rows, response, rows, settings
 from visitlens.catalog import all_jobs
 from visitlens.operators.joins import keep_matching, mark_matching, salted_join
 from visitlens.operators.skew import distinct_in_stream
+from visitlens.operators.timelines import as_of_join, steps
+from visitlens.sources.stored import StoredTable
 from visitlens.sources.tables import read_table
+from visitlens.streaming.answer_match import timely_answers
 
 JOBS = all_jobs()
 
@@ -23,12 +27,6 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
 }
-# Neither a broadcast nor adaptive execution can come to the rescue of a hot key.
-WITHOUT_HELP = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.enabled": "false",
-    "spark.sql.shuffle.partitions": "64",
-}
 
 
 @pytest.fixture
@@ -90,9 +88,17 @@ def test_large_table_is_scanned_once_and_stays_in_the_jvm(plan_of, name, table):
     assert not re.search("Python|Arrow|Pandas|CartesianProduct|NestedLoop", plan)
 
 
-@pytest.mark.parametrize("name", ["vertical_visits", "most_expensive_publisher"])
-def test_first_rows_need_no_full_sort(spark, small_dir, name):
-    plan = executed_plan(JOBS[name](spark, small_dir))
+def test_stable_panel_takes_one_scan_and_the_shares_another(spark, plan_of):
+    with settings(spark, WITHOUT_HELP):
+        assert plan_of("stable_panel_brand_share").count("/visits.parquet") == 2
+
+
+def test_cohort_filters_the_visits_before_they_are_counted_by_day(plan_of):
+    assert not re.search(r"keys=\[user_id#\w+, visit_date", plan_of("frequent_visitor_daily_visits"))
+
+
+def test_first_rows_need_no_full_sort(plan_of):
+    plan = plan_of("most_expensive_publisher")
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
@@ -141,3 +147,60 @@ def test_hot_key_is_split_although_the_lookup_was_grouped_by_it(spark):
     with settings(spark, AS_IF_LARGE):
         assert "skew=true" in executed_plan(keep_matching(facts, keys, "key"))
         assert "skew=true" in executed_plan(mark_matching(facts, keys, "key", "found"))
+
+
+def busiest_task(result) -> int:
+    return max(Counter(rows(result.select(F.spark_partition_id()))).values())
+
+
+def test_sort_splits_a_survey_whose_responses_are_all_copies(spark, tables):
+    copies = [response(7, 1, "Male", "2019-11-01")] * 3000
+    data_dir = tables(survey_responses=copies + [copies[0] | {"survey_id": n} for n in range(6000)])
+    with settings(spark, WITHOUT_HELP):
+        result = JOBS["question_responses"](spark, data_dir)
+        assert ordered_rows(result) == rows(result) and busiest_task(result) < 1000
+
+
+@pytest.mark.parametrize("hot_side", ["offers", "answers"])
+@pytest.mark.parametrize("detail", ["id", "0L"], ids=["distinct", "copies"])
+def test_matching_spreads_a_hot_survey(spark, tmp_path, hot_side, detail):
+    def feed(side: str, *columns: str):
+        survey = "if(id % 3 = 0, 0, id)" if side == hot_side else "id"
+        made = spark.range(0, 60_000, numPartitions=1).selectExpr(f"{survey} survey_id", *columns)
+        made.write.parquet(path := str(tmp_path / side))
+        return spark.read.parquet(path)
+
+    offers = feed("offers", f"{detail} app_id", "timestamp_seconds(0) offered_timestamp_utc")
+    answered = "timestamp_seconds(9) answered_timestamp_utc"
+    answers = feed("answers", f"{detail} user_id", "'' question", "'' answer_id", answered)
+    with settings(spark, WITHOUT_HELP):
+        matches = timely_answers(offers, answers, timedelta(hours=24))
+        assert matches.count() == 60_000 and busiest_task(matches) < 3000
+
+
+def test_timelines_spread_a_hot_key_whose_rows_share_one_timestamp(spark):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 999).alias("key")
+    stuck = spark.range(60_000).select(
+        key, "id", F.lit(local("2000-01-01")).alias("time"), F.col("id").alias("value")
+    )
+    with settings(spark, WITHOUT_HELP):
+        moves = steps(stuck, key="key", time="time", values=["id"])
+        strides = Counter(rows(moves.select(F.col("target.id") - F.col("source.id"))))
+        assert strides == {(3,): 19_999, (999,): 40_000 - 666} and busiest_task(moves) < 4000
+
+        times = {"event_time": "time", "record_time": "time"}
+        joined = as_of_join(stuck, stuck, key="key", **times, values=["value"], name="last")
+        assert Counter(rows(joined.where("key = 0").select("last.value"))) == {(59_997,): 20_000}
+        assert busiest_task(joined.where("last is not null")) < 6000
+
+
+def test_load_writes_both_tables_from_one_join(spark, small_dir, monkeypatch):
+    plans, replace = [], StoredTable.replace
+
+    def recording(table, new_rows):
+        plans.append(executed_plan(new_rows))
+        replace(table, new_rows)
+
+    monkeypatch.setattr(StoredTable, "replace", recording)
+    JOBS["visit_table_load"](spark, small_dir)
+    assert len(plans) == 2 and not re.search("Join|FileScan", "".join(plans))

@@ -9,12 +9,12 @@
 import logging
 from collections.abc import Callable
 from datetime import date
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlens.defaults import AS_OF, STABLE_MONTHS
+from visitlens.defaults import AS_OF, BURGER, LIMITED_SERVICE, SHARE_YEAR, STABLE_MONTHS
 from visitlens.functions.dates import Period
 from visitlens.plans import user_months, weekly_brands
 from visitlens.reports import (
@@ -30,10 +30,10 @@ from visitlens.reports import (
     surveys,
     traffic,
 )
-from visitlens.sources.schemas import SCHEMAS
+from visitlens.sources.schemas import PANEL_TABLES
 from visitlens.sources.stored import StoredTable
 from visitlens.sources.tables import read_table
-from visitlens.sources.workspace import output_folder
+from visitlens.sources.workspace import checkpointed, output_folder
 
 _log = logging.getLogger(__name__)
 
@@ -46,10 +46,11 @@ def stored_answer(spark: SparkSession, out_dir: str, section: str, question: str
 
 
 def _sections(
-    spark: SparkSession, data_dir: str, tables_dir: str, as_of: date
+    spark: SparkSession, data_dir: str, folder: str, as_of: date
 ) -> dict[str, list[Question]]:
     # Reading every input first makes a faulty schema fail the run before it stores anything.
-    inputs = {table: read_table(spark, data_dir, table) for table in SCHEMAS}
+    inputs = {table: read_table(spark, data_dir, table) for table in PANEL_TABLES}
+    brands, tables_dir = inputs["brands"], f"{folder}/tables"
 
     def ask(job: Callable[..., DataFrame], **options) -> Question:
         return job.__name__, partial(job, spark, data_dir, **options)
@@ -62,6 +63,20 @@ def _sections(
         period = Period.last_full_months(STABLE_MONTHS, as_of)
         return cohorts.sdk_months_of_regulars(inputs["visits"], visit_days, period)
 
+    @cache
+    def monthly_counts() -> DataFrame:
+        return checkpointed(shares.monthly_counts(inputs["visits"]))
+
+    def brand_shares(category: DataFrame | None = None) -> DataFrame:
+        return shares.shares_of_counts(monthly_counts(), Period.year(SHARE_YEAR), category)
+
+    def market_visits(**options: bool) -> DataFrame:
+        return traffic.market_totals(monthly_counts(), brands, LIMITED_SERVICE, **options)
+
+    def daily_visits_of_frequent_visitors() -> DataFrame:
+        extract = stored_answer(spark, folder, "brands", "frequent_visitor_visits").read()
+        return loyalty.daily_visits(extract, loyalty.DAILY_COLUMN)
+
     to_reflag = (earlier_table(weekly_brands.FLAGGED_TABLE), inputs["top_brand_list"])
     return {
         "food_service": [
@@ -76,13 +91,13 @@ def _sections(
             ask(weekly_brands.brand_weekly_top_by_volume, out_dir=tables_dir),
         ],
         "brands": [
-            ask(shares.brand_share),
-            ask(shares.brand_share_with_counts),
-            ask(shares.category_brand_share),
+            ("brand_share", lambda: brand_shares().drop("visits", "total_monthly_visits")),
+            ("brand_share_with_counts", brand_shares),
+            ("category_brand_share", partial(brand_shares, shares.with_flavor(brands, BURGER))),
             ask(loyalty.frequent_visitor_visits),
-            ask(loyalty.frequent_visitor_daily_visits),
-            ask(traffic.market_visits_join),
-            ask(traffic.market_visits_listed),
+            ("frequent_visitor_daily_visits", daily_visits_of_frequent_visitors),
+            ("market_visits_join", partial(market_visits, once_per_record=True)),
+            ("market_visits_listed", market_visits),
             ask(weekly_brands.brand_weekly_top_by_rank, out_dir=tables_dir),
             ("reflag_in_one_update", partial(weekly_brands.recompute_flags, *to_reflag)),
             ("reflag_reset_then_set", partial(weekly_brands.reset_then_set_flags, *to_reflag)),
@@ -120,7 +135,7 @@ def report_book_run(
     folder = output_folder(spark, out_dir)
     edition = f"{data_dir} as of {as_of}"
     row_counts = []
-    for section, questions in _sections(spark, data_dir, f"{folder}/tables", as_of).items():
+    for section, questions in _sections(spark, data_dir, folder, as_of).items():
         for name, compute in questions:
             answer = stored_answer(spark, folder, section, name)
             if edition in answer.labels():

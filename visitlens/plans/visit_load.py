@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from visitlens.functions.dates import month_of, utc_date
 from visitlens.functions.measures import known
-from visitlens.operators.joins import salted_join
+from visitlens.operators.joins import join_counted
 from visitlens.sources.stored import StoredTable
 from visitlens.sources.tables import read_table
-from visitlens.sources.workspace import materialized, output_folder
+from visitlens.sources.workspace import checkpointed, materialized, output_folder
 
 LOADED_TABLE = "loaded_visits"
 QUARANTINE_TABLE = "quarantined_visits"
@@ -42,14 +42,14 @@ def with_load_status(visits: DataFrame, position: Column) -> DataFrame:
     )
     arrival = F.struct("loaded_utc", position.alias("position"))
     checked = visits.withColumns({"fault": fault, "arrival": arrival})
+    sound_arrival = F.when(F.col("fault").isNull(), F.col("arrival"))
     repeated = materialized(
-        checked.where(F.col("fault").isNull())
-        .groupBy("visit_id")
-        .agg(F.min("arrival").alias("first_arrival"), F.count("*").alias("rows"))
+        checked.groupBy("visit_id")
+        .agg(F.min(sound_arrival).alias("first_arrival"), F.count("*").alias("rows"))
         .where(F.col("rows") > 1)
     )
     status = F.when(F.col("arrival") != F.col("first_arrival"), "repeat").otherwise("loaded")
-    return salted_join(checked, repeated, "visit_id", "left").select(
+    return join_counted(checked, repeated, "visit_id", "rows", "left").select(
         *visits.columns, F.coalesce("fault", status).alias("status")
     )
 
@@ -75,7 +75,7 @@ def visit_table_load(
     loaded = StoredTable(spark, f"{folder}/{LOADED_TABLE}", month_column="visit_month")
     quarantine = StoredTable(spark, f"{folder}/{QUARANTINE_TABLE}")
 
-    visits = with_load_status(read_table(spark, data_dir, "visits"), file_position())
+    visits = checkpointed(with_load_status(read_table(spark, data_dir, "visits"), file_position()))
     is_sound = F.col("status") == "loaded"
     quarantine.replace(visits.where(~is_sound))
     loaded.replace(visits.where(is_sound).drop("status"))

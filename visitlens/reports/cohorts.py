@@ -69,6 +69,25 @@ def stable_users(
     return users_on_one_version(visits, period).join(regulars, "user_id", "left_semi")
 
 
+def stable_user_ids(visits: DataFrame, period: Period, min_days: int = ACTIVE_DAYS) -> DataFrame:
+    """The ids of the :func:`stable_users`, from one pass over the visits alone."""
+    full_months = F.count_if(F.col("days") >= min_days)
+    is_stable = (full_months == period.months) & (F.min("lowest") == F.max("highest"))
+    return (
+        visits.where(period.holds("visit_date") & known("user_id"))
+        .groupBy("user_id", month_of("visit_date"))
+        .agg(
+            distinct_days("visit_date").alias("days"),
+            F.min("sdk_version").alias("lowest"),
+            F.max("sdk_version").alias("highest"),
+        )
+        .groupBy("user_id")
+        .agg(is_stable.alias("is_stable"))
+        .where("is_stable")
+        .select("user_id")
+    )
+
+
 def sdk_months_of_regulars(
     visits: DataFrame, visit_days: DataFrame, period: Period, more_than: int = ACTIVE_DAYS
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from visitlens.defaults import FREQUENT_ABOVE, WATCHED_BRAND
 from visitlens.functions.measures import known, sum_if
-from visitlens.operators.joins import extract_matching, keep_matching
+from visitlens.operators.joins import extract_matching
 from visitlens.sources.tables import read_table
 
 # The heading of the daily counts for the default watched brand.
@@ -26,14 +26,15 @@ def frequent_visitors(visits: DataFrame, brand: str, more_than: int = FREQUENT_A
     )
 
 
+def daily_visits(visits: DataFrame, name: str = "visits") -> DataFrame:
+    """The visit rows per date, in order of date with undated ones last."""
+    counts = visits.groupBy("visit_date").agg(F.count("*").alias(name))
+    return counts.orderBy(F.asc_nulls_last("visit_date"))
+
+
 def daily_visits_of(visits: DataFrame, cohort: DataFrame, name: str = "visits") -> DataFrame:
-    """The visit rows of a cohort's users per date, in order of date with undated ones last."""
-    return (
-        keep_matching(visits.groupBy("user_id", "visit_date").count(), cohort, "user_id")
-        .groupBy("visit_date")
-        .agg(F.sum("count").alias(name))
-        .orderBy(F.asc_nulls_last("visit_date"))
-    )
+    """The :func:`daily_visits` of a cohort's users."""
+    return daily_visits(extract_matching(visits, cohort, "user_id"), name)
 
 
 def frequent_visitor_shares(visits: DataFrame, more_than: int = FREQUENT_ABOVE) -> DataFrame:

@@ -9,7 +9,7 @@ from visitlens.defaults import ACTIVE_DAYS, AS_OF, BURGER, SHARE_YEAR, STABLE_MO
 from visitlens.functions.dates import Period, month_number, month_of
 from visitlens.functions.measures import known, share_within, sum_if, total_within
 from visitlens.operators.joins import mark_matching
-from visitlens.reports.cohorts import monthly_visit_days, stable_users
+from visitlens.reports.cohorts import stable_user_ids
 from visitlens.sources.tables import read_table, read_tables
 
 
@@ -26,11 +26,19 @@ def monthly_shares(
     Visits without a brand form a brand of their own. Given the brand records of a ``category``,
     only its brands make up the total, and each counts once per record.
     """
-    counts = (
-        visits.where(period.holds("visit_month"))
-        .groupBy("brand", "visit_month")
-        .agg(F.count("*").alias("visits"))
-    )
+    return shares_of_counts(monthly_counts(visits), period, category)
+
+
+def monthly_counts(visits: DataFrame) -> DataFrame:
+    """The ``visits`` per brand and stored month, null included."""
+    return visits.groupBy("brand", "visit_month").agg(F.count("*").alias("visits"))
+
+
+def shares_of_counts(
+    counts: DataFrame, period: Period, category: DataFrame | None = None
+) -> DataFrame:
+    """:func:`monthly_shares` from :func:`monthly_counts`."""
+    counts = counts.where(period.holds("visit_month"))
     if category is not None:
         counts = (
             counts.join(category, "brand")
@@ -112,7 +120,7 @@ def shares_beside_stable_panel(
     A gap between the two shows how much of a share comes from users who join, leave or update.
     """
     recent = visits.where(period.holds("visit_date"))
-    stable = stable_users(recent, monthly_visit_days(recent), period, min_days)
+    stable = stable_user_ids(visits, period, min_days)
     counts = recent.groupBy("user_id", "brand", month_of("visit_date").alias("visit_month")).count()
     return (
         mark_matching(counts, stable, "user_id", "is_stable")

@@ -73,13 +73,19 @@ def market_visits(
     With ``once_per_record``, a brand that has two records in the market shows twice its visits.
     Visits are counted before the join, which therefore sees one row per brand.
     """
+    counts = visits.groupBy("brand").agg(F.count("*").alias("visits"))
+    return market_totals(counts, brands, market, once_per_record=once_per_record)
+
+
+def market_totals(
+    counts: DataFrame, brands: DataFrame, market: str, *, once_per_record: bool = False
+) -> DataFrame:
+    """:func:`market_visits` from rows that each give a number of ``visits`` to a brand."""
     records = brands.where(F.col("market") == market)
     return (
-        visits.groupBy("brand")
-        .count()
-        .join(records, "brand", "inner" if once_per_record else "left_semi")
+        counts.join(records, "brand", "inner" if once_per_record else "left_semi")
         .groupBy("brand")
-        .agg(F.sum("count").alias("visits"))
+        .agg(F.sum("visits").alias("visits"))
         .orderBy("brand")
     )
 
