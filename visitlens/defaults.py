@@ -15,6 +15,8 @@ ANDROID = 2
 PHONE_MODEL = "SM-G925P"
 GENDER_QUESTION = "What is your gender?"
 GENDER_ANSWERS = ("Female", "Male")
+PURCHASE_QUESTION = "Did you buy anything on this stop?"
+SCORE_QUESTION = "How would you score the stop, from 1 to 5?"
 SURVEY_PLATFORM = "Typeform"
 
 # Periods that the fixed reports cover.

@@ -18,7 +18,7 @@ CURRENT_TABLE = "current_raw_visits"
 SECOND_DELIVERY_FROM = date(2019, 11, 1)
 
 # Of a visit's rows, the greatest in these columns is current. Null is lowest.
-_PRECEDENCE = ("received_utc", "dwell_seconds", "brand", "user_id", "arrival_local")
+PRECEDENCE = ("received_utc", "dwell_seconds", "brand", "user_id", "arrival_local")
 _COLUMNS = (
     "visit_id",
     "user_id",
@@ -39,7 +39,7 @@ def _reduce_to_current(versions: DataFrame) -> DataFrame:
     return (
         versions.groupBy("visit_id")
         .agg(
-            F.max(F.struct(*_PRECEDENCE)).alias("current"),
+            F.max(F.struct(*PRECEDENCE)).alias("current"),
             F.min("first_received_utc").alias("first_received_utc"),
         )
         .select("*", "current.*")
