@@ -21,16 +21,25 @@ from pyspark.sql import functions as F
 
 from visitlens.llm.arrays import pack, unpack
 from visitlens.llm.corpus import annotate, read_corpus_table, row_hash
-from visitlens.llm.lookups import broadcast_if_few, join_counted
 from visitlens.llm.minhash import ShingleSets, Similarity, spanning_links
 from visitlens.operators.graphs import connected_components
-from visitlens.operators.joins import attach
+from visitlens.operators.joins import attach, join_counted
 from visitlens.sources.workspace import materialized
 
 # A meeting holds one or two blocks, and a block about this many nodes and shingles at most.
 BLOCK_NODES = 512
 BLOCK_SHINGLES = 1_000_000
 
+MAX_BROADCAST_ROWS = 500_000
+
+
+def _broadcast_if_few(lookup: DataFrame) -> DataFrame:
+    """Mark a stored lookup of a few numbers per row for broadcast, if its row count allows.
+
+    That spares the texts a shuffle. A larger lookup is joined by a shuffle of both sides.
+    """
+    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
+
 
 def _sketches(texts: DataFrame, rule: Similarity) -> DataFrame:
     """Per row, the size, digest and signature of its shingle set."""
@@ -105,7 +114,7 @@ def _full_sets(texts: DataFrame, candidates: DataFrame, rule: Similarity) -> Dat
             "found": sets.digests(),
         }
 
-    wanted = broadcast_if_few(candidates.select("row_hash", "node", "digest"))
+    wanted = _broadcast_if_few(candidates.select("row_hash", "node", "digest"))
     schema = "shingles binary, signature binary, found binary"
     return (
         annotate(texts.join(wanted, "row_hash"), shingle, schema, "text")
@@ -271,7 +280,7 @@ def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
     name = f"verdict_{uuid4().hex}"
     verdict = F.col(name)
     marked = docs.join(
-        broadcast_if_few(affected.select(F.struct("doc_id", "row_hash", "leads").alias(name))),
+        _broadcast_if_few(affected.select(F.struct("doc_id", "row_hash", "leads").alias(name))),
         F.col("doc_id").eqNullSafe(verdict["doc_id"]) & (row_hash(docs) == verdict["row_hash"]),
         "left",
     )
