@@ -5,6 +5,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,10 +15,15 @@ Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job by name, in the order of the packages and modules that define them."""
+    """Every job over the panel's tables, by name."""
+    return jobs_in(reports, plans, streaming, estimates, models)
+
+
+def jobs_in(*packages: ModuleType) -> dict[str, Job]:
+    """Jobs by name, in the order of the packages and modules that define them."""
     jobs = {}
-    for package in (reports, plans, streaming, estimates, models):
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+    for package in packages:
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for name, member in vars(importlib.import_module(found.name)).items():
                 if _is_job(member) and member.__module__ == found.name:
                     jobs[name] = member

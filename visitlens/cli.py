@@ -52,18 +52,18 @@ def _add_job(commands: argparse._SubParsersAction, job: Job) -> None:
     command.add_argument("--format", choices=EXPORT_OPTIONS, default="parquet", help="for --export")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of the whole command line."""
-    parser = argparse.ArgumentParser("visitlens", description="Foot-traffic and survey analytics.")
+def build_parser(jobs: Sequence[Job] = ()) -> argparse.ArgumentParser:
+    """The parser of the whole command line, for the panel's jobs unless others are given."""
+    parser = argparse.ArgumentParser("visitlens", description="Run a job over a folder of tables.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for job in (*all_jobs().values(), sql):
+    for job in jobs or (*all_jobs().values(), sql):
         _add_job(commands, job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Job] = ()) -> None:
     """Run the job that the arguments name, then export its result or print its first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, target, file_format = (options.pop(name) for name in ("job", "export", "format"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("visitlens").setLevel(logging.INFO)
