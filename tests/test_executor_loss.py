@@ -1,21 +1,11 @@
 """Results must be recoverable from inputs and shared space alone, and come out the same."""
 
 import pytest
-from pyspark.sql import SparkSession
 
-from tests.support import assert_rows, rows
+from tests.support import assert_rows, lose_all_executors, rows
 from visitlens.catalog import all_jobs
 
 
-def lose_all_executors(spark: SparkSession) -> None:
-    """Forget every shuffle file and cached block, which is what an executor takes with it."""
-    context = spark.sparkContext._jsc
-    environment = context.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in list(context.getPersistentRDDs().values()):
-        cached.unpersist(True)
-
-
 @pytest.mark.parametrize(
     "name",
     [

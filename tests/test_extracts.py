@@ -32,7 +32,8 @@ def assert_examples(result, name: str, data_dir: str) -> None:
 def test_examples_qualify_and_repeatable_ones_are_the_first(spark, request, name, inputs):
     data_dir, job = request.getfixturevalue(inputs), getattr(extracts, name)
     assert_examples(job(spark, data_dir), name, data_dir)
-    first, allowed = job(spark, data_dir, repeatable=True), run_sql(data_dir, QUALIFYING_PAIRS[name])
+    first = job(spark, data_dir, repeatable=True)
+    allowed = run_sql(data_dir, QUALIFYING_PAIRS[name])
     assert (first.columns, rows(first)) == (allowed.column_names, rows(allowed)[:PREVIEW_ROWS])
 
 

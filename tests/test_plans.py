@@ -11,7 +11,6 @@ from tests.support import (
     Stopped,
     add_rows,
     assert_matches_sql,
-    assert_rows,
     day,
     offer,
     ordered_rows,
@@ -199,7 +198,7 @@ def test_book_resumes_after_a_stop_and_stores_every_answer(spark, small_dir, out
             book.report_book_run(spark, small_dir, out_dir=out_dir, as_of=book.AS_OF + timedelta(1))
 
 
-def test_book_derives_shares_and_market_counts_without_reading_visits_again(spark, small_dir, out_dir):
+def test_book_counts_visits_once_for_shares_and_markets(spark, small_dir, out_dir):
     questions = dict(book._sections(spark, small_dir, out_dir, book.AS_OF)["brands"])
     derived = [name for name in questions if "share" in name or "market" in name]
     assert len(derived) == 5

@@ -94,7 +94,8 @@ def test_stable_panel_takes_one_scan_and_the_shares_another(spark, plan_of):
 
 
 def test_cohort_filters_the_visits_before_they_are_counted_by_day(plan_of):
-    assert not re.search(r"keys=\[user_id#\w+, visit_date", plan_of("frequent_visitor_daily_visits"))
+    plan = plan_of("frequent_visitor_daily_visits")
+    assert not re.search(r"keys=\[user_id#\w+, visit_date", plan)
 
 
 def test_first_rows_need_no_full_sort(plan_of):

@@ -113,7 +113,7 @@ def test_shift_that_no_user_spans_is_undetermined(spark, tables):
     assert (shift.cause, shift.is_real) == ("undetermined", False)
 
 
-def test_partner_panel_has_real_shifts_until_each_users_brands_are_shuffled(spark, tables, large_dir):
+def test_real_shifts_vanish_when_each_users_brands_are_shuffled(spark, tables, large_dir):
     found = Counter(row.cause for row in partner_traffic_shift_causes(spark, large_dir).collect())
     assert min(found[cause] for cause in ("demand", "sdk", "app_mix", "filter")) >= 10
 

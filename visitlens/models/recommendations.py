@@ -48,7 +48,8 @@ def brand_weights(histories: DataFrame) -> DataFrame:
         .withColumn("weight", share / F.sqrt(F.col("count") + _PRIOR_VISITORS))
     )
     popularity = visitors.withColumn("weight", _POPULARITY_WEIGHT * F.log1p("count"))
-    return votes.unionByName(popularity, allowMissingColumns=True).select("source", "brand", "weight")
+    weights = votes.unionByName(popularity, allowMissingColumns=True)
+    return weights.select("source", "brand", "weight")
 
 
 def _best_in_block(histories: DataFrame, block: pa.Table, choices: int) -> DataFrame:

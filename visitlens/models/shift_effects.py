@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlens.functions.dates import each_month_from
+from visitlens.functions.measures import total_within
 from visitlens.operators.joins import attach
 from visitlens.sources.workspace import checkpointed
 
@@ -78,7 +79,8 @@ def _weighted_months(shifts: DataFrame, activity: DataFrame, span: int) -> DataF
         F.pmod(F.xxhash64("user_id"), F.lit(_GROUPS)).alias("group"),
         F.lit(1.0).alias("crude"),
         weight(*map(F.col, SIDES)).alias("app"),
-        *(weight(*(within(by, days, side) for side in SIDES)).alias(by) for by in ("user", "version")),
+        weight(*(within("user", days, side) for side in SIDES)).alias("user"),
+        weight(*(within("version", days, side) for side in SIDES)).alias("version"),
         *(within("user", everywhere, side).alias(f"everywhere_{side}") for side in SIDES),
     )
 
@@ -154,18 +156,19 @@ def _effects() -> dict[str, Column]:
 
 
 def shift_effects(shifts: DataFrame, stops: DataFrame, exposure: DataFrame, span: int) -> DataFrame:
-    """Per shift, a struct of ``effect`` and ``error`` for its ``change`` and each of the ``CAUSES``.
+    """Per shift, the ``effect`` and ``error`` of its ``change`` and of each of the ``CAUSES``.
 
     ``stops`` has clean ``visits`` and all ``stops`` per user, month and brand, and ``exposure``
     each user's ``days``, app and version per month.
     """
     everywhere = stops.groupBy("user_id", "month").agg(F.sum("stops").alias("all_stops"))
     activity = exposure.join(everywhere, ["user_id", "month"], "left").fillna({"all_stops": 0})
-    groups = _group_sums(shifts, stops, checkpointed(_weighted_months(shifts, activity, span)), span)
+    months = checkpointed(_weighted_months(shifts, activity, span))
+    groups = _group_sums(shifts, stops, months, span)
 
     # Each group's row becomes the sums without that group. An extra row leaves nothing out.
     sums = [name for name in groups.columns if name not in (*SHIFT, "group")]
-    rest = {name: F.sum(name).over(Window.partitionBy(*SHIFT)) - F.zeroifnull(name) for name in sums}
+    rest = {name: total_within(name, *SHIFT) - F.zeroifnull(name) for name in sums}
     replicates = (
         groups.unionByName(shifts.select(*SHIFT), allowMissingColumns=True)
         .withColumns(rest)

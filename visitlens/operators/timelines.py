@@ -87,7 +87,8 @@ def as_of_join(
     )
     hot = hot_keys(timeline, key) if hot is None else hot
     on_hot_key, is_event = is_hot(key, hot), F.col("_event").isNotNull()
-    counted = timeline.where(on_hot_key).groupBy(*timeline.columns).agg(F.count("*").alias("copies"))
+    copies = F.count("*").alias("copies")
+    counted = timeline.where(on_hot_key).groupBy(*timeline.columns).agg(copies)
     stretched = _in_stretches(counted, hot, key, "_time", is_event, "_event", name)
 
     # The record in force when a stretch begins joins it without a time, and so sorts first.

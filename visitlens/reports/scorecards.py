@@ -23,7 +23,7 @@ def completed_offers(surveys: DataFrame) -> DataFrame:
 
 
 def _verdicts(responses: DataFrame) -> DataFrame:
-    """Per survey, whether its last answer says ``bought`` (1 or 0), and its ``score``; else null."""
+    """Per survey, ``bought`` (1 or 0) and ``score`` by its last answers; null if not valid."""
     answer = F.col("answer_id")
 
     def answer_to(question: str, meaning: Column) -> Column:

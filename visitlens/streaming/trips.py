@@ -88,7 +88,7 @@ def _with_end_month(trip_rows: DataFrame) -> DataFrame:
 
 
 def _spans_by_user(times: DataFrame) -> DataFrame:
-    """Per user, ``spans`` from the ``first`` to the ``last`` time of each ``month`` of new stops."""
+    """Per user, ``spans`` from ``first`` to ``last``, one for each ``month`` of new stops."""
     return (
         times.groupBy("user_id", "month")
         .agg(F.min("first").alias("first"), F.max("last").alias("last"))
@@ -120,9 +120,8 @@ def _rebuild_trips(
 ) -> None:
     """Redo the trips that new stops reach, from just the stops of those trips and the new ones."""
     time = F.col("arrival_local")
-    new_times = checkpointed(
-        arrived.groupBy("user_id", "month").agg(F.min(time).alias("first"), F.max(time).alias("last"))
-    )
+    extent = F.min(time).alias("first"), F.max(time).alias("last")
+    new_times = checkpointed(arrived.groupBy("user_id", "month").agg(*extent))
     hot_users = hot_keys(stop_log.read(stop_log.months_in(new_times)), "user_id")
     gap = timedelta(minutes=gap_minutes)
     reached = checkpointed(_reached_trips(new_times, table, hot_users, gap))
