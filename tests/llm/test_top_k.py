@@ -62,6 +62,17 @@ def test_unusable_vectors_take_no_part_and_short_ones_are_padded(spark, tmp_path
     assert found == [(0, 1, 1, 256 * 128), (0, 2, 2, 0), (0, 3, 3, -256)]
 
 
+def test_scores_too_large_for_double_precision_are_exact(spark):
+    candidates = vectors_of(spark, [(n, [2**60 + n, -n % 7]) for n in range(50)] + [(50, [1, 1])])
+    found = top_k_inner_products(vectors_of(spark, [(0, [3, 1]), (1, [-9, 0])]), candidates, 2)
+    assert rows(found) == [
+        (0, 1, 49, 3 * 2**60 + 147),
+        (0, 2, 48, 3 * 2**60 + 145),
+        (1, 1, 50, -9),
+        (1, 2, 0, -(2**63)),
+    ]
+
+
 def test_empty_side_gives_no_rows(spark):
     some, none = vectors_of(spark, [(1, [1])]), vectors_of(spark, [])
     assert rows(top_k_inner_products(some, none, 3)) == []

@@ -21,7 +21,7 @@ from visitlens.llm.corpus import read_corpus_table
 from visitlens.sources.workspace import materialized
 
 _QUERIES_IN_STEP = 16
-_MAX_SQUARED_NORM = 2.0**52  # keeps every score exact in double precision
+_LONG = np.iinfo(np.int64)
 
 
 def _readings(vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -69,19 +69,28 @@ class _Contest:
         return _Contest(self.queries[chosen], self.candidates[needed], running[:, needed])
 
 
+def _fits_doubles(weights: np.ndarray, vectors: np.ndarray) -> bool:
+    """Whether every sum of products is exact in double precision."""
+    largest = (np.abs(side.astype(float)).max(axis=0) for side in (weights, vectors))
+    return np.dot(*largest) < 2.0**52
+
+
 def finalists(
     weights: np.ndarray, vectors: np.ndarray, barred: np.ndarray, k: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Row numbers of queries and of vectors that include each query's top ``k``.
 
     ``barred`` is the vector that each query may not have, or -1. Ties go to earlier vectors. A
-    query has more than ``k`` finalists only if there is a tie for the last place.
+    query has more than ``k`` finalists only if the last place is tied or within rounding error.
     """
+    rounding = 0.0 if _fits_doubles(weights, vectors) else (vectors.shape[1] + 4) * 2.0**-52
+    weights, vectors = weights.astype(float), vectors.astype(float)
     everyone = np.arange(len(vectors))
     steps = np.array_split(np.arange(len(weights)), math.ceil(len(weights) / _QUERIES_IN_STEP))
     contests = (_Contest(step, everyone, everyone != barred[step, None]) for step in steps)
     for known, slack in _readings(vectors):
         undecided, in_doubt = [], slack.any()
+        slack += rounding * (slack + np.abs(known))
         for contest in contests:
             contest = contest.narrowed(weights, known, slack, min(k, len(vectors)))
             goes_on = (contest.running.sum(axis=1) > k) & in_doubt
@@ -97,7 +106,7 @@ def _search_shard(rows: pa.Table, k: int, exclude_self: bool) -> pa.Table:
     """The finalists of a block of queries in a shard of candidates, with their exact scores."""
     rows = rows.sort_by("id")
     lengths = pc.list_value_length(rows["vector"]).to_numpy()
-    matrix = np.zeros((len(rows), lengths.max()))
+    matrix = np.zeros((len(rows), lengths.max()), np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(rows["vector"])
     ids, is_query = rows["id"].to_numpy(), rows["is_query"].to_numpy()
     query_ids, vec_ids = ids[is_query], ids[~is_query]
@@ -108,17 +117,19 @@ def _search_shard(rows: pa.Table, k: int, exclude_self: bool) -> pa.Table:
         is_barred = np.isin(query_ids, vec_ids) & exclude_self
         barred = np.where(is_barred, np.searchsorted(vec_ids, query_ids), -1)
         queries, winners = map(np.concatenate, zip(*finalists(weights, vectors, barred, k)))
-    scores = np.einsum("ij,ij->i", weights[queries], vectors[winners]).astype(np.int64)
+        if not _fits_doubles(weights, vectors):
+            weights = weights.astype(object)  # Python's integers cannot overflow
+    products = weights[queries] * vectors[winners]
+    scores = products.sum(axis=1).clip(_LONG.min, _LONG.max).astype(np.int64)
     return pa.table({"query_id": query_ids[queries], "vec_id": vec_ids[winners], "score": scores})
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     return materialized(
         vectors.select(F.col("vec_id").cast("long").alias("id"), "vector")
-        .where(F.col("id").isNotNull() & (squared_norm <= _MAX_SQUARED_NORM))
+        .where(F.col("id").isNotNull() & F.forall("vector", F.isnotnull))
         .groupBy("id")
-        .agg(F.min("vector").cast("array<int>").alias("vector"))
+        .agg(F.min("vector").alias("vector"))
     )
 
 
@@ -137,9 +148,9 @@ def top_k_inner_products(
     about ``shard_rows`` candidates and ``block_rows`` queries, dealt by a hash of the id, so
     neither side is collected or broadcast, and copies of a vector spread like any others.
 
-    Rows with a null id, a null vector or a null component take no part, nor do vectors whose norm
-    is over 2**26. Shorter vectors count as padded with zeros. Rows that share an id count once, by
-    the smallest vector. Other columns are ignored; an empty side gives an empty result.
+    Rows with a null id, a null vector or a null component take no part. Shorter vectors count as
+    padded with zeros, and a score stops at the limits of a long. Rows that share an id count once,
+    by the smallest vector. Other columns are ignored; an empty side gives an empty result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
