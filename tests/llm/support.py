@@ -38,13 +38,13 @@ def prose(rng: random.Random, words: int) -> str:
 
 
 def documents(spark: SparkSession, given: Iterable[tuple]) -> DataFrame:
-    """Documents from ``(doc_id, text)`` or ``(doc_id, text, source)``, in up to three partitions."""
+    """Documents from ``(doc_id, text)`` or ``(doc_id, text, source)``, in three partitions."""
     full = [
         (doc_id, text, "en", source[0] if source else "web", None if text is None else len(text))
         for doc_id, text, *source in given
     ]
-    table = pa.Table.from_pylist([dict(zip(DOCUMENT_SCHEMA.names, r)) for r in full], DOCUMENT_SCHEMA)
-    return spark.createDataFrame(table).coalesce(3)
+    named = [dict(zip(DOCUMENT_SCHEMA.names, row)) for row in full]
+    return spark.createDataFrame(pa.Table.from_pylist(named, DOCUMENT_SCHEMA)).coalesce(3)
 
 
 def odd_rows(rng: random.Random) -> list[tuple]:

@@ -91,7 +91,8 @@ def test_no_pages_give_no_packages_and_no_records(spark, out_dir):
 
 
 def test_foreign_package_with_chunks_and_a_dangling_revisit(spark, tmp_path):
-    chunked = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n2\r\nab\r\n1;x\r\nc\r\n0\r\n\r\n"
+    chunked = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n"
+    chunked += b"2\r\nab\r\n1;x\r\nc\r\n0\r\n\r\n"
     revisit = foreign_record("revisit", b"")
     entries = [(revisit, {"mime": "warc/revisit", "digest": digest}) for digest in ("one", "lost")]
     entries.append((foreign_record("response", chunked), {"digest": "one"}))
@@ -110,8 +111,8 @@ def test_deflated_archive_member_is_refused_by_name(spark, tmp_path):
 @pytest.mark.parametrize("zip64_from", [zipfile.ZIP64_LIMIT, 10], ids=["classic", "zip64"])
 def test_directory_lists_what_the_standard_library_wrote(monkeypatch, zip64_from):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", zip64_from)
-    written, buffer = {"ä/stored": b"s" * 50, "deflated": b"d" * 3_000_000, "empty": b""}, io.BytesIO()
-    with zipfile.ZipFile(buffer, "w") as package:
+    written = {"ä/stored": b"s" * 50, "deflated": b"d" * 3_000_000, "empty": b""}
+    with zipfile.ZipFile(buffer := io.BytesIO(), "w") as package:
         package.comment = b"PK\x05\x06 in a comment is not the end of the directory"
         for name, data in written.items():
             package.writestr(name, data, zipfile.ZIP_DEFLATED * (name == "deflated"))

@@ -71,7 +71,8 @@ def test_sample_documents_match_sliding_windows(spark, sample_dir):
 @pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 200, "benchmark_bytes": 90}])
 def test_odd_rows_match_sliding_windows_in_any_shards_and_blocks(spark, rng, sizes):
     def babble(words: int) -> str:
-        return "".join(rng.choice("aAbcdéÉ7") + rng.choice([" ", ", ", "\n"]) for _ in range(words))
+        gaps = rng.choices([" ", ", ", "\n"], k=words)
+        return "".join(rng.choice("aAbcdéÉ7") + gap for gap in gaps)
 
     docs = [*odd_rows(rng), *((n, babble(rng.randrange(60))) for n in range(100))]
     docs.append((100, "a " * 20_000))

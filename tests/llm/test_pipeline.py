@@ -4,8 +4,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
-from tests.support import rows
-from tests.test_executor_loss import lose_all_executors
+from tests.support import lose_all_executors, rows
 from visitlens.sources.workspace import materialized
 
 
@@ -32,7 +31,8 @@ def test_each_stage_removes_just_what_was_planted_for_it(spark, rng, tmp_path):
         105: f"{before} {question} {after}",
     }
     junk = {200 + n: prose(rng, 150).upper().replace(" ", "!! ") for n in range(30)}
-    given = [(n, text, f"s{n % 3}") for n, text in (dict(enumerate(clean)) | planted | junk).items()]
+    corpus = dict(enumerate(clean)) | planted | junk
+    given = [(n, text, f"s{n % 3}") for n, text in corpus.items()]
     labels = [(n, int(n < 200)) for n in (*range(40), 100, 105, *range(200, 220))]
     docs = with_clashing_columns(documents(spark, given))
     data_dir = write_tables(spark, tmp_path, docs, labels, [(1, question)])

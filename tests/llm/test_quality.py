@@ -20,7 +20,7 @@ def test_held_out_labels_are_predicted_and_the_views_are_calibrated(spark, large
     model = cotrain(docs, labels.where("doc_id % 2 = 0"))
     assert min(model.pseudo_labels.values()) > 400
 
-    scored = model.score(docs).drop("text").join(labels.where("doc_id % 2 = 1"), "doc_id").toPandas()
+    scored = model.score(docs.join(labels.where("doc_id % 2 = 1"), "doc_id")).toPandas()
     kept = scored.groupby("quality").keep.mean()
     assert kept[1] > 0.99 and kept[0] < 0.05
     for score in ("quality_score", "content_score", "metadata_score"):
@@ -54,12 +54,9 @@ def test_odd_rows_are_scored_and_partitioning_does_not_matter(spark, rng):
     given += [(*row, None) for row in odd_rows(rng)]
     docs = with_clashing_columns(documents(spark, given))
     known = [(n, int(n % 3 == 0)) for n in range(60)] + [(None, 1), (61, None), (-7, 1), (-1, 0)]
-    scores = [
-        rows(cotrain(part, labels_of(spark, known * 2), exchanges=1).score(docs).select(
-            "doc_id", "quality_score", "keep"
-        ))
-        for part in (docs, docs.repartition(5))
-    ]
+    labels = labels_of(spark, known * 2)
+    models = (cotrain(dealt, labels, exchanges=1) for dealt in (docs, docs.repartition(5)))
+    scores = [rows(model.score(docs).select("doc_id", "quality_score", "keep")) for model in models]
     assert scores[0] == scores[1] and len(scores[0]) == len(given)
     assert all(0 < score < 1 for _, score, _ in scores[0])
     by_id = {doc_id: verdict for doc_id, *verdict in scores[0]}

@@ -1,4 +1,4 @@
-"""Patterns by hand, the battery on known strings, and planted keys. Every secret here is made up."""
+"""Patterns by hand, the battery on known strings, and planted keys. All secrets are made up."""
 
 from hashlib import sha256
 
@@ -25,18 +25,16 @@ PATTERN_CASES = {
 
 def test_patterns_give_their_counts_and_digest(spark, tmp_path):
     documents(spark, enumerate(PATTERN_CASES)).write.parquet(str(tmp_path / "documents.parquet"))
+    kinds = "assign", "access", "hex"
     assert rows(secret_spans(spark, str(tmp_path))) == [
-        (n, *map(spans.count, ("assign", "access", "hex")), sha256(spans.encode()).hexdigest(), spans, 0)
+        (n, *map(spans.count, kinds), sha256(spans.encode()).hexdigest(), spans, 0)
         for n, spans in enumerate(PATTERN_CASES.values())
     ]
 
 
-@pytest.mark.parametrize(
-    ("token", "encoding"),
-    [("09af", "hex"), ("word", "lower case"), ("AZ27", "base32"), ("aZ0", "base62"), ("a+", "base64")],
-)
-def test_smallest_alphabet_is_inferred(token, encoding):
-    assert infer_encoding(token) == encoding
+def test_smallest_alphabet_is_inferred():
+    found = [infer_encoding(token) for token in ("09af", "word", "AZ27", "aZ0", "a+")]
+    assert found == ["hex", "lower case", "base32", "base62", "base64"]
 
 
 @pytest.mark.parametrize("encoding", ["hex", "base32", "base62"])
@@ -48,7 +46,7 @@ def test_each_test_rejects_random_tokens_at_about_its_level(rng, encoding, lengt
 
 
 def test_each_test_catches_its_own_kind_of_order(rng):
-    alternating = "".join(rng.choice("01234567") + rng.choice("89abcdef") for _ in range(32)).encode()
+    alternating = bytes(rng.choice(half) for half in (b"01234567", b"89abcdef") * 32)
     tokens = [b"0ff0" * 16, alternating, bytes(sorted(alternating)), b"0f1e2d3c4b5a6978" * 4]
     failed = battery(tokens, "hex") < 1e-4
     assert failed[:, 0].tolist() == [True, False, False, True]
@@ -63,7 +61,8 @@ def test_planted_keys_are_found_and_long_ordinary_tokens_are_not(spark, rng):
     given, planted = [(n, ordinary()) for n in range(1000)], set()
     for n in range(1000, 1120):
         alphabet = ENCODINGS[rng.choice(["hex", "base32", "base62", "base64", "base64url"])]
-        before, key = f"é {ordinary()} ", "".join(rng.choices(alphabet, k=rng.choice([32, 40, 88])))
+        before = f"é {ordinary()} "
+        key = "".join(rng.choices(alphabet, k=rng.choice([32, 40, 88])))
         given.append((n, f"{before}{key} 0123456789abcdefghijklmnopqrstuvwxyz"))
         planted.add((n, len(before), len(before) + len(key)))
 

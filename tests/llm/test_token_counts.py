@@ -32,7 +32,8 @@ def model_file() -> Path:
 def library_encoder(counter: UnigramCounter) -> Unigram:
     lowest = min(counter.scores.values())
     fallback = [(f"<0x{byte:02X}>", lowest) for byte in range(256)]
-    return Unigram([("<unk>", lowest), *counter.scores.items(), *fallback], 0, counter.byte_fallback)
+    pieces = [("<unk>", lowest), *counter.scores.items(), *fallback]
+    return Unigram(pieces, 0, counter.byte_fallback)
 
 
 def library_counts(model_file: Path, given_rows: list[tuple]) -> list[tuple]:

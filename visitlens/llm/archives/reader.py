@@ -33,8 +33,8 @@ _BATCH_ROWS, _BATCH_BYTES = 4096, 4 << 20
 
 def list_packages(spark: SparkSession, folder: str, pattern: str = "*.wacz") -> DataFrame:
     """The ``path`` of every package under a folder. Their contents are not read."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    return reader.load(folder).select("path")
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    return reader.format("binaryFile").load(folder).select("path")
 
 
 def _open(uri: str) -> pa.NativeFile:
@@ -79,7 +79,8 @@ def _package_entries(path: str, file: pa.NativeFile) -> Iterator[tuple]:
                 raise ArchiveError(f"{entry['filename']} is missing, or not stored as it is")
             if not 0 <= offset <= member.size - length:
                 raise ArchiveError(f"an entry lies outside {member.name}")
-            yield path, start + offset, length, entry.get("digest"), entry.get("mime") == REVISIT_MIME
+            is_revisit = entry.get("mime") == REVISIT_MIME
+            yield path, start + offset, length, entry.get("digest"), is_revisit
 
 
 def _entries(packages: Iterable[dict]) -> Iterator[tuple]:
@@ -141,6 +142,7 @@ def read_records(packages: DataFrame, *, split_bytes: int = 16 << 20) -> DataFra
     package fails the job with an :class:`ArchiveError` that names it.
     """
     entries, is_revisit = materialized(read_index(packages)), F.col("is_revisit")
+    # The null digest matches nothing, but its row lets the join see whether it is a hot key.
     originals = materialized(
         entries.groupBy("digest")
         .agg(

@@ -33,8 +33,8 @@ class Record:
 def format_record(headers: Mapping[str, object], block: bytes, level: int) -> bytes:
     """A record as a gzip member of its own. Headers whose value is None are left out."""
     given = {**headers, "Content-Length": len(block)}
-    lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in given.items() if value is not None)]
-    record = _BLANK_LINE.join(["\r\n".join(lines).encode(), block, b""])
+    lines = (f"{name}: {value}" for name, value in given.items() if value is not None)
+    record = _BLANK_LINE.join(["\r\n".join(["WARC/1.1", *lines]).encode(), block, b""])
     return gzip.compress(record, level, mtime=0)
 
 
@@ -79,7 +79,7 @@ def parse_record(stored: bytes) -> Record:
 
 
 def format_index_line(url: str | None, timestamp: str, fields: Mapping[str, object]) -> bytes:
-    """A CDXJ line, whose key has the host's labels reversed so that a site's pages sort together."""
+    """A CDXJ line, whose key reverses the host's labels so that a site's pages sort together."""
     try:
         parts = urlsplit((url or "").lower())
         host = ",".join(reversed((parts.hostname or "").removeprefix("www.").split(".")))

@@ -65,7 +65,8 @@ class _Packager:
         uri, index = f"{self.folder}/{uuid4().hex}.wacz", []
         system, path = locate(uri)
         system.create_dir(path.rpartition("/")[0])
-        with system.open_output_stream(path, buffer_size=1 << 20) as out, ZipFile(out, "w") as zipped:
+        stream = system.open_output_stream(path, buffer_size=1 << 20)
+        with stream, ZipFile(stream, "w") as zipped:
             resources = [
                 _add_member(zipped, f"archive/{_ARCHIVE}", self._fill_archive(pages, index)),
                 _add_member(zipped, "indexes/index.cdxj", sorted(index)),
@@ -132,7 +133,8 @@ def write_packages(
     """
     spark = pages.sparkSession
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    rows = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
+    digest = F.sha2(payload, 256).alias("digest")
+    rows = pages.select("page_id", "url", payload.alias("payload"), digest)
     named = F.when(F.col("page_id").isNotNull(), F.struct("page_id", "url"))
     repeated = materialized(
         rows.where(F.length("payload") >= min_revisit_bytes)

@@ -104,7 +104,8 @@ class _InvertedLists:
         """The eligible sets that are on at least ``min_matches`` of the probe's lists.
 
         The longest ``min_matches - 1`` lists are too few to reach that alone. So only the others
-        are merged, and the long ones are skipped to the sets found there (Li, Lu and Lu, ICDE 2008).
+        are merged, and the long ones are skipped, except for a look at the sets found so far (Li,
+        Lu and Lu, ICDE 2008).
         """
         starts, ends = self._starts[probe], self._ends[probe]
         long, short = np.split(np.argsort(starts - ends), [min_matches - 1])

@@ -11,7 +11,6 @@ that count collisions and confirm links on the full sets. No list is expanded in
    link that the first pass missed and that would change a group.
 """
 
-from functools import partial
 from uuid import uuid4
 
 import numpy as np
@@ -211,7 +210,8 @@ def _links(seats: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
         sources, targets = np.array(list(links), np.int64).reshape(-1, 2).T
         return pa.table({"source": sources, "target": targets})
 
-    return seats.join(sets, "node").groupBy("meeting").applyInArrow(meet, "source long, target long")
+    meetings = seats.join(sets, "node").groupBy("meeting")
+    return meetings.applyInArrow(meet, "source long, target long")
 
 
 def _components(texts: DataFrame, nodes: DataFrame, rule: Similarity) -> DataFrame:

@@ -45,8 +45,10 @@ def normal_tail(z: np.ndarray) -> np.ndarray:
     return np.array([math.erfc(value / math.sqrt(2)) / 2 for value in z.tolist()])
 
 
-def _uniformity(symbols: np.ndarray, offsets: np.ndarray, base: int, bins: np.ndarray) -> np.ndarray:
-    """Chi-squared p-values, with the alphabet cut into the given number of ranges for each token."""
+def _uniformity(
+    symbols: np.ndarray, offsets: np.ndarray, base: int, bins: np.ndarray
+) -> np.ndarray:
+    """Chi-squared p-values, with the alphabet cut into a number of ranges for each token."""
     tokens, lengths, owners = len(bins), np.diff(offsets), owners_of(offsets)
 
     def per_bin(rows: np.ndarray, values: np.ndarray) -> np.ndarray:

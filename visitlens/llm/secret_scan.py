@@ -58,8 +58,11 @@ def _pattern_spans(text: str) -> Iterator[tuple[int, str, int]]:
 
 def _as_identifier(text: bytes, alphabet: bytes) -> bytes:
     """Ordinary words run together as in a name: capitalised if the alphabet has both cases."""
-    cased = text.lower() if alphabet.islower() else text.upper() if alphabet.isupper() else text.title()
-    return cased.translate(None, bytes(set(range(128)) - set(alphabet)))
+    if alphabet.islower():
+        text = text.lower()
+    else:
+        text = text.upper() if alphabet.isupper() else text.title()
+    return text.translate(None, bytes(set(range(128)) - set(alphabet)))
 
 
 def _tokens(text: str, candidate: re.Pattern) -> Iterator[tuple[str, bytes, tuple]]:
@@ -94,7 +97,7 @@ def _scan(candidate: re.Pattern, batch: pa.Array) -> dict:
     trials = [[] for _ in texts]
     for encoding, tokens in by_encoding.items():
         p_values = battery([token for _, token, _ in tokens], encoding).clip(1e-300)
-        # Fisher's combination, made nearly normal by a cube root, in hundredths. Lower is more random.
+        # Fisher's combination, made nearly normal by a cube root. Lower is more random.
         scores = np.ceil(100 * np.cbrt(-2 * np.log(p_values).sum(axis=1))).astype(int).tolist()
         passes = (p_values.min(axis=1) > _REJECTION_LEVEL).tolist()
         for (row, token, span), *verdict in zip(tokens, scores, passes):
@@ -145,7 +148,8 @@ def find_secrets(
     if min_length < 8 or not 0 < false_discovery_rate < 1:
         raise ValueError("need min_length >= 8 and 0 < false_discovery_rate < 1")
     scan = partial(_scan, re.compile(f"[A-Za-z0-9+/_-]{{{min_length},}}"))
-    scanned = materialized(annotate(docs.select("doc_id", "text"), scan, _SCANNED, "text").drop("text"))
+    texts = docs.select("doc_id", "text")
+    scanned = materialized(annotate(texts, scan, _SCANNED, "text").drop("text"))
 
     accepted = _highest_accepted_scores(scanned, false_discovery_rate)
     highest = F.map_from_arrays(

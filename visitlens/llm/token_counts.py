@@ -22,7 +22,7 @@ from visitlens.llm.corpus import annotate, read_corpus_table
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-# As in SentencePiece: the mark for a space, and how far an unknown character scores below any piece.
+# As in SentencePiece: the mark for a space, and how far below any piece an unknown one scores.
 _SPACE = "▁"
 _UNKNOWN_PENALTY = 10.0
 
@@ -36,7 +36,7 @@ class UnigramCounter:
     """Counts the pieces in the segmentation of a text whose ``scores`` have the highest sum.
 
     Sums are in double precision, and of equal ones the longer last piece wins. A character that is
-    no piece counts as its UTF-8 bytes under ``byte_fallback``; otherwise a run of them is one token.
+    no piece counts as its UTF-8 bytes under ``byte_fallback``; else a run of them is one token.
     """
 
     scores: dict[str, float]
@@ -131,7 +131,7 @@ def count_tokens(docs: DataFrame, model_file: str | Path) -> DataFrame:
 def unigram_token_counts(
     spark: SparkSession, data_dir: str, *, model_file: str | None = None
 ) -> DataFrame:
-    """The tokens of each document, by default for ``DEFAULT_MODEL`` in the folder $TOKENIZER_DIR."""
+    """The tokens of each document, by default under ``DEFAULT_MODEL`` in $TOKENIZER_DIR."""
     model_file = model_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
     docs = read_corpus_table(spark, data_dir, "documents")
     return count_tokens(docs, model_file).select("doc_id", "n_tokens")
