@@ -151,10 +151,14 @@ def _unsettled_postings(candidates: DataFrame, components: DataFrame) -> DataFra
     """The postings on lists whose nodes are not all connected and have not all met.
 
     Each node is given a ``party``. A component of a block or more is a party by itself, numbered
-    below zero, within which nothing is left to compare. Other nodes go with their hub.
+    below zero, within which nothing is left to compare. Other nodes go by their hub's component,
+    so that all strays around one group of copies are one party.
     """
-    party = F.when(F.col("size") >= BLOCK_NODES, -1 - F.col("component")).otherwise(F.col("hub"))
-    postings = candidates.join(components, "node", "left").select(
+    is_large = F.col("size") >= BLOCK_NODES
+    party = F.when(is_large, -1 - F.col("component")).otherwise(F.coalesce("hub_component", "hub"))
+    of_hubs = components.select("node", "component").toDF("hub", "hub_component")
+    placed = attach(candidates, of_hubs, "hub").join(components, "node", "left")
+    postings = placed.select(
         "node",
         "n_shingles",
         "meeting",
