@@ -128,10 +128,10 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the input tables."""
     with duckdb.connect() as connection:
         connection.sql("set timezone = 'UTC'")
-        for table in SCHEMAS:
-            path = Path(data_dir) / f"{table}.parquet"
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -15,7 +15,7 @@ from visitlens.sources.schemas import SCHEMAS
 from visitlens.sources.sinks import EXPORT_OPTIONS, export
 from visitlens.sources.stored import StoredTable, snapshot
 from visitlens.sources.tables import SchemaError, read_table, stream_table
-from visitlens.sources.workspace import materialized, output_folder, shared_folder
+from visitlens.sources.workspace import materialized, output_folder, scratch_tables, shared_folder
 
 JANUARY, FEBRUARY = day("2019-01-01"), day("2019-02-01")
 
@@ -132,6 +132,14 @@ def test_working_data_goes_to_the_folder_that_the_session_names(spark):
     assert all(shared in path for path in materialized(spark.range(3)).inputFiles())
 
 
+def test_scratch_tables_go_when_their_block_ends_and_others_stay(spark):
+    with scratch_tables(spark) as store:
+        passing = store(spark.range(3))
+        lasting = materialized(passing)
+    assert not any(files.exists(spark, file) for file in passing.inputFiles())
+    assert rows(lasting) == [(0,), (1,), (2,)]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

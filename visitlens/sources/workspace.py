@@ -1,10 +1,16 @@
 """Working space that outlives any executor: the folder named by ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visitlens.sources import files
+
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster shares for intermediate data.
@@ -39,7 +45,24 @@ def materialized(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table can be read by column, and Spark knows its true size when it
     plans a join. It stays until the shared folder's retention policy removes it.
     """
-    spark = rows.sparkSession
-    path = output_folder(spark, None)
+    return _written(rows, output_folder(rows.sparkSession, None))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like :func:`materialized`, whose tables last only until the block ends.
+
+    They lie in a folder that is made here for them, and nothing else is ever removed.
+    """
+    folder = output_folder(spark, None)
+    system, location = files.locate(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield lambda rows: _written(rows, f"{folder}/{uuid4().hex}")
+    finally:
+        system.delete(location, True)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
