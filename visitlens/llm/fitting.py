@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitlens.operators.joins import keep_matching
-from visitlens.sources.workspace import materialized
 
 _REMEMBERED_STEPS = 8
 
@@ -18,17 +17,14 @@ def sample_labels(docs: DataFrame, labels: DataFrame, column: str, at_most: int)
     """``(doc_id, label)`` for at most so many of the labelled ``docs``, chosen by a hash of the id.
 
     Null ids and null or negative labels are ignored; of a document's labels the highest counts.
-    The bound makes it safe to broadcast the result, and it is marked for that.
     """
-    return F.broadcast(
-        materialized(
-            keep_matching(labels.select("doc_id", F.col(column).cast("int")), docs, "doc_id")
-            .where(F.col(column) >= 0)
-            .groupBy("doc_id")
-            .agg(F.max(column).alias("label"))
-            .orderBy(F.xxhash64("doc_id"))
-            .limit(at_most)
-        )
+    return (
+        keep_matching(labels.select("doc_id", F.col(column).cast("int")), docs, "doc_id")
+        .where(F.col(column) >= 0)
+        .groupBy("doc_id")
+        .agg(F.max(column).alias("label"))
+        .orderBy(F.xxhash64("doc_id"))
+        .limit(at_most)
     )
 
 

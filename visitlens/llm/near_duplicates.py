@@ -23,7 +23,7 @@ from visitlens.llm.corpus import annotate, read_corpus_table, row_hash
 from visitlens.llm.minhash import ShingleSets, Similarity, spanning_links
 from visitlens.operators.graphs import connected_components
 from visitlens.operators.joins import attach, join_counted
-from visitlens.sources.workspace import materialized
+from visitlens.sources.workspace import Store, materialized, scratch_tables
 
 # A meeting holds one or two blocks, and a block about this many nodes and shingles at most.
 BLOCK_NODES = 512
@@ -67,14 +67,14 @@ def _nodes(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _prefix_postings(nodes: DataFrame, min_matches: int) -> DataFrame:
+def _prefix_postings(nodes: DataFrame, min_matches: int, store: Store) -> DataFrame:
     """The shared lists that each node is on, without its longest ``min_matches - 1``.
 
     All nodes order the lists alike, so the shortest list that a matching pair shares is left in
     both prefixes. Lists made long by boilerplate fall away, and so do nodes that share too few.
     """
     postings = nodes.select("node", F.explode("signature").alias("token"))
-    shared = materialized(postings.groupBy("token").count().where(F.col("count") > 1))
+    shared = store(postings.groupBy("token").count().where(F.col("count") > 1))
     prefix = F.slice("lists.token", 1, F.greatest(F.size("lists") - min_matches + 1, F.lit(0)))
     return (
         join_counted(postings, shared, "token", "count")
@@ -218,14 +218,14 @@ def _links(seats: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
     return meetings.applyInArrow(meet, "source long, target long")
 
 
-def _components(texts: DataFrame, nodes: DataFrame, rule: Similarity) -> DataFrame:
+def _components(texts: DataFrame, nodes: DataFrame, rule: Similarity, store: Store) -> DataFrame:
     """``(node, component)`` for every node that is linked to another."""
-    prefixes = materialized(_prefix_postings(nodes, rule.min_matches))
-    candidates = materialized(_in_hub_meetings(materialized(_candidates(nodes, prefixes))))
-    sets = materialized(_full_sets(texts, candidates, rule))
+    prefixes = store(_prefix_postings(nodes, rule.min_matches, store))
+    candidates = store(_in_hub_meetings(store(_candidates(nodes, prefixes))))
+    sets = store(_full_sets(texts, candidates, rule))
 
-    early = materialized(connected_components(_links(_hub_seats(candidates), sets, rule)))
-    encounters = materialized(_encounters(materialized(_unsettled_postings(candidates, early))))
+    early = store(connected_components(_links(_hub_seats(candidates), sets, rule)))
+    encounters = store(_encounters(store(_unsettled_postings(candidates, early))))
     late_links = _links(_block_seats(encounters), sets, rule)
     return connected_components(late_links.union(early.select("node", "component"))).drop("size")
 
@@ -237,14 +237,15 @@ def _with_leaders(docs: DataFrame, rule: Similarity) -> DataFrame:
     """
     texts = docs.select("doc_id", row_hash(docs).alias("row_hash"), "text")
     sketches = materialized(_sketches(texts, rule))
-    nodes = materialized(_nodes(sketches))
-    grouped = materialized(
-        nodes.join(_components(texts, nodes, rule), "node", "left")
-        .where(F.col("component").isNotNull() | (F.col("copies") > 1))
-        .select("digest", "copies", "first", F.coalesce("component", "node").alias("component"))
-    )
-    leaders = grouped.groupBy("component").agg(F.min("first").alias("leader"))
-    by_digest = materialized(attach(grouped, leaders, "component").drop("first", "component"))
+    with scratch_tables(docs.sparkSession) as store:
+        nodes = store(_nodes(sketches))
+        grouped = store(
+            nodes.join(_components(texts, nodes, rule, store), "node", "left")
+            .where(F.col("component").isNotNull() | (F.col("copies") > 1))
+            .select("digest", "copies", "first", F.coalesce("component", "node").alias("component"))
+        )
+        leaders = grouped.groupBy("component").agg(F.min("first").alias("leader"))
+        by_digest = materialized(attach(grouped, leaders, "component").drop("first", "component"))
     return join_counted(sketches, by_digest, "digest", "copies", "left")
 
 

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from visitlens.llm.corpus import annotate, read_corpus_table
 from visitlens.llm.fitting import Logistic, SparseRows, sample_labels, sigmoid
-from visitlens.llm.quality_views import as_rows, content_view, metadata_tags, metadata_view
-from visitlens.sources.workspace import materialized
+from visitlens.llm.quality_views import WIDTH, as_rows, content_view, metadata_tags, metadata_view
+from visitlens.sources.workspace import scratch_tables
 
 VIEWS = ("content", "metadata")
 
@@ -67,11 +67,23 @@ def _fit_view(examples: pa.Table, view: str, start: Logistic | None = None) -> L
     return Logistic.fit(_rows(examples, view), examples["label"].to_numpy(), _RIDGE[view], start)
 
 
-def _split(labelled: pa.Table) -> tuple[pa.Table, pa.Table]:
-    """The examples to train on and those held out, in the same shares for both classes."""
-    labelled = labelled.sort_by([("label", "ascending"), ("example", "ascending")])
-    held_out = np.arange(len(labelled)) % _HELD_OUT_ONE_IN == 0
-    return labelled.filter(~held_out), labelled.filter(held_out)
+def _features(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:
+    """Both views of each document, and an ``example`` number that its exact copies share."""
+    rows = docs.select("doc_id", "text", metadata_tags(metadata).alias("tags"))
+    viewed = annotate(rows, _views, "content binary, metadata binary", "text", "tags")
+    return viewed.select("doc_id", F.xxhash64(*VIEWS).alias("example"), *VIEWS)
+
+
+def _labelled(features: DataFrame, labels: DataFrame, at_most: int) -> pa.Table:
+    """One example for each of at most so many labelled ids, in order of class and then by hash."""
+    return (
+        features.join(F.broadcast(sample_labels(features, labels, "quality", at_most)), "doc_id")
+        .groupBy("doc_id", F.least("label", F.lit(1)).alias("label"))
+        .agg(F.min(F.struct("example", *VIEWS)).alias("one"))
+        .select("label", "one.*")
+        .toArrow()
+        .sort_by([("label", "ascending"), ("example", "ascending")])
+    )
 
 
 def _surest(
@@ -91,12 +103,11 @@ def _surest(
             .select("example", F.lit(label).alias("label"), F.lit(view).alias("teacher"))
         )
 
-    judged = materialized(
-        annotate(pool, judge, "content double, metadata double", *VIEWS).distinct()
-    )
-    chosen = reduce(DataFrame.union, (choice(view, label) for view in VIEWS for label in (0, 1)))
-    lessons = pool.join(F.broadcast(chosen), "example").dropDuplicates(["example", "teacher"])
-    return lessons.toArrow().sort_by("example")
+    with scratch_tables(pool.sparkSession) as store:
+        judged = store(annotate(pool, judge, "content double, metadata double", *VIEWS).distinct())
+        choices = (choice(view, label) for view in VIEWS for label in (0, 1))
+        lessons = pool.join(F.broadcast(reduce(DataFrame.union, choices)), "example")
+        return lessons.dropDuplicates(["example", "teacher"]).toArrow().sort_by("example")
 
 
 def _calibrated(
@@ -141,38 +152,29 @@ def cotrain(
     """
     if not 0.5 <= confidence < 1:
         raise ValueError("need 0.5 <= confidence < 1")
-    rows = docs.select("doc_id", "text", metadata_tags(metadata).alias("tags"))
-    features = materialized(
-        annotate(rows, _views, "content binary, metadata binary", "text", "tags").select(
-            "doc_id", F.xxhash64(*VIEWS).alias("example"), *VIEWS
-        )
-    )
-    known = sample_labels(features, labels, "quality", max_labelled)
-    training, held_out = _split(
-        features.join(known, "doc_id")
-        .groupBy("doc_id", F.least("label", F.lit(1)).alias("label"))
-        .agg(F.min(F.struct("example", *VIEWS)).alias("one"))
-        .select("label", "one.*")
-        .toArrow()
-    )
-    seen = pa.concat_tables([training, held_out]).select(["example", "label"])
-    class_sizes = np.bincount(seen["label"].to_numpy(), minlength=2)
-    if class_sizes.min() < _MIN_PER_CLASS:
-        blank = {view: Logistic(np.zeros(_rows(training, view).width), 0.0) for view in VIEWS}
-        return QualityModel(tuple(metadata), blank, Logistic(np.zeros(2), 0.0), {})
-
-    quotas = np.ceil(per_exchange * class_sizes / len(seen)).astype(int).tolist()
-    examples, seen = dict.fromkeys(VIEWS, training), seen.select(["example"])
-    classifiers = {view: _fit_view(training, view) for view in VIEWS}
-    for _ in range(exchanges):
-        used = F.broadcast(docs.sparkSession.createDataFrame(seen.combine_chunks()))
-        pool = features.drop("doc_id").join(used, "example", "left_anti")
-        lessons = _surest(pool, classifiers, quotas, confidence)
-        seen = pa.concat_tables([seen, lessons.select(["example"]).cast(seen.schema)])
-        for view in VIEWS:
-            taught = lessons.filter(pc.field("teacher") != view).select(training.column_names)
-            examples[view] = pa.concat_tables([examples[view], taught.cast(training.schema)])
-            classifiers[view] = _fit_view(examples[view], view, classifiers[view])
+    spark = docs.sparkSession
+    with scratch_tables(spark) as store:
+        features = store(_features(docs, metadata))
+        labelled = _labelled(features, labels, max_labelled)
+        class_sizes = np.bincount(labelled["label"].to_numpy(), minlength=2)
+        if class_sizes.min() < _MIN_PER_CLASS:
+            blank = dict.fromkeys(VIEWS, Logistic(np.zeros(WIDTH), 0.0))
+            return QualityModel(tuple(metadata), blank, Logistic(np.zeros(len(VIEWS)), 0.0), {})
+
+        is_held_out = np.arange(len(labelled)) % _HELD_OUT_ONE_IN == 0
+        training, held_out = labelled.filter(~is_held_out), labelled.filter(is_held_out)
+        quotas = np.ceil(per_exchange * class_sizes / len(labelled)).astype(int).tolist()
+        examples, seen = dict.fromkeys(VIEWS, training), labelled["example"].to_numpy()
+        classifiers = {view: _fit_view(training, view) for view in VIEWS}
+        for _ in range(exchanges):
+            used = F.broadcast(spark.createDataFrame(pa.table({"example": seen})))
+            pool = features.drop("doc_id").join(used, "example", "left_anti")
+            lessons = _surest(pool, classifiers, quotas, confidence)
+            seen = np.append(seen, lessons["example"])
+            for view in VIEWS:
+                taught = lessons.filter(pc.field("teacher") != view).select(training.column_names)
+                examples[view] = pa.concat_tables([examples[view], taught.cast(training.schema)])
+                classifiers[view] = _fit_view(examples[view], view, classifiers[view])
 
     learned = {view: len(examples[view]) - len(training) for view in VIEWS}
     return QualityModel(tuple(metadata), *_calibrated(classifiers, held_out), learned)

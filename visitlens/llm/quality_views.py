@@ -12,7 +12,8 @@ from visitlens.llm.arrays import bytes_of, mix, owners_of, pack, unpack
 from visitlens.llm.fitting import SparseRows
 from visitlens.llm.words import WHITESPACE, split_words
 
-_WIDTH = 1 << 16
+WIDTH = 1 << 16
+
 _ENTRY = np.dtype([("column", "<u2"), ("value", "<f2")])
 
 # The content view's columns: one per byte value, two for repetition, and then hashed words.
@@ -20,18 +21,18 @@ _REUSED, _STUTTERED, _FIRST_WORD = 256, 257, 258
 
 
 def _packed(cells: np.ndarray, values: np.ndarray, rows: int) -> pa.Array:
-    """One binary value per row, from values whose ``cells`` are ``row * _WIDTH + column``."""
+    """One binary value per row, from values whose ``cells`` are ``row * WIDTH + column``."""
     order = np.argsort(cells, kind="stable")
     entries = np.empty(len(cells), _ENTRY)
-    entries["column"], entries["value"] = cells[order] % _WIDTH, values[order]
-    return pack(entries, np.searchsorted(cells[order], _WIDTH * np.arange(rows + 1)))
+    entries["column"], entries["value"] = cells[order] % WIDTH, values[order]
+    return pack(entries, np.searchsorted(cells[order], WIDTH * np.arange(rows + 1)))
 
 
 def as_rows(view: pa.Array) -> SparseRows:
     """The feature matrix of a packed view."""
     entries, offsets = unpack(view, _ENTRY)
     columns, values = entries["column"].astype(np.intp), entries["value"].astype(np.float32)
-    return SparseRows(columns, values, offsets, _WIDTH)
+    return SparseRows(columns, values, offsets, WIDTH)
 
 
 def content_view(texts: pa.Array) -> pa.Array:
@@ -45,15 +46,15 @@ def content_view(texts: pa.Array) -> pa.Array:
     words = split_words(texts, WHITESPACE)
     hashes, indices = words.vocabulary()
     lengths, owners = np.maximum(words.counts, 1), owners_of(words.offsets)
-    buckets = (_FIRST_WORD + hashes % (_WIDTH - _FIRST_WORD)).astype(np.int64)
-    in_order = owners * _WIDTH + buckets[indices]
+    buckets = (_FIRST_WORD + hashes % (WIDTH - _FIRST_WORD)).astype(np.int64)
+    in_order = owners * WIDTH + buckets[indices]
     word_cells, word_counts = np.unique(in_order, return_counts=True)
-    reused = np.bincount(word_cells // _WIDTH, word_counts - 1, size)
+    reused = np.bincount(word_cells // WIDTH, word_counts - 1, size)
     stuttered = np.bincount(owners[1:][in_order[1:] == in_order[:-1]], minlength=size)
 
-    rows = _WIDTH * np.arange(size)
-    cells = [(used >> 8) * _WIDTH + (used & 255), rows + _REUSED, rows + _STUTTERED, word_cells]
-    word_shares = word_counts / lengths[word_cells // _WIDTH]
+    rows = WIDTH * np.arange(size)
+    cells = [(used >> 8) * WIDTH + (used & 255), rows + _REUSED, rows + _STUTTERED, word_cells]
+    word_shares = word_counts / lengths[word_cells // WIDTH]
     shares = [byte_shares, reused / lengths, stuttered / lengths, word_shares]
     return _packed(np.concatenate(cells), np.sqrt(np.concatenate(shares)), size)
 
@@ -82,6 +83,6 @@ def metadata_view(texts: pa.Array, tags: pa.Array) -> pa.Array:
     traits = np.vstack([scale, bands, bands + scale]).T * 8 + np.arange(7)
     given = tags.flatten().to_numpy().reshape(len(texts), len(tags[0]) if len(texts) else 0)
 
-    columns = mix(np.hstack([traits, given]).astype(np.uint64)) % _WIDTH
-    cells = (columns.astype(np.int64) + _WIDTH * np.arange(len(texts))[:, None]).ravel()
+    columns = mix(np.hstack([traits, given]).astype(np.uint64)) % WIDTH
+    cells = (columns.astype(np.int64) + WIDTH * np.arange(len(texts))[:, None]).ravel()
     return _packed(cells, np.ones(len(cells)), len(texts))

@@ -8,6 +8,7 @@ the length of the text, for the words that go with the labels more than chance e
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from visitlens.llm.arrays import distinct, owners_of, pack, unpack
 from visitlens.llm.corpus import annotate, read_corpus_table, slices
 from visitlens.llm.fitting import SparseRows, minimize, sample_labels, sigmoid
 from visitlens.llm.words import NOT_ALPHANUMERIC, split_words
-from visitlens.sources.workspace import materialized
+from visitlens.sources.workspace import Store, scratch_tables
 
 _ENTRY = np.dtype([("column", "<i4"), ("value", "<f4")])
 _PIVOT_WORDS = 200  # a word counts half as much in a text of this length as by itself
@@ -135,23 +136,24 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _telling_words(labelled: DataFrame, max_words: int) -> pa.Table:
+def _telling_words(labelled: DataFrame, max_words: int, store: Store) -> pa.Table:
     """The words whose G statistic is beyond what the best of so many words reaches by chance."""
     docs, toxic = F.col("docs"), F.col("toxic")
-    counts = materialized(
+    counts = store(
         labelled.mapInArrow(_count_words, "word binary, docs long, toxic long")
         .groupBy("word")
         .agg(F.sum(docs).alias("docs"), F.sum(toxic).alias("toxic"))
         .where(docs > 1)
     )
-    tested, all_docs, all_toxic = counts.agg(F.count("*"), F.max(docs), F.max(toxic)).first()
+    totals = counts.agg(F.count("*"), F.max(docs), F.max(toxic)).fillna(0)
+    tested, all_docs, all_toxic = totals.first()
 
     def likelihood(hits: Column, tries: Column) -> Column:
         terms = (F.when(n > 0, n * F.log(n / tries)).otherwise(0.0) for n in (hits, tries - hits))
         return sum(terms)
 
-    apart = likelihood(toxic, docs) + likelihood((all_toxic or 0) - toxic, (all_docs or 0) - docs)
-    statistic = 2 * (apart - likelihood(F.lit(all_toxic or 0), F.lit(all_docs or 1)))
+    apart = likelihood(toxic, docs) + likelihood(all_toxic - toxic, all_docs - docs)
+    statistic = 2 * (apart - likelihood(F.lit(all_toxic), F.lit(all_docs)))
     return (
         counts.where(F.col("word").isNotNull() & (statistic > 2 * math.log(tested + 1)))
         .orderBy(statistic.desc(), "word")
@@ -161,6 +163,13 @@ def _telling_words(labelled: DataFrame, max_words: int) -> pa.Table:
     )
 
 
+def _packed_features(texts: pa.Array, vocabulary: pa.Array) -> dict:
+    rows = _features(texts, vocabulary)
+    entries = np.empty(len(rows.columns), _ENTRY)
+    entries["column"], entries["value"] = rows.columns, rows.values
+    return {"features": pack(entries, rows.offsets)}
+
+
 def gather_examples(
     docs: DataFrame,
     labels: DataFrame,
@@ -175,24 +184,19 @@ def gather_examples(
     ids and grades are ignored, and a null text has no words. Repeated rows and copies of a text
     are one example, so that one widely copied page cannot make its words look abusive.
     """
-    known = sample_labels(docs, labels, grade, max_labelled)
-    labelled = materialized(
-        docs.select("doc_id", "text")
-        .join(known, "doc_id")
-        .groupBy(F.xxhash64("text").alias("example"))
-        .agg(F.max("text").alias("text"), F.max("label").alias("label"))
-    )
-    telling = _telling_words(labelled, max_words)
-    vocabulary = telling["word"].combine_chunks().cast(pa.binary())
-
-    def packed_features(texts: pa.Array) -> dict:
-        rows = _features(texts, vocabulary)
-        entries = np.empty(len(rows.columns), _ENTRY)
-        entries["column"], entries["value"] = rows.columns, rows.values
-        return {"features": pack(entries, rows.offsets)}
-
-    featured = annotate(labelled, packed_features, "features binary", "text").drop("text")
-    sample = featured.orderBy("example").limit(max_labelled).toArrow()
+    known = F.broadcast(sample_labels(docs, labels, grade, max_labelled))
+    with scratch_tables(docs.sparkSession) as store:
+        labelled = store(
+            docs.select("doc_id", "text")
+            .join(known, "doc_id")
+            .groupBy(F.xxhash64("text").alias("example"))
+            .agg(F.max("text").alias("text"), F.max("label").alias("label"))
+        )
+        telling = _telling_words(labelled, max_words, store)
+        vocabulary = telling["word"].combine_chunks().cast(pa.binary())
+        features = partial(_packed_features, vocabulary=vocabulary)
+        featured = annotate(labelled, features, "features binary", "text").drop("text")
+        sample = featured.orderBy("example").limit(max_labelled).toArrow()
     entries, offsets = unpack(sample["features"].combine_chunks(), _ENTRY)
     rows = SparseRows(entries["column"], entries["value"], offsets, len(vocabulary))
     return Examples(vocabulary, telling["abusive"].to_numpy(), rows, sample["label"].to_numpy())
