@@ -2,7 +2,7 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the tables
 ``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they are
-given. Null, empty and repeated rows and empty tables fare as the stage's operator says.
+given, under any names. Every stage reads texts of any length in full, and passes an empty table on.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,30 +18,48 @@ from visitlens.sources.workspace import materialized
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, co-trained on them and their labels, rejects."""
+    """Drop the documents that a classifier, co-trained on them and their labels, rejects.
+
+    A null text is judged as an empty one, and repeated rows alike. A score of one half is kept, so
+    without enough labels of both classes everything is.
+    """
     model = cotrain(docs, read_corpus_table(spark, sf_dir, "labels"))
     return keeping_columns(docs, lambda rows: model.score(rows).where("keep"))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated chunks of lines, and drop the documents that this leaves blank."""
+    """Remove repeated chunks of lines, and drop the documents that this leaves blank.
+
+    The smallest id keeps a chunk, null last. Identical rows come out alike, and texts that were
+    null or blank already stay.
+    """
     survives = (F.col("removed_chunks") == 0) | F.col("text").rlike(r"\S")
     return keeping_columns(docs, lambda rows: remove_repeated_chunks(rows).where(survives))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Null ids come last, and of rows that tie or repeat one stays. Null and blank texts all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop contaminated documents, and cut stray benchmark passages out of the others."""
+    """Drop contaminated documents, and cut stray benchmark passages out of the others.
+
+    Each row is judged by its text alone. Null and empty texts are clean.
+    """
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     return keeping_columns(docs, lambda rows: decontaminate(rows, benchmark))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin the sources to weights of 1, 2, 3 in turn, with a row for each ``copy``."""
+    """Repeat or thin the sources to weights of 1, 2, 3 in turn, with a row for each ``copy``.
+
+    The null source comes last. Null and empty texts follow their source, and repeated rows draw
+    alike. ``size``, ``source_size``, ``target``, ``rate`` and ``copy`` replace columns so named.
+    """
     return mix_sources(docs, rotating_weights(docs))
 
 
