@@ -7,10 +7,11 @@ that count collisions and confirm links on the full sets. No list is expanded in
 
 1. Every node meets its *hub*, the most central node on its prefix lists. That connects nearly all
    of a group of copies, in work proportional to its size.
-2. Wherever a prefix list still holds unconnected nodes, they meet block by block. That finds every
-   link that the first pass missed and that would change a group.
+2. Wherever a prefix list still holds unconnected nodes that a bound cannot tell apart, they meet
+   block by block. That finds every link that the first pass missed and that would change a group.
 """
 
+from collections.abc import Iterator
 from uuid import uuid4
 
 import numpy as np
@@ -18,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlens.llm.arrays import pack, unpack
-from visitlens.llm.corpus import annotate, read_corpus_table, row_hash
+from visitlens.llm.arrays import owners_of, pack, unpack
+from visitlens.llm.corpus import annotate, read_corpus_table, row_hash, slices
 from visitlens.llm.minhash import ShingleSets, Similarity, spanning_links
 from visitlens.operators.graphs import connected_components
 from visitlens.operators.joins import attach, join_counted
@@ -171,6 +172,43 @@ def _unsettled_postings(candidates: DataFrame, components: DataFrame) -> DataFra
     return attach(postings, unsettled, "token", "left_semi").drop("meeting")
 
 
+def _private_counts(sets: DataFrame) -> DataFrame:
+    """Per node that has any, the number of ``private`` shingles that no other of these sets has."""
+
+    def one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch[run] for batch in batches for run in slices(batch["shingles"])):
+            shingles, offsets = unpack(part["shingles"], np.int64)
+            nodes = part["node"].take(owners_of(offsets))
+            yield pa.record_batch({"node": nodes, "shingle": shingles})
+
+    return (
+        sets.select("node", "shingles")
+        .mapInArrow(one_by_one, "node long, shingle long")
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+        .where(F.col("holders") == 1)
+        .groupBy("node")
+        .agg(F.count("*").alias("private"))
+    )
+
+
+def _in_reach(postings: DataFrame, sets: DataFrame, min_percent: int, store: Store) -> DataFrame:
+    """Without the postings of nodes that provably fall short of every other node on that list.
+
+    Private shingles are in a pair's union but never in its intersection. This clears pages that
+    share a template and nothing else, however many they are, without comparing any two.
+    """
+    size, private = F.col("n_shingles"), F.zeroifnull("private")
+    counts = _private_counts(sets.join(postings, "node", "left_semi"))
+    measured = store(postings.join(counts, "node", "left"))
+    best_partners = measured.groupBy("token").agg(
+        F.min(private).alias("least_private"), F.min(size).alias("least_size")
+    )
+    least_union = F.greatest(size + F.col("least_private"), F.col("least_size") + private)
+    can_link = 100 * (size - private) >= min_percent * least_union
+    return attach(measured, best_partners, "token").where(can_link).select(postings.columns)
+
+
 def _encounters(postings: DataFrame) -> DataFrame:
     """Per pair of ``parties``, the nodes of either that share a list with the other."""
     party, other = F.col("party"), F.col("other")
@@ -225,7 +263,8 @@ def _components(texts: DataFrame, nodes: DataFrame, rule: Similarity, store: Sto
     sets = store(_full_sets(texts, candidates, rule))
 
     early = store(connected_components(_links(_hub_seats(candidates), sets, rule)))
-    encounters = store(_encounters(store(_unsettled_postings(candidates, early))))
+    unsettled = store(_unsettled_postings(candidates, early))
+    encounters = store(_encounters(store(_in_reach(unsettled, sets, rule.min_percent, store))))
     late_links = _links(_block_seats(encounters), sets, rule)
     return connected_components(late_links.union(early.select("node", "component"))).drop("size")
 
@@ -255,9 +294,9 @@ def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> D
     Words are runs between ASCII white space, with A-Z in lower case. ``component_id`` is the
     smallest id that links lead to, the row's own included, and ``kept`` says that it is its own.
 
-    A null or blank text has no shingles and is linked with nothing. Every row is judged by its own
-    text, so repeated rows get repeated results. A row without an id joins its group but names it
-    only if no row has one. Other columns are ignored, and an empty table gives an empty result.
+    A null or blank text has no shingles and is linked with nothing. Every row is judged by its
+    whole text, so repeated rows get repeated results. A row without an id joins its group but names
+    it only if no row has one. Other columns are ignored, and an empty table gives no rows.
     """
     component = F.coalesce("leader.doc_id", "doc_id")
     return _with_leaders(docs.select("doc_id", "text"), rule).select(
