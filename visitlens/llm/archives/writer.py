@@ -121,7 +121,7 @@ def write_packages(
 ) -> DataFrame:
     """Archive ``(page_id, url, html)`` rows in a new folder, and return each package's ``path``.
 
-    A payload is the html in UTF-8, and empty for null. Of pages with the same payload of
+    A payload is the whole html in UTF-8, and empty for null. Of pages with the same payload of
     ``min_revisit_bytes`` or more, the smallest id gets a response and the others revisit it.
 
     The paths are also stored as the table ``manifest`` in the folder. Read packages through it: a

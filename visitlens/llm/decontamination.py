@@ -132,9 +132,10 @@ def find_benchmark_passages(
     The benchmark is measured first and sent to the tasks in blocks of about ``benchmark_bytes``,
     each of which takes a pass over the corpus.
 
-    Every row is judged by its own text, whatever its id and however often it repeats. Null and
+    Every row is judged by its whole text, whatever its id and however often it repeats. Null and
     empty texts have no words, on either side. Items that share an id are listed once, and a null
-    id is listed as ''. An empty benchmark finds nothing, and no documents give no rows.
+    id is listed as ''. The added columns replace any of the same name. An empty benchmark finds
+    nothing, and no documents give no rows.
     """
     if window < 1:
         raise ValueError("window must be at least 1")

@@ -119,9 +119,10 @@ def remove_repeated_chunks(
     returned, with its new ``text`` and ``n_chars`` and its ``removed_chunks`` and
     ``removed_lines``. A text that is wholly repeated becomes empty.
 
-    Lines end at line feeds. Null and empty texts, single lines and chunks of white space are left
-    alone. Identical rows count as one document and come out alike; different rows with the same
-    id are ordered by a hash. An empty table gives an empty result.
+    Lines end at line feeds, and texts of any length are chunked in full. Null and empty texts,
+    single lines and chunks of white space are left alone. Identical rows count as one document and
+    come out alike; different rows with the same id are ordered by a hash. The added columns replace
+    any of the same name. An empty table gives an empty result.
     """
     if window < 1:
         raise ValueError("window must be at least 1")

@@ -93,8 +93,9 @@ def mix_sources(
     counts from 1. With ``keep_unused``, a document that is not taken has a row with a null copy.
 
     The null source is a source. One without a positive weight, or without any tokens, gives
-    nothing. Null and empty texts have size 0 and follow their source. Repeated rows all count and
-    draw alike; a row without an id draws by its text. An empty table gives an empty mix.
+    nothing. Texts of any length count in full; null and empty ones have size 0 and follow their
+    source. Repeated rows all count and draw alike, and a row without an id draws by its text. The
+    added columns replace any of the same name. An empty table gives an empty mix.
     """
     if total_share < 0 or max_rate <= 0:
         raise ValueError("need total_share >= 0 and max_rate > 0")

@@ -44,8 +44,9 @@ class QualityModel:
         """Add the chance that each document is good, and whether it reaches ``threshold``.
 
         The columns are ``quality_score``, ``keep``, and the calibrated ``content_score`` and
-        ``metadata_score`` of the two views. A row is scored by itself, whatever its id and however
-        often it repeats, and a null text as an empty one. An empty table gives an empty result.
+        ``metadata_score`` of the two views; they replace any of the same name. A row is scored by
+        its whole text and metadata, whatever its id and however often it repeats, and a null text
+        as an empty one. An empty table gives an empty result.
         """
 
         def scores(texts: pa.Array, tags: pa.Array) -> dict:

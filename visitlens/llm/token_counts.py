@@ -116,7 +116,7 @@ def count_tokens(docs: DataFrame, model_file: str | Path) -> DataFrame:
     not the one that its merges give. No start or end token is counted.
 
     Null and empty texts have 0 tokens. Each row is counted in full, whatever its id and however
-    often it repeats. An empty table gives an empty result.
+    often it repeats. A column of the same name is replaced, and an empty table gives no rows.
     """
     model = SentencePieceProcessor(model_file=str(model_file))
     counter = read_vocabulary(model)

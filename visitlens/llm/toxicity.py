@@ -51,7 +51,8 @@ class SeverityModel:
 
         ``toxic_chance`` is the chance of a grade above 0, and ``toxic`` whether that reaches
         ``threshold``. A row is scored by its whole text alone, whatever its id and however often it
-        repeats. Null and empty texts have no words. An empty table gives an empty result.
+        repeats. Null and empty texts have no words. The added columns replace any of the same
+        name, and an empty table gives an empty result.
         """
 
         def scores(texts: pa.Array) -> dict:
