@@ -1,4 +1,4 @@
-"""The list of jobs. A job is any public function whose first parameters are (spark, data_dir)."""
+"""The list of jobs. A job is any public function of (spark, data_dir) and keyword options."""
 
 import importlib
 import inspect
@@ -34,7 +34,7 @@ def _is_job(member: object) -> bool:
     return (
         inspect.isfunction(member)
         and not member.__name__.startswith("_")
-        and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+        and inspect.getfullargspec(member).args == ["spark", "data_dir"]
     )
 
 
