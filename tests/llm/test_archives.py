@@ -119,15 +119,31 @@ def test_directory_lists_what_the_standard_library_wrote(monkeypatch, zip64_from
     assert contents(pa.BufferReader(buffer.getvalue())) == written
 
 
-def test_members_beyond_four_gigabytes_and_beyond_65535_are_found(tmp_path):
-    with open(path := tmp_path / "sparse.zip", "wb") as out:
-        out.seek(5 << 30)
-        with zipfile.ZipFile(out, "w") as package:
-            for number in range(66_000):
-                package.writestr(str(number), str(-number))
-    with pa.OSFile(str(path)) as file:
-        *earlier, last = members(file)
-        assert (len(earlier), b"".join(last.chunks(file))) == (65_999, b"-65999")
+class FarAlong(io.BytesIO):
+    """The end of a file that begins with five gigabytes of zeros."""
+
+    SKIPPED = 5 << 30
+
+    def tell(self) -> int:
+        return self.SKIPPED + super().tell()
+
+    def seek(self, position: int) -> int:
+        return self.SKIPPED + super().seek(position - self.SKIPPED)
+
+    def size(self) -> int:
+        return self.SKIPPED + len(self.getvalue())
+
+    def read_at(self, length: int, offset: int) -> bytes:
+        self.seek(offset)
+        return self.read(length)
+
+
+def test_members_beyond_four_gigabytes_and_beyond_65535_are_found():
+    with zipfile.ZipFile(file := FarAlong(), "w") as package:
+        for number in range(66_000):
+            package.writestr(str(number), str(-number))
+    *earlier, last = members(file)
+    assert (len(earlier), b"".join(last.chunks(file))) == (65_999, b"-65999")
 
 
 def test_damage_is_reported():

@@ -29,6 +29,7 @@ _RECORDS = """
     payload binary
 """
 _BATCH_ROWS, _BATCH_BYTES = 4096, 4 << 20
+_READ_AHEAD_BYTES = 1 << 20
 
 
 def list_packages(spark: SparkSession, folder: str, pattern: str = "*.wacz") -> DataFrame:
@@ -89,14 +90,26 @@ def _entries(packages: Iterable[dict]) -> Iterator[tuple]:
             yield from _package_entries(package["path"], file)
 
 
-def _records(entries: Iterable[dict]) -> Iterator[tuple]:
-    opened = lru_cache(16)(_open)
+class _RecordFetcher:
+    """Reads records by byte range. Those within ``ahead`` bytes of each other cost one request."""
+
+    def __init__(self, ahead: int):
+        self._ahead, self._opened = ahead, lru_cache(16)(_open)
+        self._path, self._start, self._held = None, 0, b""
 
-    def fetch(path: str, offset: int, length: int) -> Record:
+    def __call__(self, path: str, offset: int, length: int) -> Record:
         with _blaming(path):
-            return parse_record(zip_directory.read_range(opened(path), offset, length))
+            if path != self._path or not 0 <= offset - self._start <= len(self._held) - length:
+                file = self._opened(path)
+                wanted = max(length, min(self._ahead, file.size() - offset))
+                self._held = zip_directory.read_range(file, offset, wanted)
+                self._path, self._start = path, offset
+            at = offset - self._start
+            return parse_record(self._held[at : at + length])
 
-    fetch_original = lru_cache(4)(fetch)
+
+def _records(entries: Iterable[dict]) -> Iterator[tuple]:
+    fetch, fetch_original = _RecordFetcher(_READ_AHEAD_BYTES), lru_cache(4)(_RecordFetcher(0))
     for entry in entries:
         own = fetch(entry["path"], entry["offset"], entry["length"])
         kind, refers_to, payload = own.headers.get("warc-type"), None, own.payload

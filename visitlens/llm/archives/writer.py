@@ -70,11 +70,23 @@ class _Packager:
             resources = [
                 _add_member(zipped, f"archive/{_ARCHIVE}", self._fill_archive(pages, index)),
                 _add_member(zipped, "indexes/index.cdxj", sorted(index)),
+                _add_member(zipped, "pages/pages.jsonl", self._page_list(index)),
             ]
             contents = {"profile": "data-package", "wacz_version": "1.1.1", "resources": resources}
             _add_member(zipped, "datapackage.json", [json.dumps(contents).encode()])
         return uri
 
+    @property
+    def _date(self) -> str:
+        return f"{self.captured:%Y-%m-%dT%H:%M:%SZ}"
+
+    def _page_list(self, index: list[bytes]) -> Iterator[bytes]:
+        """The addresses that a viewer offers as entry points."""
+        urls = filter(None, (records.parse_index_line(line)["url"] for line in index))
+        listed = ({"url": url, "ts": self._date} for url in urls)
+        for line in chain([{"format": "json-pages-1.0", "id": "pages"}], listed):
+            yield f"{json.dumps(line)}\n".encode()
+
     def _fill_archive(self, pages: Iterator[dict], index: list[bytes]) -> Iterator[bytes]:
         """The records of as many pages as fit in one package. Each is also added to ``index``."""
         offset, timestamp = 0, f"{self.captured:%Y%m%d%H%M%S}"
@@ -99,7 +111,7 @@ class _Packager:
         headers = {
             "WARC-Type": "revisit" if original else "response",
             "WARC-Record-ID": _record_id(page["page_id"], page["url"], digest),
-            "WARC-Date": f"{self.captured:%Y-%m-%dT%H:%M:%SZ}",
+            "WARC-Date": self._date,
             "WARC-Target-URI": url,
             "WARC-Payload-Digest": f"sha256:{digest}",
             "WARC-Profile": original and _REVISIT_PROFILE,

@@ -321,16 +321,16 @@ def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
         .count()
         .where(~F.col("leads") | (F.col("count") > 1))
     )
-    name = f"verdict_{uuid4().hex}"
-    verdict = F.col(name)
+    name = f"fate_{uuid4().hex}"
+    fate = F.col(name)
     marked = docs.join(
         _broadcast_if_few(affected.select(F.struct("doc_id", "row_hash", "leads").alias(name))),
-        F.col("doc_id").eqNullSafe(verdict["doc_id"]) & (row_hash(docs) == verdict["row_hash"]),
+        F.col("doc_id").eqNullSafe(fate["doc_id"]) & (row_hash(docs) == fate["row_hash"]),
         "left",
     )
-    kept = marked.where(verdict.isNull())
+    kept = marked.where(fate.isNull())
     if not affected.where("leads").isEmpty():
-        kept = kept.union(marked.where(verdict["leads"]).dropDuplicates([name]))
+        kept = kept.union(marked.where(fate["leads"]).dropDuplicates([name]))
     return kept.drop(name)
 
 
