@@ -61,7 +61,9 @@ class QualityModel:
 
 
 def _rows(examples: pa.Table, view: str) -> SparseRows:
-    return as_rows(examples[view].combine_chunks())
+    rows = as_rows(examples[view].combine_chunks())
+    pa.default_memory_pool().release_unused()  # Arrow would hold on to every copy of the sample
+    return rows
 
 
 def _fit_view(examples: pa.Table, view: str, start: Logistic | None = None) -> Logistic:
@@ -130,6 +132,40 @@ def _calibrated(
     return views, regress(*(views[view].logits(_rows(held_out, view)) for view in VIEWS))
 
 
+def _train(
+    features: DataFrame,
+    labels: DataFrame,
+    max_labelled: int,
+    exchanges: int,
+    per_exchange: int,
+    confidence: float,
+) -> tuple[dict[str, Logistic], Logistic, dict[str, int]]:
+    """The calibrated views, their combination, and how many pseudo-labels each view was given."""
+    labelled = _labelled(features, labels, max_labelled)
+    class_sizes = np.bincount(labelled["label"].to_numpy(), minlength=2)
+    if class_sizes.min() < _MIN_PER_CLASS:
+        blank = dict.fromkeys(VIEWS, Logistic(np.zeros(WIDTH), 0.0))
+        return blank, Logistic(np.zeros(len(VIEWS)), 0.0), dict.fromkeys(VIEWS, 0)
+
+    is_held_out = np.arange(len(labelled)) % _HELD_OUT_ONE_IN == 0
+    training, held_out = labelled.filter(~is_held_out), labelled.filter(is_held_out)
+    quotas = np.ceil(per_exchange * class_sizes / len(labelled)).astype(int).tolist()
+    examples, seen = dict.fromkeys(VIEWS, training), labelled["example"].to_numpy()
+    classifiers = {view: _fit_view(training, view) for view in VIEWS}
+    for _ in range(exchanges):
+        used = F.broadcast(features.sparkSession.createDataFrame(pa.table({"example": seen})))
+        pool = features.drop("doc_id").join(used, "example", "left_anti")
+        lessons = _surest(pool, classifiers, quotas, confidence)
+        seen = np.append(seen, lessons["example"])
+        for view in VIEWS:
+            taught = lessons.filter(pc.field("teacher") != view).select(training.column_names)
+            examples[view] = pa.concat_tables([examples[view], taught.cast(training.schema)])
+            classifiers[view] = _fit_view(examples[view], view, classifiers[view])
+
+    learned = {view: len(examples[view]) - len(training) for view in VIEWS}
+    return *_calibrated(classifiers, held_out), learned
+
+
 def cotrain(
     docs: DataFrame,
     labels: DataFrame,
@@ -153,32 +189,11 @@ def cotrain(
     """
     if not 0.5 <= confidence < 1:
         raise ValueError("need 0.5 <= confidence < 1")
-    spark = docs.sparkSession
-    with scratch_tables(spark) as store:
+    with scratch_tables(docs.sparkSession) as store:
         features = store(_features(docs, metadata))
-        labelled = _labelled(features, labels, max_labelled)
-        class_sizes = np.bincount(labelled["label"].to_numpy(), minlength=2)
-        if class_sizes.min() < _MIN_PER_CLASS:
-            blank = dict.fromkeys(VIEWS, Logistic(np.zeros(WIDTH), 0.0))
-            return QualityModel(tuple(metadata), blank, Logistic(np.zeros(len(VIEWS)), 0.0), {})
-
-        is_held_out = np.arange(len(labelled)) % _HELD_OUT_ONE_IN == 0
-        training, held_out = labelled.filter(~is_held_out), labelled.filter(is_held_out)
-        quotas = np.ceil(per_exchange * class_sizes / len(labelled)).astype(int).tolist()
-        examples, seen = dict.fromkeys(VIEWS, training), labelled["example"].to_numpy()
-        classifiers = {view: _fit_view(training, view) for view in VIEWS}
-        for _ in range(exchanges):
-            used = F.broadcast(spark.createDataFrame(pa.table({"example": seen})))
-            pool = features.drop("doc_id").join(used, "example", "left_anti")
-            lessons = _surest(pool, classifiers, quotas, confidence)
-            seen = np.append(seen, lessons["example"])
-            for view in VIEWS:
-                taught = lessons.filter(pc.field("teacher") != view).select(training.column_names)
-                examples[view] = pa.concat_tables([examples[view], taught.cast(training.schema)])
-                classifiers[view] = _fit_view(examples[view], view, classifiers[view])
-
-    learned = {view: len(examples[view]) - len(training) for view in VIEWS}
-    return QualityModel(tuple(metadata), *_calibrated(classifiers, held_out), learned)
+        fitted = _train(features, labels, max_labelled, exchanges, per_exchange, confidence)
+    pa.default_memory_pool().release_unused()
+    return QualityModel(tuple(metadata), *fitted)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
