@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter
 from collections.abc import Iterable
-from importlib import resources
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.support import rows
+from visitlens import llm
 
 DOCUMENT_SCHEMA = pa.schema(
     {
@@ -95,5 +96,5 @@ def run_definition(name: str, **tables: DataFrame) -> pa.Table:
     with duckdb.connect() as connection:
         for table, content in tables.items():
             connection.register(table, content.toArrow())
-        sql = (resources.files("visitlens.llm") / "sql" / f"{name}.sql").read_text()
-        return connection.sql(sql).to_arrow_table()
+        [definition] = Path(llm.__file__).parent.rglob(f"{name}.sql")
+        return connection.sql(definition.read_text()).to_arrow_table()

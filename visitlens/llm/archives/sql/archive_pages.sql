@@ -1,3 +1,4 @@
+-- Each page with its payload, and the page whose record it revisits, if any.
 with payloads as (
     select page_id, strlen(coalesce(html, '')) as payload_bytes,
            sha256(coalesce(html, '')) as payload_digest,

@@ -1,3 +1,4 @@
+-- The five highest integer inner products of every fiftieth embedding, from scoring all pairs.
 with vectors as (
     select vec_id, list_transform(embedding, lambda x: floor(256 * x::double)) as vector
     from embeddings
