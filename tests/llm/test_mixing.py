@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import (
     assert_native,
     documents,
+    in_any_order,
     odd_rows,
     run_definition,
     with_clashing_columns,
@@ -82,6 +83,14 @@ def test_odd_rows_of_the_null_source_all_follow_its_rate(spark, rng):
     assert_rows(mix.select("doc_id", "size", "draw"), expected * 2)
 
 
+def test_repeated_and_unnamed_rows_are_each_accounted_for(spark, tmp_path):
+    given = [(1, "a b", "x"), (1, "a b", "x"), (None, "c", "y"), (None, "d", "y")]
+    given += [(2, "w " * 99, "z"), (3, None, None)]
+    documents(spark, given).write.parquet(f"{tmp_path}/documents.parquet")
+    mix = source_mix(spark, str(tmp_path)).where("size < 99").select("doc_id", "size", "taken")
+    assert in_any_order(mix) == {(1, 2, 6): 2, (None, 1, 3): 2, (3, 0, 0): 1}
+
+
 def test_empty_table_gives_an_empty_mix(spark):
     docs = documents(spark, [])
     assert rows(mix_sources(docs, rotating_weights(docs))) == []

@@ -13,7 +13,7 @@ from visitlens.llm.corpus import columns_of, read_corpus_table
 from visitlens.operators.joins import join_counted
 from visitlens.sources.workspace import materialized
 
-_ADDED = ("size", "source_size", "target", "rate", "copy")
+_ADDED = ("size", "source_size", "target", "rate", "copies", "copy")
 
 
 def word_count(text: str = "text") -> Column:
@@ -89,8 +89,9 @@ def mix_sources(
 
     A document comes ``floor(rate)`` times, and once more if a hash of its id and ``seed`` falls
     under the fraction of the rate, so reruns and retried tasks agree. Rows gain ``size`` (words,
-    unless another expression is given), ``source_size``, ``target``, ``rate`` and ``copy``, which
-    counts from 1. With ``keep_unused``, a document that is not taken has a row with a null copy.
+    unless another expression is given), ``source_size``, ``target``, ``rate``, the document's
+    number of ``copies``, and ``copy``, which counts them from 1. With ``keep_unused``, a document
+    that is not taken has a row with a null copy.
 
     The null source is a source. One without a positive weight, or without any tokens, gives
     nothing. Texts of any length count in full; null and empty ones have size 0 and follow their
@@ -110,19 +111,25 @@ def mix_sources(
         (F.shiftrightunsigned(identity, 11) / 2.0**53).alias("draw"),
     )
     copies = (F.floor("rate") + (F.col("draw") < F.col("rate") % 1).cast("int")).cast("int")
+    numbers = F.when(F.col("copies") > 0, F.sequence(F.lit(1), "copies"))
     emit = F.explode_outer if keep_unused else F.explode
     return (
         join_counted(drawn, rates, "source_key", "documents", "left")
-        .withColumn("copy", emit(F.when(copies > 0, F.sequence(F.lit(1), copies))))
+        .withColumn("copies", copies)
+        .withColumn("copy", emit(numbers))
         .select("doc.*", *_ADDED)
     )
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the words ``taken`` by a mix that weighs the sources 1, 2, 3 in turn."""
+    """Per document, the words ``taken`` by a mix that weighs the sources 1, 2, 3 in turn.
+
+    Each row is accounted for by itself, also if it repeats another or has no id.
+    """
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    emitted = F.zeroifnull("copy")
     return (
         mix_sources(docs, rotating_weights(docs), keep_unused=True)
-        .groupBy("doc_id", "size", "source_size", "target")
-        .agg((F.col("size") * F.count("copy")).alias("taken"))
+        .where(emitted == F.col("copies"))
+        .select("doc_id", "size", "source_size", "target", (F.col("size") * emitted).alias("taken"))
     )
