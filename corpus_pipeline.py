@@ -58,7 +58,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin the sources to weights of 1, 2, 3 in turn, with a row for each ``copy``.
 
     The null source comes last. Null and empty texts follow their source, and repeated rows draw
-    alike. ``size``, ``source_size``, ``target``, ``rate`` and ``copy`` replace columns so named.
+    alike. The columns that :func:`mix_sources` adds replace any of the same name.
     """
     return mix_sources(docs, rotating_weights(docs))
 
