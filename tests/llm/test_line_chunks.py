@@ -24,7 +24,9 @@ def chunks_of(text: str) -> list[list[str]]:
     hashes = [xxh64_intdigest(line.encode(), SPARK_SEED) for line in lines]
     # Adding 2**63 puts unsigned hashes in the order of Spark's signed ones.
     rolled = [((own ^ last << 1) + 2**63) % 2**64 for last, own in zip([0, *hashes], hashes)]
-    cuts = [i for i in range(2, len(lines) - 1) if rolled[i - 1] > rolled[i] < rolled[i + 1]]
+    inner = range(2, len(lines) - 1)
+    dips = [i for i in inner if rolled[i - 1] > rolled[i] < rolled[i + 1]]
+    cuts = sorted(dips + [i for i in inner[::2] if rolled[i - 1] == rolled[i] == rolled[i + 1]])
     return [lines[start:end] for start, end in zip([0, *cuts], [*cuts, len(lines)])]
 
 
@@ -81,5 +83,14 @@ def test_shared_passage_goes_wherever_it_is_shifted_to(spark, rng, window):
         assert len(text.split("\n")) <= len(head + tail) + 15
 
 
+def test_long_run_of_one_line_shrinks_to_a_few(spark, rng):
+    own = [(lines(rng, shift), lines(rng, 2)) for shift in range(4)]
+    given = [(n, "\n".join(head + ["buy now"] * 501 + tail)) for n, (head, tail) in enumerate(own)]
+    result = remove_repeated_chunks(documents(spark, given))
+    for (_, text), (head, tail) in zip(rows(result.select("doc_id", "text")), own, strict=True):
+        assert [line for line in text.split("\n") if line != "buy now"] == head + tail
+        assert text.count("buy now") <= 8
+
+
 def test_empty_table_gives_no_rows(spark):
     assert rows(remove_repeated_chunks(documents(spark, []))) == []

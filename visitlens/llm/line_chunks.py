@@ -2,7 +2,8 @@
 
 A rolling hash over the hashes of consecutive lines is taken at every line break, and a chunk ends
 where it is lower than at both neighbouring breaks. Boundaries thus depend only on the lines near
-them, so a passage is cut alike wherever it appears. Chunks have at least two lines, and three on
+them, so a passage is cut alike wherever it appears. Where one line repeats, the hash stays level
+and has no such dip, so the run is cut into pairs. Chunks have at least two lines, and three on
 average. Everything here is built-in Spark expressions.
 """
 
@@ -53,15 +54,17 @@ def chunk_spans(lines: Column, window: int) -> Column:
 
         return F.transform(hashes, ending_at)
 
-    def local_minima(rolled: Column) -> Column:
-        return F.filter(
-            _range(F.lit(2), F.size(rolled) - 1),
-            lambda i: (rolled[i] < rolled[i - 1]) & (rolled[i] < rolled[i + 1]),
-        )
+    def boundaries(rolled: Column) -> Column:
+        def is_boundary(i: Column) -> Column:
+            before, here, after = rolled[i - 1], rolled[i], rolled[i + 1]
+            is_level = (here == before) & (here == after)
+            return F.when(is_level, i % 2 == 0).otherwise((here < before) & (here < after))
+
+        return F.filter(_range(F.lit(2), F.size(rolled) - 1), is_boundary)
 
     line_hashes = F.transform(lines, lambda line: F.xxhash64(line))
     return _let(
-        _let(_let(line_hashes, rolling), local_minima),
+        _let(_let(line_hashes, rolling), boundaries),
         lambda cuts: _spans(F.array_prepend(cuts, 0), F.array_append(cuts, F.size(lines))),
     )
 
