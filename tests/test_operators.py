@@ -170,6 +170,12 @@ def test_pair_counts_are_exact(spark, baskets, batches):
         assert_rows(pair_counts(frame.coalesce(2)), pairs)
 
 
+def test_pairs_are_counted_in_a_large_catalogue(spark):
+    item = F.col("id") % 20_000
+    baskets = spark.range(0, 60_000, numPartitions=1).select(F.array(item + 1, item).alias("items"))
+    assert_rows(pair_counts(baskets), [([item, item + 1], 3) for item in range(20_000)])
+
+
 @pytest.mark.parametrize("items_per_broadcast", [10_000, 8])
 def test_frequent_sets_are_exact_in_one_pass_or_several(spark, baskets, items_per_broadcast):
     frame = spark.createDataFrame([(items,) for items in baskets], "items array<string>")

@@ -1,13 +1,14 @@
 """Exact counts of the items that baskets share: all pairs, and frequent sets of any size.
 
 Listing the pairs of every basket would square its size before the shuffle. Instead each task
-turns a chunk of baskets into one bit vector per item and counts by intersecting the vectors.
-Only one count per set and chunk is shuffled, and a huge basket costs no more than a small one.
+counts a chunk of baskets at a time, and only one count per set and chunk is shuffled. Pairs are
+tallied item by item, and larger sets by intersecting one bit vector per item.
 
 A basket is a row with a column ``items``, an array of distinct non-null values.
 """
 
 import math
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import islice
 
@@ -27,10 +28,26 @@ _ITEMS_PER_BROADCAST = 500_000
 def pair_counts(baskets: DataFrame) -> DataFrame:
     """``(items, baskets)`` for every two items that share a basket, in ascending order.
 
-    A task holds one bit per basket of a chunk and distinct item, so the items should come from
-    a catalogue of up to some thousands.
+    Each item tallies those that follow it in its own baskets. A task's memory is in proportion to
+    its chunk, and items that never meet cost nothing, so the catalogue may be of any size.
     """
-    return _count_candidates(baskets, families=None)
+
+    def count_chunk(chunk: pa.ChunkedArray) -> Iterator[pa.RecordBatch]:
+        encoded = pc.dictionary_encode(pc.list_flatten(chunk)).combine_chunks()
+        numbers, sizes = encoded.indices.to_numpy(), pc.list_value_length(chunk).to_numpy()
+        basket_ends = np.repeat(np.cumsum(sizes), sizes)
+        by_item = np.split(np.argsort(numbers), np.cumsum(np.bincount(numbers))[:-1])
+        for item, places in enumerate(by_item):
+            ends = basket_ends[places]
+            following = ends - places - 1
+            later = np.repeat(ends - np.cumsum(following), following) + np.arange(following.sum())
+            partners, counts = np.unique(numbers[later], return_counts=True)
+            pairs = np.column_stack([np.full_like(partners, item), partners]).ravel()
+            offsets = np.arange(0, len(pairs) + 1, 2)
+            items = pa.ListArray.from_arrays(offsets, encoded.dictionary.take(pairs))
+            yield pa.record_batch({"items": items, "baskets": counts})
+
+    return _summed_over_chunks(baskets.select(F.sort_array("items").alias("items")), count_chunk)
 
 
 def frequent_sets(
@@ -77,8 +94,8 @@ def _families(sets: DataFrame) -> DataFrame:
     )
 
 
-def _count_candidates(baskets: DataFrame, families: Broadcast | None) -> DataFrame:
-    """Count each family's stem with every two of its tails; without families, all pairs.
+def _count_candidates(baskets: DataFrame, families: Broadcast) -> DataFrame:
+    """Count each family's stem with every two of its tails.
 
     The helpers are nested so that they travel with the task, and executors need no installation.
     """
@@ -102,11 +119,11 @@ def _count_candidates(baskets: DataFrame, families: Broadcast | None) -> DataFra
             prefix = np.tile([*stem, tails[first]], (len(partners), 1))
             yield np.column_stack([prefix, partners]), counts[counts > 0]
 
-    def count_chunk(chunk: pa.ChunkedArray):
+    def count_chunk(chunk: pa.ChunkedArray) -> Iterator[pa.RecordBatch]:
         names, vectors = bit_vectors(chunk)
         index = {name: number for number, name in enumerate(names.to_pylist())}
         found = []
-        for stem, tails in families.value if families else [([], list(index))]:
+        for stem, tails in families.value:
             if all(item in index for item in stem):
                 present = np.array([index[item] for item in tails if item in index], np.int64)
                 found += count_family(vectors, [index[item] for item in stem], present)
@@ -116,7 +133,13 @@ def _count_candidates(baskets: DataFrame, families: Broadcast | None) -> DataFra
             items = pa.ListArray.from_arrays(offsets, names.take(sets.ravel()))
             yield pa.record_batch({"items": items, "baskets": counts})
 
-    def count_partition(batches):
+    return _summed_over_chunks(baskets, count_chunk)
+
+
+def _summed_over_chunks(baskets: DataFrame, count_chunk: Callable) -> DataFrame:
+    """Add up the ``(items, baskets)`` that ``count_chunk`` yields for each chunk of baskets."""
+
+    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := [batch["items"] for batch in islice(batches, _BATCHES_PER_CHUNK)]:
             yield from count_chunk(pa.chunked_array(chunk))
 
