@@ -15,7 +15,7 @@ from visitlens.sources.schemas import SCHEMAS
 from visitlens.sources.sinks import EXPORT_OPTIONS, export
 from visitlens.sources.stored import StoredTable, snapshot
 from visitlens.sources.tables import SchemaError, read_table, stream_table
-from visitlens.sources.workspace import materialized, output_folder, scratch_tables, shared_folder
+from visitlens.sources.workspace import materialized, output_folder, scratch_space, shared_folder
 
 JANUARY, FEBRUARY = day("2019-01-01"), day("2019-02-01")
 
@@ -132,12 +132,27 @@ def test_working_data_goes_to_the_folder_that_the_session_names(spark):
     assert all(shared in path for path in materialized(spark.range(3)).inputFiles())
 
 
+def is_stored(table) -> bool:
+    return any(files.exists(table.sparkSession, file) for file in table.inputFiles())
+
+
 def test_scratch_tables_go_when_their_block_ends_and_others_stay(spark):
-    with scratch_tables(spark) as store:
-        passing = store(spark.range(3))
-        lasting = materialized(passing)
-    assert not any(files.exists(spark, file) for file in passing.inputFiles())
-    assert rows(lasting) == [(0,), (1,), (2,)]
+    earlier = materialized(spark.range(3))
+    with scratch_space(spark) as keep:
+        with scratch_space(spark) as hand_up:
+            inner = materialized(earlier)
+            outer = hand_up(inner)
+        assert is_stored(outer) and not is_stored(inner)
+        lasting = keep(outer)
+    assert not is_stored(outer)
+    assert rows(lasting) == rows(earlier) == rows(materialized(lasting)) == [(0,), (1,), (2,)]
+
+
+def test_scratch_tables_go_when_their_block_fails(spark):
+    with pytest.raises(ZeroDivisionError), scratch_space(spark):
+        passing = materialized(spark.range(3))
+        raise ZeroDivisionError
+    assert not is_stored(passing) and is_stored(materialized(spark.range(3)))
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

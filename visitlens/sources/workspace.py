@@ -3,6 +3,8 @@
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,8 @@ from visitlens.sources import files
 
 Store = Callable[[DataFrame], DataFrame]
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster shares for intermediate data.
@@ -43,9 +47,32 @@ def materialized(rows: DataFrame) -> DataFrame:
     """Compute rows once into a Parquet table in shared space.
 
     Unlike a checkpoint, the table can be read by column, and Spark knows its true size when it
-    plans a join. It stays until the shared folder's retention policy removes it.
+    plans a join. It stays until the enclosing :func:`scratch_space` ends, or else until the shared
+    folder's retention policy removes it.
     """
-    return _written(rows, output_folder(rows.sparkSession, None))
+    return _written_in(_scratch_folder.get(), rows)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Store]:
+    """A block whose :func:`materialized` tables are removed when it ends, whoever wrote them.
+
+    It gives a function that keeps a result, by storing it as if outside the block. The other
+    tables lie in a folder that is made here for them, and nothing else is ever removed.
+    """
+    outside, folder = _scratch_folder.get(), output_folder(spark, None)
+    system, location = files.locate(spark, folder)
+    system.mkdirs(location)
+    _scratch_folder.set(folder)
+    try:
+        yield partial(_written_in, outside)
+    finally:
+        _scratch_folder.set(outside)
+        system.delete(location, True)
+
+
+def _written_in(folder: str | None, rows: DataFrame) -> DataFrame:
+    return _written(rows, f"{output_folder(rows.sparkSession, folder)}/{uuid4().hex}")
 
 
 @contextmanager
