@@ -70,16 +70,29 @@ def annotate(
 
 
 def slices(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive runs of whole values, of about ``slice_bytes`` each."""
-    sizes = pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64)
+    """Consecutive runs of whole texts or lists of numbers, of about ``slice_bytes`` each."""
+    if pa.types.is_list(values.type):
+        lengths, width = pc.list_value_length(values), values.type.value_type.byte_width
+    else:
+        lengths, width = pc.binary_length(values), 1
+    sizes = width * lengths.fill_null(0).to_numpy().astype(np.int64)
     cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // slice_bytes)) + 1
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(values)]))
 
 
-def keeping_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply an operator that filters or edits documents, and return just their own columns.
+def keeping_columns(
+    docs: DataFrame, operator: Callable[[DataFrame], DataFrame], *, with_added: bool = False
+) -> DataFrame:
+    """Apply an operator that filters or edits documents, and return their own columns.
 
-    Columns beyond ``DOCUMENT_COLUMNS`` are hidden from it, so that it cannot replace them.
+    Columns beyond ``DOCUMENT_COLUMNS`` are hidden from it, so that it cannot replace them. Those
+    that it adds follow if asked for, with underscores after a name until no own column has it.
     """
     hidden = [name if name in DOCUMENT_COLUMNS else f"own_{uuid4().hex}" for name in docs.columns]
-    return operator(docs.toDF(*hidden)).select(*hidden).toDF(*docs.columns)
+    result, taken = operator(docs.toDF(*hidden)), {name.lower() for name in docs.columns}
+
+    def free(name: str) -> str:
+        return free(f"{name}_") if name.lower() in taken else name
+
+    added = result.drop(*hidden).columns if with_added else []
+    return result.select(*hidden, *added).toDF(*docs.columns, *map(free, added))
