@@ -11,9 +11,9 @@ from visitlens.cli import build_parser
 JOBS = jobs_in(llm)
 
 
-def test_each_of_the_ten_jobs_has_a_command():
+def test_each_job_has_a_command():
     parse = build_parser(list(JOBS.values())).parse_args
-    assert len(JOBS) == 10 and {name: parse([name, "in"]).job for name in JOBS} == JOBS
+    assert len(JOBS) == 13 and {name: parse([name, "in"]).job for name in JOBS} == JOBS
     assert parse(["nearest_embeddings", "in", "--k", "3"]).k == 3
 
 
