@@ -5,8 +5,9 @@ from hashlib import sha256
 import numpy as np
 import pytest
 
+from tests.llm import plain_secrets
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
-from tests.support import rows
+from tests.support import assert_rows, complete_rows, rows
 from visitlens.llm.randomness import ENCODINGS, battery, infer_encoding
 from visitlens.llm.secret_scan import find_secrets, secret_spans
 
@@ -76,6 +77,46 @@ def test_planted_keys_are_found_and_long_ordinary_tokens_are_not(spark, rng):
     assert len(found - planted) <= 0.05 * len(found)
 
 
+def made_up_key(rng, encoding: str, length: int) -> str:
+    return "".join(rng.choices(ENCODINGS[encoding], k=length))
+
+
+@pytest.mark.parametrize("prose_documents", [0, 50])
+def test_bare_tokens_are_found_with_or_without_other_documents(spark, rng, prose_documents):
+    given = [(n, f"Authorization: Bearer {made_up_key(rng, 'base62', 40)}") for n in range(1000)]
+    given += [(-1, prose(rng, 300)) for _ in range(prose_documents)]
+    found = [spans for _, spans in find_secrets(documents(spark, given)).collect() if spans]
+    assert len(found) >= 990 and all(spans == [(22, "random", 62)] for spans in found)
+
+
+def test_lone_keys_are_found_at_the_end_of_a_very_long_text(spark, rng):
+    text = f"{prose(rng, 200_000)} {made_up_key(rng, 'base62', 40)} token={'z' * 12}"
+    [(_, spans)], end = find_secrets(documents(spark, [(1, text)])).collect(), len(text)
+    assert spans == [(end - 59, "random", end - 19), (end - 18, "assign", end)]
+
+
+@pytest.mark.parametrize("encoding", ENCODINGS)
+def test_battery_matches_plain_python(rng, encoding):
+    alphabet = ENCODINGS[encoding]
+    tokens = [made_up_key(rng, encoding, length) for length in range(2, 300)]
+    tokens += [alphabet, alphabet[0] * 20, alphabet[::-3] * 5]
+    expected = np.array([plain_secrets.battery(token, encoding) for token in tokens])
+    assert battery([token.encode() for token in tokens], encoding) == pytest.approx(expected)
+
+
+def test_whole_table_matches_plain_python_and_copies_change_nothing(spark, rng, sample_dir):
+    given = complete_rows(sample_dir, "documents", "doc_id", "text")
+    for n in range(600):
+        key = made_up_key(rng, rng.choice(list(ENCODINGS)), rng.choice([20, 21, 30, 200]))
+        name = prose(rng, 12).title().replace(" ", "")[:20]
+        given.append((-n, f"{key} {name} {name.lower()} {name.upper()}7"))
+    expected = plain_secrets.random_spans(given)
+    assert 400 < len(expected) < 650
+    found = find_secrets(documents(spark, given + given[-3:] * 500))
+    spans = found.selectExpr("doc_id", "inline(spans)").where("kind = 'random'").drop("kind")
+    assert_rows(spans.distinct(), expected)
+
+
 def test_odd_rows_and_an_empty_table(spark, rng):
     given = odd_rows(rng)
     found = find_secrets(with_clashing_columns(documents(spark, given)))

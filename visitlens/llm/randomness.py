@@ -92,3 +92,8 @@ def battery(tokens: Sequence[bytes], encoding: str) -> np.ndarray:
     uniformity = np.minimum(1, tries * np.min([fine, 1 - fine, coarse], axis=0))
     standard = (symbols - (base - 1) / 2) / math.sqrt((base**2 - 1) / 12)
     return np.column_stack([uniformity, neighbours(np.sign(standard)), neighbours(standard)])
+
+
+def combined_scores(p_values: np.ndarray) -> np.ndarray:
+    """Fisher's combination of each row, made nearly normal by a cube root. Lower is more random."""
+    return np.ceil(100 * np.cbrt(-2 * np.log(p_values.clip(1e-300)).sum(axis=1))).astype(int)

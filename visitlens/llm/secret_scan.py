@@ -1,26 +1,25 @@
 """Finding secrets: by patterns, and by a randomness battery for those that follow no pattern.
 
-The battery can only say that a token *might* be random, as many short ordinary words might. To
-control false discoveries, each candidate therefore gets *decoys*: stretches of the same document's
-ordinary text, written like a name in its alphabet and length. Their scores over the corpus show
-how random ordinary text looks. The Benjamini-Hochberg procedure then picks the candidates that
-look more so, separately for each encoding and band of lengths.
+The battery can only say that a token *might* be random, as many ordinary names might. So a
+candidate's score is set against those of *decoys*, which are made from the ordinary text of the
+whole corpus; see :mod:`visitlens.llm.decoys`. False discoveries are then controlled separately for
+each encoding and band of lengths.
 """
 
-import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.llm.corpus import annotate, read_corpus_table
-from visitlens.llm.randomness import ENCODINGS, battery, infer_encoding, normal_tail
-from visitlens.sources.workspace import materialized
+from visitlens.llm.decoys import BANDS, band_of, decoys_in, highest_discovery, strata_from
+from visitlens.llm.randomness import battery, combined_scores, infer_encoding
+from visitlens.sources.workspace import materialized, scratch_space
 
 KINDS = ("assign", "access", "hex", "random")
 
@@ -38,14 +37,14 @@ _PATTERNS = {
     "hex": (re.compile("[0-9a-f]{16,}"), 0, 16),
 }
 
-_DECOYS_PER_CANDIDATE = 16
-_DECOY_DIGITS = 4
-_MIN_DECOYS = 8
-_REJECTION_LEVEL = 1e-4  # a token that fails any one test at this level is never called random
+REJECTION_LEVEL = 1e-4  # a token that fails any one test at this level is never called random
 
+# A trial is a candidate, or a decoy if it has no start.
 _SCANNED = """
     spans array<struct<start:int, kind:string, end:int>>,
-    trials array<struct<start:int, end:int, encoding:string, band:int, score:int, passes:boolean>>
+    trials array<struct<
+        start:int, end:int, token:long, encoding:string, band:int, score:int, passes:boolean
+    >>
 """
 
 
@@ -56,102 +55,51 @@ def _pattern_spans(text: str) -> Iterator[tuple[int, str, int]]:
                 yield match.start(), kind, match.end()
 
 
-def _as_identifier(text: bytes, alphabet: bytes) -> bytes:
-    """Ordinary words run together as in a name: capitalised if the alphabet has both cases."""
-    if alphabet.islower():
-        text = text.lower()
-    else:
-        text = text.upper() if alphabet.isupper() else text.title()
-    return text.translate(None, bytes(set(range(128)) - set(alphabet)))
-
-
-def _tokens(text: str, candidate: re.Pattern) -> Iterator[tuple[str, bytes, tuple]]:
-    """The encoding, bytes and span of each candidate in a text, and of its decoys, which have none.
-
-    A decoy ends in some of its candidate's digits, as a name might end in a year or a version.
-    """
-    found = defaultdict(list)
-    for match in candidate.finditer(text):
-        found[infer_encoding(match[0])].append(match)
-    ordinary = candidate.sub("", text).encode("ascii", "ignore") if found else b""
-
-    for encoding, matches in found.items():
-        spare, used = _as_identifier(ordinary, ENCODINGS[encoding].encode()), 0
-        for match in matches:
-            yield encoding, match[0].encode(), match.span()
-            number = re.sub(r"\D", "", match[0])[-_DECOY_DIGITS:].encode()
-            length = len(match[0]) - len(number)
-            for _ in range(min(_DECOYS_PER_CANDIDATE, (len(spare) - used) // length)):
-                yield encoding, spare[used : used + length] + number, (None, None)
-                used += length
-
-
-def _scan(candidate: re.Pattern, batch: pa.Array) -> dict:
-    """Per text, the spans that patterns find, and the battery's verdicts on all its tokens."""
-    texts = batch.fill_null("").to_pylist()
-    by_encoding = defaultdict(list)
+def _scan(min_length: int, batch: pa.Array) -> dict:
+    """Per text, the spans that patterns find, and the battery's verdicts on all its trials."""
+    candidate, strata = re.compile(f"[A-Za-z0-9+/_-]{{{min_length},}}"), strata_from(min_length)
+    texts, by_encoding = batch.fill_null("").to_pylist(), defaultdict(list)
     for row, text in enumerate(texts):
-        for encoding, token, span in _tokens(text, candidate):
-            by_encoding[encoding].append((row, token, span))
+        for match in (matches := list(candidate.finditer(text))):
+            by_encoding[infer_encoding(match[0])].append((row, match[0].encode(), match.span()))
+        for encoding, decoy in decoys_in(candidate.sub("", text) if matches else text, strata):
+            by_encoding[encoding].append((row, decoy, (None, None)))
 
     trials = [[] for _ in texts]
     for encoding, tokens in by_encoding.items():
-        p_values = battery([token for _, token, _ in tokens], encoding).clip(1e-300)
-        # Fisher's combination, made nearly normal by a cube root. Lower is more random.
-        scores = np.ceil(100 * np.cbrt(-2 * np.log(p_values).sum(axis=1))).astype(int).tolist()
-        passes = (p_values.min(axis=1) > _REJECTION_LEVEL).tolist()
-        for (row, token, span), *verdict in zip(tokens, scores, passes):
-            trials[row].append((*span, encoding, int(2 * math.log2(len(token))), *verdict))
+        p_values = battery([token for _, token, _ in tokens], encoding)
+        scores, passes = combined_scores(p_values), p_values.min(axis=1) > REJECTION_LEVEL
+        for (row, token, span), *verdict in zip(tokens, scores.tolist(), passes.tolist()):
+            identity = xxhash.xxh3_64_intdigest(token) >> 1
+            trials[row].append((*span, identity, encoding, band_of(len(token)), *verdict))
     return {"spans": [list(_pattern_spans(text)) for text in texts], "trials": trials}
 
 
 def _highest_accepted_scores(scanned: DataFrame, false_discovery_rate: float) -> dict[str, int]:
     """The score up to which candidates are discoveries, by encoding and band of lengths.
 
-    Only a histogram is collected. There are 12 encodings, 62 bands at most and 1,607 scores. A
-    band with too few decoys borrows those of a shorter one, which look more random if anything.
+    Only a histogram of the distinct tokens is collected: 12 encodings, 11 bands and 1,607 scores.
     """
     histogram = (
         scanned.select(F.inline("trials"))
+        .select("token", "encoding", "band", "score", F.isnull("start").alias("decoy"))
+        .distinct()
         .groupBy("encoding", "band", "score")
-        .agg(F.count("start").alias("candidates"), F.count_if(F.isnull("start")).alias("decoys"))
+        .agg(F.count_if(~F.col("decoy")).alias("candidates"), F.count_if("decoy").alias("decoys"))
         .toArrow()
         .to_pandas()
     )
-    ordinary, accepted = {}, {}
+    accepted = {}
     for (encoding, band), counts in histogram.sort_values("score").groupby(["encoding", "band"]):
-        scores, candidates, decoys = counts[["score", "candidates", "decoys"]].to_numpy().T
-        if decoys.sum() >= _MIN_DECOYS:
-            spread = max(1.0, math.sqrt(np.cov(scores, fweights=decoys)))
-            ordinary[encoding] = np.average(scores, weights=decoys), spread
-        if encoding in ordinary:
-            mean, spread = ordinary[encoding]
-            expected_false = normal_tail((mean - scores) / spread) * candidates.sum()
-            within = expected_false <= false_discovery_rate * np.cumsum(candidates)
-            accepted[f"{encoding}:{band}"] = int(scores[within].max(initial=-1))
+        if counts["candidates"].any():
+            columns = counts[["score", "candidates", "decoys"]].to_numpy().T
+            highest = highest_discovery(encoding, band, *columns, false_discovery_rate)
+            accepted[f"{encoding}:{band}"] = highest
     return accepted
 
 
-def find_secrets(
-    docs: DataFrame, *, min_length: int = 20, false_discovery_rate: float = 0.01
-) -> DataFrame:
-    """Per row, its ``doc_id`` and ``spans`` of ``(start, kind, end)``, by start and then kind.
-
-    Offsets are code points from 0, and ends are exclusive. The kinds 'assign', 'access' and 'hex'
-    are the leftmost matches of a pattern each. 'random' is a token of ``min_length`` or more that
-    passes the battery and stands out from its decoys; it may overlap the others. An encoding and
-    length for which the corpus yields under eight decoys has no such spans.
-
-    Null and empty texts have no spans. Each row is scanned in full, whatever its id and however
-    often it repeats. Other columns are ignored, and an empty table gives an empty result.
-    """
-    if min_length < 8 or not 0 < false_discovery_rate < 1:
-        raise ValueError("need min_length >= 8 and 0 < false_discovery_rate < 1")
-    scan = partial(_scan, re.compile(f"[A-Za-z0-9+/_-]{{{min_length},}}"))
-    texts = docs.select("doc_id", "text")
-    scanned = materialized(annotate(texts, scan, _SCANNED, "text").drop("text"))
-
-    accepted = _highest_accepted_scores(scanned, false_discovery_rate)
+def _all_spans(accepted: dict[str, int]) -> Column:
+    """A scanned row's pattern spans and discoveries, in order."""
     highest = F.map_from_arrays(
         F.lit(list(accepted)).cast("array<string>"), F.lit([*accepted.values()]).cast("array<int>")
     )
@@ -169,8 +117,28 @@ def find_secrets(
         F.transform("spans", lambda span: ranked(span, span["kind"])),
         F.transform(F.filter("trials", is_discovery), lambda trial: ranked(trial, F.lit("random"))),
     )
-    in_order = F.transform(F.sort_array(spans), lambda span: span.dropFields("rank"))
-    return scanned.select("doc_id", in_order.alias("spans"))
+    return F.transform(F.sort_array(spans), lambda span: span.dropFields("rank"))
+
+
+def find_secrets(
+    docs: DataFrame, *, min_length: int = 20, false_discovery_rate: float = 0.01
+) -> DataFrame:
+    """Per row, its ``doc_id`` and ``spans`` of ``(start, kind, end)``, by start and then kind.
+
+    Offsets are code points from 0, and ends are exclusive. The kinds 'assign', 'access' and 'hex'
+    are the leftmost matches of a pattern each. 'random' is a token of ``min_length`` or more that
+    passes the battery and stands out from ordinary text; it may overlap the others.
+
+    Null and empty texts have no spans. Each row is scanned in full, whatever its id, and repeating
+    a row changes no verdict. Other columns are ignored, and an empty table gives an empty result.
+    """
+    if min_length < BANDS[0] or not 0 < false_discovery_rate < 1:
+        raise ValueError(f"need min_length >= {BANDS[0]} and 0 < false_discovery_rate < 1")
+    texts, scan = docs.select("doc_id", "text"), partial(_scan, min_length)
+    with scratch_space(docs.sparkSession) as keep:
+        scanned = materialized(annotate(texts, scan, _SCANNED, "text").drop("text"))
+        spans = _all_spans(_highest_accepted_scores(scanned, false_discovery_rate))
+        return keep(scanned.select("doc_id", spans.alias("spans")))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
