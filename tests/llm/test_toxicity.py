@@ -1,68 +1,135 @@
-"""Ordinal regression on known parameters, on held-out labels, and on made-up insults."""
+"""Ordinal regression on known parameters, in plain Python, and on held-out labels.
+
+The insults in these tests are made-up words.
+"""
+
+import math
+from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
+from xxhash import xxh3_64_intdigest
 
-from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
-from tests.support import rows
+from tests.llm.support import documents, odd_rows, prose, with_clashing_columns, words_of
+from tests.support import assert_rows, complete_rows, rows
 from visitlens.llm.corpus import read_corpus_table
 from visitlens.llm.fitting import SparseRows
-from visitlens.llm.toxicity import Examples, gather_examples, toxicity_severity
+from visitlens.llm.ordinal import Ordinal
+from visitlens.llm.toxicity import graded_by_density, toxicity_severity, train_severity
 
 
 def grades_of(spark, given):
     return spark.createDataFrame(given, "doc_id long, severity int")
 
 
+def plain_features(text: str) -> Counter:
+    words, features = words_of(text, r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), Counter()
+    for word in words:
+        for stem in (0, 4, 6):
+            if len(word) >= stem:
+                column = (xxh3_64_intdigest(word[: stem or None].encode()) + stem) % 2**24
+                features[column] += 1 / (1 + len(words) / 200)
+    return features
+
+
+def plain_latent(model: Ordinal, features: Counter) -> float:
+    return sum(weight * features[column] for column, weight in zip(model.columns, model.weights))
+
+
+def chances_above(model: Ordinal, features: Counter) -> list[float]:
+    latent = plain_latent(model, features)
+    return [1 / (1 + math.exp(threshold - latent)) for threshold in model.thresholds]
+
+
+def assert_optimal(model: Ordinal, examples: list[Counter], grades: list[int]) -> None:
+    """Check that no word, used or not, and no threshold could improve the penalised likelihood."""
+    by_column, by_threshold = Counter(), Counter()
+    for features, grade in zip(examples, grades):
+        at_least, beyond = [1, *chances_above(model, features), 0][grade : grade + 2]
+        by_threshold[grade - 1] -= at_least * (1 - at_least) / (at_least - beyond)
+        by_threshold[grade] += beyond * (1 - beyond) / (at_least - beyond)
+        for column, value in features.items():
+            by_column[column] += (1 - at_least - beyond) * value
+    for column, weight in zip(model.columns, model.weights):
+        assert by_column.pop(column) == pytest.approx(0.2 + 0.02 * weight, abs=0.01)
+    assert max(by_column.values()) < 0.21 and max(map(abs, by_threshold.values())) < 0.01
+
+
+def test_sample_documents_get_the_severities_of_the_optimum_over_all_words(spark, sample_dir):
+    texts = dict(complete_rows(sample_dir, "documents", "doc_id", "text"))
+    known = sorted(complete_rows(sample_dir, "labels", "toxic", "doc_id"))
+    toxic = {texts[doc_id]: label for label, doc_id in known}
+    examples = list(map(plain_features, toxic))
+    docs, labels = (read_corpus_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    flat, graded = (train_severity(docs, labels, derived_levels=n).regression for n in (0, 3))
+
+    assert_optimal(flat, examples, list(toxic.values()))
+    density = np.array([plain_latent(flat, features) for features in examples])
+    assert_optimal(graded, examples, graded_by_density(np.array([*toxic.values()]) > 0, density, 3))
+    expected = [
+        (doc_id, sum(above), sum(chance >= 0.5 for chance in above), above[0], above[0] >= 0.5)
+        for doc_id, text in texts.items()
+        for above in [chances_above(graded, plain_features(text))]
+    ]
+    assert_rows(toxicity_severity(spark, sample_dir), expected)
+    flagged = {doc_id for doc_id, *_, is_toxic in expected if is_toxic}
+    assert sum(label and doc_id not in flagged for label, doc_id in known) <= 2
+
+
 def test_shared_weights_and_ordered_thresholds_are_recovered():
     random = np.random.default_rng(0)
     features = random.normal(size=(30_000, 3))
-    latent = features @ [1.5, -0.7, 0] + random.logistic(size=30_000)
+    latent = features @ [1.5, 0.7, 0] + random.logistic(size=30_000)
     grades = np.array([0, 1, 2, 5])[np.searchsorted([-1, 0.2, 2], latent)]
-    words = pa.array([b"a", b"b", b"c"])
-    model = Examples(words, np.ones(3, bool), SparseRows.from_dense(features), grades).fit()
+    dense = SparseRows.from_dense(features)
+    model = Ordinal.of_shares(grades).refitted(dense, grades, np.arange(3), lasso=0, ridge=0.02)
     assert list(model.grades) == [0, 1, 2, 5]
-    assert model.weights == pytest.approx([1.5, -0.7, 0], abs=0.05)
+    assert model.latent(SparseRows.from_dense(np.eye(3))) == pytest.approx([1.5, 0.7, 0], abs=0.05)
     assert model.thresholds == pytest.approx([-1, 0.2, 2], abs=0.05)
 
 
 def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, large_dir):
     docs, labels = (read_corpus_table(spark, large_dir, name) for name in ("documents", "labels"))
-    model = gather_examples(docs, labels.where("doc_id % 5 > 0")).graded_by_density().fit()
-    assert list(model.grades) == [0, 1, 2, 3]
+    model = train_severity(docs, labels.where("doc_id % 5 > 0"), derived_levels=3)
+    assert list(model.regression.grades) == [0, 1, 2, 3]
     held_out = labels.where("doc_id % 5 = 0").withColumnRenamed("toxic", "truth")
     flagged = model.score(docs.join(held_out, "doc_id")).toPandas().groupby("truth").toxic.mean()
-    assert flagged[1] > 0.8 and flagged[0] < 0.01
+    assert flagged[1] >= 0.9 and flagged[0] < 0.01
 
 
 def test_graded_labels_give_graded_severity_and_odd_rows_get_a_score(spark, rng):
-    insults = ["", "grumpkin", "snarfle", "vexwort"]  # made up, from harmless to worst
+    insults = ["", "grumpkin", "snarfle", "vexwort"]  # from harmless to worst
     given = [(n, f"{prose(rng, 40)} {insults[n % 4]}!") for n in range(400)] + odd_rows(rng)
     known = [(n, n % 4) for n in range(300)] + [(None, 3), (300, None), (-1, 0), (-7, 0), (-7, 0)]
     docs = with_clashing_columns(documents(spark, given))
-    model = gather_examples(docs, grades_of(spark, known), "severity").fit()
+    model = train_severity(docs, grades_of(spark, known), "severity")
     scored = rows(model.score(docs).select("doc_id", "expected_severity", "grade", "toxic"))
     assert len(scored) == len(given)
     for doc_id, severity, grade, toxic in scored:
         truth = doc_id % 4 if doc_id in range(400) else 0
         assert (severity, grade, toxic) == (pytest.approx(truth, abs=0.1), truth, truth > 0)
 
+    long = prose(rng, 100_000)
+    endings = documents(spark, [(0, long), (1, long + " vexwort" * 500)])
+    assert rows(model.score(endings).select("doc_id", "grade")) == [(0, 0), (1, 3)]
+
 
-def test_copies_of_one_toxic_page_do_not_taint_its_words(spark, rng):
-    given = [(n, "lantern harbour" if n < 100 else prose(rng, 20)) for n in range(300)]
+def test_copies_of_one_toxic_page_do_not_taint_its_words(spark):
+    given = [(n, "lantern harbour" if n < 100 else f"lantern harbour {n}") for n in range(300)]
     known = grades_of(spark, [(n, int(n < 100)) for n in range(300)])
-    assert len(gather_examples(documents(spark, given), known, "severity").vocabulary) == 0
+    model = train_severity(documents(spark, given), known, "severity").regression
+    assert len(model.columns) == 0 and model.thresholds == pytest.approx([math.log(200)])
+
+
+def test_equal_densities_share_the_lowest_of_their_grades():
+    toxic, tied = np.array([False] + [True] * 6), np.array([9, 1, 1, 1, 2, 3, 4])
+    assert list(graded_by_density(toxic, np.arange(7), 3)) == [0, 1, 1, 2, 2, 3, 3]
+    assert list(graded_by_density(toxic, tied, 3)) == [0, 1, 1, 1, 2, 3, 3]
+    assert list(graded_by_density(toxic, np.ones(7), 3)) == [0, 1, 1, 1, 1, 1, 1]
 
 
 def test_without_labels_nothing_is_toxic(spark):
     nothing = documents(spark, [])
-    model = gather_examples(nothing, grades_of(spark, []), "severity").graded_by_density().fit()
+    model = train_severity(nothing, grades_of(spark, []), "severity", derived_levels=3)
     assert rows(model.score(nothing)) == []
     assert rows(model.score(documents(spark, [(1, "word")])))[0][-4:] == (0, 0, 0, False)
-
-
-def test_every_sample_document_gets_a_severity(spark, small_dir):
-    severities = toxicity_severity(spark, small_dir).toPandas().expected_severity
-    assert len(severities) == read_corpus_table(spark, small_dir, "documents").count()
-    assert severities.between(0, 3).all()

@@ -5,11 +5,15 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitlens.operators.joins import keep_matching
 
+LOGISTIC_TOLERANCE = 1e-4
+
 _REMEMBERED_STEPS = 8
 
 
@@ -44,6 +48,13 @@ class SparseRows:
         offsets = width * np.arange(height + 1)
         return cls(np.tile(np.arange(width), height), matrix.ravel(), offsets, width)
 
+    def among(self, columns: np.ndarray) -> "SparseRows":
+        """The matrix of just these columns, in their order."""
+        places = pc.index_in(self.columns, pa.array(columns)).fill_null(-1).to_numpy()
+        kept = np.flatnonzero(places >= 0)
+        offsets = np.searchsorted(kept, self.offsets)
+        return SparseRows(places[kept].astype(np.intp), self.values[kept], offsets, len(columns))
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The weighted sum of each row."""
         filled = np.diff(self.offsets) > 0
@@ -68,16 +79,24 @@ def minimize(
     start: np.ndarray,
     max_steps: int = 200,
     tolerance: float = 1e-5,
+    lowest: np.ndarray | float = -np.inf,
 ) -> np.ndarray:
-    """The minimum of a convex function that returns its value and gradient, found by L-BFGS."""
+    """The minimum of a convex function that returns its value and gradient, found by L-BFGS.
+
+    No coordinate goes under its ``lowest`` value. One that presses against it stays out of a step.
+    """
     point, (loss, gradient) = start, objective(start)
     history = deque(maxlen=_REMEMBERED_STEPS)
     for _ in range(max_steps):
-        step = -_divided_by_curvature(gradient, history)
-        while (trial := objective(point + step))[0] > loss + 1e-4 * (gradient @ step):
-            step /= 2
-        gain, change = loss - trial[0], trial[1] - gradient
-        point, (loss, gradient) = point + step, trial
+        is_free = (point > lowest) | (gradient < 0)
+        direction = -_divided_by_curvature(gradient * is_free, history) * is_free
+        while True:
+            step = (moved := np.maximum(point + direction, lowest)) - point
+            if (trial := objective(moved))[0] <= loss + 1e-4 * min(gradient @ step, 0):
+                break
+            direction /= 2
+        gain, change = loss - trial[0], (trial[1] - gradient) * is_free
+        point, (loss, gradient) = moved, trial
         if gain <= tolerance * max(loss, 1):
             break
         if step @ change > 0:
@@ -122,7 +141,7 @@ class Logistic:
             return loss + ridge / 2 * (weights @ weights), gradient
 
         first = np.append(start.weights, start.bias) if start else np.zeros(rows.width + 1)
-        best = minimize(objective, first, tolerance=1e-4)
+        best = minimize(objective, first, tolerance=LOGISTIC_TOLERANCE)
         return cls(best[:-1], best[-1])
 
     def logits(self, rows: SparseRows) -> np.ndarray:

@@ -1,50 +1,67 @@
-"""Severity of toxic language, by cumulative-link ordinal regression (McCullagh, 1980).
+"""Severity of toxic language, by ordinal regression on hashed words.
 
-The chance that a text is above grade ``k`` is ``sigmoid(weights . features - thresholds[k])``. All
-grades share the weights, and the thresholds are ordered. The features are word counts, damped by
-the length of the text, for the words that go with the labels more than chance explains.
+Every word and its stems are hashed into ``WIDTH`` columns, and a lasso penalty decides which of
+them get a weight. Weights are never negative, so that polite words cannot cancel an insult.
+
+The examples' features stay on the executors. Spark finds the columns whose gradient overcomes the
+penalty, only those are fitted in one process, and this repeats until no other column would help.
+The result is the optimum over all columns (Perkins, Lacker and Theiler, JMLR 2003).
 """
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from functools import partial
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlens.llm.arrays import distinct, owners_of, pack, unpack
+from visitlens.llm.arrays import owners_of, pack, unpack
 from visitlens.llm.corpus import annotate, read_corpus_table, slices
-from visitlens.llm.fitting import SparseRows, minimize, sample_labels, sigmoid
-from visitlens.llm.words import NOT_ALPHANUMERIC, split_words
-from visitlens.sources.workspace import Store, scratch_tables
+from visitlens.llm.fitting import SparseRows, sample_labels
+from visitlens.llm.ordinal import Ordinal
+from visitlens.llm.words import NOT_ALPHANUMERIC, hashes_of, split_words
+from visitlens.sources.workspace import materialized, scratch_space
+
+WIDTH = 1 << 24
+
+# A word also counts under its first so many characters, which its inflections share.
+STEM_LENGTHS = (4, 6)
+
+# A word counts half as much in a text of this length as it would by itself.
+PIVOT_WORDS = 200
 
 _ENTRY = np.dtype([("column", "<i4"), ("value", "<f4")])
-_PIVOT_WORDS = 200  # a word counts half as much in a text of this length as by itself
+_NEW_COLUMNS_PER_PASS = 500
+_GRADIENT_UNITS = 1e8  # gradients are summed as integers, so that their order does not matter
+
 
+def hashed_features(texts: pa.Array, only: np.ndarray | None = None) -> SparseRows:
+    """Each text's counts of hashed words and stems, damped by its length.
 
-def _features(texts: pa.Array, vocabulary: pa.Array) -> SparseRows:
-    words, width = split_words(texts, NOT_ALPHANUMERIC), max(len(vocabulary), 1)
-    columns = pc.index_in(words.spellings, vocabulary).fill_null(-1).to_numpy()
-    known = np.flatnonzero(columns >= 0)
-    cells, counts = np.unique(words.texts_of(known) * width + columns[known], return_counts=True)
-    rows, columns = np.divmod(cells, width)
-    values = counts / (1 + words.counts[rows] / _PIVOT_WORDS)
-    offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
-    return SparseRows(columns, values, offsets, len(vocabulary))
+    Columns other than ``only``, if that is given, are left empty.
+    """
+    words = split_words(texts, NOT_ALPHANUMERIC)
+    encoded = pc.dictionary_encode(words.spellings.cast(pa.string()))
+    vocabulary, indices = encoded.dictionary, encoded.indices.to_numpy()
+    lengths, owners, cells = pc.utf8_length(vocabulary).to_numpy(), owners_of(words.offsets), []
+    for stem in (0, *STEM_LENGTHS):
+        spellings = pc.utf8_slice_codeunits(vocabulary, 0, stem) if stem else vocabulary
+        columns = ((hashes_of(spellings) + stem) % WIDTH).astype(np.int64)
+        is_used = ((lengths >= stem) & (only is None or np.isin(columns, only)))[indices]
+        cells.append(owners[is_used] * WIDTH + columns[indices[is_used]])
+    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+    rows, columns = np.divmod(cells, WIDTH)
+    values = counts / (1 + words.counts[rows] / PIVOT_WORDS)
+    return SparseRows(columns, values, np.searchsorted(rows, np.arange(len(texts) + 1)), WIDTH)
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """A weight per word of the vocabulary, and a threshold between each two ascending grades."""
+    """An ordinal regression on :func:`hashed_features`."""
 
-    vocabulary: pa.Array
-    weights: np.ndarray
-    thresholds: np.ndarray
-    grades: np.ndarray
+    regression: Ordinal
 
     def score(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Add each document's ``expected_severity`` and its median ``grade``.
@@ -54,15 +71,14 @@ class SeverityModel:
         repeats. Null and empty texts have no words. The added columns replace any of the same
         name, and an empty table gives an empty result.
         """
+        regression, grades = self.regression, self.regression.grades
 
         def scores(texts: pa.Array) -> dict:
-            latent = _features(texts, self.vocabulary).times(self.weights)
-            above = sigmoid(latent[:, None] - self.thresholds)
-            chances = -np.diff(above, prepend=1, append=0)
-            toxic_chance = chances @ (self.grades > 0)
+            chances = regression.chances(hashed_features(texts, regression.columns))
+            toxic_chance = chances @ (grades > 0)
             return {
-                "expected_severity": chances @ self.grades,
-                "grade": self.grades[np.count_nonzero(above >= 0.5, axis=1)],
+                "expected_severity": chances @ grades,
+                "grade": grades[np.argmax(chances.cumsum(axis=1) > 0.5, axis=1)],
                 "toxic_chance": toxic_chance,
                 "toxic": toxic_chance >= threshold,
             }
@@ -71,140 +87,134 @@ class SeverityModel:
         return annotate(docs, scores, schema, "text")
 
 
-@dataclass(frozen=True)
-class Examples:
-    """Graded documents as features. Words found mostly above grade 0 are marked ``abusive``."""
+def _packed(rows: SparseRows) -> dict:
+    entries = np.empty(len(rows.columns), _ENTRY)
+    entries["column"], entries["value"] = rows.columns, rows.values
+    return {"features": pack(entries, rows.offsets)}
 
-    vocabulary: pa.Array
-    abusive: np.ndarray
-    rows: SparseRows
-    grades: np.ndarray
 
-    def graded_by_density(self, levels: int = 3) -> "Examples":
-        """Turn yes-or-no labels into grades, for want of any that people gave.
+def _unpacked(features: pa.Array) -> SparseRows:
+    entries, offsets = unpack(features, _ENTRY)
+    return SparseRows(entries["column"], entries["value"], offsets, WIDTH)
 
-        Clean documents keep grade 0. Toxic ones are split into ``levels`` equal bands by how dense
-        their abusive words are.
-        """
-        density, toxic = self.rows.times(self.abusive.astype(float)), self.grades > 0
-        cuts = np.quantile(density[toxic], np.arange(1, levels) / levels) if toxic.any() else []
-        return replace(self, grades=np.where(toxic, 1 + np.searchsorted(cuts, density), 0))
-
-    def fit(self, ridge: float = 0.02) -> SeverityModel:
-        """The most likely model under a ridge penalty. Without examples, all is of grade 0."""
-        grades, ranks, sizes = np.unique(self.grades, return_inverse=True, return_counts=True)
-        width = self.rows.width
-        if len(grades) < 2:
-            only = grades if len(grades) else np.zeros(1, int)
-            return SeverityModel(self.vocabulary, np.zeros(width), np.zeros(0), only)
-
-        def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-            weights, cuts = point[:width], np.concatenate([[-np.inf], point[width:], [np.inf]])
-            if np.any(np.diff(cuts) <= 0):
-                return np.inf, point
-            latent, gaps = self.rows.times(weights), np.diff(cuts)[ranks]
-            under, over = cuts[ranks] - latent, latent - cuts[ranks + 1]
-            # A grade's chance factors into sigmoid(-under) * sigmoid(-over) * (1 - exp(-gap)).
-            spread = -np.expm1(-gaps)
-            loss = np.sum(np.logaddexp(0, under) + np.logaddexp(0, over) - np.log(spread))
-            by_gap = 1 - 1 / spread
-            by_cut = np.bincount(ranks, sigmoid(under) - by_gap, len(cuts))
-            by_cut += np.bincount(ranks + 1, by_gap - sigmoid(over), len(cuts))
-            by_weight = self.rows.transposed_times(sigmoid(over) - sigmoid(under)) + ridge * weights
-            return loss + ridge / 2 * (weights @ weights), np.append(by_weight, by_cut[1:-1])
-
-        below = np.cumsum(sizes)[:-1]
-        start = np.append(np.zeros(width), np.log(below / (len(ranks) - below)))
-        best = minimize(objective, start, max_steps=1000, tolerance=1e-8)
-        return SeverityModel(self.vocabulary, best[:width], best[width:], grades)
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts of the documents, and the toxic ones, that have each word. Null is all."""
-    for batch in batches:
-        for part in slices(batch["text"]):
-            words = split_words(batch["text"][part], NOT_ALPHANUMERIC)
-            toxic = batch["label"][part].to_numpy() > 0
-            encoded = pc.dictionary_encode(words.spellings)
-            cells = distinct(owners_of(words.offsets) << 32 | encoded.indices.to_numpy())
-            owners, which, size = cells >> 32, cells & 0xFFFFFFFF, len(encoded.dictionary)
-            yield pa.record_batch(
-                {
-                    "word": pa.concat_arrays([encoded.dictionary, pa.nulls(1, pa.binary())]),
-                    "docs": np.append(np.bincount(which), len(toxic)),
-                    "toxic": np.append(np.bincount(which[toxic[owners]], None, size), toxic.sum()),
-                }
-            )
-
-
-def _telling_words(labelled: DataFrame, max_words: int, store: Store) -> pa.Table:
-    """The words whose G statistic is beyond what the best of so many words reaches by chance."""
-    docs, toxic = F.col("docs"), F.col("toxic")
-    counts = store(
-        labelled.mapInArrow(_count_words, "word binary, docs long, toxic long")
-        .groupBy("word")
-        .agg(F.sum(docs).alias("docs"), F.sum(toxic).alias("toxic"))
-        .where(docs > 1)
-    )
-    totals = counts.agg(F.count("*"), F.max(docs), F.max(toxic)).fillna(0)
-    tested, all_docs, all_toxic = totals.first()
-
-    def likelihood(hits: Column, tries: Column) -> Column:
-        terms = (F.when(n > 0, n * F.log(n / tries)).otherwise(0.0) for n in (hits, tries - hits))
-        return sum(terms)
-
-    apart = likelihood(toxic, docs) + likelihood(all_toxic - toxic, all_docs - docs)
-    statistic = 2 * (apart - likelihood(F.lit(all_toxic), F.lit(all_docs)))
-    return (
-        counts.where(F.col("word").isNotNull() & (statistic > 2 * math.log(tested + 1)))
-        .orderBy(statistic.desc(), "word")
-        .limit(max_words)
-        .select("word", (2 * toxic > docs).alias("abusive"))
-        .toArrow()
+
+def _examples(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """``(example, label, features)`` for each distinct text that has one of the known labels."""
+    labelled = (
+        docs.select("doc_id", "text")
+        .join(F.broadcast(known), "doc_id")
+        .groupBy(F.xxhash64("text").alias("example"))
+        .agg(F.max("text").alias("text"), F.max("label").alias("label"))
     )
+    featured = annotate(labelled, lambda t: _packed(hashed_features(t)), "features binary", "text")
+    return featured.drop("text")
 
 
-def _packed_features(texts: pa.Array, vocabulary: pa.Array) -> dict:
-    rows = _features(texts, vocabulary)
-    entries = np.empty(len(rows.columns), _ENTRY)
-    entries["column"], entries["value"] = rows.columns, rows.values
-    return {"features": pack(entries, rows.offsets)}
+@dataclass(frozen=True)
+class _Trainer:
+    """Fits stored ``examples``, of which those count that are among the ascending ``ids``."""
+
+    examples: DataFrame
+    ids: np.ndarray
+    lasso: float
+    ridge: float
+
+    def fit(self, grades: np.ndarray, likely: np.ndarray) -> Ordinal:
+        """The best model over all columns for the examples' grades. It tries ``likely`` first."""
+        model, tried = Ordinal.of_shares(grades), likely
+        if len(model.grades) < 2:
+            return model
+        while True:
+            if len(likely):
+                rows = self.rows(np.append(model.columns, likely))
+                model = model.refitted(rows, grades, likely, self.lasso, self.ridge)
+            likely = self._promising_columns(model, grades)
+            if np.isin(likely, tried).all():
+                return model
+            tried = np.append(model.columns, likely)
+
+    def rows(self, columns: np.ndarray) -> SparseRows:
+        """The examples' features in just these columns."""
+
+        def narrowed(features: pa.Array) -> dict:
+            return _packed(_unpacked(features).among(columns))
+
+        wanted = self.examples.sparkSession.createDataFrame(pa.table({"example": self.ids}))
+        chosen = self.examples.join(F.broadcast(wanted), "example")
+        table = annotate(chosen, narrowed, "features binary", "features").toArrow()
+        rows = _unpacked(table.sort_by("example")["features"].combine_chunks())
+        return SparseRows(columns[rows.columns], rows.values, rows.offsets, WIDTH)
+
+    def _promising_columns(self, model: Ordinal, grades: np.ndarray) -> np.ndarray:
+        """The best of the unused columns in which a weight would gain more than its penalty."""
+        ids = self.ids
+
+        def slopes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in (batch[run] for batch in batches for run in slices(batch["features"])):
+                part = part.filter(np.isin(part["example"], ids))
+                rows = _unpacked(part["features"])
+                residuals = model.residuals(rows, grades[np.searchsorted(ids, part["example"])])
+                gains = residuals[owners_of(rows.offsets)] * rows.values
+                gain, noise = np.rint(_GRADIENT_UNITS * np.stack([gains, gains**2])).astype(int)
+                entries = pa.table({"column": rows.columns, "gain": gain, "noise": noise})
+                sums = entries.group_by("column").aggregate([("gain", "sum"), ("noise", "sum")])
+                yield from sums.to_batches()
+
+        net_gain = F.sum("gain_sum") - 1.01 * self.lasso * _GRADIENT_UNITS
+        best = (
+            self.examples.mapInArrow(slopes, "column int, gain_sum long, noise_sum long")
+            .groupBy("column")
+            .agg((net_gain / F.sqrt(1 + F.sum("noise_sum"))).alias("promise"))
+            .where(F.col("promise") > 0)
+            .orderBy(F.desc("promise"), "column")
+            .limit(_NEW_COLUMNS_PER_PASS + 2 * len(model.columns))
+        )
+        return np.setdiff1d(best.toArrow()["column"], model.columns)
 
 
-def gather_examples(
+def graded_by_density(toxic: np.ndarray, density: np.ndarray, levels: int) -> np.ndarray:
+    """Grade 0 for clean examples, and 1 to ``levels`` for equal bands of the others by density.
+
+    Examples of equal density share a grade: the lowest that any of them would get.
+    """
+    cuts = np.quantile(density[toxic], np.arange(1, levels) / levels) if toxic.any() else []
+    return np.where(toxic, 1 + np.searchsorted(cuts, density), 0)
+
+
+def train_severity(
     docs: DataFrame,
     labels: DataFrame,
     grade: str = "toxic",
     *,
+    derived_levels: int = 0,
     max_labelled: int = 50_000,
-    max_words: int = 4096,
-) -> Examples:
-    """Features of at most ``max_labelled`` documents that have a ``grade`` from 0 up in ``labels``.
+    lasso: float = 0.2,
+    ridge: float = 0.02,
+) -> SeverityModel:
+    """Train on at most ``max_labelled`` documents that have a ``grade`` from 0 up in ``labels``.
+
+    If the labels only say yes or no, ``derived_levels`` grades the toxic documents by how dense the
+    words are that a first fit finds abusive; see :func:`graded_by_density`.
 
-    Spark counts their words and keeps at most ``max_words``; only those features leave it. Null
-    ids and grades are ignored, and a null text has no words. Repeated rows and copies of a text
-    are one example, so that one widely copied page cannot make its words look abusive.
+    Null ids and grades are ignored, and a null text has no words. Repeated rows and copies of a
+    text are one example, with their highest grade, so that a widely copied page weighs no more than
+    any other. Without examples, everything is of grade 0.
     """
-    known = F.broadcast(sample_labels(docs, labels, grade, max_labelled))
-    with scratch_tables(docs.sparkSession) as store:
-        labelled = store(
-            docs.select("doc_id", "text")
-            .join(known, "doc_id")
-            .groupBy(F.xxhash64("text").alias("example"))
-            .agg(F.max("text").alias("text"), F.max("label").alias("label"))
-        )
-        telling = _telling_words(labelled, max_words, store)
-        vocabulary = telling["word"].combine_chunks().cast(pa.binary())
-        features = partial(_packed_features, vocabulary=vocabulary)
-        featured = annotate(labelled, features, "features binary", "text").drop("text")
-        sample = featured.orderBy("example").limit(max_labelled).toArrow()
-    entries, offsets = unpack(sample["features"].combine_chunks(), _ENTRY)
-    rows = SparseRows(entries["column"], entries["value"], offsets, len(vocabulary))
-    return Examples(vocabulary, telling["abusive"].to_numpy(), rows, sample["label"].to_numpy())
+    with scratch_space(docs.sparkSession):
+        examples = materialized(_examples(docs, sample_labels(docs, labels, grade, max_labelled)))
+        sample = examples.drop("features").orderBy("example").limit(max_labelled).toArrow()
+        trainer = _Trainer(examples, sample["example"].to_numpy(), lasso, ridge)
+        grades = sample["label"].to_numpy()
+        model = trainer.fit(grades, np.zeros(0, int))
+        if derived_levels:
+            density = model.latent(trainer.rows(model.columns))
+            grades = graded_by_density(grades > 0, density, derived_levels)
+            model = trainer.fit(grades, model.columns)
+    return SeverityModel(model)
 
 
 def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its expected severity from 0 (clean) to 3, and whether it is toxic."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    examples = gather_examples(docs, read_corpus_table(spark, data_dir, "labels"))
-    return examples.graded_by_density().fit().score(docs).drop("text")
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return train_severity(docs, labels, derived_levels=3).score(docs).drop("text")

@@ -13,6 +13,12 @@ WHITESPACE = b"\t\n\v\f\r "
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
 
+def hashes_of(spellings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of the bytes of each spelling."""
+    spelled = spellings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(spelled))
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts in order. Text ``i`` has ``offsets[i]`` to ``offsets[i + 1]``."""
@@ -32,9 +38,7 @@ class Words:
     def vocabulary(self) -> tuple[np.ndarray, np.ndarray]:
         """A 64-bit hash of each distinct spelling, and each word's index among them."""
         encoded = pc.dictionary_encode(self.spellings)
-        spellings = encoded.dictionary.to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-        return hashes, encoded.indices.to_numpy()
+        return hashes_of(encoded.dictionary), encoded.indices.to_numpy()
 
     def texts_of(self, positions: np.ndarray) -> np.ndarray:
         """The text that holds the word at each position."""
