@@ -3,15 +3,18 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 
-from visitlens.llm.arrays import GOLDEN_GAMMA, distinct, mix, offsets_of, ranges
+from visitlens.llm.arrays import GOLDEN_GAMMA, bytes_of, distinct, mix, offsets_of, ranges
 from visitlens.llm.words import WHITESPACE, split_words
 
+_BITS_PER_SHINGLE = 8
+_FOLDS = (4, 1)  # bitmaps are compared at a quarter of their width first, which settles most pairs
+
 
 @dataclass(frozen=True)
 class ShingleSets:
@@ -60,6 +63,19 @@ class ShingleSets:
             tokens[filled, coordinate] = minima << 8 | coordinate
         return tokens.view(np.int64)
 
+    def outlines(self, coordinates: int) -> list[bytes]:
+        """Each set in about a fifth of its size: a byte of each minimum hash, and then a bitmap.
+
+        Every shingle flips one bit, so two bitmaps differ in no more bits than their sets differ in
+        shingles (Sandes, Teodoro and Melo, 2020). Widths are powers of two, and can be folded.
+        """
+        signatures, found = (self.signatures(coordinates) >> 8).astype(np.uint8), []
+        for signature, (start, end) in zip(signatures, pairwise(self.offsets.tolist())):
+            width = max(256, 1 << (_BITS_PER_SHINGLE * (end - start)).bit_length())
+            flips = np.bincount((self.values[start:end] % width).astype(int), minlength=width)
+            found.append(signature.tobytes() + np.packbits(flips & 1).tobytes())
+        return found
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -110,39 +126,81 @@ class _InvertedLists:
         starts, ends = self._starts[probe], self._ends[probe]
         long, short = np.split(np.argsort(starts - ends), [min_matches - 1])
         merged = self._posted[ranges(starts[short], ends[short])]
-        collisions = np.bincount(merged, minlength=len(eligible))
-        found = np.flatnonzero(collisions * eligible)
+        collisions = np.bincount(merged, minlength=len(self._signatures))
+        found = eligible[collisions[eligible] > 0]
         on_long = self._signatures[found][:, long] == self._signatures[probe, long]
         return found[collisions[found] + on_long.sum(axis=1) >= min_matches]
 
 
-def spanning_links(
-    sets: ShingleSets,
-    signatures: np.ndarray,
-    labels: np.ndarray,
-    sides: np.ndarray,
-    min_matches: int,
-    min_percent: int,
-) -> Iterator[tuple[int, int]]:
-    """Pairs of labels, just enough of them to connect the labels of all linked sets.
+class Meeting:
+    """The outlines of some sets, in ascending order of their ``sizes``.
 
-    Sets whose labels are already connected are not compared, so a group of copies costs about one
-    comparison each. If ``sides`` has both values, only sets on different sides are compared.
+    Sets with the same label are known to be connected, and are not compared. If ``sides`` has both
+    values, only sets on different sides are.
     """
-    lists, labels, sizes = _InvertedLists(signatures), labels.copy(), sets.sizes
-    shingles = np.unique(sets.values, return_inverse=True)[1]
-    last_holder = np.full(len(shingles), -1)
-    one_sided = sides.min() == sides.max()
-
-    for probe in range(len(labels) - 1):
-        eligible = (labels != labels[probe]) & (one_sided | (sides != sides[probe]))
-        eligible[:probe] = False
-        if not eligible.any() or not len(others := lists.colliding(probe, eligible, min_matches)):
-            continue
-        last_holder[shingles[sets.offsets[probe] : sets.offsets[probe + 1]]] = probe
-        theirs = shingles[ranges(sets.offsets[others], sets.offsets[others + 1])]
-        shared = np.add.reduceat(last_holder[theirs] == probe, offsets_of(sizes[others])[:-1])
-        linked = others[100 * shared >= min_percent * (sizes[probe] + sizes[others] - shared)]
-        for label in set(labels[linked].tolist()):
-            labels[labels == label] = labels[probe]
-            yield int(labels[probe]), label
+
+    def __init__(
+        self,
+        outlines: pa.Array,
+        sizes: np.ndarray,
+        labels: np.ndarray,
+        sides: np.ndarray,
+        rule: Similarity,
+    ):
+        data, offsets = bytes_of(outlines)
+        coordinates = np.arange(rule.coordinates)
+        self._lists = _InvertedLists(data[offsets[:-1, None] + coordinates] + (coordinates << 8))
+        self._bitmaps = [data[start + rule.coordinates : end] for start, end in pairwise(offsets)]
+        self._sizes, self._labels, self._sides = sizes, labels, sides
+        self._min_matches, self._min_percent = rule.min_matches, rule.min_percent
+
+    def clusters(self) -> np.ndarray:
+        """A number for each set, which it shares with all that its outline may be linked with."""
+        clusters = np.arange(len(self._sizes))
+        for probe, others in self._matches(clusters):
+            clusters[np.isin(clusters, clusters[others])] = clusters[probe]
+        return clusters
+
+    def spanning_links(self, sets: ShingleSets) -> Iterator[tuple[int, int]]:
+        """Pairs of labels, just enough of them to connect the labels of all linked sets.
+
+        Labels are merged on the way, so a group of copies costs about one comparison each.
+        """
+        labels, sizes = self._labels.copy(), self._sizes
+        for probe, others in self._matches(labels):
+            own = sets.values[sets.offsets[probe] : sets.offsets[probe + 1]]
+            theirs = sets.values[ranges(sets.offsets[others], sets.offsets[others + 1])]
+            is_shared = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
+            shared = np.add.reduceat(is_shared, offsets_of(sizes[others])[:-1])
+            union = sizes[probe] + sizes[others] - shared
+            for label in set(labels[others[100 * shared >= self._min_percent * union]].tolist()):
+                labels[labels == label] = labels[probe]
+                yield int(labels[probe]), label
+
+    def _matches(self, groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each set with the later ones that collide enough and that no bound rules out.
+
+        Sets in the same one of ``groups`` are skipped, and the caller may merge those on the way.
+        """
+        sizes, labels, sides, percent = self._sizes, self._labels, self._sides, self._min_percent
+        too_large = np.searchsorted(percent * sizes, 100 * sizes, side="right")
+        one_sided = sides.min() == sides.max()
+        for width, alike in groupby(range(len(sizes) - 1), lambda own: len(self._bitmaps[own])):
+            probes = list(alike)
+            first = probes[0]
+            scales = [self._folded(first, too_large[probes[-1]], width // fold) for fold in _FOLDS]
+            for probe in probes:
+                eligible = (labels != labels[probe]) & (one_sided | (sides != sides[probe]))
+                eligible &= groups != groups[probe]
+                near = probe + np.flatnonzero(eligible[probe : too_large[probe]])
+                for bitmaps in scales:
+                    apart = np.bitwise_count(bitmaps[near - first] ^ bitmaps[probe - first])
+                    leeway = (100 - percent) * (sizes[probe] + sizes[near])
+                    near = near[(100 + percent) * apart.sum(axis=1, dtype=int) <= leeway]
+                if len(near) and len(near := self._lists.colliding(probe, near, self._min_matches)):
+                    yield probe, near
+
+    def _folded(self, start: int, end: int, width: int) -> np.ndarray:
+        """Some of the bitmaps as rows of 64-bit words, each folded down to ``width`` bytes."""
+        layers = (bitmap.reshape(-1, width) for bitmap in self._bitmaps[start:end])
+        return np.stack([np.bitwise_xor.reduce(own) for own in layers]).view(np.uint64)

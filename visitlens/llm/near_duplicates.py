@@ -5,10 +5,12 @@ signature. Nodes that collide on enough coordinates must share one of their shor
 *prefix*, so only those lists bring nodes together. They do so in *meetings*: tasks of bounded size
 that count collisions and confirm links on the full sets. No list is expanded into its pairs.
 
-1. Every node meets its *hub*, the most central node on its prefix lists. That connects nearly all
+1. Every node meets its *hubs*, the most central nodes on its prefix lists. That connects nearly all
    of a group of copies, in work proportional to its size.
-2. Wherever a prefix list still holds unconnected nodes that a bound cannot tell apart, they meet
-   block by block. That finds every link that the first pass missed and that would change a group.
+2. Some lists still hold unconnected nodes. Two linked sets must also share one of their rarest
+   shingles, and that exact bound clears most of these, or splits them into small parties.
+3. The others meet block by block, as mere outlines of their sets. Only a node whose outline matches
+   another's brings its full set. That finds every link that would still change a group.
 """
 
 from collections.abc import Iterator
@@ -19,19 +21,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlens.llm.arrays import owners_of, pack, unpack
+from visitlens.llm.arrays import mix, owners_of, pack, unpack
 from visitlens.llm.corpus import annotate, read_corpus_table, row_hash, slices
-from visitlens.llm.minhash import ShingleSets, Similarity, spanning_links
+from visitlens.llm.minhash import Meeting, ShingleSets, Similarity
 from visitlens.operators.graphs import connected_components
-from visitlens.operators.joins import attach, join_counted
-from visitlens.sources.workspace import Store, materialized, scratch_tables
-
-# A meeting holds one or two blocks, and a block about this many nodes and shingles at most.
-BLOCK_NODES = 512
+from visitlens.operators.joins import attach, join_counted, keep_matching
+from visitlens.sources.workspace import materialized, scratch_space
+
+# A meeting holds one or two blocks of about BLOCK_NODES. Where each block meets all others, blocks
+# grow instead of becoming more than GRID_SIDE, up to MAX_BLOCK_NODES. None exceeds BLOCK_SHINGLES.
+BLOCK_NODES = 64
+GRID_SIDE = 8
+MAX_BLOCK_NODES = 4096
 BLOCK_SHINGLES = 1_000_000
 
 MAX_BROADCAST_ROWS = 500_000
 
+_LISTS_PER_HUB = 4
+
 
 def _broadcast_if_few(lookup: DataFrame) -> DataFrame:
     """Mark a stored lookup of a few numbers per row for broadcast, if its row count allows.
@@ -68,14 +75,14 @@ def _nodes(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _prefix_postings(nodes: DataFrame, min_matches: int, store: Store) -> DataFrame:
+def _prefix_postings(nodes: DataFrame, min_matches: int) -> DataFrame:
     """The shared lists that each node is on, without its longest ``min_matches - 1``.
 
     All nodes order the lists alike, so the shortest list that a matching pair shares is left in
     both prefixes. Lists made long by boilerplate fall away, and so do nodes that share too few.
     """
     postings = nodes.select("node", F.explode("signature").alias("token"))
-    shared = store(postings.groupBy("token").count().where(F.col("count") > 1))
+    shared = materialized(postings.groupBy("token").count().where(F.col("count") > 1))
     prefix = F.slice("lists.token", 1, F.greatest(F.size("lists") - min_matches + 1, F.lit(0)))
     return (
         join_counted(postings, shared, "token", "count")
@@ -89,7 +96,10 @@ def _prefix_postings(nodes: DataFrame, min_matches: int, store: Store) -> DataFr
 
 
 def _candidates(nodes: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """The nodes that share a prefix list, with the ``tokens`` of those lists and their ``hub``."""
+    """The nodes that share a prefix list, with the ``tokens`` and ``pivots`` of those lists.
+
+    A list's pivot is its most central node, and a node's ``centre`` the most central of its pivots.
+    """
     lists = (
         prefixes.groupBy("token")
         .agg(F.count("*").alias("members"), F.max(F.struct("centrality", "node")).alias("pivot"))
@@ -98,35 +108,40 @@ def _candidates(nodes: DataFrame, prefixes: DataFrame) -> DataFrame:
     return (
         attach(prefixes, lists, "token", "inner")
         .groupBy("node")
-        .agg(F.collect_list("token").alias("tokens"), F.max("pivot")["node"].alias("hub"))
+        .agg(
+            F.collect_list("token").alias("tokens"),
+            F.collect_list("pivot.node").alias("pivots"),
+            F.max("pivot").alias("centre"),
+        )
         .join(nodes.select("node", "first.row_hash", "digest", "n_shingles"), "node")
     )
 
 
 def _full_sets(texts: DataFrame, candidates: DataFrame, rule: Similarity) -> DataFrame:
-    """The candidates' shingles and signatures, from a second read of their texts."""
+    """The candidates' shingles and outlines, from a second read of their texts."""
 
     def shingle(batch: pa.Array) -> dict:
         sets = ShingleSets.of(batch, rule.shingle_words)
         return {
+            "size": sets.sizes,
+            "outline": sets.outlines(rule.coordinates),
             "shingles": pack(sets.values, sets.offsets),
-            "signature": [row.tobytes() for row in sets.signatures(rule.coordinates)],
             "found": sets.digests(),
         }
 
     wanted = _broadcast_if_few(candidates.select("row_hash", "node", "digest"))
-    schema = "shingles binary, signature binary, found binary"
+    schema = "size long, outline binary, shingles binary, found binary"
     return (
         annotate(texts.join(wanted, "row_hash"), shingle, schema, "text")
         .where(F.col("found") == F.col("digest"))
-        .select("node", "shingles", "signature")
+        .select("node", "size", "outline", "shingles")
         .dropDuplicates(["node"])
     )
 
 
-def _blocks_needed(among: Column) -> Column:
+def _blocks_needed(among: Column, block_nodes: int) -> Column:
     """The aggregate number of blocks for the nodes that meet a condition."""
-    load = F.greatest(F.lit(1 / BLOCK_NODES), F.col("n_shingles") / BLOCK_SHINGLES)
+    load = F.greatest(F.lit(1 / block_nodes), F.col("n_shingles") / BLOCK_SHINGLES)
     return F.ceil(F.sum(F.when(among, load.cast("decimal(18,9)")))).cast("int")
 
 
@@ -134,79 +149,108 @@ def _block(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("node"), blocks).cast("int")
 
 
-def _in_hub_meetings(candidates: DataFrame) -> DataFrame:
-    """Add each candidate's first ``meeting``: a block of the nodes that have the same hub."""
-    sizes = candidates.groupBy("hub").agg(_blocks_needed(F.lit(True)).alias("blocks"))
-    meeting = F.struct("hub", _block(F.col("blocks")).alias("block"))
-    return attach(candidates, sizes, "hub").withColumn("meeting", meeting).drop("blocks")
+def _hub_visits(candidates: DataFrame) -> DataFrame:
+    """Each candidate's ``meeting`` with each of its hubs: a block of the nodes that visit it.
+
+    Its centre may belong to a larger group nearby, so the pivots of several lists are hubs too.
+    """
+
+    def is_frequent(pivot: Column) -> Column:
+        return F.size("pivots") - F.size(F.array_remove("pivots", pivot)) >= _LISTS_PER_HUB
+
+    hubs = F.array_union(F.array("centre.node"), F.filter(F.array_distinct("pivots"), is_frequent))
+    visits = candidates.select("node", "n_shingles", F.explode(hubs).alias("hub"))
+    sizes = visits.groupBy("hub").agg(_blocks_needed(F.lit(True), BLOCK_NODES).alias("blocks"))
+    meeting = F.struct("hub", _block(F.col("blocks")).alias("block")).alias("meeting")
+    return attach(visits, sizes, "hub").select("node", meeting)
 
 
-def _hub_seats(candidates: DataFrame) -> DataFrame:
+def _hub_seats(visits: DataFrame) -> DataFrame:
     """The seats of the first pass, where a hub attends each of its meetings."""
-    attending = F.explode(F.array("node", "hub")).alias("node")
-    seats = candidates.select("meeting", attending).distinct()
+    attending = F.explode(F.array("node", "meeting.hub")).alias("node")
+    seats = visits.select("meeting", attending).distinct()
     return seats.withColumns({"label": F.col("node"), "side": F.lit(False)})
 
 
-def _unsettled_postings(candidates: DataFrame, components: DataFrame) -> DataFrame:
-    """The postings on lists whose nodes are not all connected and have not all met.
+def _unsettled(candidates: DataFrame, visits: DataFrame, components: DataFrame) -> DataFrame:
+    """The nodes on lists whose members are not all connected, and have not all met at their centre.
 
-    Each node is given a ``party``. A component of a block or more is a party by itself, numbered
-    below zero, within which nothing is left to compare. Other nodes go by their hub's component,
-    so that all strays around one group of copies are one party.
+    A node's ``label`` is its component, which ``is_large`` if it fills the largest block.
     """
-    is_large = F.col("size") >= BLOCK_NODES
-    party = F.when(is_large, -1 - F.col("component")).otherwise(F.coalesce("hub_component", "hub"))
-    of_hubs = components.select("node", "component").toDF("hub", "hub_component")
-    placed = attach(candidates, of_hubs, "hub").join(components, "node", "left")
-    postings = placed.select(
-        "node",
-        "n_shingles",
-        "meeting",
-        F.coalesce("component", "node").alias("label"),
-        party.alias("party"),
-        F.explode("tokens").alias("token"),
+    placed = materialized(
+        candidates.join(visits, "node")
+        .where(F.col("meeting.hub") == F.col("centre.node"))
+        .join(components, "node", "left")
+        .withColumn("label", F.coalesce("component", "node"))
+        .withColumn("is_large", F.zeroifnull("size") >= MAX_BLOCK_NODES)
     )
+    postings = placed.select("node", "label", "meeting", F.explode("tokens").alias("token"))
     mixed = (F.min("label") != F.max("label")) & (F.min("meeting") != F.max("meeting"))
-    unsettled = postings.groupBy("token").agg(mixed.alias("mixed")).where("mixed")
-    return attach(postings, unsettled, "token", "left_semi").drop("meeting")
+    lists = postings.groupBy("token").agg(mixed.alias("mixed")).where("mixed")
+    found = keep_matching(placed, attach(postings, lists, "token", "left_semi"), "node")
+    return found.select("node", "n_shingles", "label", "is_large", "centre")
 
 
-def _private_counts(sets: DataFrame) -> DataFrame:
-    """Per node that has any, the number of ``private`` shingles that no other of these sets has."""
+def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in (batch[run] for batch in batches for run in slices(batch["shingles"])):
+        shingles, offsets = unpack(part["shingles"], np.int64)
+        holders = part.select(["node", "label"]).take(owners_of(offsets))
+        yield holders.append_column("shingle", pa.array(shingles))
 
-    def one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[run] for batch in batches for run in slices(batch["shingles"])):
-            shingles, offsets = unpack(part["shingles"], np.int64)
-            nodes = part["node"].take(owners_of(offsets))
-            yield pa.record_batch({"node": nodes, "shingle": shingles})
 
+def _rare_postings(unsettled: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Each node under those of its shingles that can be the rarest one it shares with a partner.
+
+    Shingles that no other component has are left out, and the rest are put in order of frequency.
+    A pair shares no more than is ``left`` of either set from their first common shingle on. So
+    pages that have only a template in common are on no list, however many they are.
+    """
+    held = sets.select("node", "shingles").join(unsettled.select("node", "label"), "node")
+    held = held.mapInArrow(_one_by_one, "node long, label long, shingle long")
+    shared = materialized(
+        held.groupBy("shingle")
+        .agg(F.count("*").alias("holders"), (F.min("label") != F.max("label")).alias("mixed"))
+        .where("mixed")
+    )
+    least_shared = F.ceil(min_percent * F.col("n_shingles") / 100)
+    spare = F.greatest(F.size("order") - least_shared + 1, F.lit(0)).cast("int")
     return (
-        sets.select("node", "shingles")
-        .mapInArrow(one_by_one, "node long, shingle long")
-        .groupBy("shingle")
-        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
-        .where(F.col("holders") == 1)
+        join_counted(held, shared, "shingle", "holders")
         .groupBy("node")
-        .agg(F.count("*").alias("private"))
+        .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("order"))
+        .join(unsettled, "node")
+        .withColumn("common", F.size("order"))
+        .select(*unsettled.columns, "common", F.posexplode(F.slice("order.shingle", 1, spare)))
+        .withColumns({"token": F.col("col"), "left": F.col("common") - F.col("pos")})
+        .select(*unsettled.columns, "token", "left")
     )
 
 
-def _in_reach(postings: DataFrame, sets: DataFrame, min_percent: int, store: Store) -> DataFrame:
-    """Without the postings of nodes that provably fall short of every other node on that list.
+def _in_parties(postings: DataFrame, min_percent: int) -> DataFrame:
+    """The postings that can still give a link, each with the ``party`` that it meets others in.
 
-    Private shingles are in a pair's union but never in its intersection. This clears pages that
-    share a template and nothing else, however many they are, without comparing any two.
+    A list that fits a block is a party, named after its first node. On a longer one, each large
+    component is a party, numbered below zero, within which nothing is left to compare. Its other
+    nodes go by their best centre, so that all strays around one template are one party.
     """
-    size, private = F.col("n_shingles"), F.zeroifnull("private")
-    counts = _private_counts(sets.join(postings, "node", "left_semi"))
-    measured = store(postings.join(counts, "node", "left"))
-    best_partners = measured.groupBy("token").agg(
-        F.min(private).alias("least_private"), F.min(size).alias("least_size")
+    lists = postings.groupBy("token").agg(
+        (F.count("*") <= BLOCK_NODES).alias("is_short"),
+        (F.min("label") != F.max("label")).alias("mixed"),
+        F.min("n_shingles").alias("least_size"),
+        F.min("node").alias("first"),
+        F.max("centre")["node"].alias("host"),
+    )
+    least_total = F.col("n_shingles") + F.col("least_size")
+    party = (
+        F.when(F.col("is_short"), F.col("first"))
+        .when(F.col("is_large"), -1 - F.col("label"))
+        .otherwise(F.col("host"))
+    )
+    return (
+        attach(postings, lists.where("mixed"), "token", "inner")
+        .where((100 + min_percent) * F.col("left") >= min_percent * least_total)
+        .select("token", party.alias("party"), "node", "label", "n_shingles")
     )
-    least_union = F.greatest(size + F.col("least_private"), F.col("least_size") + private)
-    can_link = 100 * (size - private) >= min_percent * least_union
-    return attach(measured, best_partners, "token").where(can_link).select(postings.columns)
 
 
 def _encounters(postings: DataFrame) -> DataFrame:
@@ -223,10 +267,15 @@ def _encounters(postings: DataFrame) -> DataFrame:
 
 
 def _block_seats(encounters: DataFrame) -> DataFrame:
-    """The seats of the second pass, where each block of a party meets each block of the other."""
+    """The seats of the last pass, where each block of a party meets each block of the other."""
+
+    def blocks_of(among: Column) -> Column:
+        few = F.least(_blocks_needed(among, BLOCK_NODES), F.lit(GRID_SIDE))
+        return F.greatest(few, _blocks_needed(among, MAX_BLOCK_NODES))
+
     is_low, is_high = (F.col("party") == F.col(end) for end in ("parties.low", "parties.high"))
     sizes = encounters.groupBy("parties").agg(
-        _blocks_needed(is_low).alias("low_blocks"), _blocks_needed(is_high).alias("high_blocks")
+        blocks_of(is_low).alias("low_blocks"), blocks_of(is_high).alias("high_blocks")
     )
     low_blocks, high_blocks, facing = F.col("low_blocks"), F.col("high_blocks"), F.col("facing")
     own = _block(F.when(is_low, low_blocks).otherwise(high_blocks))
@@ -240,32 +289,58 @@ def _block_seats(encounters: DataFrame) -> DataFrame:
     )
 
 
+def _convened(present: pa.Table, rule: Similarity) -> tuple[pa.Table, Meeting]:
+    present = present.sort_by("size")
+    columns = (present[name].to_numpy() for name in ("size", "label", "side"))
+    return present, Meeting(present["outline"].combine_chunks(), *columns, rule)
+
+
+def _screened(seats: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
+    """Hold meetings on outlines, and seat each cluster of possible links in a meeting of its own.
+
+    That is named after its members, so a cluster that turns up several times meets only once.
+    """
+
+    def screen(present: pa.Table) -> pa.Table:
+        present, meeting = _convened(present, rule)
+        clusters, names = meeting.clusters(), np.zeros(len(present), np.uint64)
+        np.add.at(names, clusters, mix(~present["node"].to_numpy().view(np.uint64)))
+        named = pa.array(names.view(np.int64)[clusters])
+        seated = present.select(["node", "label"]).add_column(0, "meeting", named)
+        return seated.filter(np.bincount(clusters)[clusters] > 1)
+
+    meetings = seats.join(sets.drop("shingles"), "node").groupBy("meeting")
+    suspects = meetings.applyInArrow(screen, "meeting long, node long, label long")
+    return suspects.distinct().withColumn("side", F.lit(False))
+
+
 def _links(seats: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
-    """Hold the meetings ``(meeting, node, label, side)``, and return links between labels."""
-    limits = rule.min_matches, rule.min_percent
+    """Hold the meetings ``(meeting, node, label, side)`` on full sets, and return linked labels."""
 
-    def meet(present: pa.Table) -> pa.Table:
+    def confirm(present: pa.Table) -> pa.Table:
+        present, meeting = _convened(present, rule)
         shingles = ShingleSets(*unpack(present["shingles"].combine_chunks(), np.uint64))
-        tokens, _ = unpack(present["signature"].combine_chunks(), np.int64)
-        labels, sides = present["label"].to_numpy(), present["side"].to_numpy()
-        links = spanning_links(shingles, tokens.reshape(len(present), -1), labels, sides, *limits)
-        sources, targets = np.array(list(links), np.int64).reshape(-1, 2).T
-        return pa.table({"source": sources, "target": targets})
+        links = np.array(list(meeting.spanning_links(shingles)), np.int64).reshape(-1, 2)
+        return pa.table({"source": links[:, 0], "target": links[:, 1]})
 
     meetings = seats.join(sets, "node").groupBy("meeting")
-    return meetings.applyInArrow(meet, "source long, target long")
+    return meetings.applyInArrow(confirm, "source long, target long")
 
 
-def _components(texts: DataFrame, nodes: DataFrame, rule: Similarity, store: Store) -> DataFrame:
+def _components(texts: DataFrame, nodes: DataFrame, rule: Similarity) -> DataFrame:
     """``(node, component)`` for every node that is linked to another."""
-    prefixes = store(_prefix_postings(nodes, rule.min_matches, store))
-    candidates = store(_in_hub_meetings(store(_candidates(nodes, prefixes))))
-    sets = store(_full_sets(texts, candidates, rule))
-
-    early = store(connected_components(_links(_hub_seats(candidates), sets, rule)))
-    unsettled = store(_unsettled_postings(candidates, early))
-    encounters = store(_encounters(store(_in_reach(unsettled, sets, rule.min_percent, store))))
-    late_links = _links(_block_seats(encounters), sets, rule)
+    with scratch_space(texts.sparkSession) as keep:
+        prefixes = materialized(_prefix_postings(nodes, rule.min_matches))
+        candidates = keep(_candidates(nodes, prefixes))
+    sets = materialized(_full_sets(texts, candidates, rule))
+    visits = materialized(_hub_visits(candidates))
+    early = materialized(connected_components(_links(_hub_seats(visits), sets, rule)))
+
+    unsettled = materialized(_unsettled(candidates, visits, early))
+    postings = materialized(_rare_postings(unsettled, sets, rule.min_percent))
+    encounters = materialized(_encounters(materialized(_in_parties(postings, rule.min_percent))))
+    suspects = materialized(_screened(_block_seats(encounters), sets, rule))
+    late_links = _links(suspects, sets, rule)
     return connected_components(late_links.union(early.select("node", "component"))).drop("size")
 
 
@@ -276,15 +351,14 @@ def _with_leaders(docs: DataFrame, rule: Similarity) -> DataFrame:
     """
     texts = docs.select("doc_id", row_hash(docs).alias("row_hash"), "text")
     sketches = materialized(_sketches(texts, rule))
-    with scratch_tables(docs.sparkSession) as store:
-        nodes = store(_nodes(sketches))
-        grouped = store(
-            nodes.join(_components(texts, nodes, rule, store), "node", "left")
-            .where(F.col("component").isNotNull() | (F.col("copies") > 1))
-            .select("digest", "copies", "first", F.coalesce("component", "node").alias("component"))
-        )
-        leaders = grouped.groupBy("component").agg(F.min("first").alias("leader"))
-        by_digest = materialized(attach(grouped, leaders, "component").drop("first", "component"))
+    nodes = materialized(_nodes(sketches))
+    grouped = materialized(
+        nodes.join(_components(texts, nodes, rule), "node", "left")
+        .where(F.col("component").isNotNull() | (F.col("copies") > 1))
+        .select("digest", "copies", "first", F.coalesce("component", "node").alias("component"))
+    )
+    leaders = grouped.groupBy("component").agg(F.min("first").alias("leader"))
+    by_digest = materialized(attach(grouped, leaders, "component").drop("first", "component"))
     return join_counted(sketches, by_digest, "digest", "copies", "left")
 
 
@@ -299,12 +373,10 @@ def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> D
     it only if no row has one. Other columns are ignored, and an empty table gives no rows.
     """
     component = F.coalesce("leader.doc_id", "doc_id")
-    return _with_leaders(docs.select("doc_id", "text"), rule).select(
-        "doc_id",
-        "n_shingles",
-        component.alias("component_id"),
-        component.eqNullSafe(F.col("doc_id")).alias("kept"),
-    )
+    verdict = component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
+    with scratch_space(docs.sparkSession) as keep:
+        judged = _with_leaders(docs.select("doc_id", "text"), rule)
+        return keep(judged.select("doc_id", "n_shingles", *verdict))
 
 
 def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
@@ -314,13 +386,14 @@ def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
     exactly one stays. Null and blank texts are in no group, so they all stay.
     """
     leads = F.struct("doc_id", "row_hash") == F.struct("leader.doc_id", "leader.row_hash")
-    affected = materialized(
-        _with_leaders(docs, rule)
-        .where(F.col("leader").isNotNull())
-        .groupBy("doc_id", "row_hash", leads.alias("leads"))
-        .count()
-        .where(~F.col("leads") | (F.col("count") > 1))
-    )
+    with scratch_space(docs.sparkSession) as keep:
+        affected = keep(
+            _with_leaders(docs, rule)
+            .where(F.col("leader").isNotNull())
+            .groupBy("doc_id", "row_hash", leads.alias("leads"))
+            .count()
+            .where(~F.col("leads") | (F.col("count") > 1))
+        )
     name = f"fate_{uuid4().hex}"
     fate = F.col(name)
     marked = docs.join(
