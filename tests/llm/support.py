@@ -85,6 +85,11 @@ def in_any_order(found: DataFrame | Iterable[tuple]) -> Counter:
     return Counter(rows(found) if isinstance(found, DataFrame) else found)
 
 
+def shared_files(spark: SparkSession) -> set[Path]:
+    """The data files that lie in the session's shared folder."""
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).rglob("part-*"))
+
+
 def assert_native(result: DataFrame) -> None:
     """Check that a plan runs no Python on the executors."""
     plan = result._jdf.queryExecution().executedPlan().toString()

@@ -8,8 +8,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import documents, odd_rows, with_clashing_columns, words_of
-from tests.support import assert_rows, complete_rows, rows
+from tests.llm.support import documents, odd_rows, shared_files, with_clashing_columns, words_of
+from tests.support import assert_rows, complete_rows, executed_plan, rows
+from visitlens.llm import decontamination
+from visitlens.llm.arrays import offsets_of
+from visitlens.llm.corpus import read_corpus_table
 from visitlens.llm.decontamination import (
     benchmark_contamination,
     decontaminate,
@@ -18,6 +21,7 @@ from visitlens.llm.decontamination import (
 from visitlens.llm.fm_index import FMIndex
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+SMALL_BLOCKS = {"shard_bytes": 200, "benchmark_bytes": 40}
 
 
 def items(spark, given_items):
@@ -47,9 +51,11 @@ def by_sliding(docs: list[tuple], benchmark: list[tuple], window: int):
     st.integers(1, 20),
 )
 def test_index_finds_every_occurrence(symbols, phrases, sample_every):
-    padded = np.array([[0] * (4 - len(phrase)) + phrase for phrase in phrases])
-    found = FMIndex(np.array(symbols, int), 5, sample_every).find(padded)
-    assert sorted(zip(*found)) == [
+    index = FMIndex(np.array(symbols, int), 5, sample_every)
+    offsets = offsets_of([len(phrase) for phrase in phrases])
+    bounds = index.search(np.concatenate(phrases), offsets[:-1], offsets[1:])
+    found = [(n, at) for n, own in enumerate(bounds.T) for at in index.locate(np.arange(*own))]
+    assert sorted(found) == [
         (number, start)
         for number, phrase in enumerate(phrases)
         for start in range(len(symbols))
@@ -68,7 +74,7 @@ def test_sample_documents_match_sliding_windows(spark, sample_dir):
     assert_rows(benchmark_contamination(spark, sample_dir).drop("spans"), expected)
 
 
-@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 200, "benchmark_bytes": 90}])
+@pytest.mark.parametrize("sizes", [{}, SMALL_BLOCKS, SMALL_BLOCKS | {"broadcast_bytes": 100}])
 def test_odd_rows_match_sliding_windows_in_any_shards_and_blocks(spark, rng, sizes):
     def babble(words: int) -> str:
         gaps = rng.choices([" ", ", ", "\n"], k=words)
@@ -86,6 +92,39 @@ def test_odd_rows_match_sliding_windows_in_any_shards_and_blocks(spark, rng, siz
     )
 
 
+def test_five_blocks_take_one_scan_and_one_index_and_store_nothing(spark, sample_dir, monkeypatch):
+    indexes = spark.sparkContext.accumulator(0)
+
+    class CountedIndex(FMIndex):
+        def __init__(self, *arguments):
+            indexes.add(1)
+            super().__init__(*arguments)
+
+    monkeypatch.setattr(decontamination, "FMIndex", CountedIndex)
+    benchmark = complete_rows(sample_dir, "benchmark", "item_id", "text")
+    fifth = sum(len(text) for _, text in benchmark) // 5
+    tables = (read_corpus_table(spark, sample_dir, name) for name in ("documents", "benchmark"))
+    before = shared_files(spark)
+    result = find_benchmark_passages(*tables, benchmark_bytes=fifth)
+    result = result.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated")
+    docs = complete_rows(sample_dir, "documents", "doc_id", "text")
+    assert_rows(result, by_sliding(docs, benchmark, 13))
+    assert indexes.value == 1 and shared_files(spark) <= before
+    plan = executed_plan(result)
+    assert plan.count("FileScan") == plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
+@pytest.mark.parametrize("window", [1, 2, 5, 13])
+def test_every_window_of_items_of_any_length_is_found(spark, window):
+    texts = [[f"i{length}w{word}" for word in range(length)] for length in range(1, 30)]
+    benchmark = list(enumerate(map(" ".join, texts)))
+    parts = [(words, at) for words in texts for at in range(len(words))]
+    docs = [(n, " ".join(words[at : at + window])) for n, (words, at) in enumerate(parts)]
+    found = find_benchmark_passages(documents(spark, docs), items(spark, benchmark), window=window)
+    columns = "doc_id", "n_words", "n_hit", "item_ids", "contaminated"
+    assert_rows(found.select(*columns), by_sliding(docs, benchmark, window))
+
+
 def test_overlapping_hits_are_cut_as_one_span_and_five_percent_is_too_much(spark):
     benchmark = items(spark, [(1, "one two"), (2, "two três")])
     docs = [

@@ -1,102 +1,149 @@
 """Finding and removing benchmark passages, with an FM-index over each shard of the corpus.
 
-A task indexes its documents a shard at a time and searches the index for every phrase of the
-benchmark, so no text is shuffled. Words are compared by their bytes, never by a hash.
+The benchmark is cut into blocks, which are measured and broadcast. A task indexes its documents a
+shard at a time and searches that one index for the phrases of every block, so no text is shuffled.
+Words are compared by their bytes, never by a hash.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlens.llm.arrays import distinct, offsets_of, ranges
-from visitlens.llm.corpus import annotate, read_corpus_table, with_text
+from visitlens.llm.arrays import distinct, offsets_of, owners_of, ranges
+from visitlens.llm.corpus import annotate, columns_of, read_corpus_table, with_text
 from visitlens.llm.fm_index import SEPARATOR, FMIndex
 from visitlens.llm.words import NOT_ALPHANUMERIC, Words, split_words
-from visitlens.sources.workspace import checkpointed
+from visitlens.operators.joins import salted_join
+from visitlens.sources.workspace import materialized, scratch_space
 
 _SPANS = "array<struct<start:int, end:int, first_word:int, end_word:int>>"
-_FINDINGS = f"n_words long, n_hit long, item_ids array<string>, spans {_SPANS}"
+_HITS = f"item_ids array<string>, spans {_SPANS}"
+_BLOCK = "item_ids array<string>, counts array<long>, vocabulary array<binary>, words binary"
+
+
+def _as_block(items: pa.Table) -> pa.Table:
+    """Some benchmark items as one row, in which their ``words`` are numbers in a vocabulary."""
+    words = split_words(items["text"].combine_chunks(), NOT_ALPHANUMERIC)
+    encoded = pc.dictionary_encode(words.spellings)
+    block = {
+        "item_ids": items["item_id"].to_pylist(),
+        "counts": words.counts,
+        "vocabulary": pa.scalar(encoded.dictionary.to_pylist(), pa.list_(pa.binary())),
+        "words": encoded.indices.to_numpy().tobytes(),
+    }
+    return pa.Table.from_pylist([block])
 
 
 @dataclass(frozen=True)
-class _Phrases:
-    """The distinct windows of some benchmark items, and the items that each one comes from."""
-
-    vocabulary: pa.Array
-    windows: np.ndarray
-    item_offsets: np.ndarray
-    items: np.ndarray
-    item_ids: list[str]
-
-    @classmethod
-    def of(cls, benchmark: pa.Table, window: int) -> "_Phrases":
-        words = split_words(benchmark["text"].combine_chunks(), NOT_ALPHANUMERIC)
-        encoded = pc.dictionary_encode(words.spellings)
-        symbols = encoded.indices.to_numpy() + 1
-
-        starts, ends = words.offsets[:-1], words.offsets[1:]
-        first_ends = starts + np.clip(words.counts, 1, window)
-        items = np.repeat(np.arange(len(starts), dtype=np.int32), ends + 1 - first_ends)
-        at = ranges(first_ends, ends + 1)[:, None] + np.arange(-window, 0)
-        padded = np.where(at >= starts[items, None], symbols[np.maximum(at, 0)], SEPARATOR)
+class _Block:
+    """Benchmark items in the symbols of one index. Item ``i`` has ``counts[i]`` of them."""
 
-        windows, which, uses = np.unique(padded, axis=0, return_inverse=True, return_counts=True)
-        by_window = items[np.argsort(which.ravel())]
-        item_ids = benchmark["item_id"].to_pylist()
-        return cls(encoded.dictionary, windows, offsets_of(uses), by_window, item_ids)
+    symbols: np.ndarray
+    counts: np.ndarray
 
-    def occurrences(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Index a shard, and return the window and first word of every occurrence in it.
+    def found_windows(self, index: FMIndex, window: int) -> np.ndarray:
+        """The item, length and range of sorted suffixes of each window that occurs, as four rows.
 
-        A word that the benchmark lacks can be in no occurrence, so it is indexed as a separator.
-        That keeps the wavelet tree shallow.
+        The items are cut into seeds of half a window, and every window holds a whole seed. Few of
+        those occur, and only the windows around them are searched.
         """
-        known = pc.index_in(words.spellings, self.vocabulary).fill_null(-1).to_numpy() + 1
-        text_ends = words.offsets[1:]
-        index = FMIndex(np.insert(known, text_ends, SEPARATOR), len(self.vocabulary) + 1)
-        windows, positions = index.find(self.windows)
-        inserted = np.searchsorted(text_ends + np.arange(len(text_ends)), positions)
-        return windows, positions - inserted
-
-    def sources(self, texts: np.ndarray, windows: np.ndarray) -> Iterator[tuple[int, str]]:
-        """The distinct pairs of a text and the id of an item with a window that occurs in it."""
-        texts, windows = np.divmod(distinct(texts * len(self.windows) + windows), len(self.windows))
-        starts, ends = self.item_offsets[windows], self.item_offsets[windows + 1]
-        pairs = np.repeat(texts, ends - starts) * len(self.item_ids)
-        for pair in distinct(pairs + self.items[ranges(starts, ends)]).tolist():
-            text, item = divmod(pair, len(self.item_ids))
-            yield text, self.item_ids[item]
-
-
-def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Half-open ranges in order, with those that overlap made into one."""
+        offsets, lengths = offsets_of(self.counts), np.clip(self.counts, 1, window)
+        strides = (lengths + 1) // 2
+        seeds = self.counts // strides
+        items = owners_of(offsets_of(seeds))
+        starts = offsets[items] + strides[items] * ranges(0 * seeds, seeds)
+        low, high = index.search(self.symbols, starts, starts + strides[items])
+
+        items, starts = items[low < high], starts[low < high]
+        first = np.maximum(starts - strides[items] + 1, offsets[items])
+        end = np.clip(offsets[items + 1] - lengths[items] + 1, first, starts + 1)
+        items, starts = np.repeat(items, end - first), ranges(first, end)
+        low, high = index.search(self.symbols, starts, starts + lengths[items])
+        return np.stack([items, lengths[items], low, high])[:, low < high]
+
+
+class _Shard:
+    """An FM-index over the words of some texts.
+
+    A word that no block has can be in no occurrence, so it is indexed as a separator. That keeps
+    the wavelet tree shallow.
+    """
+
+    def __init__(self, words: Words, blocks: pa.Table):
+        encoded = pc.dictionary_encode(words.spellings)
+        theirs = pc.index_in(pc.list_flatten(blocks["vocabulary"]), encoded.dictionary)
+        shared = distinct(theirs.drop_null().to_numpy())
+        symbol_of = np.full(len(encoded.dictionary) + 1, SEPARATOR, np.int32)
+        symbol_of[shared] = np.arange(len(shared)) + 1
+        text = np.insert(symbol_of[encoded.indices.to_numpy()], words.offsets[1:], SEPARATOR)
+
+        self._index, self._blocks = FMIndex(text, len(shared) + 1), blocks
+        self._text_ends = words.offsets[1:] + np.arange(len(words.counts))
+        sizes = pc.list_value_length(blocks["vocabulary"]).to_numpy()
+        self._translations = np.split(symbol_of[theirs.fill_null(-1).to_numpy()], np.cumsum(sizes))
+
+    def findings(self, window: int) -> Iterator[tuple[np.ndarray, list[tuple[int, str]]]]:
+        """Per block, the first and end words of its hits, and the distinct texts and item ids."""
+        for number, translation in zip(range(len(self._blocks)), self._translations):
+            item_ids, counts, _, words = (column[number] for column in self._blocks.columns)
+            symbols = translation[np.frombuffer(words.as_buffer(), np.int32)]
+            found = _Block(symbols, counts.values.to_numpy()).found_windows(self._index, window)
+
+            # Equal windows are one phrase, which is located once for all the items that have it.
+            (lengths, low, high), phrases = np.unique(found[1:], axis=1, return_inverse=True)
+            positions = self._index.locate(ranges(low, high))
+            texts = np.searchsorted(self._text_ends, positions)
+            occurring = owners_of(offsets_of(high - low))
+            hits = _merged(positions - texts, positions - texts + lengths[occurring])
+            sources = _joined(occurring, texts, phrases, found[0])
+            yield hits, [(text, item_ids[item].as_py()) for text, item in sources]
+
+
+def _joined(
+    keys: np.ndarray, values: np.ndarray, other_keys: np.ndarray, others: np.ndarray
+) -> Iterator[tuple[int, int]]:
+    """The distinct pairs of a value and another value that have the same key."""
+
+    def distinct_pairs(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.divmod(distinct(high << 32 | low), 1 << 32)
+
+    keys, values = distinct_pairs(keys, values)
+    other_keys, others = distinct_pairs(other_keys, others)
+    starts, ends = np.searchsorted(other_keys, [keys, keys + 1])
+    pairs = distinct_pairs(np.repeat(values, ends - starts), others[ranges(starts, ends)])
+    return zip(*(column.tolist() for column in pairs))
+
+
+def _merged(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Half-open ranges in order, with those that overlap made into one, as two rows."""
     starts, ends = np.sort(starts), np.sort(ends)
     gaps = np.flatnonzero(starts[1:] >= ends[:-1])
-    return np.append(starts[:1], starts[gaps + 1]), np.append(ends[gaps], ends[-1:])
+    return np.stack([np.append(starts[:1], starts[gaps + 1]), np.append(ends[gaps], ends[-1:])])
 
 
-def _search_shard(phrases: _Phrases, texts: pa.Array, item_ids: pa.Array, spans: pa.Array) -> dict:
-    """Add what ``phrases`` find in a shard to the item ids and spans found before."""
+def _search_shard(
+    blocks: Broadcast, window: int, texts: pa.Array, item_ids: pa.Array, spans: pa.Array
+) -> dict:
+    """Add what the ``blocks`` find in a shard to the item ids and spans found before."""
     words = split_words(texts, NOT_ALPHANUMERIC)
-    windows, firsts = phrases.occurrences(words)
-    lengths = np.count_nonzero(phrases.windows[windows], axis=1)
-
     items = [set(earlier or ()) for earlier in item_ids.to_pylist()]
-    for text, item_id in phrases.sources(words.texts_of(firsts), windows):
-        items[text].add(item_id)
-
     earlier, base = spans.flatten(), words.offsets[pc.list_parent_indices(spans).to_numpy()]
-    firsts, ends = _merged(
-        np.append(firsts, base + earlier.field("first_word").to_numpy()),
-        np.append(firsts + lengths, base + earlier.field("end_word").to_numpy()),
-    )
+    hits = [base + np.stack([earlier.field("first_word"), earlier.field("end_word")])]
+    for found, sources in _Shard(words, blocks.value).findings(window):
+        hits.append(found)
+        for text, item_id in sources:
+            items[text].add(item_id)
+
+    firsts, ends = _merged(*np.hstack(hits))
     owners = words.texts_of(firsts)
     in_words = np.stack([firsts, ends]) - words.offsets[owners]
     merged = [[] for _ in range(len(texts))]
@@ -110,6 +157,34 @@ def _search_shard(phrases: _Phrases, texts: pa.Array, item_ids: pa.Array, spans:
     }
 
 
+def _search(
+    docs: DataFrame, blocks: DataFrame, earlier: Column, window: int, shard_bytes: int
+) -> tuple[DataFrame, Broadcast]:
+    """Broadcast some blocks, and add their findings in the documents to the ``earlier`` hits."""
+    shipped = docs.sparkSession.sparkContext.broadcast(blocks.toArrow())
+    search, schema = partial(_search_shard, shipped, window), f"n_words long, n_hit long, {_HITS}"
+    inputs = "text", earlier["item_ids"], earlier["spans"]
+    return annotate(docs, search, schema, *inputs, slice_bytes=shard_bytes), shipped
+
+
+def _hits_by_text(docs: DataFrame, loads: list[DataFrame], *options: int) -> DataFrame:
+    """The ``hits`` of some loads of blocks, by the ``digest`` of each text that has any."""
+    found = []
+    for blocks in loads:
+        marked, shipped = _search(docs.select("text"), blocks, _no_hits(), *options)
+        by_text = marked.where("n_hit > 0").groupBy(F.sha2("text", 256).alias("digest"))
+        firsts = (F.first(column).alias(column) for column in ("item_ids", "spans"))
+        found.append(materialized(by_text.agg(*firsts)))
+        shipped.destroy()
+    hits = (F.flatten(F.collect_list(column)).alias(column) for column in ("item_ids", "spans"))
+    by_digest = reduce(DataFrame.union, found).groupBy("digest")
+    return by_digest.agg(F.struct(*hits).alias("hits"))
+
+
+def _no_hits() -> Column:
+    return F.lit(None).cast(f"struct<{_HITS}>")
+
+
 def find_benchmark_passages(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -118,6 +193,7 @@ def find_benchmark_passages(
     min_percent: int = 5,
     shard_bytes: int = 4 << 20,
     benchmark_bytes: int = 4 << 20,
+    broadcast_bytes: int = 128 << 20,
 ) -> DataFrame:
     """Mark the passages of a benchmark ``(item_id, text)`` in each document.
 
@@ -129,8 +205,9 @@ def find_benchmark_passages(
     - ``spans``, the merged occurrences, in code points and in words, from 0 and half-open;
     - ``contaminated``, whether some words are hit, and at least ``min_percent`` of them.
 
-    The benchmark is measured first and sent to the tasks in blocks of about ``benchmark_bytes``,
-    each of which takes a pass over the corpus.
+    The benchmark is measured, and cut into blocks of about ``benchmark_bytes``. Up to
+    ``broadcast_bytes`` of it take one scan of the corpus. Each further such load takes another, of
+    which only the hits are stored.
 
     Every row is judged by its whole text, whatever its id and however often it repeats. Null and
     empty texts have no words, on either side. Items that share an id are listed once, and a null
@@ -142,15 +219,22 @@ def find_benchmark_passages(
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
     items = benchmark.select(item_id, "text").where(F.col("text").isNotNull()).distinct()
     [size] = items.agg(F.sum(F.octet_length("item_id") + F.octet_length("text"))).first()
-    blocks = max(1, math.ceil((size or 0) / benchmark_bytes))
-
-    so_far = F.lit(None).cast("array<string>"), F.lit(None).cast(_SPANS)
-    for block in range(blocks):
-        if block:
-            docs, so_far = checkpointed(docs), ("item_ids", "spans")
-        in_block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block
-        search = partial(_search_shard, _Phrases.of(items.where(in_block).toArrow(), window))
-        docs = annotate(docs, search, _FINDINGS, "text", *so_far, slice_bytes=shard_bytes)
+    passes = max(1, math.ceil((size or 0) / broadcast_bytes))
+    per_pass = max(1, math.ceil((size or 0) / passes / benchmark_bytes))
+    dealt = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), passes * per_pass))
+    *loads, last = (
+        dealt.where(F.col("block") % passes == n).groupBy("block").applyInArrow(_as_block, _BLOCK)
+        for n in range(passes)
+    )
+
+    name, earlier = f"hits_{uuid4().hex}", _no_hits()
+    if loads:
+        with scratch_space(docs.sparkSession) as keep:
+            hits = keep(_hits_by_text(docs, loads, window, shard_bytes))
+        whole = F.struct(*columns_of(docs)).alias("doc"), F.sha2("text", 256).alias("digest")
+        joined = salted_join(docs.select(*whole), hits, "digest", "left")
+        docs, earlier = joined.select("doc.*", F.col("hits").alias(name)), F.col(name)
+    docs = _search(docs, last, earlier, window, shard_bytes)[0].drop(name)
 
     hit = F.col("n_hit")
     enough = 100 * hit >= min_percent * F.col("n_words")

@@ -5,7 +5,7 @@ Every operation takes a whole array of queries, so that NumPy does the inner loo
 
 import numpy as np
 
-from visitlens.llm.arrays import offsets_of, ranges
+from visitlens.llm.arrays import offsets_of
 
 SEPARATOR = 0
 
@@ -100,24 +100,23 @@ class FMIndex:
         self._sampled = RankedBits(is_sampled)
         self._samples = order.compress(is_sampled)
 
-    def find(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every occurrence, as the phrase's number and the position of its first symbol.
+    def search(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The range of sorted suffixes that begin with each stretch of ``symbols``, as two rows.
 
-        ``phrases`` has a row for each. A shorter one is padded on the left with separators.
+        Each stretch is read backwards until its range is empty. One with a separator is not found.
         """
-        low, high = self._backward_search(phrases)
-        return np.repeat(np.arange(len(phrases)), high - low), self._locate(ranges(low, high))
-
-    def _backward_search(self, phrases: np.ndarray) -> np.ndarray:
-        """The range of sorted suffixes that begin with each phrase."""
-        bounds = np.tile([[0], [self._size]], len(phrases))
-        going = np.arange(len(phrases))
-        for column in phrases.T[::-1]:
-            going = going[(column[going] != SEPARATOR) & (bounds[0, going] < bounds[1, going])]
-            bounds[:, going] = self._tree.rank(column[going], bounds[:, going])
+        bounds = np.tile([[0], [self._size]], len(starts))
+        going, at = np.arange(len(starts)), ends - 1
+        while len(going):
+            is_known = symbols[at] != SEPARATOR
+            bounds[:, going[~is_known]] = 0
+            going, at = going[is_known], at[is_known]
+            low, high = bounds[:, going] = self._tree.rank(symbols[at], bounds[:, going])
+            goes_on = (low < high) & (at > starts[going])
+            going, at = going[goes_on], at[goes_on] - 1
         return bounds
 
-    def _locate(self, suffixes: np.ndarray) -> np.ndarray:
+    def locate(self, suffixes: np.ndarray) -> np.ndarray:
         """Where sorted suffixes start, by stepping back from each to a sampled one."""
         positions, going, steps = np.empty_like(suffixes), np.arange(len(suffixes)), 0
         while len(going):
