@@ -4,12 +4,13 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tests.llm.support import run_definition
 from tests.support import rows
-from visitlens.llm import top_k
 from visitlens.llm.corpus import read_corpus_table
-from visitlens.llm.top_k import finalists, nearest_embeddings, top_k_inner_products
+from visitlens.llm.sorted_lists import SortedLists
+from visitlens.llm.top_k import nearest_embeddings, top_k_inner_products
 
 
 def vectors_of(spark, given):
@@ -35,42 +36,55 @@ def test_ties_go_to_the_smaller_id_in_shards_of_any_size(spark, rng, k, shard_ro
         expected += [(query_id, r, n, -s) for r, (s, n) in enumerate(sorted(scored)[:k], start=1)]
     sides = vectors_of(spark, given[:40]), vectors_of(spark, given)
     options = {"exclude_self": exclude_self, "shard_rows": shard_rows, "block_rows": 25}
+    options["broadcast_bytes"] = 1000 if k == 5 else 10**6
     assert rows(top_k_inner_products(*sides, k, **options)) == sorted(expected)
 
 
-def test_search_stops_before_the_lists_end_and_resolves_only_the_winners(monkeypatch):
-    def counted(vectors):
-        for known, slack in readings(vectors):
-            shares_read.append(np.mean(known == vectors))
-            yield known, slack
+def test_planted_neighbours_of_either_sign_stop_every_shard_within_a_tenth_of_the_lists():
+    random = np.random.default_rng(0)
+    weights = random.choice([-1, 1], (6, 32)) * random.integers(20, 50, (6, 32))
+    holding, lacking = 1000 + random.integers(-50, 50, (2, 4000, 32))
+    holding[:18] = 1000 + 3 * np.repeat(weights, 3, axis=0) + random.integers(-5, 5, (18, 32))
+    nobody = np.full(6, -1)
+    floors = SortedLists(holding).scout(weights, nobody, 3).min(axis=1)
 
-    readings, shares_read = top_k._readings, []
-    monkeypatch.setattr(top_k, "_readings", counted)
-    vectors = np.random.default_rng(0).integers(-50, 50, (2000, 8)).astype(float)
-    vectors[[7, 1500]] = 400
-    found = finalists(np.ones((1, 8)), vectors, barred=np.array([-1]), k=2)
-    assert np.concatenate([winners for _, winners in found]).tolist() == [7, 1500]
-    assert shares_read == [pytest.approx(0.5, abs=0.02)]
+    for vectors, expected in [(holding, [(n // 3, n) for n in range(18)]), (lacking, [])]:
+        depths, *pairs = zip(*SortedLists(vectors).finalists(weights, nobody, 3, floors))
+        assert sorted(zip(*map(np.concatenate, pairs))) == expected and max(depths) < 0.1
+
+
+def test_search_among_random_vectors_stops_before_the_lists_end_and_resolves_only_winners():
+    weights, vectors = np.split(np.random.default_rng(0).normal(0, 1000, (3050, 64)).round(), [50])
+    found = SortedLists(vectors).finalists(weights, np.full(50, -1), 5, np.full(50, -np.inf))
+    depths, queries, winners = zip(*found)
+    best = np.argsort(-weights @ vectors.T, axis=1)[:, :5]
+    assert sorted(zip(np.concatenate(queries), np.concatenate(winners))) == [
+        (query, winner) for query, own in enumerate(best) for winner in sorted(own)
+    ]
+    assert np.average(np.array(depths) < 1, weights=[len(own) for own in queries]) > 0.8
 
 
 def test_unusable_vectors_take_no_part_and_short_ones_are_padded(spark, tmp_path):
     given = [(0, [1.0, -0.001]), (1, [0.5]), (1, [0.5]), (2, []), (3, [0.0, 1.0]), (None, [1.0])]
-    given += [(50, None), (100, [1.0, None]), (4, [math.nan]), (5, [-math.inf]), (6, [1e30])]
+    given += [(50, None), (100, [1.0, None]), (4, [math.nan]), (5, [-math.inf])]
+    given += [(6, [1.0, 0.0, 1e17]), (7, [-1.0, 0.0, -3e38]), (8, [-1e30])]
     embeddings = spark.createDataFrame(given, "vec_id long, embedding array<float>")
     embeddings.selectExpr("*", "1 vector", "2 id").write.parquet(f"{tmp_path}/embeddings.parquet")
-    found = rows(nearest_embeddings(spark, str(tmp_path)))
-    assert found == [(0, 1, 1, 256 * 128), (0, 2, 2, 0), (0, 3, 3, -256)]
+    found = [row[2:] for row in rows(nearest_embeddings(spark, str(tmp_path)))]
+    assert found == [(6, 65_536), (1, 256 * 128), (2, 0), (3, -256), (7, -65_536)]
 
 
-def test_scores_too_large_for_double_precision_are_exact(spark):
+def test_scores_too_large_for_double_precision_are_exact_and_beyond_a_long_an_error(spark):
     candidates = vectors_of(spark, [(n, [2**60 + n, -n % 7]) for n in range(50)] + [(50, [1, 1])])
-    found = top_k_inner_products(vectors_of(spark, [(0, [3, 1]), (1, [-9, 0])]), candidates, 2)
+    found = top_k_inner_products(vectors_of(spark, [(0, [3, 1]), (1, [-8, 0])]), candidates, 2)
     assert rows(found) == [
         (0, 1, 49, 3 * 2**60 + 147),
         (0, 2, 48, 3 * 2**60 + 145),
-        (1, 1, 50, -9),
+        (1, 1, 50, -8),
         (1, 2, 0, -(2**63)),
     ]
+    with pytest.raises(SparkRuntimeException, match="query 1 exceeds a long"):
+        top_k_inner_products(vectors_of(spark, [(1, [-9, 0])]), candidates, 2)
 
 
 def test_empty_side_gives_no_rows(spark):

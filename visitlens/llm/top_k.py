@@ -1,138 +1,117 @@
-"""Exact top-k inner-product search, by no-random-access aggregation (Fagin, Lotem and Naor, 2001).
+"""Exact top-k inner-product search, by no-random-access aggregation in every shard.
 
-Every shard of the candidates meets every block of the queries in one task. There, each dimension
-is a list sorted by magnitude, and the lists are read from the top. What has been read gives each
-candidate a partial score, and what comes next bounds all that is unread. A query stops once only
-``k`` candidates can still qualify, and just their scores are resolved. The shards' winners are
-then merged.
+The candidates are shuffled once, to settle repeated ids. The queries are measured and broadcast,
+and stream through each shard's :class:`~visitlens.llm.sorted_lists.SortedLists`. A first glance at
+all shards gives every query a *floor* that its k-th score is sure to reach (Cao and Wang, PODC
+2004), so that a shard without good candidates can stop as early as one with them. Only the
+finalists' scores are resolved, and the shards' winners are then merged.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from visitlens.llm.corpus import read_corpus_table
-from visitlens.sources.workspace import materialized
+from visitlens.llm.sorted_lists import SortedLists
+from visitlens.llm.vectors import as_matrix, is_finite, quantized
+from visitlens.sources.workspace import materialized, scratch_space
 
-_QUERIES_IN_STEP = 16
 _LONG = np.iinfo(np.int64)
 
 
-def _readings(vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Read on in all lists, half of the rest at a time, and yield what is known after each run.
-
-    That is the components read so far, and a bound on the magnitude of each unread one.
-    """
-    lists, dimensions = np.argsort(-np.abs(vectors), axis=0), np.arange(vectors.shape[1])
-    values = vectors[lists, dimensions]
-    known, unread, depth = np.zeros_like(vectors), np.ones(vectors.shape, bool), 0
-    while depth < len(vectors):
-        run = slice(depth, depth := (depth + len(vectors) + 1) // 2)
-        known[lists[run], dimensions], unread[lists[run], dimensions] = values[run], False
-        yield known, unread * np.abs(values[min(depth, len(vectors) - 1)])
-
-
-@dataclass(frozen=True)
-class _Contest:
-    """Some queries, and for each of them which of some candidates are still ``running``."""
-
-    queries: np.ndarray
-    candidates: np.ndarray
-    running: np.ndarray
-
-    def narrowed(
-        self, weights: np.ndarray, known: np.ndarray, slack: np.ndarray, k: int
-    ) -> "_Contest":
-        """Without the candidates whose upper bound is under the k-th best lower bound."""
-        weights = weights[self.queries]
-        partial = np.where(self.running, weights @ known[self.candidates].T, -np.inf)
-        doubt = np.abs(weights) @ slack[self.candidates].T
-        bar = np.partition(partial - doubt, -k, axis=1)[:, -k, None]
-        running = self.running & (partial + doubt >= bar)
-
-        # Of those known to score exactly the bar, only the first k can win the tie.
-        tied = (doubt == 0) & (partial == bar)
-        if tied.any():
-            running &= ~tied | (np.cumsum(tied, axis=1) <= k)
-        return _Contest(self.queries, self.candidates, running)
-
-    def among(self, chosen: np.ndarray) -> "_Contest":
-        """Only the chosen queries, and the candidates that still run for any of them."""
-        running = self.running[chosen]
-        needed = running.any(axis=0)
-        return _Contest(self.queries[chosen], self.candidates[needed], running[:, needed])
-
-
-def _fits_doubles(weights: np.ndarray, vectors: np.ndarray) -> bool:
-    """Whether every sum of products is exact in double precision."""
-    largest = (np.abs(side.astype(float)).max(axis=0) for side in (weights, vectors))
-    return np.dot(*largest) < 2.0**52
-
-
-def finalists(
-    weights: np.ndarray, vectors: np.ndarray, barred: np.ndarray, k: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers of queries and of vectors that include each query's top ``k``.
-
-    ``barred`` is the vector that each query may not have, or -1. Ties go to earlier vectors. A
-    query has more than ``k`` finalists only if the last place is tied or within rounding error.
-    """
-    rounding = 0.0 if _fits_doubles(weights, vectors) else (vectors.shape[1] + 4) * 2.0**-52
-    weights, vectors = weights.astype(float), vectors.astype(float)
-    everyone = np.arange(len(vectors))
-    steps = np.array_split(np.arange(len(weights)), math.ceil(len(weights) / _QUERIES_IN_STEP))
-    contests = (_Contest(step, everyone, everyone != barred[step, None]) for step in steps)
-    for known, slack in _readings(vectors):
-        undecided, in_doubt = [], slack.any()
-        slack += rounding * (slack + np.abs(known))
-        for contest in contests:
-            contest = contest.narrowed(weights, known, slack, min(k, len(vectors)))
-            goes_on = (contest.running.sum(axis=1) > k) & in_doubt
-            rows, columns = np.nonzero(contest.running & ~goes_on[:, None])
-            yield contest.queries[rows], contest.candidates[columns]
-            if goes_on.any():
-                undecided.append(contest.among(goes_on))
-        if not (contests := undecided):
-            return
-
-
-def _search_shard(rows: pa.Table, k: int, exclude_self: bool) -> pa.Table:
-    """The finalists of a block of queries in a shard of candidates, with their exact scores."""
-    rows = rows.sort_by("id")
-    lengths = pc.list_value_length(rows["vector"]).to_numpy()
-    matrix = np.zeros((len(rows), lengths.max()), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(rows["vector"])
-    ids, is_query = rows["id"].to_numpy(), rows["is_query"].to_numpy()
-    query_ids, vec_ids = ids[is_query], ids[~is_query]
-    weights, vectors = matrix[is_query], matrix[~is_query]
-
-    queries = winners = np.empty(0, int)
-    if len(weights) and len(vectors):
-        is_barred = np.isin(query_ids, vec_ids) & exclude_self
-        barred = np.where(is_barred, np.searchsorted(vec_ids, query_ids), -1)
-        queries, winners = map(np.concatenate, zip(*finalists(weights, vectors, barred, k)))
-        if not _fits_doubles(weights, vectors):
-            weights = weights.astype(object)  # Python's integers cannot overflow
-    products = weights[queries] * vectors[winners]
-    scores = products.sum(axis=1).clip(_LONG.min, _LONG.max).astype(np.int64)
-    return pa.table({"query_id": query_ids[queries], "vec_id": vec_ids[winners], "score": scores})
+def _shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """A task's rows in tables of about ``size``, each in order of id."""
+    held = []
+    for batch in batches:
+        for start in range(0, len(batch), size):
+            held.append(batch.slice(start, size))
+            if sum(map(len, held)) >= size:
+                yield pa.Table.from_batches(held).sort_by("id")
+                held = []
+    if held:
+        yield pa.Table.from_batches(held).sort_by("id")
+
+
+class _Shard:
+    """Some candidates in order of id, and their lists."""
+
+    def __init__(self, rows: pa.Table, width: int, k: int, exclude_self: bool):
+        self._ids, self._vectors = rows["id"].to_numpy(), as_matrix(rows["vector"], width)
+        self._lists, self._k, self._exclude_self = SortedLists(self._vectors), k, exclude_self
+
+    def lower_bounds(self, queries: pa.RecordBatch) -> pa.RecordBatch:
+        """The best lower bounds of each query's scores that the ends of the lists give."""
+        ids, weights, barred = self._unpacked(queries)
+        bounds = self._lists.scout(weights, barred, self._k)
+        return pa.record_batch({"id": np.repeat(ids, bounds.shape[1]), "floor": bounds.ravel()})
+
+    def winners(self, queries: pa.RecordBatch) -> pa.RecordBatch:
+        """The finalists' exact scores, and the sign of the ``excess`` of any that no long holds."""
+        ids, weights, barred = self._unpacked(queries)
+        floors = queries["floor"].fill_null(-np.inf).to_numpy()
+        _, *pairs = zip(*self._lists.finalists(weights, barred, self._k, floors))
+        asking, winning = map(np.concatenate, pairs)
+        is_huge = self._lists.rounding(weights.astype(float)).any()
+        whole = np.frompyfunc(int, 1, 1) if is_huge else np.int64
+        scores = (whole(weights[asking]) * whole(self._vectors[winning])).sum(axis=1)
+        held = scores.clip(_LONG.min, _LONG.max)
+        columns = ids[asking], self._ids[winning], held, np.sign(scores - held)
+        names = ["query_id", "vec_id", "score", "excess"]
+        return pa.record_batch([column.astype(np.int64) for column in columns], names=names)
+
+    def _unpacked(self, queries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        ids = queries["id"].to_numpy()
+        is_barred = np.isin(ids, self._ids) & self._exclude_self
+        barred = np.where(is_barred, np.searchsorted(self._ids, ids), -1)
+        return ids, as_matrix(queries["vector"], self._vectors.shape[1]), barred
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
+    is_whole = F.forall("vector", lambda x: x % 1 == 0)
+    checked = F.when(is_whole, F.col("vector")).otherwise(F.raise_error("need whole components"))
     return materialized(
         vectors.select(F.col("vec_id").cast("long").alias("id"), "vector")
-        .where(F.col("id").isNotNull() & F.forall("vector", F.isnotnull))
+        .where(F.col("id").isNotNull() & is_finite("vector"))
         .groupBy("id")
-        .agg(F.min("vector").alias("vector"))
+        .agg(F.min(checked).alias("vector"))
     )
 
 
+def _search(
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    shards_of: Callable[[Iterator[pa.RecordBatch]], Iterator[_Shard]],
+    block_rows: int,
+) -> DataFrame:
+    """The stored top ``k`` of queries that are known to be few enough for a broadcast."""
+
+    def best_answers(asking: DataFrame, ask: Callable, schema: str, order: WindowSpec) -> DataFrame:
+        shipped = candidates.sparkSession.sparkContext.broadcast(asking.toArrow())
+
+        def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            blocks = [block for block in shipped.value.to_batches(block_rows) if len(block)]
+            return (ask(shard, block) for shard in shards_of(batches) for block in blocks)
+
+        found = candidates.mapInArrow(answers, schema)
+        ranked = found.withColumn("rank", F.row_number().over(order))
+        best = materialized(ranked.where(F.col("rank") <= k))
+        shipped.destroy()
+        return best
+
+    by_bound = Window.partitionBy("id").orderBy(F.desc("floor"))
+    bounds = best_answers(queries, _Shard.lower_bounds, "id long, floor double", by_bound)
+    floored = queries.join(bounds.where(F.col("rank") == k), "id", "left")
+    by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), F.desc("excess"), "vec_id")
+    schema = "query_id long, vec_id long, score long, excess long"
+    return best_answers(floored, _Shard.winners, schema, by_score)
+
+
 def top_k_inner_products(
     queries: DataFrame,
     candidates: DataFrame,
@@ -141,60 +120,43 @@ def top_k_inner_products(
     exclude_self: bool = False,
     shard_rows: int = 8192,
     block_rows: int = 4096,
+    broadcast_bytes: int = 64 << 20,
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: each query's ``k`` highest inner products, or all.
 
-    Both inputs have ``vec_id`` and an integer ``vector``. Ties go to the smaller id. A task holds
-    about ``shard_rows`` candidates and ``block_rows`` queries, dealt by a hash of the id, so
-    neither side is collected or broadcast, and copies of a vector spread like any others.
+    Both inputs have ``vec_id`` and a ``vector`` of whole numbers, as integers or doubles. Ties go
+    to the smaller id. A task works on about ``shard_rows`` candidates and ``block_rows`` queries at
+    a time. Every ``broadcast_bytes`` of queries take a pass over the stored candidates.
 
-    Rows with a null id, a null vector or a null component take no part. Shorter vectors count as
-    padded with zeros, and a score stops at the limits of a long. Rows that share an id count once,
-    by the smallest vector. Other columns are ignored; an empty side gives an empty result.
+    Rows with a null id, a null vector, or a null or non-finite component take no part. Shorter
+    vectors count as padded with zeros. Scores are exact at any size, and it is an error if one that
+    is returned exceeds a long. Rows that share an id count once, by the smallest vector. Other
+    columns are ignored; an empty side gives an empty result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries, candidates = _usable(queries), _usable(candidates)
-    blocks = max(1, math.ceil(queries.count() / block_rows))
-    shards = max(1, math.ceil(candidates.count() / shard_rows))
-
-    def one_of(parts: int) -> Column:
-        return F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
-
-    def each_of(parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-
-    asking = queries.withColumn("shard", each_of(shards)).withColumn("block", one_of(blocks))
-    asked = candidates.withColumn("block", each_of(blocks)).withColumn("shard", one_of(shards))
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        asking.withColumn("is_query", F.lit(True))
-        .unionByName(asked.withColumn("is_query", F.lit(False)))
-        .groupBy("shard", "block")
-        .applyInArrow(
-            lambda rows: _search_shard(rows, k, exclude_self),
-            "query_id long, vec_id long, score long",
-        )
-        .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
-
-
-def quantized(embedding: str, scale: int = 256) -> Column:
-    """Each component as ``floor(scale * x)``, or null if it is null or no long can hold that."""
+    with scratch_space(queries.sparkSession) as keep:
+        queries, candidates = _usable(queries), _usable(candidates)
+        lengths = (side.agg(F.max(F.size("vector"))).first()[0] for side in (queries, candidates))
+        width = max(length or 1 for length in lengths)
+        shard = partial(_Shard, width=width, k=k, exclude_self=exclude_self)
 
-    def whole(x: Column) -> Column:
-        scaled = x.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        def shards_of(batches: Iterator[pa.RecordBatch]) -> Iterator[_Shard]:
+            return map(shard, _shards(batches, shard_rows))
 
-    return F.transform(embedding, whole)
+        passes = max(1, math.ceil(queries.count() * 8 * (width + 3) / broadcast_bytes))
+        loads = (queries.where(F.pmod(F.xxhash64("id"), passes) == n) for n in range(passes))
+        found = (_search(load, candidates, k, shards_of, block_rows) for load in loads)
+        overflow = F.raise_error(F.format_string("a score of query %d exceeds a long", "query_id"))
+        score = F.when(F.col("excess") == 0, F.col("score")).otherwise(overflow).alias("score")
+        return keep(reduce(DataFrame.union, found).select("query_id", "rank", "vec_id", score))
 
 
 def nearest_embeddings(
-    spark: SparkSession, data_dir: str, *, k: int = 5, query_every: int = 50
+    spark: SparkSession, data_dir: str, *, k: int = 5, query_every: int = 50, scale: int = 256
 ) -> DataFrame:
     """For each embedding whose id ``query_every`` divides, the ``k`` others that score highest."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
-    vectors = embeddings.select("vec_id", quantized("embedding").alias("vector"))
+    vectors = embeddings.select("vec_id", quantized("embedding", scale).alias("vector"))
     queries = vectors.where(F.col("vec_id") % query_every == 0)
     return top_k_inner_products(queries, vectors, k, exclude_self=True)
