@@ -4,11 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.llm import plain_quality
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
-from tests.support import rows
+from tests.support import complete_rows, rows
+from visitlens.llm import fitting, quality
 from visitlens.llm.corpus import read_corpus_table
 from visitlens.llm.fitting import Logistic, SparseRows, sample_labels, sigmoid
-from visitlens.llm.quality import cotrain
+from visitlens.llm.quality import classify, cotrain, quality_scores
 
 
 def labels_of(spark, given):
@@ -28,6 +30,32 @@ def test_held_out_labels_are_predicted_and_the_views_are_calibrated(spark, large
         assert ((scored[score] - scored.quality) ** 2).mean() < scored.quality.var() / 2
 
 
+def test_whole_table_matches_plain_python(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(fitting, "LOGISTIC_TOLERANCE", 1e-14)
+    docs = complete_rows(small_dir, "documents", "doc_id", "text")
+    table = read_corpus_table(spark, small_dir, "documents")
+    tags = table.selectExpr("doc_id", "array(xxhash64('source', source), xxhash64('lang', lang))")
+    order = quality._features(table, ["source", "lang"]).select("doc_id", "example")
+    labels = dict(complete_rows(small_dir, "labels", "doc_id", "quality"))
+    expected = plain_quality.scores(docs, dict(rows(tags)), labels, dict(rows(order)))
+    found = rows(quality_scores(spark, small_dir))
+    assert np.array(found) == pytest.approx(np.array(sorted(expected)), abs=1e-3)
+
+
+@pytest.mark.parametrize(("bad_labels", "least_ranked_right"), [(1, 0.6), (4, 0.8)])
+def test_a_few_labels_of_a_class_give_a_real_model(
+    spark, sample_dir, bad_labels, least_ranked_right
+):
+    docs, labels = (read_corpus_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    few = labels.where("quality = 0").orderBy("doc_id").limit(bad_labels)
+    given = labels.where("quality = 1 and doc_id % 2 = 0").union(few)
+    scored = classify(docs, given).join(labels.subtract(given), "doc_id").toPandas()
+    bad, good = (scored.quality_score[scored.quality == label].to_numpy() for label in (0, 1))
+    assert np.mean(bad[:, None] < good) > least_ranked_right
+    assert np.mean(good >= 0.5) > 0.98
+    assert bad.min() < 0.5 or bad_labels == 1  # one bad label in 170 says that junk is very rare
+
+
 def test_each_view_learns_from_the_other_what_no_label_shows(spark, rng):
     # Made-up pages of one shape. Only the first two kinds have labels: the third has new words
     # on a known source, and the fourth known words on a new source.
@@ -55,8 +83,11 @@ def test_odd_rows_are_scored_and_partitioning_does_not_matter(spark, rng):
     docs = with_clashing_columns(documents(spark, given))
     known = [(n, int(n % 3 == 0)) for n in range(60)] + [(None, 1), (61, None), (-7, 1), (-1, 0)]
     labels = labels_of(spark, known * 2)
-    models = (cotrain(dealt, labels, exchanges=1) for dealt in (docs, docs.repartition(5)))
-    scores = [rows(model.score(docs).select("doc_id", "quality_score", "keep")) for model in models]
+    in_two_steps = cotrain(docs, labels, exchanges=1).score(docs)
+    at_once = classify(docs.repartition(5), labels, exchanges=1)
+    assert at_once.dtypes == in_two_steps.dtypes
+    verdict = "doc_id", "quality_score", "keep"
+    scores = [rows(scored.select(*verdict)) for scored in (in_two_steps, at_once)]
     assert scores[0] == scores[1] and len(scores[0]) == len(given)
     assert all(0 < score < 1 for _, score, _ in scores[0])
     by_id = {doc_id: verdict for doc_id, *verdict in scores[0]}
@@ -66,9 +97,11 @@ def test_odd_rows_are_scored_and_partitioning_does_not_matter(spark, rng):
 
 def test_without_both_classes_everything_is_kept(spark, rng):
     docs, nothing = documents(spark, [(n, prose(rng, 9)) for n in range(9)]), documents(spark, [])
-    model = cotrain(docs, labels_of(spark, [(n, 1) for n in range(9)]), metadata=())
+    with pytest.warns(UserWarning, match="lack good or bad"):
+        model = cotrain(docs, labels_of(spark, [(n, 1) for n in range(9)]), metadata=())
+        assert rows(classify(nothing, labels_of(spark, []))) == []
     assert rows(model.score(docs).select("quality_score", "keep")) == [(0.5, True)] * 9
-    assert rows(cotrain(nothing, labels_of(spark, [])).score(nothing)) == []
+    assert rows(model.score(nothing)) == []
 
 
 def test_sample_is_bounded_and_drawn_from_the_documents_at_hand(spark):

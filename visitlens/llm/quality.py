@@ -2,29 +2,32 @@
 
 One classifier reads a document's content and the other its page metadata. Again and again, each
 scores all unlabelled documents and hands those it is surest of to the other as new examples. Both
-are then calibrated and combined on labelled documents that neither has seen.
+are then calibrated and combined by cross-fitting: each labelled document is scored by classifiers
+that were fitted without it, so even a handful of labels serves both for training and calibration.
 """
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from visitlens.llm.corpus import annotate, read_corpus_table
-from visitlens.llm.fitting import Logistic, SparseRows, sample_labels, sigmoid
+from visitlens.llm.corpus import annotate, columns_of, read_corpus_table
+from visitlens.llm.fitting import Logistic, SparseRows, minimize, sample_labels, sigmoid
 from visitlens.llm.quality_views import WIDTH, as_rows, content_view, metadata_tags, metadata_view
-from visitlens.sources.workspace import scratch_tables
+from visitlens.sources.workspace import materialized, scratch_space
 
 VIEWS = ("content", "metadata")
 
 _RIDGE = {"content": 0.01, "metadata": 1.0}
-_HELD_OUT_ONE_IN = 5
-_MIN_PER_CLASS = 5
+_FOLDS = 4
+_SCORES = "quality_score double, keep boolean, content_score double, metadata_score double"
 
 
 def _views(texts: pa.Array, tags: pa.Array) -> dict[str, pa.Array]:
@@ -35,7 +38,7 @@ def _views(texts: pa.Array, tags: pa.Array) -> dict[str, pa.Array]:
 class QualityModel:
     """Each view's calibrated classifier, and the regression that combines their log-odds."""
 
-    metadata: tuple[str, ...]
+    metadata: Sequence[str]
     views: dict[str, Logistic]
     combined: Logistic
     pseudo_labels: dict[str, int]
@@ -50,14 +53,37 @@ class QualityModel:
         """
 
         def scores(texts: pa.Array, tags: pa.Array) -> dict:
-            features = _views(texts, tags)
-            logits = [self.views[view].logits(as_rows(features[view])) for view in VIEWS]
-            chance = sigmoid(self.combined.logits(SparseRows.from_dense(np.column_stack(logits))))
-            by_view = {f"{view}_score": sigmoid(own) for view, own in zip(VIEWS, logits)}
-            return {"quality_score": chance, "keep": chance >= threshold, **by_view}
+            return self.verdicts(threshold, *_views(texts, tags).values())
 
-        schema = "quality_score double, keep boolean, content_score double, metadata_score double"
-        return annotate(docs, scores, schema, "text", metadata_tags(self.metadata))
+        return annotate(docs, scores, _SCORES, "text", metadata_tags(self.metadata))
+
+    def verdicts(self, threshold: float, *features: pa.Array) -> dict[str, np.ndarray]:
+        """The columns of :meth:`score`, from each view's features."""
+        logits = [self.views[view].logits(as_rows(own)) for view, own in zip(VIEWS, features)]
+        chance = sigmoid(self.combined.logits(SparseRows.from_dense(np.column_stack(logits))))
+        by_view = {f"{view}_score": sigmoid(own) for view, own in zip(VIEWS, logits)}
+        return {"quality_score": chance, "keep": chance >= threshold, **by_view}
+
+
+@dataclass(frozen=True)
+class Cotraining:
+    """How the views are trained.
+
+    The classifiers are fitted in one process, on at most ``max_labelled`` labelled documents and
+    the examples that they exchange. In each of the ``exchanges`` a view passes on up to
+    ``per_exchange``, in the labels' own class shares, of which it is at least ``confidence`` sure.
+    It chooses them from all the other documents. ``metadata`` names the columns about the page.
+    """
+
+    metadata: Sequence[str] = ("source", "lang")
+    max_labelled: int = 8_000
+    exchanges: int = 3
+    per_exchange: int = 200
+    confidence: float = 0.95
+
+    def __post_init__(self) -> None:
+        if not 0.5 <= self.confidence < 1:
+            raise ValueError("need 0.5 <= confidence < 1")
 
 
 def _rows(examples: pa.Table, view: str) -> SparseRows:
@@ -70,11 +96,11 @@ def _fit_view(examples: pa.Table, view: str, start: Logistic | None = None) -> L
     return Logistic.fit(_rows(examples, view), examples["label"].to_numpy(), _RIDGE[view], start)
 
 
-def _features(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:
+def _features(docs: DataFrame, metadata: Sequence[str], *carried: Column) -> DataFrame:
     """Both views of each document, and an ``example`` number that its exact copies share."""
-    rows = docs.select("doc_id", "text", metadata_tags(metadata).alias("tags"))
+    rows = docs.select("doc_id", "text", metadata_tags(metadata).alias("tags"), *carried)
     viewed = annotate(rows, _views, "content binary, metadata binary", "text", "tags")
-    return viewed.select("doc_id", F.xxhash64(*VIEWS).alias("example"), *VIEWS)
+    return viewed.drop("text", "tags").withColumn("example", F.xxhash64(*VIEWS))
 
 
 def _labelled(features: DataFrame, labels: DataFrame, at_most: int) -> pa.Table:
@@ -106,98 +132,121 @@ def _surest(
             .select("example", F.lit(label).alias("label"), F.lit(view).alias("teacher"))
         )
 
-    with scratch_tables(pool.sparkSession) as store:
-        judged = store(annotate(pool, judge, "content double, metadata double", *VIEWS).distinct())
+    with scratch_space(pool.sparkSession):
+        logits = annotate(pool, judge, "content double, metadata double", *VIEWS)
+        judged = materialized(logits.distinct())
         choices = (choice(view, label) for view in VIEWS for label in (0, 1))
         lessons = pool.join(F.broadcast(reduce(DataFrame.union, choices)), "example")
         return lessons.dropDuplicates(["example", "teacher"]).toArrow().sort_by("example")
 
 
-def _calibrated(
-    classifiers: dict[str, Logistic], held_out: pa.Table
-) -> tuple[dict[str, Logistic], Logistic]:
-    """Each view rescaled by Platt's method, and a regression on their rescaled log-odds."""
-    labels = held_out["label"].to_numpy()
+def _cross_fitted(examples: pa.Table, labels: np.ndarray, view: str) -> np.ndarray:
+    """The log-odds of the first examples, which have ``labels``, each from a fit without its fold.
+
+    The only example of a class stays in every fit, since none could do without it.
+    """
+    folds, logits = np.arange(len(labels)) % _FOLDS, np.zeros(len(labels))
+    can_be_spared = np.bincount(labels)[labels] > 1
+    for fold in np.unique(folds):
+        is_used = np.ones(len(examples), bool)
+        is_used[: len(labels)] = ~(can_be_spared & (folds == fold))
+        held_out = _rows(examples.take(np.flatnonzero(folds == fold)), view)
+        logits[folds == fold] = _fit_view(examples.filter(is_used), view).logits(held_out)
+    return logits
+
+
+def _rescaling(logits: np.ndarray, labels: np.ndarray) -> Logistic:
+    """Platt's regression of the labels on some columns of log-odds.
+
+    The logarithms of the slopes have a standard normal prior. So the slopes stay positive, and a
+    few labels can neither flatten a classifier nor turn it upside down.
+    """
     bad, good = np.bincount(labels)
     targets = np.where(labels, (good + 1) / (good + 2), 1 / (bad + 2))
 
-    def regress(*logits: np.ndarray) -> Logistic:
-        return Logistic.fit(SparseRows.from_dense(np.column_stack(logits)), targets, ridge=0.1)
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        logs = point[:-1]
+        scaled = logits @ np.exp(logs) + point[-1]
+        errors = sigmoid(scaled) - targets
+        loss = np.sum(np.logaddexp(0, scaled) - targets * scaled) + logs @ logs / 2
+        return loss, np.append(errors @ logits * np.exp(logs) + logs, errors.sum())
+
+    best = minimize(objective, np.zeros(logits.shape[1] + 1), tolerance=1e-10)
+    return Logistic(np.exp(best[:-1]), best[-1])
 
-    views = {}
+
+def _calibrated(
+    classifiers: dict[str, Logistic], examples: dict[str, pa.Table], labels: np.ndarray
+) -> tuple[dict[str, Logistic], Logistic]:
+    """Each view rescaled, and a regression on their rescaled log-odds."""
+    views, rescaled = {}, []
     for view, raw in classifiers.items():
-        platt = regress(raw.logits(_rows(held_out, view)))
+        logits = _cross_fitted(examples[view], labels, view)
+        platt = _rescaling(logits[:, None], labels)
         [slope] = platt.weights
         views[view] = Logistic(slope * raw.weights, slope * raw.bias + platt.bias)
-    return views, regress(*(views[view].logits(_rows(held_out, view)) for view in VIEWS))
-
-
-def _train(
-    features: DataFrame,
-    labels: DataFrame,
-    max_labelled: int,
-    exchanges: int,
-    per_exchange: int,
-    confidence: float,
-) -> tuple[dict[str, Logistic], Logistic, dict[str, int]]:
-    """The calibrated views, their combination, and how many pseudo-labels each view was given."""
-    labelled = _labelled(features, labels, max_labelled)
-    class_sizes = np.bincount(labelled["label"].to_numpy(), minlength=2)
-    if class_sizes.min() < _MIN_PER_CLASS:
+        rescaled.append(slope * logits + platt.bias)
+    return views, _rescaling(np.column_stack(rescaled), labels)
+
+
+def _train(features: DataFrame, labels: DataFrame, plan: Cotraining) -> QualityModel:
+    labelled = _labelled(features, labels, plan.max_labelled)
+    classes, seen = labelled["label"].to_numpy(), labelled["example"].to_numpy()
+    class_sizes = np.bincount(classes, minlength=2)
+    if not class_sizes.all():
+        warnings.warn("the labels lack good or bad documents, so all score one half", stacklevel=3)
         blank = dict.fromkeys(VIEWS, Logistic(np.zeros(WIDTH), 0.0))
-        return blank, Logistic(np.zeros(len(VIEWS)), 0.0), dict.fromkeys(VIEWS, 0)
-
-    is_held_out = np.arange(len(labelled)) % _HELD_OUT_ONE_IN == 0
-    training, held_out = labelled.filter(~is_held_out), labelled.filter(is_held_out)
-    quotas = np.ceil(per_exchange * class_sizes / len(labelled)).astype(int).tolist()
-    examples, seen = dict.fromkeys(VIEWS, training), labelled["example"].to_numpy()
-    classifiers = {view: _fit_view(training, view) for view in VIEWS}
-    for _ in range(exchanges):
+        undecided = Logistic(np.zeros(len(VIEWS)), 0.0)
+        return QualityModel(plan.metadata, blank, undecided, dict.fromkeys(VIEWS, 0))
+
+    quotas = np.ceil(plan.per_exchange * class_sizes / len(labelled)).astype(int).tolist()
+    examples = dict.fromkeys(VIEWS, labelled)
+    classifiers = {view: _fit_view(labelled, view) for view in VIEWS}
+    for _ in range(plan.exchanges):
         used = F.broadcast(features.sparkSession.createDataFrame(pa.table({"example": seen})))
-        pool = features.drop("doc_id").join(used, "example", "left_anti")
-        lessons = _surest(pool, classifiers, quotas, confidence)
+        pool = features.select("example", *VIEWS).join(used, "example", "left_anti")
+        lessons = _surest(pool, classifiers, quotas, plan.confidence)
         seen = np.append(seen, lessons["example"])
         for view in VIEWS:
-            taught = lessons.filter(pc.field("teacher") != view).select(training.column_names)
-            examples[view] = pa.concat_tables([examples[view], taught.cast(training.schema)])
+            taught = lessons.filter(pc.field("teacher") != view).select(labelled.column_names)
+            examples[view] = pa.concat_tables([examples[view], taught.cast(labelled.schema)])
             classifiers[view] = _fit_view(examples[view], view, classifiers[view])
 
-    learned = {view: len(examples[view]) - len(training) for view in VIEWS}
-    return *_calibrated(classifiers, held_out), learned
+    learned = {view: len(examples[view]) - len(labelled) for view in VIEWS}
+    return QualityModel(plan.metadata, *_calibrated(classifiers, examples, classes), learned)
 
 
-def cotrain(
-    docs: DataFrame,
-    labels: DataFrame,
-    *,
-    metadata: Sequence[str] = ("source", "lang"),
-    max_labelled: int = 8_000,
-    exchanges: int = 3,
-    per_exchange: int = 200,
-    confidence: float = 0.95,
-) -> QualityModel:
+def cotrain(docs: DataFrame, labels: DataFrame, **options) -> QualityModel:
     """Train on ``docs``, some of which have a ``quality`` of 0 or 1 in ``labels``.
 
-    The classifiers are fitted in one process, on at most ``max_labelled`` labelled documents and
-    the examples that they exchange. In each of the ``exchanges`` a view passes on up to
-    ``per_exchange``, in the labels' own class shares, of which it is at least ``confidence`` sure.
-    It chooses them from all the other documents, whose features are computed once and stored.
+    The options are those of :class:`Cotraining`. Null texts count as empty, and null metadata as a
+    value. A row without an id or a label is unlabelled, and repeated rows are one example. One
+    label of each class is enough to train on. If a class has none, as in an empty table, there is a
+    warning, every score is one half, and all documents are kept.
+    """
+    plan = Cotraining(**options)
+    with scratch_space(docs.sparkSession):
+        return _train(materialized(_features(docs, plan.metadata)), labels, plan)
+
+
+def classify(
+    docs: DataFrame, labels: DataFrame, *, keep_text: bool = True, threshold: float = 0.5, **options
+) -> DataFrame:
+    """``cotrain(docs, labels).score(docs)``, but with the documents' features computed only once.
 
-    Null texts count as empty, and null metadata as a value. A row without an id or a label is
-    unlabelled, and repeated rows are one example. With fewer than five examples of either class,
-    as in an empty table, nothing can be learned: every score is then one half, and all are kept.
+    They are stored beside the documents, and so without the ``text`` unless ``keep_text``.
     """
-    if not 0.5 <= confidence < 1:
-        raise ValueError("need 0.5 <= confidence < 1")
-    with scratch_tables(docs.sparkSession) as store:
-        features = store(_features(docs, metadata))
-        fitted = _train(features, labels, max_labelled, exchanges, per_exchange, confidence)
+    plan = Cotraining(**options)
+    own = docs.drop(*StructType.fromDDL(_SCORES).names, *(() if keep_text else ["text"]))
+    features = materialized(_features(docs, plan.metadata, F.struct(*columns_of(own)).alias("doc")))
+    verdicts = partial(_train(features, labels, plan).verdicts, threshold)
     pa.default_memory_pool().release_unused()
-    return QualityModel(tuple(metadata), *fitted)
+    scored = annotate(features.select("doc", *VIEWS), verdicts, _SCORES, *VIEWS).drop(*VIEWS)
+    return scored.select("doc.*", *scored.columns[1:])
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the chance that it is of good quality, and whether to keep it."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    scored = cotrain(docs, read_corpus_table(spark, data_dir, "labels")).score(docs)
+    scored = classify(docs, read_corpus_table(spark, data_dir, "labels"), keep_text=False)
     return scored.select("doc_id", "quality_score", "keep", "content_score", "metadata_score")
