@@ -13,18 +13,18 @@ from visitlens.llm.decontamination import decontaminate
 from visitlens.llm.line_chunks import remove_repeated_chunks
 from visitlens.llm.mixing import mix_sources, rotating_weights
 from visitlens.llm.near_duplicates import drop_near_duplicates
-from visitlens.llm.quality import cotrain
-from visitlens.sources.workspace import materialized
+from visitlens.llm.quality import classify
+from visitlens.sources.workspace import scratch_space
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, co-trained on them and their labels, rejects.
 
     A null text is judged as an empty one, and repeated rows alike. A score of one half is kept, so
-    without enough labels of both classes everything is.
+    everything is, with a warning, if the labels lack a class.
     """
-    model = cotrain(docs, read_corpus_table(spark, sf_dir, "labels"))
-    return keeping_columns(docs, lambda rows: model.score(rows).where("keep"))
+    labels = read_corpus_table(spark, sf_dir, "labels")
+    return keeping_columns(docs, lambda rows: classify(rows, labels).where("keep"))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,9 +58,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin the sources to weights of 1, 2, 3 in turn, with a row for each ``copy``.
 
     The null source comes last. Null and empty texts follow their source, and repeated rows draw
-    alike. The columns that :func:`mix_sources` adds replace any of the same name.
+    alike. The documents' own columns all stay, and those that :func:`mix_sources` adds follow them,
+    with an underscore after any name that is taken.
     """
-    return mix_sources(docs, rotating_weights(docs))
+    weights = rotating_weights(docs)
+    return keeping_columns(docs, lambda rows: mix_sources(rows, weights), with_added=True)
 
 
 STAGES = [
@@ -72,9 +74,18 @@ STAGES = [
 ]
 
 
+def _after(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored result of some stages. What the last one reads is removed once it is through."""
+    if not stages:
+        return read_corpus_table(spark, sf_dir, "documents")
+    *earlier, (_, stage) = stages
+    with scratch_space(spark) as keep:
+        return keep(stage(spark, _after(earlier, spark, sf_dir), sf_dir))
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take all documents through the stages, storing each result as Parquet in shared space."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialized(stage(spark, docs, sf_dir))
-    return docs
+    """Take all documents through the stages, storing each result as Parquet in shared space.
+
+    A stage's tables last until the next has been written, so only the final one remains.
+    """
+    return _after(STAGES, spark, sf_dir)

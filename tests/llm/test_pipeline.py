@@ -3,8 +3,8 @@
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
-from tests.support import lose_all_executors, rows
+from tests.llm.support import documents, odd_rows, prose, shared_files, with_clashing_columns
+from tests.support import assert_rows, lose_all_executors, rows
 from visitlens.sources.workspace import materialized
 
 
@@ -51,10 +51,32 @@ def test_each_stage_removes_just_what_was_planted_for_it(spark, rng, tmp_path):
     assert rows(docs.select("keep", "n_hit").distinct()) == [("own keep", "own n_hit")]
 
     mix = corpus_pipeline.mix(spark, docs, data_dir)
-    taken = [words for _, words in rows(mix.groupBy("source").sum("size"))]
+    assert rows(mix.select("size", "rate").distinct()) == [("own size", "own rate")]
+    taken = [words for _, words in rows(mix.groupBy("source").sum("size_"))]
     assert [words / sum(taken) for words in taken] == pytest.approx([1 / 6, 2 / 6, 3 / 6], abs=0.08)
 
 
+def test_odd_rows_are_judged_by_labels_and_benchmark_and_only_the_last_table_stays(
+    spark, rng, tmp_path
+):
+    odd, question = odd_rows(rng), prose(rng, 20)
+    long, clean = prose(rng, 100_000), [(n, prose(rng, 30)) for n in range(60)]
+    junk = [(n, prose(rng, 30).upper().replace(" ", "!! ")) for n in (*range(200, 230), None, None)]
+    leaks = [(n, f"{prose(rng, 10)} {question}") for n in (None, 300, 300)]
+    given = [*odd, *clean, *junk, *leaks, *leaks, (301, f"{long} {question}")]
+    good = [(doc_id, 1) for doc_id, _ in (*odd, *clean[:40])]
+    labels = [*good, *((n, 0) for n in range(200, 220)), (50, None)] * 2
+    benchmark = [(1, question), (1, question), (None, question), (2, None), (3, "")]
+    docs = with_clashing_columns(documents(spark, [(*row, None) for row in given]))
+    data_dir, before = write_tables(spark, tmp_path, docs, labels, benchmark), shared_files(spark)
+
+    mix = corpus_pipeline.run(spark, data_dir)
+    expected = {row for row in odd + clean if row[0] != 2**63 - 1} | {(301, f"{long} ")}
+    assert_rows(mix.select("doc_id", "text"), expected)
+    assert {path.as_uri() for path in shared_files(spark) - before} == set(mix.inputFiles())
+
+
+@pytest.mark.filterwarnings("ignore:the labels lack")
 @pytest.mark.parametrize("is_empty", [False, True], ids=["odd rows", "no rows"])
 def test_whole_run_copes_without_labels_or_benchmark(spark, rng, tmp_path, is_empty):
     given = [] if is_empty else odd_rows(rng)
