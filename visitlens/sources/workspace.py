@@ -72,24 +72,6 @@ def scratch_space(spark: SparkSession) -> Iterator[Store]:
 
 
 def _written_in(folder: str | None, rows: DataFrame) -> DataFrame:
-    return _written(rows, f"{output_folder(rows.sparkSession, folder)}/{uuid4().hex}")
-
-
-@contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Store]:
-    """A function like :func:`materialized`, whose tables last only until the block ends.
-
-    They lie in a folder that is made here for them, and nothing else is ever removed.
-    """
-    folder = output_folder(spark, None)
-    system, location = files.locate(spark, folder)
-    system.mkdirs(location)
-    try:
-        yield lambda rows: _written(rows, f"{folder}/{uuid4().hex}")
-    finally:
-        system.delete(location, True)
-
-
-def _written(rows: DataFrame, path: str) -> DataFrame:
+    path = f"{output_folder(rows.sparkSession, folder)}/{uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
