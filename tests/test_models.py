@@ -175,6 +175,23 @@ def test_users_get_all_their_candidates_if_there_are_few(spark):
     ]
 
 
+def test_recommendations_equal_scoring_every_brand_for_every_user(spark, monkeypatch):
+    monkeypatch.setattr("visitlens.models.recommendations._VOTES_AT_ONCE", 50)
+    random = np.random.default_rng(0)
+    visited = [{f"b{n % 90}" for n in random.zipf(1.2, user % 4)} for user in range(150)]
+    histories = histories_of(spark, [sorted(brands) for brands in visited])
+    weights, expected = brand_weights(histories), []
+    votes = rows(weights)
+    for user, own in enumerate(visited):
+        scores = Counter()
+        for source, brand, weight in votes:
+            if brand not in own and source in own | {None}:
+                scores[brand] += weight
+        best = sorted(scores, key=lambda brand: (-scores[brand], brand))[:10]
+        expected += [(user, rank, brand, scores[brand]) for rank, brand in enumerate(best, start=1)]
+    assert rows(recommend(histories, weights)) == expected
+
+
 def test_niche_pair_is_found_among_thousands_of_brands_in_any_number_of_passes(spark):
     common = [[f"brand {n % 2500}", f"brand {(n + 1) % 2500}"] for n in range(10_000)]
     histories = histories_of(spark, [["niche 1"], *[["niche 1", "niche 2"]] * 3, *common])

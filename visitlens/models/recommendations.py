@@ -7,6 +7,7 @@ instead send the factors of nearly every user to the task that holds a popular b
 """
 
 import math
+import sys
 from collections.abc import Iterator
 from datetime import date
 from functools import reduce
@@ -15,6 +16,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,9 +29,13 @@ LEARN_BEFORE = date(2019, 10, 1)
 CHOICES = 10
 WEIGHTS_PER_PASS = 1_000_000
 
+_VOTES_AT_ONCE = 100_000
 _PRIOR_VISITORS = 10  # keeps the few visitors of a rare brand from deciding much
 _POPULARITY_WEIGHT = 1e-12  # only orders the brands for which nothing votes
 
+# The scoring code travels with its tasks, so executors need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def brand_weights(histories: DataFrame) -> DataFrame:
     """``(source, brand, weight)`` from one row per user with their visited brands as ``items``.
@@ -52,42 +58,72 @@ def brand_weights(histories: DataFrame) -> DataFrame:
     return weights.select("source", "brand", "weight")
 
 
-def _best_in_block(histories: DataFrame, block: pa.Table, choices: int) -> DataFrame:
-    """Each user's best unvisited brands among those whose weights are all in ``block``."""
-    brands = pc.unique(block["brand"]).sort()
-    base_scores = block.filter(block["source"].is_null()).sort_by("brand")["weight"].to_numpy()
-    votes = block.drop_null().sort_by("source")
-    sources = pc.unique(votes["source"])
-    starts = np.searchsorted(pc.index_in(votes["source"], sources), np.arange(len(sources) + 1))
-    targets, weights = pc.index_in(votes["brand"], brands).to_numpy(), votes["weight"].to_numpy()
-
-    def best_unvisited(users: pa.RecordBatch) -> pa.RecordBatch:
-        items, offsets = users["items"].values, users["items"].offsets.to_pylist()
-        voting, visited = (pc.index_in(items, names).to_pylist() for names in (sources, brands))
-        rows, picks, picked_scores = [], [], []
-        for row, (first, last) in enumerate(pairwise(offsets)):
-            scores = base_scores.copy()
-            for source in sorted(set(voting[first:last]) - {None}):
-                own = slice(starts[source], starts[source + 1])
-                scores[targets[own]] += weights[own]
-            scores[list(set(visited[first:last]) - {None})] = -np.inf
-            best = np.argsort(-scores, kind="stable")[: min(choices, np.isfinite(scores).sum())]
-            rows += [row] * len(best)
-            picks += best.tolist()
-            picked_scores += scores[best].tolist()
-        return pa.record_batch(
-            {
-                "user_id": users["user_id"].take(pa.array(rows, pa.int64())),
-                "brand": brands.take(pa.array(picks, pa.int64())),
-                "score": pa.array(picked_scores, pa.float64()),
-            }
-        )
-
-    def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(best_unvisited, batches)
-
-    schema = "user_id bigint, brand string, score double"
-    return histories.select("user_id", "items").mapInArrow(score_partition, schema)
+def _ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
+    """The integers of each range, one range after the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+
+
+def _among(items: pa.ListArray, names: pa.Array) -> np.ndarray:
+    """The sorted, distinct pairs of a row and the number in ``names`` of an item, as two rows."""
+    numbers = pc.index_in(items.flatten(), names).fill_null(-1).to_numpy()
+    rows = np.repeat(np.arange(len(items)), items.value_lengths().fill_null(0))
+    return np.stack(np.divmod(np.unique((rows << 32 | numbers)[numbers >= 0]), 1 << 32))
+
+
+class _Ballot:
+    """The brands whose weights are all in one block, numbered by name, and the votes for them."""
+
+    def __init__(self, block: pa.Table, choices: int):
+        listed = block.filter(block["source"].is_null()).sort_by("brand")
+        self._brands, self._choices = listed["brand"].combine_chunks(), choices
+        self._base_scores = listed["weight"].to_numpy()
+        self._by_popularity = np.argsort(-self._base_scores, kind="stable")
+
+        votes = block.drop_null().sort_by("source")
+        self._sources = pc.unique(votes["source"])
+        voters = pc.index_in(votes["source"], self._sources)
+        self._starts = np.searchsorted(voters, np.arange(len(self._sources) + 1))
+        self._targets = pc.index_in(votes["brand"], self._brands).to_numpy()
+        self._weights = votes["weight"].to_numpy()
+
+    def best_unvisited(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each user's best brands. Users are taken in runs that cast about as many votes."""
+        for users in batches:
+            voting, visited = (_among(users["items"], own) for own in (self._sources, self._brands))
+            cast = np.bincount(voting[0], np.diff(self._starts)[voting[1]], len(users))
+            cuts = np.flatnonzero(np.diff(np.cumsum(cast + self._choices) // _VOTES_AT_ONCE)) + 1
+            for run in pairwise([0, *cuts, len(users)]):
+                theirs = (own[:, slice(*np.searchsorted(own[0], run))] for own in (voting, visited))
+                rows, brands, scores = self._winners(self._votes(np.arange(*run), *theirs))
+                columns = [users["user_id"].take(rows), self._brands.take(brands), scores]
+                yield pa.record_batch(columns, names=["user_id", "brand", "score"])
+
+    def _votes(self, rows: np.ndarray, voting: np.ndarray, visited: np.ndarray) -> pa.Table:
+        """The weights that count for each ``cell`` of a user and a brand.
+
+        A visit is a veto. Just enough popular brands get a blank vote to fill the user's choices.
+        """
+        cast = np.diff(self._starts)[voting[1]]
+        votes = _ranges(self._starts[voting[1]], cast)
+        vetoes = np.diff(np.searchsorted(visited[0], rows), append=visited.shape[1])
+        fillers = np.minimum(self._choices + vetoes, len(self._brands))
+        cells = [
+            np.repeat(voting[0], cast) << 32 | self._targets[votes],
+            np.repeat(rows, fillers) << 32 | self._by_popularity[_ranges(0, fillers)],
+            visited[0] << 32 | visited[1],
+        ]
+        weights = [self._weights[votes], np.zeros(fillers.sum()), np.full(vetoes.sum(), -np.inf)]
+        return pa.table({"cell": np.concatenate(cells), "weight": np.concatenate(weights)})
+
+    def _winners(self, votes: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The row, brand and score of each user's best cells, with ties going by name."""
+        sums = votes.group_by("cell", use_threads=False).aggregate([("weight", "sum")])
+        sums = sums.filter(pc.is_finite(sums["weight_sum"]))
+        rows, brands = np.divmod(sums["cell"].to_numpy(), 1 << 32)
+        scores = sums["weight_sum"].to_numpy() + self._base_scores[brands]
+        order = np.lexsort((brands, -scores, rows))
+        best = order[_ranges(0, np.bincount(rows)) < self._choices]
+        return rows[best], brands[best], scores[best]
 
 
 def recommend(
@@ -99,13 +135,16 @@ def recommend(
     """Each user's best ``choices`` brands among those that they have not visited.
 
     The weights are counted, and sent to the tasks in blocks of about ``weights_per_pass``. Each
-    block scores some of the brands for all users, and the blocks' best are merged.
+    block scores some of the brands for all users, and the blocks' best are merged. The work follows
+    the votes that are cast, not the size of the catalogue.
     """
     weights = checkpointed(weights)
     passes = max(1, math.ceil(weights.count() / weights_per_pass))
     pass_of_brand = F.pmod(F.xxhash64("brand"), F.lit(passes))
     blocks = (weights.where(pass_of_brand == number).toArrow() for number in range(passes))
-    found = (checkpointed(_best_in_block(histories, block, choices)) for block in blocks)
+    users, schema = histories.select("user_id", "items"), "user_id long, brand string, score double"
+    scorers = (_Ballot(block, choices).best_unvisited for block in blocks)
+    found = (checkpointed(users.mapInArrow(scorer, schema)) for scorer in scorers)
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "brand"))
     return (
         reduce(DataFrame.union, found)
