@@ -110,11 +110,13 @@ def test_shift_that_no_user_spans_is_undetermined(spark, tables):
         return more_demand(user, after) if user % 2 == after else None
 
     [shift] = traffic_shift_causes(spark, tables(**panel(behaviour))).collect()
-    assert (shift.cause, shift.is_real) == ("undetermined", False)
+    assert (shift.cause, shift.is_real) == ("undetermined", None)
 
 
 def test_real_shifts_vanish_when_each_users_brands_are_shuffled(spark, tables, large_dir):
-    found = Counter(row.cause for row in partner_traffic_shift_causes(spark, large_dir).collect())
+    listed = partner_traffic_shift_causes(spark, large_dir).collect()
+    assert max(row.q_value for row in listed) <= 0.1
+    found = Counter(row.cause for row in listed)
     assert min(found[cause] for cause in ("demand", "sdk", "app_mix", "filter")) >= 10
 
     names = "partner_visits", "partner_filtered_visits", "partner_user_days"
@@ -141,7 +143,9 @@ def test_spike_heavy_user_and_panel_growth_are_no_shifts(spark, tables):
 
 
 def test_effects_add_up_on_damaged_tables(spark, rough_dir):
-    shifts = traffic_shift_causes(spark, rough_dir, min_z_score=2).toPandas()
-    assert len(shifts) > 0 and not shifts.isna().any(axis=None)
+    shifts = traffic_shift_causes(spark, rough_dir, min_z_score=2, with_unproven=True).toPandas()
+    assert set(shifts.cause[shifts.q_value > 0.1]) == {"undetermined"}
+    assert list(shifts.pop("is_real").isna()) == list(shifts.cause == "undetermined")
+    assert not shifts.isna().any(axis=None)
     assert not shifts.duplicated(["brand", "shift_month"]).any()
     assert list(shifts.filter(like="_effect").sum(axis=1)) == pytest.approx(list(shifts.log_change))

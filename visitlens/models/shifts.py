@@ -192,14 +192,17 @@ def explain_shifts(
     min_ratio: float = MIN_RATIO,
     min_z_score: float = MIN_Z_SCORE,
     false_discovery_rate: float = FALSE_DISCOVERY_RATE,
+    with_unproven: bool = False,
 ) -> DataFrame:
     """One row per brand and lasting shift, with its effects, their errors and the main ``cause``.
 
     The ``span`` full months from ``shift_month`` on are compared with those before. A shift is
-    listed if their rates differ by the factor ``min_ratio`` and by ``min_z_score`` standard errors.
-    It gets a cause only if its ``q_value`` is within ``false_discovery_rate`` and its largest
-    effect exceeds three errors. Otherwise, as when no user spans it, it is 'undetermined'. A shift
-    ``is_real`` if its cause is demand.
+    listed if their rates differ by the factor ``min_ratio`` and by ``min_z_score`` standard errors,
+    and its ``q_value`` is within ``false_discovery_rate``; ``with_unproven`` waives the last.
+
+    Only a proven shift whose largest effect exceeds three errors gets a cause. Otherwise, as when
+    no user spans it, it is 'undetermined'. ``is_real`` says whether the cause is demand, and is
+    null if that is undetermined.
     """
     is_full_month = F.col("month") < month_start(as_of)
     exposure = checkpointed(user_exposure(visits, user_days).where(is_full_month))
@@ -212,14 +215,15 @@ def explain_shifts(
         .where(F.abs("z_score") >= min_z_score)
     )
     cause = _cause(false_discovery_rate)
-    return _with_q_values(measured, comparisons.count()).select(
+    judged = _with_q_values(measured, comparisons.count())
+    return judged.where((F.col("q_value") <= false_discovery_rate) | with_unproven).select(
         *shifts.columns,
         "z_score",
         "q_value",
         F.col("change.effect").alias("log_change"),
         *(F.col(c)[part].alias(f"{c}_{part}") for c in CAUSES for part in ("effect", "error")),
         cause.alias("cause"),
-        (cause == "demand").alias("is_real"),
+        F.when(cause != "undetermined", cause == "demand").alias("is_real"),
     )
 
 
@@ -232,10 +236,12 @@ def traffic_shift_causes(
     min_ratio: float = MIN_RATIO,
     min_z_score: float = MIN_Z_SCORE,
     false_discovery_rate: float = FALSE_DISCOVERY_RATE,
+    with_unproven: bool = False,
 ) -> DataFrame:
     """Lasting shifts in brand traffic, split into real demand and artefacts of measurement."""
     tables = read_tables(spark, data_dir, "visits", "filtered_visits", "user_days_per_month")
-    return explain_shifts(*tables, as_of, span, min_ratio, min_z_score, false_discovery_rate)
+    limits = min_ratio, min_z_score, false_discovery_rate
+    return explain_shifts(*tables, as_of, span, *limits, with_unproven)
 
 
 def partner_traffic_shift_causes(
@@ -247,8 +253,10 @@ def partner_traffic_shift_causes(
     min_ratio: float = MIN_RATIO,
     min_z_score: float = MIN_Z_SCORE,
     false_discovery_rate: float = FALSE_DISCOVERY_RATE,
+    with_unproven: bool = False,
 ) -> DataFrame:
     """Lasting shifts in brand traffic and their causes, in the partner's panel."""
     names = "partner_visits", "partner_filtered_visits", "partner_user_days"
     tables = read_tables(spark, data_dir, *names)
-    return explain_shifts(*tables, as_of, span, min_ratio, min_z_score, false_discovery_rate)
+    limits = min_ratio, min_z_score, false_discovery_rate
+    return explain_shifts(*tables, as_of, span, *limits, with_unproven)
