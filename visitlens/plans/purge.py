@@ -6,9 +6,9 @@
     <out_dir>/<table>/          each table without their rows
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from visitlens.defaults import AS_OF
 from visitlens.functions.dates import Period, utc_date
 from visitlens.functions.measures import known
-from visitlens.operators.joins import mark_matching, salted_join
+from visitlens.operators.joins import join_counted, mark_matching, salted_join
+from visitlens.operators.skew import hot_keys
 from visitlens.sources.stored import StoredTable
 from visitlens.sources.tables import read_table
 from visitlens.sources.workspace import checkpointed, output_folder
@@ -65,19 +66,45 @@ def dormant_users(tables: Mapping[str, DataFrame], cutoff: date) -> DataFrame:
     )
 
 
-def _traceable_ids(tables: Mapping[str, DataFrame], dormant: DataFrame, link: str) -> DataFrame:
-    """The visit or survey ids that occur on a row of a dormant user."""
+def _traceable_ids(
+    tables: Mapping[str, DataFrame], dormant: DataFrame, hot_users: Sequence[int], link: str
+) -> DataFrame:
+    """The visit or survey ids on both a dormant user's row and a ``count`` of userless ones."""
     owned = _union(rows.select("user_id", link) for rows in tables.values() if link in rows.columns)
-    return owned.distinct().join(dormant, "user_id", "left_semi").select(link).distinct()
+    marks = dormant.withColumn("is_dormant", F.lit(True))
+    userless = ~known("user_id")
+    return (
+        salted_join(owned, marks, "user_id", "left", [*hot_users, None])
+        .where(known(link) & (F.col("is_dormant") | userless))
+        .groupBy(link)
+        .agg(F.count_if(userless).alias("count"), F.bool_or("is_dormant").alias("is_dormant"))
+        .where(F.col("is_dormant") & (F.col("count") > 0))
+    )
+
+
+def _purged_tables(
+    tables: Mapping[str, DataFrame], dormant: DataFrame
+) -> Callable[[str], DataFrame]:
+    """Gives a table without dormant users' rows, and without userless rows that an id ties to them.
+
+    What the tables share is worked out once, when the first of them needs it.
+    """
+
+    @cache
+    def hot_users() -> list[int]:
+        return hot_keys(_union(rows.select("user_id") for rows in tables.values()), "user_id")
+
+    @cache
+    def traceable(link: str) -> DataFrame:
+        return checkpointed(_traceable_ids(tables, dormant, hot_users(), link))
 
+    def purged(name: str) -> DataFrame:
+        named, userless = (tables[name].where(known("user_id") == side) for side in (True, False))
+        if link := _first_of(userless, *_LINKING_IDS):
+            userless = join_counted(userless, traceable(link), link, "count", "left_anti")
+        return salted_join(named, dormant, "user_id", "left_anti", hot_users()).union(userless)
 
-def _without(rows: DataFrame, dormant: DataFrame, traceable: Mapping[str, DataFrame]) -> DataFrame:
-    """A table without dormant users' rows, and without userless rows that an id ties to them."""
-    userless = rows.where(~known("user_id"))
-    if link := _first_of(rows, *_LINKING_IDS):
-        userless = salted_join(userless, traceable[link], link, "left_anti")
-    named = salted_join(rows.where(known("user_id")), dormant, "user_id", "left_anti")
-    return named.unionByName(userless)
+    return purged
 
 
 def purge_account(
@@ -137,14 +164,13 @@ def dormant_user_purge(
     if edition not in listed.labels():
         listed.replace(dormant_users(tables, cutoff), [edition])
     dormant = listed.read()
-    traceable = {link: checkpointed(_traceable_ids(tables, dormant, link)) for link in _LINKING_IDS}
 
-    purged = {}
+    without_dormant, purged = _purged_tables(tables, dormant), {}
     for name, rows in tables.items():
         month_column = _first_of(rows, "shard_month", "visit_month")
         table = StoredTable(spark, f"{folder}/{name}", month_column=month_column)
         if edition not in table.labels():
-            table.replace(_without(rows, dormant, traceable), [edition])
+            table.replace(without_dormant(name), [edition])
         purged[name] = table.read()
 
     account = checkpointed(purge_account(tables, purged, dormant))
