@@ -37,6 +37,12 @@ def latest_answers(responses: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
+def stated_groups(responses: DataFrame, question: str, named_answers: Sequence[str]) -> DataFrame:
+    """Each user's ``answer_group``: their latest answer to a question if named, or else 'Other'."""
+    latest = latest_answers(responses.where(F.col("question") == question), ["user_id"])
+    return latest.select("user_id", _answer_group(named_answers))
+
+
 def respondents_by_group(responses: DataFrame, named_answers: Sequence[str]) -> DataFrame:
     """Distinct users per named answer, with all other answers and skipped ones as 'Other'."""
     return (
@@ -65,9 +71,7 @@ def audience_by_answer(
     ``audience_index`` is 100 where a group is as common at the brand as among all visitors who
     answered.
     """
-    groups = latest_answers(responses.where(F.col("question") == question), ["user_id"]).select(
-        "user_id", _answer_group(named_answers)
-    )
+    groups = stated_groups(responses, question, named_answers)
     # Marking one brand of each user lets the same pass count every group's distinct users.
     is_marked = F.row_number().over(Window.partitionBy("user_id").orderBy("brand")) == 1
     audiences = checkpointed(
