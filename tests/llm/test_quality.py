@@ -83,7 +83,7 @@ def test_odd_rows_are_scored_and_partitioning_does_not_matter(spark, rng):
     docs = with_clashing_columns(documents(spark, given))
     known = [(n, int(n % 3 == 0)) for n in range(60)] + [(None, 1), (61, None), (-7, 1), (-1, 0)]
     labels = labels_of(spark, known * 2)
-    in_two_steps = cotrain(docs, labels, exchanges=1).score(docs)
+    in_two_steps = (model := cotrain(docs, labels, exchanges=1)).score(docs)
     at_once = classify(docs.repartition(5), labels, exchanges=1)
     assert at_once.dtypes == in_two_steps.dtypes
     verdict = "doc_id", "quality_score", "keep"
@@ -94,6 +94,10 @@ def test_odd_rows_are_scored_and_partitioning_does_not_matter(spark, rng):
     assert by_id[-1] == by_id[-2]
     assert [by_id[n][1] for n in range(60, 90)] == [n % 3 == 0 for n in range(60, 90)]
 
+    long = prose(rng, 100_000)
+    endings = documents(spark, [(0, f"{long} {long}"), (1, f"{long} {long.replace(' ', '!! ')}")])
+    assert rows(model.score(endings).select("doc_id", "keep")) == [(0, True), (1, False)]
+
 
 def test_without_both_classes_everything_is_kept(spark, rng):
     docs, nothing = documents(spark, [(n, prose(rng, 9)) for n in range(9)]), documents(spark, [])

@@ -248,5 +248,6 @@ def classify(
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the chance that it is of good quality, and whether to keep it."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    scored = classify(docs, read_corpus_table(spark, data_dir, "labels"), keep_text=False)
-    return scored.select("doc_id", "quality_score", "keep", "content_score", "metadata_score")
+    with scratch_space(spark) as keep:
+        scored = classify(docs, read_corpus_table(spark, data_dir, "labels"), keep_text=False)
+        return keep(scored.select("doc_id", *StructType.fromDDL(_SCORES).names))
