@@ -46,7 +46,7 @@ def foreign_package(path, entries: list[tuple[bytes, dict]], method=zipfile.ZIP_
         package.writestr("indexes/index.cdx.gz", compressed, zipfile.ZIP_DEFLATED)
 
 
-def test_sample_pages_and_copies_of_them_match_their_sql(spark, sample_dir, tmp_path):
+def test_sample_pages_and_their_copies_match_sql_and_plain_python(spark, sample_dir, tmp_path):
     pages = read_corpus_table(spark, sample_dir, "pages")
     pages = pages.union(pages.where("page_id % 3 = 1").selectExpr("-page_id", "url", "html"))
     pages.write.parquet(f"{tmp_path}/pages.parquet")
@@ -54,6 +54,14 @@ def test_sample_pages_and_copies_of_them_match_their_sql(spark, sample_dir, tmp_
     expected = run_definition("archive_pages", pages=pages)
     assert (found.schema.types, rows(found)) == (expected.schema.types, rows(expected))
 
+    firsts, plain = {}, []
+    for page_id, html in rows(pages.select("page_id", "html")):
+        payload = (html or "").encode()
+        first = firsts.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        outcome = ("response", None) if first == page_id else ("revisit", first)
+        plain.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *outcome))
+    assert rows(found) == plain
+
 
 def test_odd_pages_come_back_byte_for_byte_across_packages(spark, tmp_path):
     at_limit, under, nested = "é" * 50, "x" * 99, "\r\n\r\nWARC/1.1\r\nPK\x05\x06\x00" * 150_000

@@ -1,9 +1,12 @@
 """Targets against SQL and hand-computed cases, and copies against their rates."""
 
+import struct
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tests.llm.support import (
     assert_native,
@@ -14,7 +17,7 @@ from tests.llm.support import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import WITHOUT_HELP, assert_rows, rows, settings
+from tests.support import WITHOUT_HELP, assert_rows, complete_rows, rows, settings
 from visitlens.llm.corpus import read_corpus_table
 from visitlens.llm.mixing import mix_sources, rotating_weights, source_mix
 
@@ -33,6 +36,29 @@ def test_sample_mix_has_the_targets_of_its_sql_and_comes_near_them(spark, large_
         assert taken == pytest.approx(target, rel=0.25)
 
 
+def test_sample_mix_matches_plain_python(spark, sample_dir):
+    given = complete_rows(sample_dir, "documents", "doc_id", "text", "source")
+    docs, totals = [(n, len(words_of(text)), source) for n, text, source in given], Counter()
+    for _, size, source in docs:
+        totals[source] += size
+    weights, targets = {source: n % 3 + 1 for n, source in enumerate(sorted(totals))}, {}
+    while weights:
+        per_weight = Fraction(totals.total() - sum(targets.values()), sum(weights.values()))
+        shares = {source: weight * per_weight for source, weight in weights.items()}
+        targets |= {s: 3 * totals[s] for s in shares if shares[s] > 3 * totals[s]} or shares
+        weights = {source: weights[source] for source in weights.keys() - targets.keys()}
+
+    def copies(doc_id: int, source: str) -> int:
+        whole, fraction = divmod(Fraction(targets[source], totals[source]), 1)
+        draw = xxh64_intdigest(struct.pack("<q", doc_id), xxh64_intdigest(bytes(4), 42))
+        return whole + (Fraction(draw, 2**64) < fraction)
+
+    assert_rows(
+        source_mix(spark, sample_dir),
+        [(n, size, totals[s], float(targets[s]), size * copies(n, s)) for n, size, s in docs],
+    )
+
+
 def test_sources_take_the_weights_in_order_of_code_points_with_null_last(spark):
     sources = ["", *(f"s{number:03}" for number in range(200)), "Ａ", "\U0001f354", None]
     docs = documents(spark, [(1, "word", source) for source in sources * 2])
