@@ -29,7 +29,7 @@ from visitlens.operators.joins import attach, join_counted, keep_matching
 from visitlens.sources.workspace import materialized, scratch_space
 
 # A meeting holds one or two blocks of about BLOCK_NODES. Where each block meets all others, blocks
-# grow instead of becoming more than GRID_SIDE, up to MAX_BLOCK_NODES. None exceeds BLOCK_SHINGLES.
+# grow up to MAX_BLOCK_NODES to keep the smaller party to GRID_SIDE. None exceeds BLOCK_SHINGLES.
 BLOCK_NODES = 64
 GRID_SIDE = 8
 MAX_BLOCK_NODES = 4096
@@ -175,14 +175,14 @@ def _hub_seats(visits: DataFrame) -> DataFrame:
 def _unsettled(candidates: DataFrame, visits: DataFrame, components: DataFrame) -> DataFrame:
     """The nodes on lists whose members are not all connected, and have not all met at their centre.
 
-    A node's ``label`` is its component, which ``is_large`` if it fills the largest block.
+    A node's ``label`` is its component, which ``is_large`` if it fills a side of the grid.
     """
     placed = materialized(
         candidates.join(visits, "node")
         .where(F.col("meeting.hub") == F.col("centre.node"))
         .join(components, "node", "left")
         .withColumn("label", F.coalesce("component", "node"))
-        .withColumn("is_large", F.zeroifnull("size") >= MAX_BLOCK_NODES)
+        .withColumn("is_large", F.zeroifnull("size") >= GRID_SIDE * BLOCK_NODES)
     )
     postings = placed.select("node", "label", "meeting", F.explode("tokens").alias("token"))
     mixed = (F.min("label") != F.max("label")) & (F.min("meeting") != F.max("meeting"))
@@ -269,13 +269,15 @@ def _encounters(postings: DataFrame) -> DataFrame:
 def _block_seats(encounters: DataFrame) -> DataFrame:
     """The seats of the last pass, where each block of a party meets each block of the other."""
 
-    def blocks_of(among: Column) -> Column:
-        few = F.least(_blocks_needed(among, BLOCK_NODES), F.lit(GRID_SIDE))
-        return F.greatest(few, _blocks_needed(among, MAX_BLOCK_NODES))
+    def blocks_of(among: Column, others: Column) -> Column:
+        small, theirs = (_blocks_needed(side, BLOCK_NODES) for side in (among, others))
+        grown = F.least(small, F.greatest(F.lit(GRID_SIDE), F.ceil(GRID_SIDE * (small / theirs))))
+        return F.greatest(grown, _blocks_needed(among, MAX_BLOCK_NODES)).cast("int")
 
     is_low, is_high = (F.col("party") == F.col(end) for end in ("parties.low", "parties.high"))
     sizes = encounters.groupBy("parties").agg(
-        blocks_of(is_low).alias("low_blocks"), blocks_of(is_high).alias("high_blocks")
+        blocks_of(is_low, is_high).alias("low_blocks"),
+        blocks_of(is_high, is_low).alias("high_blocks"),
     )
     low_blocks, high_blocks, facing = F.col("low_blocks"), F.col("high_blocks"), F.col("facing")
     own = _block(F.when(is_low, low_blocks).otherwise(high_blocks))
