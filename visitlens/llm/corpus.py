@@ -50,22 +50,21 @@ def annotate(
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` returns by name for Arrow arrays of inputs.
 
-    A call gets about ``slice_bytes`` of the first input, or more if one value is longer. That
-    bounds a worker's memory whatever the session's batch size.
+    A call gets about ``slice_bytes`` of the first input, or more if one value is longer, and its
+    results are sent on at once. That bounds a worker's memory whatever the session's batch size.
     """
     added = StructType.fromDDL(schema)
     fields = list(to_arrow_type(added))
 
-    def per_batch(*columns: pa.Array) -> pa.Array:
-        parts = []
-        for part in slices(columns[0], slice_bytes):
-            found = compute(*(column[part] for column in columns))
-            arrays = [pa.array(found[field.name], field.type) for field in fields]
-            parts.append(pa.StructArray.from_arrays(arrays, fields=fields))
-        return pa.concat_arrays(parts)
+    def per_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for columns in (batch if isinstance(batch, tuple) else [batch] for batch in batches):
+            for part in slices(columns[0], slice_bytes):
+                found = compute(*(column[part] for column in columns))
+                arrays = [pa.array(found[field.name], field.type) for field in fields]
+                yield pa.StructArray.from_arrays(arrays, fields=fields)
 
     # A filter on the new columns cannot pass a generator, so they are computed only once.
-    results = F.inline(F.array(F.arrow_udf(per_batch, added)(*inputs)))
+    results = F.inline(F.array(F.arrow_udf(per_slice, added)(*inputs)))
     return rows.select(*columns_of(rows.drop(*added.names)), results)
 
 
