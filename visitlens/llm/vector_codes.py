@@ -87,13 +87,15 @@ class CellCache:
 
         Along one axis the cells take only a few positions, whose distances are worked out once.
         """
-        least, greatest = np.zeros((2, len(cells), len(self._entries)), np.int64)
+        reach = int((np.abs(cells).max() + 1) * self._cell_width + np.abs(self._entries).max())
+        kind = np.min_scalar_type(cells.shape[1] * reach**2)
+        least, greatest = np.zeros((2, len(cells), len(self._entries)), kind)
         for positions, components in zip(cells.T, self._entries.T):
             taken, which = np.unique(positions, return_inverse=True)
             to_low = self._cell_width * taken[:, None] - components
             from_high = 1 - self._cell_width - to_low
-            least += np.square(np.maximum(to_low, from_high).clip(0))[which]
-            greatest += np.square(np.minimum(to_low, from_high))[which]
+            least += np.square(np.maximum(to_low, from_high).clip(0)).astype(kind)[which]
+            greatest += np.square(np.minimum(to_low, from_high)).astype(kind)[which]
         return least <= greatest.min(axis=1, keepdims=True)
 
 
