@@ -59,13 +59,15 @@ class SparseRows:
         """The weighted sum of each row."""
         filled = np.diff(self.offsets) > 0
         sums = np.zeros(len(filled))
-        products = weights[self.columns] * self.values
+        products = weights[self.columns]
+        products *= self.values
         sums[filled] = np.add.reduceat(products, self.offsets[:-1][filled])
         return sums
 
     def transposed_times(self, weights: np.ndarray) -> np.ndarray:
         """The weighted sum of each column."""
-        products = np.repeat(weights, np.diff(self.offsets)) * self.values
+        products = np.repeat(weights, np.diff(self.offsets))
+        products *= self.values
         return np.bincount(self.columns, products, self.width)
 
 

@@ -60,10 +60,11 @@ class Ordinal:
     ) -> "Ordinal":
         """The likeliest model on these and the ``added`` columns, under both penalties.
 
-        No weight is negative, and columns whose weight comes out as zero are left out.
+        ``rows`` has just those columns, in that order. No weight is negative, and columns whose
+        weight comes out as zero are left out.
         """
         columns, ranks = np.append(self.columns, added), np.searchsorted(self.grades, given)
-        rows, width = rows.among(columns), len(columns)
+        width = len(columns)
         # The search runs in units in which rare and common columns have similar curvature.
         unit = 1 / np.sqrt(1 + np.bincount(rows.columns, rows.values**2, width) / 100)
 

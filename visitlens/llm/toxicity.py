@@ -126,24 +126,24 @@ class _Trainer:
             return model
         while True:
             if len(likely):
-                rows = self.rows(np.append(model.columns, likely))
-                model = model.refitted(rows, grades, likely, self.lasso, self.ridge)
+                model = model.refitted(self.rows(tried), grades, likely, self.lasso, self.ridge)
             likely = self._promising_columns(model, grades)
             if np.isin(likely, tried).all():
                 return model
             tried = np.append(model.columns, likely)
 
     def rows(self, columns: np.ndarray) -> SparseRows:
-        """The examples' features in just these columns."""
+        """The examples' features in just these columns, in their order."""
 
         def narrowed(features: pa.Array) -> dict:
             return _packed(_unpacked(features).among(columns))
 
         wanted = self.examples.sparkSession.createDataFrame(pa.table({"example": self.ids}))
         chosen = self.examples.join(F.broadcast(wanted), "example")
-        table = annotate(chosen, narrowed, "features binary", "features").toArrow()
-        rows = _unpacked(table.sort_by("example")["features"].combine_chunks())
-        return SparseRows(columns[rows.columns], rows.values, rows.offsets, WIDTH)
+        table = annotate(chosen, narrowed, "features binary", "features")
+        rows = _unpacked(table.toArrow().sort_by("example")["features"].combine_chunks())
+        pa.default_memory_pool().release_unused()  # Arrow would hold on to every copy of them
+        return SparseRows(rows.columns.astype(np.intp), rows.values, rows.offsets, len(columns))
 
     def _promising_columns(self, model: Ordinal, grades: np.ndarray) -> np.ndarray:
         """The best of the unused columns in which a weight would gain more than its penalty."""
@@ -207,7 +207,7 @@ def train_severity(
         grades = sample["label"].to_numpy()
         model = trainer.fit(grades, np.zeros(0, int))
         if derived_levels:
-            density = model.latent(trainer.rows(model.columns))
+            density = trainer.rows(model.columns).times(model.weights)
             grades = graded_by_density(grades > 0, density, derived_levels)
             model = trainer.fit(grades, model.columns)
     return SeverityModel(model)
