@@ -13,7 +13,7 @@ from visitlens.llm.decontamination import decontaminate
 from visitlens.llm.line_chunks import remove_repeated_chunks
 from visitlens.llm.mixing import mix_sources, rotating_weights
 from visitlens.llm.near_duplicates import drop_near_duplicates
-from visitlens.llm.quality import classify
+from visitlens.llm.quality import drop_rejected
 from visitlens.sources.workspace import scratch_space
 
 
@@ -23,8 +23,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A null text is judged as an empty one, and repeated rows alike. A score of one half is kept, so
     everything is, with a warning, if the labels lack a class.
     """
-    labels = read_corpus_table(spark, sf_dir, "labels")
-    return keeping_columns(docs, lambda rows: classify(rows, labels).where("keep"))
+    return drop_rejected(docs, read_corpus_table(spark, sf_dir, "labels"))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 SLICE_BYTES = 2 << 20
+MAX_BROADCAST_ROWS = 500_000
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -32,6 +33,14 @@ def row_hash(docs: DataFrame) -> Column:
     return F.xxhash64("text", others)
 
 
+def broadcast_if_few(lookup: DataFrame) -> DataFrame:
+    """Mark a stored lookup of a few numbers per row for broadcast, if its row count allows.
+
+    That spares the texts a shuffle. A larger lookup is joined by a shuffle of both sides.
+    """
+    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
+
+
 def with_text(docs: DataFrame, text: Column, changed: Column) -> DataFrame:
     """Give the ``changed`` documents a new text, and a new ``n_chars`` if they have that column."""
     edited = docs.withColumn("text", F.when(changed, text).otherwise(F.col("text")))
@@ -62,6 +71,7 @@ def annotate(
                 found = compute(*(column[part] for column in columns))
                 arrays = [pa.array(found[field.name], field.type) for field in fields]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+            pa.default_memory_pool().release_unused()  # an idle worker would hold on to it
 
     # A filter on the new columns cannot pass a generator, so they are computed only once.
     results = F.inline(F.array(F.arrow_udf(per_slice, added)(*inputs)))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.llm.arrays import mix, owners_of, pack, unpack
-from visitlens.llm.corpus import annotate, read_corpus_table, row_hash, slices
+from visitlens.llm.corpus import annotate, broadcast_if_few, read_corpus_table, row_hash, slices
 from visitlens.llm.minhash import Meeting, ShingleSets, Similarity
 from visitlens.operators.graphs import connected_components
 from visitlens.operators.joins import attach, join_counted, keep_matching
@@ -35,19 +35,9 @@ GRID_SIDE = 8
 MAX_BLOCK_NODES = 4096
 BLOCK_SHINGLES = 1_000_000
 
-MAX_BROADCAST_ROWS = 500_000
-
 _LISTS_PER_HUB = 4
 
 
-def _broadcast_if_few(lookup: DataFrame) -> DataFrame:
-    """Mark a stored lookup of a few numbers per row for broadcast, if its row count allows.
-
-    That spares the texts a shuffle. A larger lookup is joined by a shuffle of both sides.
-    """
-    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
-
-
 def _sketches(texts: DataFrame, rule: Similarity) -> DataFrame:
     """Per row, the size, digest and signature of its shingle set."""
 
@@ -129,7 +119,7 @@ def _full_sets(texts: DataFrame, candidates: DataFrame, rule: Similarity) -> Dat
             "found": sets.digests(),
         }
 
-    wanted = _broadcast_if_few(candidates.select("row_hash", "node", "digest"))
+    wanted = broadcast_if_few(candidates.select("row_hash", "node", "digest"))
     schema = "size long, outline binary, shingles binary, found binary"
     return (
         annotate(texts.join(wanted, "row_hash"), shingle, schema, "text")
@@ -399,7 +389,7 @@ def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
     name = f"fate_{uuid4().hex}"
     fate = F.col(name)
     marked = docs.join(
-        _broadcast_if_few(affected.select(F.struct("doc_id", "row_hash", "leads").alias(name))),
+        broadcast_if_few(affected.select(F.struct("doc_id", "row_hash", "leads").alias(name))),
         F.col("doc_id").eqNullSafe(fate["doc_id"]) & (row_hash(docs) == fate["row_hash"]),
         "left",
     )

@@ -10,15 +10,15 @@ import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from visitlens.llm.corpus import annotate, columns_of, read_corpus_table
+from visitlens.llm.corpus import annotate, broadcast_if_few, read_corpus_table, row_hash
 from visitlens.llm.fitting import Logistic, SparseRows, minimize, sample_labels, sigmoid
 from visitlens.llm.quality_views import WIDTH, as_rows, content_view, metadata_tags, metadata_view
 from visitlens.sources.workspace import materialized, scratch_space
@@ -96,9 +96,10 @@ def _fit_view(examples: pa.Table, view: str, start: Logistic | None = None) -> L
     return Logistic.fit(_rows(examples, view), examples["label"].to_numpy(), _RIDGE[view], start)
 
 
-def _features(docs: DataFrame, metadata: Sequence[str], *carried: Column) -> DataFrame:
+def _features(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:
     """Both views of each document, and an ``example`` number that its exact copies share."""
-    rows = docs.select("doc_id", "text", metadata_tags(metadata).alias("tags"), *carried)
+    tags = metadata_tags(metadata).alias("tags")
+    rows = docs.select("doc_id", row_hash(docs).alias("row_hash"), "text", tags)
     viewed = annotate(rows, _views, "content binary, metadata binary", "text", "tags")
     return viewed.drop("text", "tags").withColumn("example", F.xxhash64(*VIEWS))
 
@@ -229,25 +230,37 @@ def cotrain(docs: DataFrame, labels: DataFrame, **options) -> QualityModel:
         return _train(materialized(_features(docs, plan.metadata)), labels, plan)
 
 
-def classify(
-    docs: DataFrame, labels: DataFrame, *, keep_text: bool = True, threshold: float = 0.5, **options
-) -> DataFrame:
-    """``cotrain(docs, labels).score(docs)``, but with the documents' features computed only once.
-
-    They are stored beside the documents, and so without the ``text`` unless ``keep_text``.
-    """
-    plan = Cotraining(**options)
-    own = docs.drop(*StructType.fromDDL(_SCORES).names, *(() if keep_text else ["text"]))
-    features = materialized(_features(docs, plan.metadata, F.struct(*columns_of(own)).alias("doc")))
+def _judged(docs: DataFrame, labels: DataFrame, threshold: float, plan: Cotraining) -> DataFrame:
+    """Each row's id, hash and scores, from the stored features on which the model is trained."""
+    features = materialized(_features(docs, plan.metadata))
     verdicts = partial(_train(features, labels, plan).verdicts, threshold)
     pa.default_memory_pool().release_unused()
-    scored = annotate(features.select("doc", *VIEWS), verdicts, _SCORES, *VIEWS).drop(*VIEWS)
-    return scored.select("doc.*", *scored.columns[1:])
+    return annotate(features, verdicts, _SCORES, *VIEWS).drop("example", *VIEWS)
+
+
+def classify(docs: DataFrame, labels: DataFrame, *, threshold: float = 0.5, **options) -> DataFrame:
+    """Per row, its ``doc_id`` and the scores of ``cotrain(docs, labels).score(docs)``.
+
+    Unlike those two steps, this computes the documents' features only once.
+    """
+    with scratch_space(docs.sparkSession) as keep:
+        return keep(_judged(docs, labels, threshold, Cotraining(**options)).drop("row_hash"))
+
+
+def drop_rejected(
+    docs: DataFrame, labels: DataFrame, *, threshold: float = 0.5, **options
+) -> DataFrame:
+    """The rows that :func:`classify` keeps, with all their columns and as often as they repeat."""
+    name = f"rejected_{uuid4().hex}"
+    with scratch_space(docs.sparkSession) as keep:
+        bad = _judged(docs, labels, threshold, Cotraining(**options)).where("not keep")
+        rejected = keep(bad.select(F.struct("doc_id", "row_hash").alias(name)))
+    row = F.col(name)
+    same_row = F.col("doc_id").eqNullSafe(row["doc_id"]) & (row_hash(docs) == row["row_hash"])
+    return docs.join(broadcast_if_few(rejected.distinct()), same_row, "left_anti")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the chance that it is of good quality, and whether to keep it."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    with scratch_space(spark) as keep:
-        scored = classify(docs, read_corpus_table(spark, data_dir, "labels"), keep_text=False)
-        return keep(scored.select("doc_id", *StructType.fromDDL(_SCORES).names))
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return classify(docs, labels)
