@@ -7,6 +7,7 @@ from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from tests.llm.support import with_clashing_columns
 from tests.support import assert_rows, complete_rows, rows
@@ -21,16 +22,17 @@ def nearest_of_all(points: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray,
     return distances.argmin(axis=1), distances.min(axis=1)
 
 
-def by_brute_force(given: list[tuple]) -> list[tuple]:
+def by_brute_force(given: list[tuple], kind: type = np.int64) -> list[tuple]:
     given = sorted(given, key=lambda row: (row[0] is None, row[:2]))
-    vectors = np.array([[math.floor(1024 * x) for x in vector] for _, vector, _ in given])
+    vectors = np.array([[math.floor(1024 * x) for x in vector] for _, vector, _ in given], kind)
     codes, errors, components = [""] * len(given), 0, []
     for points in np.split(vectors, 4, axis=1):
         entries = points[:256].copy()
         for _ in range(4):
             numbers, _ = nearest_of_all(points, entries)
             for number in set(numbers):
-                entries[number] = points[numbers == number].sum(axis=0) // sum(numbers == number)
+                members = points[numbers == number]
+                entries[number] = members.sum(axis=0) // len(members)
         numbers, distances = nearest_of_all(points, entries)
         codes, errors = [f"{code}{n:02x}" for code, n in zip(codes, numbers)], errors + distances
         components += entries.ravel().tolist()
@@ -92,8 +94,33 @@ def test_decoded_vectors_are_as_far_off_as_their_error_says_and_short_ones_are_p
     assert rows(codebooks.decode(spark.sql("select cast(null as binary) code"))) == [(None, None)]
 
 
-@pytest.mark.parametrize("component", [0.5, 1e30])
-def test_components_that_cannot_be_measured_exactly_are_refused(spark, component):
-    vectors = spark.createDataFrame([(1, [component])], "vec_id long, vector array<double>")
+@pytest.mark.parametrize("far", [2**29, 2**31, 10**30])
+@pytest.mark.parametrize("share", [0.02, 1])
+def test_points_and_entries_beyond_the_grid_are_measured_exactly(far, share):
+    draw = np.random.default_rng(0)
+    outliers = draw.choice([-1, 0, 1], (900, 3), p=[share / 2, 1 - share, share / 2])
+    drawn = draw.integers(-99, 99, outliers.shape) + far * outliers.astype(object)
+    entries, points = np.split(drawn, [200])
+    cache = CellCache(entries)
+    assert np.array_equal(cache.nearest(points), nearest_of_all(points, entries))
+    assert share == 1 or np.median(cache.candidates(points).sum(axis=1)) < 5
+
+
+def test_embeddings_with_huge_components_match_brute_force(spark, rng, tmp_path):
+    given = [(n, [rng.randint(-99, 99) / 64 for _ in range(8)], n % 3) for n in range(300)]
+    huge = {3: 2.0**57, 4: -(2.0**127), 280: 2.0**17, 290: 2.0**57, 291: -(2.0**127)}
+    for row, component in huge.items():
+        given[row][1][2] = component
+    embeddings = spark.createDataFrame(given, EMBEDDINGS)
+    embeddings.coalesce(3).write.parquet(f"{tmp_path}/embeddings.parquet")
+    assert_rows(embedding_codes(spark, str(tmp_path)), by_brute_force(given, object))
+
+
+def test_fractions_and_errors_that_exceed_a_long_are_refused(spark):
+    schema = "vec_id long, vector array<double>"
     with pytest.raises(ValueError, match="whole components"):
-        train_codebooks(vectors)
+        train_codebooks(spark.createDataFrame([(1, [0.5])], schema))
+    apart = spark.createDataFrame([(1, [0.0]), (2, [1e30])], schema)
+    codebooks = train_codebooks(apart, parts=1, entries=1, iterations=1)
+    with pytest.raises(PythonException, match="exceeds a long"):
+        rows(codebooks.encode(apart))

@@ -28,6 +28,21 @@ MAX_ENTRIES = 256
 REMEMBERED_CELLS = 1 << 16
 
 _POINTS_AT_ONCE = 512
+_DIGIT_BITS = 32
+
+
+def _reach(components: int) -> int:
+    """How large components may be for a long to hold squared distances over so many of them."""
+    return math.isqrt(2**58 // components)
+
+
+def _exact(numbers: np.ndarray) -> np.ndarray:
+    """Whole numbers by part, row and place: as longs within reach, or else as Python's integers."""
+    parts, _, width = numbers.shape
+    reach = _reach(parts * width)
+    if np.any((numbers > reach) | (numbers < -reach)):
+        return np.frompyfunc(int, 1, 1)(numbers)
+    return numbers.astype(np.int64)
 
 
 def _whole_numbers(vectors: pa.Array, parts: int, width: int) -> np.ndarray:
@@ -35,20 +50,40 @@ def _whole_numbers(vectors: pa.Array, parts: int, width: int) -> np.ndarray:
     if (pc.max(pc.list_value_length(vectors)).as_py() or 0) > parts * width:
         raise ValueError(f"the codebooks cover only {parts * width} components")
     matrix = as_matrix(vectors, parts * width)
-    limit = math.isqrt(2**58 // (parts * width))
-    if np.any((matrix > limit) | (matrix < -limit) | (matrix % 1 != 0)):
-        raise ValueError(f"exact distances need whole components between -{limit} and {limit}")
-    return matrix.astype(np.int64).reshape(len(vectors), parts, width).swapaxes(0, 1)
+    if np.any(matrix % 1 != 0):
+        raise ValueError("exact distances need whole components")
+    return _exact(matrix.reshape(len(vectors), parts, width).swapaxes(0, 1))
+
+
+def _digits(sums: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Integers of any size as ``digit << shift`` by flat ``slot``, for adding up as longs."""
+    signs, left, shift = np.sign(sums).ravel(), np.abs(sums).ravel(), 0
+    while len(slots := np.flatnonzero(left)):
+        digits = (signs[slots] * (left[slots] % 2**_DIGIT_BITS)).astype(np.int64)
+        yield pa.record_batch({"slot": slots, "shift": np.full_like(slots, shift), "digit": digits})
+        left, shift = left >> _DIGIT_BITS, shift + _DIGIT_BITS
 
 
 class CellCache:
-    """Finds the nearest entries of one codebook, by way of each cell's undominated entries."""
+    """Finds the nearest entries of one codebook, by way of each cell's undominated entries.
+
+    The grid reaches as far as longs hold its distances. An entry beyond it is bounded from below by
+    its place at the edge, and dominates nothing. A point beyond it is measured against every entry.
+    """
 
     def __init__(self, entries: np.ndarray, cell_width: int | None = None):
         self._entries = entries
-        self._cell_width = cell_width or self._fitting_width(entries)
+        self._places, self._is_on_grid = self._on_grid(entries)
+        self._cell_width = cell_width or self._fitting_width(self._places)
         self._undominated: dict[bytes, bytes] = {}
 
+    @staticmethod
+    def _on_grid(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest place on the grid to each point, and whether that is the point itself."""
+        reach = _reach(points.shape[1])
+        places = points.clip(-reach, reach).astype(np.int64)
+        return places, (places == points).all(axis=1)
+
     @staticmethod
     def _fitting_width(entries: np.ndarray) -> int:
         """The width at which a cell's diagonal is a third of the usual gap between entries."""
@@ -58,7 +93,8 @@ class CellCache:
 
     def nearest(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each point's nearest entry, the first on a tie, and its squared distance."""
-        numbers, errors = np.empty((2, len(points)), np.int64)
+        numbers = np.empty(len(points), np.int64)
+        errors = np.empty(len(points), np.result_type(points, self._entries))
         for start in range(0, len(points), _POINTS_AT_ONCE):
             run = slice(start, start + _POINTS_AT_ONCE)
             rows, entries = np.nonzero(self.candidates(points[run]))
@@ -73,13 +109,15 @@ class CellCache:
         """Per point and entry, whether the entry is undominated in the point's cell."""
         if len(self._undominated) > REMEMBERED_CELLS:
             self._undominated.clear()
-        cells = points // self._cell_width
+        places, is_on_grid = self._on_grid(points)
+        cells = places // self._cell_width
         keys = [cell.tobytes() for cell in cells.astype(np.int32)]
         if new := {key: row for row, key in enumerate(keys) if key not in self._undominated}:
             found = np.packbits(self._undominated_in(cells[list(new.values())]), axis=1)
             self._undominated.update(zip(new, (row.tobytes() for row in found)))
         packed = np.frombuffer(b"".join(self._undominated[key] for key in keys), np.uint8)
         bits = np.unpackbits(packed.reshape(len(points), -1), axis=1, count=len(self._entries))
+        bits[~is_on_grid] = 1
         return bits.view(bool)
 
     def _undominated_in(self, cells: np.ndarray) -> np.ndarray:
@@ -87,15 +125,16 @@ class CellCache:
 
         Along one axis the cells take only a few positions, whose distances are worked out once.
         """
-        reach = int((np.abs(cells).max() + 1) * self._cell_width + np.abs(self._entries).max())
+        reach = int((np.abs(cells).max() + 1) * self._cell_width + np.abs(self._places).max())
         kind = np.min_scalar_type(cells.shape[1] * reach**2)
         least, greatest = np.zeros((2, len(cells), len(self._entries)), kind)
-        for positions, components in zip(cells.T, self._entries.T):
+        for positions, components in zip(cells.T, self._places.T):
             taken, which = np.unique(positions, return_inverse=True)
             to_low = self._cell_width * taken[:, None] - components
             from_high = 1 - self._cell_width - to_low
             least += np.square(np.maximum(to_low, from_high).clip(0)).astype(kind)[which]
             greatest += np.square(np.minimum(to_low, from_high)).astype(kind)[which]
+        greatest[:, ~self._is_on_grid] = np.iinfo(kind).max
         return least <= greatest.min(axis=1, keepdims=True)
 
 
@@ -116,7 +155,8 @@ class Codebooks:
 
         Rows whose vector is null, or holds a null or non-finite component, are dropped. Shorter
         vectors count as padded with zeros, and repeated rows each get their code. The added
-        columns replace any of the same name, and an empty table gives no rows.
+        columns replace any of the same name, and an empty table gives no rows. Components may be of
+        any size, but an ``error`` that exceeds a long is refused.
         """
         (parts, _, width), caches = self.entries.shape, self._caches()
 
@@ -124,14 +164,16 @@ class Codebooks:
             found = map(CellCache.nearest, caches, _whole_numbers(batch, parts, width))
             numbers, errors = map(np.column_stack, zip(*found))
             code = pack(numbers.astype(np.uint8).ravel(), parts * np.arange(len(batch) + 1))
-            return {"code": code, "error": errors.sum(axis=1)}
+            if (error := errors.sum(axis=1)).max(initial=0) > np.iinfo(np.int64).max:
+                raise OverflowError("a vector's squared error exceeds a long")
+            return {"code": code, "error": error}
 
         usable = vectors.where(is_finite("vector"))
         return annotate(usable, codes, "code binary, error long", "vector")
 
     def decode(self, coded: DataFrame) -> DataFrame:
         """Add ``decoded``: the vector that each ``code`` stands for, or null for a null code."""
-        entries, (parts, _, width) = self.entries, self.entries.shape
+        entries, (parts, _, width) = self.entries.astype(np.int64), self.entries.shape
 
         def vectors(codes: pa.Array) -> dict:
             numbers, offsets = bytes_of(codes)
@@ -149,25 +191,27 @@ class Codebooks:
         (parts, size, width), caches = self.entries.shape, self._caches()
 
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros((parts, size, width + 1), np.int64)
+            sums = np.zeros((parts, size, width + 1), object)
             for run in (batch[0][rows] for batch in batches for rows in slices(batch[0])):
                 for own, cache, points in zip(sums, caches, _whole_numbers(run, parts, width)):
-                    np.add.at(own, cache.nearest(points)[0], np.insert(points, width, 1, axis=1))
-            slots = np.flatnonzero(sums)
-            yield pa.record_batch({"slot": slots, "total": sums.ravel()[slots]})
+                    added = np.zeros(own.shape, points.dtype)
+                    np.add.at(added, cache.nearest(points)[0], np.insert(points, width, 1, axis=1))
+                    own += added
+            yield from _digits(sums)
 
         totals = (
             vectors.select("vector")
-            .mapInArrow(tally, "slot long, total long")
-            .groupBy("slot")
-            .agg(F.sum("total").alias("total"))
+            .mapInArrow(tally, "slot long, shift long, digit long")
+            .groupBy("slot", "shift")
+            .sum("digit")
             .toArrow()
         )
-        sums = np.zeros((parts, size, width + 1), np.int64)
-        sums.flat[totals["slot"].to_numpy()] = totals["total"].to_numpy()
-        sums, counts = np.split(sums, [width], axis=2)
+        slots, shifts, digits = (column.to_numpy() for column in totals.columns)
+        sums = np.zeros(parts * size * (width + 1), object)
+        np.add.at(sums, slots, digits.astype(object) << shifts.astype(object))
+        sums, counts = np.split(sums.reshape(parts, size, width + 1), [width], axis=2)
         means = np.where(counts > 0, sums // np.maximum(counts, 1), self.entries)
-        return Codebooks(means, self.cell_width)
+        return Codebooks(_exact(means), self.cell_width)
 
     def _caches(self) -> list[CellCache]:
         return [CellCache(entries, self.cell_width) for entries in self.entries]
@@ -187,7 +231,7 @@ def train_codebooks(
     are fewer. Null ids come last, and rows that share an id go by their vector. Every row counts,
     repeated ones too, except those that :meth:`Codebooks.encode` drops. Vectors are padded with
     zeros to the longest, and on to a multiple of ``parts``. Other columns are ignored, and an empty
-    table gives codebooks without entries. Components too large for exact distances are an error.
+    table gives codebooks without entries. Components of any size are measured and summed exactly.
     """
     if parts < 1 or not 1 <= entries <= MAX_ENTRIES:
         raise ValueError(f"need at least one part, and 1 to {MAX_ENTRIES} entries")
