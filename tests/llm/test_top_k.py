@@ -64,6 +64,20 @@ def test_search_among_random_vectors_stops_before_the_lists_end_and_resolves_onl
     assert np.average(np.array(depths) < 1, weights=[len(own) for own in queries]) > 0.8
 
 
+@pytest.mark.parametrize("base", [0, 2**17, 2**19, 2**24, 2**40])
+@pytest.mark.parametrize("k", [1, 4])
+def test_scores_one_apart_are_told_apart_in_either_precision(base, k):
+    random = np.random.default_rng(0)
+    vectors = base * random.integers(-1, 2, (1003, 4)) + random.integers(-2, 3, (1003, 4))
+    weights, barred = random.integers(-3, 4, (70, 4)), random.integers(0, 1003, 70)
+    _, *pairs = zip(*SortedLists(vectors).finalists(weights, barred, k, np.full(70, -np.inf)))
+    finalists = set(zip(*map(np.concatenate, pairs)))
+    for query, scores in enumerate(weights @ vectors.T):
+        order = np.argsort(-scores, kind="stable")
+        assert {(query, winner) for winner in order[order != barred[query]][:k]} <= finalists
+    assert len(finalists) < 2 * k * len(weights)
+
+
 def test_unusable_vectors_take_no_part_and_short_ones_are_padded(spark, tmp_path):
     given = [(0, [1.0, -0.001]), (1, [0.5]), (1, [0.5]), (2, []), (3, [0.0, 1.0]), (None, [1.0])]
     given += [(50, None), (100, [1.0, None]), (4, [math.nan]), (5, [-math.inf])]

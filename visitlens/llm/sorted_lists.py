@@ -13,24 +13,48 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from visitlens.llm.arrays import distinct
+
 # The shares of all entries that have been read after each run. The first runs are short.
 DEPTHS = (0.001, 0.003, 0.01, 0.03, 0.09, 0.2, 0.45, 0.7, 0.85, 0.95, 0.99, 1.0)
 
 _SCOUTED_DEPTH = 0.01
 _QUERIES_AT_ONCE = 32
+_GROUPS_PER_PLACE = 16
 
 
 @dataclass(frozen=True)
 class _Run:
-    """Newly read entries: the ``rows`` that have any, which those are, and their values."""
+    """Newly read entries: the ``rows`` that have any, which those are, and their values.
+
+    A run that touches most rows holds them all, and names none.
+    """
 
     depth: float
     radius: float
-    rows: np.ndarray
+    rows: np.ndarray | None
     is_new: np.ndarray
     values: np.ndarray
 
 
+def _leaders(bounds: np.ndarray, k: int) -> np.ndarray:
+    """A few rows, among which are all that reach the k-th highest bound of any column.
+
+    The rows are dealt into groups. The k-th highest of the groups' maxima is no higher than that
+    bound, and much cheaper to find.
+    """
+    groups = _GROUPS_PER_PLACE * k
+    if len(bounds) < 2 * groups:
+        return np.arange(len(bounds))
+    maxima = bounds[len(bounds) % groups :].reshape(-1, groups, bounds.shape[1]).max(axis=0)
+    return distinct(np.flatnonzero(bounds >= _highest(maxima, k)[0]) // bounds.shape[1])
+
+
+def _highest(bounds: np.ndarray, k: int) -> np.ndarray:
+    """The ``k`` highest bounds of each column, or all, with the lowest of them first."""
+    return np.partition(bounds, place := -min(k, len(bounds)), axis=0)[place:]
+
+
 class _Contest:
     """What is known of some candidates' scores (rows) under some queries (columns).
 
@@ -39,34 +63,46 @@ class _Contest:
 
     def __init__(self, lists: "SortedLists", weights: np.ndarray, barred: np.ndarray):
         self.queries, self.candidates = np.arange(len(weights)), np.arange(lists.size)
-        self._weights, self._rounding = weights.T, lists.rounding(weights)
-        self._partial = np.tile(weights @ lists.medians, (lists.size, 1))
+        kind, self._rounding = lists.sum_type(weights), lists.rounding(weights)
+        self._weights = weights.T.astype(kind)
+        self._partial = np.tile((weights @ lists.medians).astype(kind), (lists.size, 1))
         self._partial[barred[barred >= 0], barred >= 0] = -np.inf
-        self._unread = np.tile(np.abs(weights).sum(axis=1), (lists.size, 1))
+        self._unread = np.tile(np.abs(self._weights).sum(axis=0), (lists.size, 1))
+        self._spare = np.empty((2, self._partial.size), kind)
 
     def read(self, run: _Run) -> None:
         """Add a run's entries to the sums of the candidates that are left."""
-        places = np.searchsorted(self.candidates, run.rows)
-        is_left = self.candidates.take(places, mode="clip") == run.rows
-        self._partial[places[is_left]] += run.values[is_left] @ self._weights
-        self._unread[places[is_left]] -= run.is_new[is_left] @ np.abs(self._weights)
+        places, rows = slice(None), self.candidates
+        if run.rows is not None:
+            found = np.intersect1d(rows, run.rows, assume_unique=True, return_indices=True)
+            _, places, rows = found
+        elif len(rows) == len(run.values):
+            rows = places
+        values = run.values[rows]
+        gained, weighed = self._tables(len(values))
+        self._partial[places] += np.matmul(values, self._weights, out=gained)
+        self._unread[places] -= np.matmul(run.is_new[rows], np.abs(self._weights), out=weighed)
 
     def bounds(self, radius: float) -> tuple[np.ndarray, np.ndarray]:
-        """The lower and upper bound of every score."""
-        doubt = radius * self._unread + self._rounding
-        return self._partial - doubt, self._partial + doubt
+        """The lower and upper bound of every score. The next call of any method overwrites them."""
+        lower, doubt = self._tables(len(self.candidates))
+        np.multiply(self._unread, radius, out=doubt)
+        if self._rounding.any():
+            doubt += self._rounding
+        return np.subtract(self._partial, doubt, out=lower), np.add(self._partial, doubt, out=doubt)
 
     def prune(self, radius: float, floors: np.ndarray, k: int) -> np.ndarray:
         """Rule out, and return all but, the candidates that cannot reach a query's k-th place."""
         lower, upper = self.bounds(radius)
-        kth_best = np.partition(lower, place := -min(k, len(lower)), axis=0)[place]
-        bar = np.maximum(kth_best, floors[self.queries])
-        running = upper >= np.maximum(bar, np.finfo(float).min)
+        leaders = _leaders(lower, k)
+        bar = np.maximum(_highest(lower[leaders], k)[0], floors[self.queries])
+        finite = np.finfo(upper.dtype)
+        running = upper >= bar.clip(finite.min, finite.max).astype(upper.dtype)
 
         # Of those known to score exactly the bar, only the first k can win the tie.
-        if (tied := (upper == bar) & (lower == bar)).any():
-            running &= ~tied | (np.cumsum(tied, axis=0) <= k)
-        self._partial[~running] = -np.inf
+        if (tied := (upper[leaders] == bar) & (lower[leaders] == bar)).any():
+            running[leaders] &= ~tied | (np.cumsum(tied, axis=0) <= k)
+        np.copyto(self._partial, -np.inf, where=~running)
         return running
 
     def keep(self, candidates: np.ndarray, queries: np.ndarray) -> None:
@@ -74,8 +110,13 @@ class _Contest:
         self.candidates, self.queries = self.candidates[candidates], self.queries[queries]
         self._weights, self._rounding = self._weights[:, queries], self._rounding[queries]
         if not (candidates.all() and queries.all()):
-            self._partial = self._partial[candidates][:, queries]
-            self._unread = self._unread[candidates][:, queries]
+            self._partial = self._partial[candidates].compress(queries, axis=1)
+            self._unread = self._unread[candidates].compress(queries, axis=1)
+
+    def _tables(self, rows: int) -> Iterator[np.ndarray]:
+        """Two tables to work in. Fresh memory at every run would cost more than the sums do."""
+        shape = rows, len(self.queries)
+        return (spare[: rows * len(self.queries)].reshape(shape) for spare in self._spare)
 
 
 class SortedLists:
@@ -92,18 +133,28 @@ class SortedLists:
         self._largest, lists = np.abs(vectors).max(), lists - self.medians
 
         self._runs, distances, outer = [], np.abs(lists), np.inf
+        kind = self.sum_type(np.ones((1, 1)))
         radii = np.quantile(distances, 1 - np.array(DEPTHS[:-1]), method="higher")
         for depth, radius in zip(DEPTHS, [*radii, 0]):
             if radius < outer:
                 places, dimensions = np.nonzero((distances > radius) & (distances <= outer))
-                rows, owners = np.unique(order[places, dimensions], return_inverse=True)
-                values = np.zeros((len(rows), vectors.shape[1]))
-                values[owners, dimensions] = lists[places, dimensions]
-                self._runs.append(_Run(depth, outer := radius, rows, values != 0, values))
+                values = np.zeros(vectors.shape, kind)
+                values[order[places, dimensions], dimensions] = lists[places, dimensions]
+                rows, outer = np.flatnonzero(values.any(axis=1)), float(radius)
+                rows, values = (None, values) if 2 * len(rows) > self.size else (rows, values[rows])
+                self._runs.append(_Run(depth, outer, rows, (values != 0).astype(kind), values))
+
+    def _reach(self, weights: np.ndarray) -> np.ndarray:
+        """Per query, a size that none of its weights, sums and bounds exceeds."""
+        return 8 * max(self._largest, 1) * np.abs(weights).sum(axis=1).clip(1)
+
+    def sum_type(self, weights: np.ndarray) -> type:
+        """Single precision if that holds all sums for these queries exactly, or else double."""
+        return np.float32 if self._reach(weights).max() < 2.0**24 else np.float64
 
     def rounding(self, weights: np.ndarray) -> np.ndarray:
         """How far rounding can move each query's bounds: not at all while doubles hold the sums."""
-        reach = 8 * self._largest * np.abs(weights).sum(axis=1)
+        reach = self._reach(weights) * weights.any(axis=1)
         if not np.isfinite(reach).all():
             raise OverflowError("inner products exceed the range of a double")
         return np.where(reach < 2.0**53, 0, reach * (weights.shape[1] + len(DEPTHS)) * 2.0**-52)
@@ -115,8 +166,8 @@ class SortedLists:
             for run in runs:
                 contest.read(run)
             lower, _ = contest.bounds(runs[-1].radius)
-            found.append(np.partition(lower, place := -min(k, self.size), axis=0)[place:].T)
-        return np.vstack(found)
+            found.append(_highest(lower[_leaders(lower, k)], k).T)
+        return np.vstack(found, dtype=float)
 
     def finalists(
         self, weights: np.ndarray, barred: np.ndarray, k: int, floors: np.ndarray
@@ -130,6 +181,8 @@ class SortedLists:
             for run in self._runs:
                 contest.read(run)
                 running = contest.prune(run.radius, floors[first:], k)
+                if run.radius > 0 and len(running) > k and running.all():
+                    continue
                 goes_on = (running.sum(axis=0) > k) & (run.radius > 0)
                 if not goes_on.all():
                     rows, columns = np.nonzero(running & ~goes_on)
