@@ -55,6 +55,17 @@ def test_any_grid_finds_the_nearest_entry_and_the_first_of_a_tie(width, spread,
     assert np.array_equal(found, nearest_of_all(points, entries))
 
 
+@pytest.mark.parametrize("cell_width", [1, 7, 60])
+def test_a_cell_keeps_just_the_entries_that_none_dominates_across_its_box(cell_width):
+    entries, points = np.split(np.random.default_rng(0).integers(-200, 200, (500, 5)), [100])
+    low = (points // cell_width * cell_width)[:, None]
+    high = low + cell_width - 1
+    least = ((entries.clip(low, high) - entries) ** 2).sum(axis=2)
+    greatest = np.maximum((low - entries) ** 2, (high - entries) ** 2).sum(axis=2)
+    undominated = least <= greatest.min(axis=1, keepdims=True)
+    assert np.array_equal(CellCache(entries, cell_width).candidates(points), undominated)
+
+
 def test_cells_rule_out_most_entries_and_are_worked_out_once():
     entries, points = np.split(np.random.default_rng(0).integers(-500, 500, (3000, 2)), [256])
     cache = CellCache(entries)

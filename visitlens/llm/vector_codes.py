@@ -64,6 +64,15 @@ def _digits(sums: np.ndarray) -> Iterator[pa.RecordBatch]:
         left, shift = left >> _DIGIT_BITS, shift + _DIGIT_BITS
 
 
+def _true_places(table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns that ``np.nonzero`` gives, found by a faster flat search."""
+    return np.divmod(np.flatnonzero(table), table.shape[1])
+
+
+def _row_bytes(table: np.ndarray) -> list[bytes]:
+    return np.ascontiguousarray(table).view(f"V{table.shape[1] * table.itemsize}").ravel().tolist()
+
+
 class CellCache:
     """Finds the nearest entries of one codebook, by way of each cell's undominated entries.
 
@@ -97,8 +106,8 @@ class CellCache:
         errors = np.empty(len(points), np.result_type(points, self._entries))
         for start in range(0, len(points), _POINTS_AT_ONCE):
             run = slice(start, start + _POINTS_AT_ONCE)
-            rows, entries = np.nonzero(self.candidates(points[run]))
-            apart = points[run][rows] - self._entries[entries]
+            rows, entries = _true_places(self.candidates(points[run]))
+            apart = points[run].take(rows, axis=0) - self._entries.take(entries, axis=0)
             distances, firsts = np.vecdot(apart, apart), offsets_of(np.bincount(rows))[:-1]
             errors[run] = np.minimum.reduceat(distances, firsts)
             best = np.flatnonzero(distances == errors[run][rows])
@@ -111,10 +120,10 @@ class CellCache:
             self._undominated.clear()
         places, is_on_grid = self._on_grid(points)
         cells = places // self._cell_width
-        keys = [cell.tobytes() for cell in cells.astype(np.int32)]
+        keys = _row_bytes(cells.astype(np.int32))
         if new := {key: row for row, key in enumerate(keys) if key not in self._undominated}:
             found = np.packbits(self._undominated_in(cells[list(new.values())]), axis=1)
-            self._undominated.update(zip(new, (row.tobytes() for row in found)))
+            self._undominated.update(zip(new, _row_bytes(found)))
         packed = np.frombuffer(b"".join(self._undominated[key] for key in keys), np.uint8)
         bits = np.unpackbits(packed.reshape(len(points), -1), axis=1, count=len(self._entries))
         bits[~is_on_grid] = 1
@@ -123,19 +132,31 @@ class CellCache:
     def _undominated_in(self, cells: np.ndarray) -> np.ndarray:
         """Per cell and entry, whether its least distance is within every entry's greatest.
 
-        Along one axis the cells take only a few positions, whose distances are worked out once.
+        Along each axis the cells lie in only a few *slabs*, whose distances are worked out once.
+        Greatest distances are needed only for the entries that the closest one does not dominate.
         """
-        reach = int((np.abs(cells).max() + 1) * self._cell_width + np.abs(self._places).max())
-        kind = np.min_scalar_type(cells.shape[1] * reach**2)
-        least, greatest = np.zeros((2, len(cells), len(self._entries)), kind)
-        for positions, components in zip(cells.T, self._places.T):
-            taken, which = np.unique(positions, return_inverse=True)
-            to_low = self._cell_width * taken[:, None] - components
-            from_high = 1 - self._cell_width - to_low
-            least += np.square(np.maximum(to_low, from_high).clip(0)).astype(kind)[which]
-            greatest += np.square(np.minimum(to_low, from_high)).astype(kind)[which]
-        greatest[:, ~self._is_on_grid] = np.iinfo(kind).max
-        return least <= greatest.min(axis=1, keepdims=True)
+        axes = cells.shape[1]
+        taken, slabs = np.unique(cells * axes + np.arange(axes), return_inverse=True)
+        positions, axis = np.divmod(taken, axes)
+        to_low = self._cell_width * positions[:, None] - self._places.T[axis]
+        from_high = 1 - self._cell_width - to_low
+        near, far = np.maximum(to_low, from_high).clip(0) ** 2, np.minimum(to_low, from_high) ** 2
+        kind = np.min_scalar_type(axes * int(far.max()))
+        slabs, near = slabs.reshape(cells.shape).T, near.astype(kind)
+
+        least, added = np.zeros((2, len(cells), len(self._entries)), kind)
+        for own in slabs:
+            least += near.take(own, axis=0, out=added, mode="clip")
+
+        def greatest(rows: np.ndarray, entries: np.ndarray) -> np.ndarray:
+            sums = far.take(slabs[:, rows] * len(self._entries) + entries).sum(axis=0).astype(kind)
+            sums[~self._is_on_grid[entries]] = np.iinfo(kind).max
+            return sums
+
+        bound = greatest(np.arange(len(cells)), least.argmin(axis=1))
+        rows, entries = _true_places(least < bound[:, None])
+        np.minimum.at(bound, rows, greatest(rows, entries))
+        return least <= bound[:, None]
 
 
 @dataclass(frozen=True)
