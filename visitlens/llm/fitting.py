@@ -1,7 +1,7 @@
 """Fitting linear models on a bounded sample of labelled documents."""
 
 from collections import deque
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,11 +10,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitlens.llm.arrays import ranges
 from visitlens.operators.joins import keep_matching
 
 LOGISTIC_TOLERANCE = 1e-4
 
 _REMEMBERED_STEPS = 8
+_DENSE_ROWS = 1024
 
 
 def sample_labels(docs: DataFrame, labels: DataFrame, column: str, at_most: int) -> DataFrame:
@@ -55,6 +57,20 @@ class SparseRows:
         offsets = np.searchsorted(kept, self.offsets)
         return SparseRows(places[kept].astype(np.intp), self.values[kept], offsets, len(columns))
 
+    def dense_blocks(
+        self, rows: np.ndarray, columns: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """A few of these rows at a time: their numbers, and their entries in these columns."""
+        places = np.full(self.width, -1)
+        places[columns] = np.arange(len(columns))
+        for first in range(0, len(rows), _DENSE_ROWS):
+            numbers = rows[first : first + _DENSE_ROWS]
+            starts, ends = self.offsets[numbers], self.offsets[numbers + 1]
+            entries, owners = ranges(starts, ends), np.repeat(np.arange(len(ends)), ends - starts)
+            dense = np.zeros((len(numbers), len(columns) + 1))  # the last takes all other columns
+            dense[owners, places[self.columns[entries]]] = self.values[entries]
+            yield numbers, dense[:, :-1]
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The weighted sum of each row."""
         filled = np.diff(self.offsets) > 0
@@ -81,23 +97,18 @@ def minimize(
     start: np.ndarray,
     max_steps: int = 200,
     tolerance: float = 1e-5,
-    lowest: np.ndarray | float = -np.inf,
 ) -> np.ndarray:
-    """The minimum of a convex function that returns its value and gradient, found by L-BFGS.
-
-    No coordinate goes under its ``lowest`` value. One that presses against it stays out of a step.
-    """
+    """The minimum of a convex function that returns its value and gradient, found by L-BFGS."""
     point, (loss, gradient) = start, objective(start)
     history = deque(maxlen=_REMEMBERED_STEPS)
     for _ in range(max_steps):
-        is_free = (point > lowest) | (gradient < 0)
-        direction = -_divided_by_curvature(gradient * is_free, history) * is_free
+        direction = -_divided_by_curvature(gradient, history)
         while True:
-            step = (moved := np.maximum(point + direction, lowest)) - point
+            step = (moved := point + direction) - point
             if (trial := objective(moved))[0] <= loss + 1e-4 * min(gradient @ step, 0):
                 break
             direction /= 2
-        gain, change = loss - trial[0], (trial[1] - gradient) * is_free
+        gain, change = loss - trial[0], trial[1] - gradient
         point, (loss, gradient) = moved, trial
         if gain <= tolerance * max(loss, 1):
             break

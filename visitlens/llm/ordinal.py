@@ -8,24 +8,55 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from visitlens.llm.fitting import SparseRows, minimize, sigmoid
+from visitlens.llm.fitting import SparseRows, sigmoid
+from visitlens.llm.newton import minimize_in_blocks
+
+# The flattest examples, up to this share of all curvature, have no say in the direction of a step.
+# They count in full in the loss and its gradient, so the optimum is the same.
+_NEGLIGIBLE_CURVATURE = 1e-3
+
+
+def _margins(
+    latent: np.ndarray, ranks: np.ndarray, thresholds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The terms of each grade's chance, which is ``sigmoid(-under) * sigmoid(-over) * spread``."""
+    cuts = np.concatenate([[-np.inf], thresholds, [np.inf]])
+    return cuts[ranks] - latent, latent - cuts[ranks + 1], -np.expm1(-np.diff(cuts))[ranks]
 
 
 def _likelihood(
     latent: np.ndarray, ranks: np.ndarray, thresholds: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:
     """The negative log-likelihood, and its slopes by each latent score and by each threshold."""
-    cuts = np.concatenate([[-np.inf], thresholds, [np.inf]])
-    under, over = cuts[ranks] - latent, latent - cuts[ranks + 1]
-    # A grade's chance factors into sigmoid(-under) * sigmoid(-over) * (1 - exp(-gap)).
-    spread = -np.expm1(-np.diff(cuts))[ranks]
+    under, over, spread = _margins(latent, ranks, thresholds)
     loss = np.sum(np.logaddexp(0, under) + np.logaddexp(0, over) - np.log(spread))
     too_low, too_high, by_gap = sigmoid(under), sigmoid(over), 1 - 1 / spread
-    by_cut = np.bincount(ranks, too_low - by_gap, len(cuts))
-    by_cut += np.bincount(ranks + 1, by_gap - too_high, len(cuts))
+    by_cut = np.bincount(ranks, too_low - by_gap, len(thresholds) + 2)
+    by_cut += np.bincount(ranks + 1, by_gap - too_high, len(by_cut))
     return loss, too_high - too_low, by_cut[1:-1]
 
 
+def _curvature(
+    rows: SparseRows, ranks: np.ndarray, point: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
+    """The Hessian of the negative log-likelihood by some columns' weights, then all thresholds."""
+    weights, thresholds = np.split(point, [rows.width])
+    under, over, spread = _margins(rows.times(weights), ranks, thresholds)
+    below, above = (sigmoid(margin) * sigmoid(-margin) for margin in (under, over))
+    lower, upper = (ranks[:, None] - side == np.arange(len(thresholds)) for side in (1, 0))
+    pulls, gaps = below[:, None] * lower + above[:, None] * upper, 1.0 * upper - lower
+    by_thresholds = np.diag(pulls.sum(axis=0)) + (gaps.T * (1 - spread) / spread**2) @ gaps
+
+    order = np.argsort(bend := below + above)
+    bent = np.sort(order[np.cumsum(bend[order]) > _NEGLIGIBLE_CURVATURE * bend.sum()])
+    by_weights, mixed = np.zeros((len(columns),) * 2), np.zeros((len(columns), len(thresholds)))
+    for numbers, dense in rows.dense_blocks(bent, columns):
+        mixed -= dense.T @ pulls[numbers]
+        dense *= np.sqrt(bend[numbers, None])
+        by_weights += dense.T @ dense
+    return np.block([[by_weights, mixed], [mixed.T, by_thresholds]])
+
+
 @dataclass(frozen=True)
 class Ordinal:
     """A weight for each of some ``columns``, and a threshold between each two ascending grades."""
@@ -65,20 +96,22 @@ class Ordinal:
         """
         columns, ranks = np.append(self.columns, added), np.searchsorted(self.grades, given)
         width = len(columns)
-        # The search runs in units in which rare and common columns have similar curvature.
-        unit = 1 / np.sqrt(1 + np.bincount(rows.columns, rows.values**2, width) / 100)
 
         def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-            weights, thresholds = point[:width] * unit, point[width:]
+            weights, thresholds = np.split(point, [width])
             if np.any(np.diff(thresholds) <= 0):
                 return np.inf, point
             loss, by_latent, by_threshold = _likelihood(rows.times(weights), ranks, thresholds)
             by_weight = rows.transposed_times(by_latent) + lasso + ridge * weights
             penalty = lasso * weights.sum() + ridge / 2 * (weights @ weights)
-            return loss + penalty, np.append(by_weight * unit, by_threshold)
+            return loss + penalty, np.append(by_weight, by_threshold)
+
+        def hessian(point: np.ndarray, block: np.ndarray) -> np.ndarray:
+            is_weight = block < width
+            return _curvature(rows, ranks, point, block[is_weight]) + np.diag(ridge * is_weight)
 
-        start = np.append(np.append(self.weights, np.zeros(len(added))) / unit, self.thresholds)
+        start = np.concatenate([self.weights, np.zeros(len(added)), self.thresholds])
         lowest = np.where(np.arange(len(start)) < width, 0, -np.inf)
-        best = minimize(objective, start, max_steps=1000, tolerance=1e-8, lowest=lowest)
+        best = minimize_in_blocks(objective, hessian, start, lowest)
         used = np.flatnonzero(best[:width])
-        return Ordinal(columns[used], best[used] * unit[used], best[width:], self.grades)
+        return Ordinal(columns[used], best[used], best[width:], self.grades)
