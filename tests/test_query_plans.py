@@ -8,7 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.datasets import HOT_USER
-from tests.support import WITHOUT_HELP, executed_plan, local, ordered_rows, response, rows, settings
+from tests.support import (
+    WITHOUT_HELP,
+    executed_plan,
+    local,
+    ordered_rows,
+    response,
+    rows,
+    settings,
+    visit,
+)
 from visitlens.catalog import all_jobs
 from visitlens.operators.joins import keep_matching, mark_matching, salted_join
 from visitlens.operators.skew import distinct_in_stream
@@ -98,6 +107,12 @@ def test_cohort_filters_the_visits_before_they_are_counted_by_day(plan_of):
     assert not re.search(r"keys=\[user_id#\w+, visit_date", plan)
 
 
+def test_rollup_counts_users_before_it_repeats_rows_for_its_levels(tables, plan_of):
+    data_dir = tables(visits=[visit(user, "A", "2019-01-07") for user in range(3)])
+    after_repeating, _ = plan_of("traffic_rollup", data_dir).split("Generate inline")
+    assert "rollup_level" in after_repeating and "user_id" not in after_repeating
+
+
 def test_first_rows_need_no_full_sort(plan_of):
     plan = plan_of("most_expensive_publisher")
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan

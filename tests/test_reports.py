@@ -154,6 +154,37 @@ def test_brand_listed_twice_doubles_only_the_reports_that_pair_records(spark, ta
     ]
 
 
+def test_rollup_counts_a_visitor_once_in_each_group_and_null_as_a_group(spark, tables):
+    homes = [("A", "Food", "M"), ("B", "Shop", "M"), ("C", "Food", "M"), ("D", "Food", None)]
+    visited = {1: ["A", "A", "B", "C", "D", "X", None], 2: ["C", "X"], None: ["A", "B"]}
+    january = [visit(user, brand, "2019-01-07") for user in visited for brand in visited[user]]
+    data_dir = tables(
+        visits=[*january, visit(1, "C", "2019-01-07", visit_month=None)],
+        brands=[dict(zip(("brand", "vertical", "market"), home)) for home in homes],
+    )
+    month = day("2019-01-01")
+    assert rows(traffic.traffic_rollup(spark, data_dir)) == [
+        (month, "brand", "Food", "M", "A", 3, 1),
+        (month, "brand", "Food", "M", "C", 2, 2),
+        (month, "brand", "Food", None, "D", 1, 1),
+        (month, "brand", "Shop", "M", "B", 2, 1),
+        (month, "brand", None, None, "X", 2, 2),
+        (month, "brand", None, None, None, 1, 1),
+        (month, "market", "Food", "M", None, 5, 2),
+        (month, "market", "Food", None, None, 1, 1),
+        (month, "market", "Shop", "M", None, 2, 1),
+        (month, "market", None, None, None, 3, 2),
+        (month, "total", None, None, None, 11, 2),
+        (month, "vertical", "Food", None, None, 6, 2),
+        (month, "vertical", "Shop", None, None, 2, 1),
+        (month, "vertical", None, None, None, 3, 2),
+        (None, "brand", "Food", "M", "C", 1, 1),
+        (None, "market", "Food", "M", None, 1, 1),
+        (None, "total", None, None, None, 1, 1),
+        (None, "vertical", "Food", None, None, 1, 1),
+    ]
+
+
 @pytest.mark.parametrize(
     "is_listed",
     [

@@ -90,6 +90,28 @@ def market_totals(
     )
 
 
+def _count_visitors_once(placed: DataFrame) -> DataFrame:
+    """Per month and brand: visits, and the part of each level's visitors credited to the brand.
+
+    ``placed`` has one row per month, user and brand. At each level a user is credited to the first
+    brand that they visited in the group, in name order, so a group's parts add up to its visitors.
+    """
+    own_brands = Window.partitionBy("user_id", "visit_month").orderBy(*_HIERARCHY)
+    opens_group = F.row_number().over(own_brands) == 1
+    firsts = {"total_visitors": opens_group}
+    for level in _HIERARCHY:
+        opens_group = opens_group | ~F.lag(level).over(own_brands).eqNullSafe(F.col(level))
+        firsts[f"{level}_visitors"] = opens_group
+    return (
+        placed.withColumns(firsts)
+        .groupBy("visit_month", *_HIERARCHY)
+        .agg(
+            F.sum("count").alias("visits"),
+            *(F.count_if(known("user_id") & F.col(first)).alias(first) for first in firsts),
+        )
+    )
+
+
 def roll_up(visits: DataFrame, brands: DataFrame) -> DataFrame:
     """Monthly visits and exact visitors per brand, market and vertical, and in total.
 
@@ -107,17 +129,18 @@ def roll_up(visits: DataFrame, brands: DataFrame) -> DataFrame:
             F.lit(level).alias("rollup_level"),
             *_HIERARCHY[:depth],
             *(F.lit(None).cast("string").alias(column) for column in _HIERARCHY[depth:]),
+            F.col(f"{level}_visitors").alias("visitors"),
         )
         for depth, level in enumerate(("total", *_HIERARCHY))
     ]
-    # With each user's month in one partition, visitors are told apart at all four levels in
-    # place; grouping sets would shuffle every row four times.
+    placed = attach(visits.groupBy("visit_month", "user_id", "brand").count(), homes, "brand")
+    # Users are counted before rows are repeated for the four levels; a distinct count after that
+    # would hold every user of every group in memory.
     return (
-        attach(visits.groupBy("visit_month", "user_id", "brand").count(), homes, "brand")
-        .repartition("visit_month", "user_id")
-        .select("visit_month", "user_id", "count", F.inline(F.array(*levels)))
+        _count_visitors_once(placed)
+        .select("visit_month", "visits", F.inline(F.array(*levels)))
         .groupBy("visit_month", "rollup_level", *_HIERARCHY)
-        .agg(F.sum("count").alias("visits"), F.count_distinct("user_id").alias("visitors"))
+        .agg(F.sum("visits").alias("visits"), F.sum("visitors").alias("visitors"))
     )
 
 
