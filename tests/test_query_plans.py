@@ -16,11 +16,12 @@ from tests.support import (
     response,
     rows,
     settings,
+    stop,
     visit,
 )
 from visitlens.catalog import all_jobs
 from visitlens.operators.joins import keep_matching, mark_matching, salted_join
-from visitlens.operators.skew import distinct_in_stream
+from visitlens.operators.skew import distinct_in_stream, gather_by_key
 from visitlens.operators.timelines import as_of_join, steps
 from visitlens.sources.stored import StoredTable
 from visitlens.sources.tables import read_table
@@ -113,6 +114,13 @@ def test_rollup_counts_users_before_it_repeats_rows_for_its_levels(tables, plan_
     assert "rollup_level" in after_repeating and "user_id" not in after_repeating
 
 
+def test_funnel_shuffles_ids_once_into_tasks_that_are_not_merged(tables, plan_of):
+    data_dir = tables(raw_visits=[stop(1, "A", "2017-05-01") for _ in range(3)])
+    plan = plan_of("monthly_visit_funnel", data_dir)
+    assert re.findall(r"hashpartitioning\(visit_id.*?\), (\w+)", plan) == ["REPARTITION_BY_NUM"]
+    assert "keys=[visit_id" not in plan
+
+
 def test_first_rows_need_no_full_sort(plan_of):
     plan = plan_of("most_expensive_publisher")
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
@@ -169,6 +177,18 @@ def busiest_task(result) -> int:
     return max(Counter(rows(result.select(F.spark_partition_id()))).values())
 
 
+@pytest.mark.parametrize("growth", [1, 4])
+def test_gathered_tasks_stay_small_as_rows_and_a_hot_key_grow(spark, growth):
+    size = growth * max(60_000, 6000 * spark.sparkContext.defaultParallelism)
+    key = F.when(F.col("id") % 3 > 0, F.xxhash64(F.floor(F.col("id") / 3))).alias("key")
+    facts = spark.range(size).select(key, (F.col("id") % 2).alias("value"))
+    gathered = gather_by_key(facts, "key", "copies", rows_per_task=5000)
+    assert busiest_task(gathered) < 5000
+    assert len(set(rows(gathered.select("key", F.spark_partition_id())))) == size // 3 + 1
+    totals = gathered.groupBy("key", "value").sum("copies")
+    assert rows(totals) == rows(facts.groupBy("key", "value").count())
+
+
 def test_sort_splits_a_survey_whose_responses_are_all_copies(spark, tables):
     copies = [response(7, 1, "Male", "2019-11-01")] * 3000
     data_dir = tables(survey_responses=copies + [copies[0] | {"survey_id": n} for n in range(6000)])

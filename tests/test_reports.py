@@ -342,6 +342,20 @@ def test_funnel_counts_an_id_in_each_month_that_registered_it(spark, tables):
     ]
 
 
+def test_funnel_counts_every_copy_of_a_hot_id_and_the_id_once_a_month(spark, tables):
+    may, june, july = (stop(1, "A", f"2017-0{month}-01", visit_id=1) for month in (5, 6, 7))
+    data_dir = tables(
+        raw_visits=[may] * 14_999 + [june] * 3 + [stop(1, "A", "2017-05-01")],
+        filtered_visits=[may] * 5000 + [july] * 2,
+        visits=[visit(1, "A", "2017-05-01", visit_id=1)] * 4000,
+    )
+    assert rows(rejections.monthly_visit_funnel(spark, data_dir)) == [
+        (day("2017-05-01"), 20_000, 15_000, 5000, 75.0, 2, 1, 1),
+        (day("2017-06-01"), 3, 3, 0, 100.0, 1, 1, 1),
+        (day("2017-07-01"), 2, 0, 2, 0.0, 0, 0, 0),
+    ]
+
+
 @pytest.mark.parametrize("data_dir", ["small_dir", "rough_dir", "crowded_dir"])
 def test_flow_rank_matches_the_exact_solution(spark, request, data_dir):
     data_dir = request.getfixturevalue(data_dir)

@@ -1,5 +1,6 @@
 """Hot keys and piles of copies, where adaptive execution cannot split them."""
 
+import math
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -42,6 +43,21 @@ def is_hot(key: str, hot: Sequence) -> Column:
     return F.when(F.col(key).isNull(), None in hot).otherwise(F.col(key).isin(named))
 
 
+def gather_by_key(rows: DataFrame, key: str, count: str, rows_per_task: int) -> DataFrame:
+    """Bring each key's rows into one partition, with about ``rows_per_task`` rows in each at most.
+
+    Adaptive execution sizes tasks by compressed bytes, and so gives each many millions of narrow
+    rows. Here the rows are counted, and sampled for hot keys, now. The copies of a hot key's row
+    are merged before the shuffle; a new column ``count`` says how many rows each one stands for.
+    """
+    slots = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(slots, math.ceil(rows.count() / rows_per_task))
+    on_hot_key = is_hot(key, hot_keys(rows, key))
+    merged = rows.where(on_hot_key).groupBy(*rows.columns).agg(F.count("*").alias(count))
+    single = rows.where(~on_hot_key).withColumn(count, F.lit(1))
+    return single.unionByName(merged).repartition(tasks, key)
+
+
 def row_salt(rows: DataFrame) -> Column:
     """A number that tells exact copies of a row apart, and that a retried task finds again.
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from visitlens.defaults import AS_OF, RECONCILED_MONTH
 from visitlens.functions.dates import Period, month_of, utc_date
-from visitlens.functions.measures import known, percentage
+from visitlens.functions.measures import known, percentage, sum_if
+from visitlens.operators.skew import gather_by_key
 from visitlens.sources.tables import in_shard, read_table, read_tables
 
 
@@ -39,36 +40,43 @@ def reconcile(raw_visits: DataFrame, filtered_visits: DataFrame, month: date) ->
     )
 
 
-def visit_funnel(raw_visits: DataFrame, filtered_visits: DataFrame, visits: DataFrame) -> DataFrame:
+def visit_funnel(
+    raw_visits: DataFrame,
+    filtered_visits: DataFrame,
+    visits: DataFrame,
+    rows_per_task: int = 2_000_000,
+) -> DataFrame:
     """Per month of delivery: stops by outcome, and where else the registered ids turn up.
 
-    The three tables are stacked and grouped by visit id instead of joined, so copies of an id
-    collapse before the shuffle and never multiply.
+    The three tables are stacked and sorted by visit id instead of joined, so copies of an id never
+    multiply. A task sorts about ``rows_per_task`` rows at most, however large the tables are.
     """
     stops = all_stops(raw_visits, filtered_visits).select("visit_id", "shard_month", "is_rejected")
-    clean = visits.select("visit_id", F.lit(True).alias("is_clean"))
-    same_id = Window.partitionBy("visit_id")
-    is_registered = F.col("registered") > 0
+    stacked = stops.unionByName(visits.select("visit_id"), allowMissingColumns=True)
+    is_rejected = F.col("is_rejected")
+    is_clean = is_rejected.isNull()
+    in_order = Window.partitionBy("visit_id").orderBy("is_rejected", "shard_month")
+    same_id = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_first_copy = F.row_number().over(in_order) == F.rank().over(in_order)
+    registers_id = ~is_rejected & F.col("is_first_copy")
     return (
-        stops.unionByName(clean, allowMissingColumns=True)
-        .groupBy("visit_id", "shard_month")
-        .agg(
-            F.count_if(~F.col("is_rejected")).alias("registered"),
-            F.count_if("is_rejected").alias("rejected"),
-            F.bool_or("is_clean").alias("is_clean"),
+        gather_by_key(stacked, "visit_id", "copies", rows_per_task)
+        .select(
+            "*",
+            is_first_copy.alias("is_first_copy"),
+            F.bool_or(is_rejected).over(same_id).alias("ever_rejected"),
+            F.bool_or(is_clean).over(same_id).alias("ever_clean"),
         )
-        .withColumn("ever_rejected", F.max("rejected").over(same_id) > 0)
-        .withColumn("ever_clean", F.bool_or("is_clean").over(same_id))
         .where(known("shard_month"))
         .groupBy("shard_month")
         .agg(
-            F.sum(F.col("registered") + F.col("rejected")).alias("total_visits"),
-            F.sum("registered").alias("registered_visits"),
-            F.sum("rejected").alias("rejected_visits"),
+            F.sum("copies").alias("total_visits"),
+            sum_if(~is_rejected, "copies").alias("registered_visits"),
+            sum_if(is_rejected, "copies").alias("rejected_visits"),
             percentage("registered_visits", "total_visits").alias("registered_percentage"),
-            F.count_if(is_registered).alias("registered_ids"),
-            F.count_if(is_registered & F.col("ever_rejected")).alias("also_rejected_ids"),
-            F.count_if(is_registered & F.col("ever_clean")).alias("clean_ids"),
+            F.count_if(registers_id).alias("registered_ids"),
+            F.count_if(registers_id & F.col("ever_rejected")).alias("also_rejected_ids"),
+            F.count_if(registers_id & F.col("ever_clean")).alias("clean_ids"),
         )
     )
 
