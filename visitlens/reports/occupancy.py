brand_hourly_occupancy: shuffle an ordinary hour's stays once

Symptom: The report shuffled 772 MB to summarise 56 MB of raw visits.
Evidence: Each stay became about 2.8 arrival and departure rows, which crossed four shuffles (194, 203, 91 and 105 MB); netting them per instant removed under a tenth of the rows.
Fix: Stays cut at the hours are shuffled once by brand and hour, where overlaps are trimmed and heads counted; only hours that a sample shows to be crowded are still netted per instant first, so a stuck clock cannot fill one task.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1290 -> 714 s, shuffle 8.53 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 772 -> 675 MB; at 6 GB of input CPU 6428 -> 2743 s, shuffle 50.82 -> 19.50 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 3.11 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 503 -> 436 MB; with hot keys, at 1 GB of input CPU 1567 -> 603 s, shuffle 7.91 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 772 -> 642 MB.

@@ -1,7 +1,8 @@
 """When brands are busy: who is present in each hour of the week, on the local wall clock.
 
-Stays are cut at the hours and reduced to net arrivals per instant before anything is sorted. A task
-therefore orders only the distinct instants of one hour, however many stays a brand or user has.
+Stays are cut at the hours. The parts of an ordinary hour at a brand are shuffled once, to one task.
+Those of a crowded hour are reduced to net arrivals per instant before anything is sorted, so that a
+task orders only the hour's distinct instants, however many stays a brand or user has in it.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from visitlens.functions.dates import SECONDS_PER_DAY, wall_clock_minute
 from visitlens.functions.measures import known
+from visitlens.operators.skew import hot_keys, is_hot
 from visitlens.plans.current_visits import PRECEDENCE
 from visitlens.sources.tables import read_table
 from visitlens.sources.workspace import checkpointed
@@ -36,54 +38,94 @@ def stays(raw_visits: DataFrame) -> DataFrame:
     )
 
 
-def _running_totals(moves: DataFrame, *key: str) -> DataFrame:
-    """Per key, hour and instant, the net ``change`` and the ``level`` that it leads to."""
-    so_far = Window.partitionBy(*key, "hour").orderBy("instant")
-    return (
-        moves.groupBy(*key, "hour", "instant")
-        .agg(F.sum("change").alias("change"))
-        .withColumn("level", F.sum("change").over(so_far))
+def _cut_at_hours(stays: DataFrame) -> DataFrame:
+    """A stay's part in each ``hour`` that it touches, with times counted from that hour's start."""
+    hours = F.sequence(F.floor(F.col("start") / _HOUR), F.floor((F.col("end") - 1) / _HOUR))
+
+    def within_hour(time: str) -> Column:
+        return F.least(F.greatest(F.col(time) - F.col("hour") * _HOUR, F.lit(0)), F.lit(_HOUR))
+
+    return stays.withColumn("hour", F.explode(hours)).withColumns(
+        {time: within_hour(time) for time in ("start", "end")}
     )
 
 
-def _comings_and_goings(stays: DataFrame) -> DataFrame:
-    """When in each hour a user becomes present (1) or absent (-1). Overlapping stays are one."""
-    hours = F.sequence(F.floor(F.col("start") / _HOUR), F.floor((F.col("end") - 1) / _HOUR))
+def _moves(parts: DataFrame) -> DataFrame:
+    """When each part of a stay starts (1), and when it ends (-1) unless it outlasts the hour."""
 
     def move(time: str, change: int) -> Column:
-        instant = F.least(F.greatest(F.col(time) - F.col("hour") * _HOUR, F.lit(0)), F.lit(_HOUR))
-        return F.struct(instant.alias("instant"), F.lit(change).alias("change"))
+        return F.struct(F.col(time).alias("instant"), F.lit(change).alias("change"))
 
-    moves = stays.withColumn("hour", F.explode(hours)).select(
-        "brand", "user_id", "hour", F.inline(F.array(move("start", 1), move("end", -1)))
-    )
+    both = F.array(move("start", 1), move("end", -1))
+    return parts.select("brand", "user_id", "hour", F.inline(both)).where(F.col("instant") < _HOUR)
+
+
+def _with_level(moves: DataFrame, *key: str) -> DataFrame:
+    """Add the ``level`` of a key's hour once all moves up to and at that instant are made."""
+    so_far = Window.partitionBy(*key, "hour").orderBy("instant")
+    return moves.withColumn("level", F.sum("change").over(so_far))
+
+
+def _running_totals(moves: DataFrame, *key: str) -> DataFrame:
+    """Per key, hour and instant, the net ``change`` and the ``level`` that it leads to."""
+    net = moves.groupBy(*key, "hour", "instant").agg(F.sum("change").alias("change"))
+    return _with_level(net, *key)
+
+
+def _comings_and_goings(parts: DataFrame) -> DataFrame:
+    """When in each hour a user becomes present (1) or absent (-1). Overlapping stays are one."""
     now, before = F.col("level") > 0, F.col("level") > F.col("change")
     return (
-        _running_totals(moves, "brand", "user_id")
+        _running_totals(_moves(parts), "brand", "user_id")
         .where(now != before)
         .select("brand", "user_id", "hour", "instant", F.when(now, 1).otherwise(-1).alias("change"))
     )
 
 
+def _without_overlaps(parts: DataFrame) -> DataFrame:
+    """What each part adds to the time that the user's earlier parts of that hour cover."""
+    by_start = Window.partitionBy("brand", "hour", "user_id").orderBy("start")
+    covered_until = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    trimmed = parts.withColumn("start", F.greatest("start", covered_until))
+    return trimmed.where(F.col("start") < F.col("end"))
+
+
+def _head_counts(parts: DataFrame) -> DataFrame:
+    """Every ``change`` in the number of users present at a brand, and the ``level`` after it."""
+    slotted = parts.withColumn("slot", F.xxhash64("brand", "hour"))
+    is_crowded = is_hot("slot", hot_keys(slotted, "slot"))
+    # Both windows over the ordinary hours are served by this one shuffle.
+    ordinary = slotted.where(~is_crowded).drop("slot").repartition("brand", "hour")
+    return _with_level(_moves(_without_overlaps(ordinary)).drop("user_id"), "brand").unionByName(
+        _running_totals(_comings_and_goings(slotted.where(is_crowded)), "brand")
+    )
+
+
 def hourly_occupancy(raw_visits: DataFrame) -> DataFrame:
     """Per brand, day of the week (1 is Monday) and hour: visitors, time spent and the peak."""
-    moves = checkpointed(_comings_and_goings(stays(raw_visits)))
+    parts = _cut_at_hours(checkpointed(stays(raw_visits)))
     of_week = F.pmod(F.col("hour") + _HOURS_FROM_MONDAY_TO_EPOCH, F.lit(7 * 24)).cast("int")
-    weekday = (of_week / 24 + 1).cast("int")
-    cell = "brand", weekday.alias("day_of_week"), (of_week % 24).alias("hour_of_day")
+    cell = "brand", of_week.alias("of_week")
 
-    visitors = moves.groupBy(*cell).agg(F.count_distinct("user_id").alias("visitors"))
-    # Every hour ends empty, so the time present is the sum of the goings less that of the comings.
-    present = -F.sum(F.col("change").cast("decimal(20,0)") * F.col("instant"))
+    visitors = parts.groupBy(*cell).agg(F.count_distinct("user_id").alias("visitors"))
+    # A coming adds the rest of its hour to the time present, and a going takes the rest away.
+    present = F.sum(F.col("change").cast("decimal(20,0)") * (_HOUR - F.col("instant")))
     crowds = (
-        _running_totals(moves, "brand")
+        _head_counts(parts)
         .groupBy(*cell)
         .agg(
             (present.cast("double") / _SECOND).alias("presence_seconds"),
             F.max("level").alias("peak_visitors"),
         )
     )
-    return visitors.join(crowds, ["brand", "day_of_week", "hour_of_day"])
+    return visitors.join(crowds, ["brand", "of_week"]).select(
+        "brand",
+        (F.col("of_week") / 24 + 1).cast("int").alias("day_of_week"),
+        (F.col("of_week") % 24).alias("hour_of_day"),
+        "visitors",
+        "presence_seconds",
+        "peak_visitors",
+    )
 
 
 def brand_hourly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
