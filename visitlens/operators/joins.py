dormant_user_purge: read each input three times instead of six

Symptom: The purge read 62.0 million rows to clean tables that hold 9.2 million.
Evidence: Listing dormant users, sampling hot users and counting for the account each scanned all eight inputs, and every table was scanned twice to be stored, once for rows with a user and once for the rest.
Fix: One count per table and user now gives the dormant users, the hot users and the input totals, and a table is stored from a single scan joined by its user or else its linking id.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 926 -> 852 s, shuffle 2.94 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 2.37 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3124 -> 2939 s, shuffle 17.30 -> 17.39 GB, spill 0.00 -> 0.00 GB, read 24.32 -> 14.20 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1005 -> 882 s, shuffle 3.01 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 2.34 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -61,11 +61,15 @@ def salted_join(
 
 
 def join_counted(
-    rows: DataFrame, lookup: DataFrame, on: str, count: str, how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, on: str, count: str, how: str = "inner", hot: Sequence = ()
 ) -> DataFrame:
-    """A :func:`salted_join` to a stored lookup whose ``count`` says how many rows have each key."""
+    """A :func:`salted_join` to a stored lookup whose ``count`` says how many rows have each key.
+
+    Pass any ``hot`` keys that the lookup does not count.
+    """
     heaviest = lookup.where(F.col(count) >= MIN_HOT_ROWS).orderBy(F.desc(count)).select(on)
-    return salted_join(rows, lookup, on, how, [key for [key] in heaviest.take(MAX_HOT_KEYS)])
+    counted_hot = [key for [key] in heaviest.take(MAX_HOT_KEYS)]
+    return salted_join(rows, lookup, on, how, [*counted_hot, *hot])
 
 
 def extract_matching(

@@ -14,21 +14,20 @@ MIN_HOT_ROWS = 5000
 _SAMPLED_FRACTION = 0.01
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
+def hot_keys(rows: DataFrame, key: str, count: str | None = None) -> list:
     """The heaviest keys with about ``MIN_HOT_ROWS`` rows or more, at most ``MAX_HOT_KEYS``.
 
     Every other key is then small, or holds at most about a thousandth of the rows. The keys are
     estimated from a sample, so use them to choose between methods that give the same result.
+    Aggregated rows, whose ``count`` says how many rows each stands for, are summed instead.
     """
-    heaviest = (
-        rows.select(key)
-        .sample(_SAMPLED_FRACTION, seed=0)
-        .groupBy(key)
-        .count()
-        .where(F.col("count") >= MIN_HOT_ROWS * _SAMPLED_FRACTION)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-    )
+    if count is None:
+        counted = rows.select(key).sample(_SAMPLED_FRACTION, seed=0).groupBy(key).count()
+        least = MIN_HOT_ROWS * _SAMPLED_FRACTION
+    else:
+        counted = rows.groupBy(key).agg(F.sum(count).alias("count"))
+        least = MIN_HOT_ROWS
+    heaviest = counted.where(F.col("count") >= least).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
     return [row[key] for row in heaviest.collect()]
 
 

@@ -20,7 +20,7 @@ from visitlens.operators.joins import join_counted, mark_matching, salted_join
 from visitlens.operators.skew import hot_keys
 from visitlens.sources.stored import StoredTable
 from visitlens.sources.tables import read_table
-from visitlens.sources.workspace import checkpointed, output_folder
+from visitlens.sources.workspace import checkpointed, materialized, output_folder, scratch_space
 
 IDLE_MONTHS = 6
 
@@ -50,17 +50,31 @@ def _first_of(rows: DataFrame, *columns: str) -> str | None:
     return next((column for column in columns if column in rows.columns), None)
 
 
-def dormant_users(tables: Mapping[str, DataFrame], cutoff: date) -> DataFrame:
-    """The users with no sign of life from the start of a UTC day on."""
+def user_census(tables: Mapping[str, DataFrame], cutoff: date) -> DataFrame:
+    """Per table and user, null too, the ``input_rows`` and the ``recent_rows`` among them.
+
+    A row is recent if it is a sign of life from the start of the UTC day ``cutoff`` on.
+    """
 
     def sightings(name: str, stamp: str | None) -> DataFrame:
         is_recent = utc_date(stamp) >= cutoff if stamp else F.lit(False)
-        return tables[name].where(known("user_id")).select("user_id", is_recent.alias("is_recent"))
+        return tables[name].select(
+            F.lit(name).alias("source_table"), "user_id", is_recent.alias("is_recent")
+        )
 
     return (
         _union(sightings(*sign) for sign in SIGNS_OF_LIFE.items())
+        .groupBy("source_table", "user_id")
+        .agg(F.count("*").alias("input_rows"), F.count_if("is_recent").alias("recent_rows"))
+    )
+
+
+def dormant_users(census: DataFrame) -> DataFrame:
+    """The users of a :func:`user_census` who have no recent row in any table."""
+    return (
+        census.where(known("user_id"))
         .groupBy("user_id")
-        .agg(F.count_if("is_recent").alias("recent_rows"))
+        .agg(F.sum("recent_rows").alias("recent_rows"))
         .where(F.col("recent_rows") == 0)
         .drop("recent_rows")
     )
@@ -82,8 +96,19 @@ def _traceable_ids(
     )
 
 
+def _erased_ids(dormant: DataFrame, traceable: DataFrame, link: str) -> DataFrame:
+    """One row per ``id`` that is a dormant user's, is traced to one, or happens to be both."""
+    users = dormant.select(F.col("user_id").alias("id"), F.lit(True).alias("is_user"))
+    traced = traceable.select(F.col(link).alias("id"), F.lit(True).alias("is_traced"), "count")
+    return (
+        users.unionByName(traced, allowMissingColumns=True)
+        .groupBy("id")
+        .agg(*(F.max(column).alias(column) for column in ("is_user", "is_traced", "count")))
+    )
+
+
 def _purged_tables(
-    tables: Mapping[str, DataFrame], dormant: DataFrame
+    tables: Mapping[str, DataFrame], census: DataFrame, dormant: DataFrame
 ) -> Callable[[str], DataFrame]:
     """Gives a table without dormant users' rows, and without userless rows that an id ties to them.
 
@@ -92,40 +117,42 @@ def _purged_tables(
 
     @cache
     def hot_users() -> list[int]:
-        return hot_keys(_union(rows.select("user_id") for rows in tables.values()), "user_id")
+        return hot_keys(census, "user_id", "input_rows")
 
     @cache
-    def traceable(link: str) -> DataFrame:
-        return checkpointed(_traceable_ids(tables, dormant, hot_users(), link))
+    def erased(link: str) -> DataFrame:
+        traceable = _traceable_ids(tables, dormant, hot_users(), link)
+        return materialized(_erased_ids(dormant, traceable, link))
 
     def purged(name: str) -> DataFrame:
-        named, userless = (tables[name].where(known("user_id") == side) for side in (True, False))
-        if link := _first_of(userless, *_LINKING_IDS):
-            userless = join_counted(userless, traceable(link), link, "count", "left_anti")
-        return salted_join(named, dormant, "user_id", "left_anti", hot_users()).union(userless)
+        rows = tables[name]
+        link = _first_of(rows, *_LINKING_IDS)
+        if link is None:
+            return salted_join(rows, dormant, "user_id", "left_anti", hot_users())
+        # A row is looked up by its user, or else by its linking id, so one scan serves both kinds.
+        keyed = rows.withColumn("id", F.coalesce("user_id", link))
+        marked = join_counted(keyed, erased(link), "id", "count", "left", hot_users())
+        mark = F.when(known("user_id"), F.col("is_user")).otherwise(F.col("is_traced"))
+        return marked.where(mark.isNull()).select(*rows.columns)
 
     return purged
 
 
 def purge_account(
-    tables: Mapping[str, DataFrame], purged: Mapping[str, DataFrame], dormant: DataFrame
+    census: DataFrame, purged: Mapping[str, DataFrame], dormant: DataFrame
 ) -> DataFrame:
     """Per table, the rows and users that were kept and purged, and the ``dormant_rows`` left."""
-
-    def per_user(versions: Mapping[str, DataFrame], count: str) -> DataFrame:
-        tagged = (
-            rows.select(F.lit(name).alias("source_table"), "user_id")
-            for name, rows in versions.items()
-        )
-        return _union(tagged).withColumn(count, F.lit(1))
-
-    every_table = F.explode(F.lit(list(tables))).alias("source_table")
+    stored = _union(
+        rows.select(F.lit(name).alias("source_table"), "user_id", F.lit(1).alias("after"))
+        for name, rows in purged.items()
+    )
+    every_table = F.explode(F.lit(list(purged))).alias("source_table")
+    before = F.coalesce(F.sum("input_rows"), F.lit(0))
     counts = (
-        per_user(tables, "before")
-        .unionByName(per_user(purged, "after"), allowMissingColumns=True)
+        census.unionByName(stored, allowMissingColumns=True)
         .unionByName(dormant.sparkSession.range(1).select(every_table), allowMissingColumns=True)
         .groupBy("source_table", "user_id")
-        .agg(F.count("after").alias("kept"), (F.count("before") - F.count("after")).alias("purged"))
+        .agg(F.count("after").alias("kept"), (before - F.count("after")).alias("purged"))
     )
     return (
         mark_matching(counts, dormant, "user_id", "is_dormant")
@@ -159,21 +186,23 @@ def dormant_user_purge(
     folder, cutoff = output_folder(spark, out_dir), Period.last_full_months(months, as_of).start
     edition = f"{data_dir} idle since {cutoff}"
     tables = {name: read_table(spark, data_dir, name) for name in SIGNS_OF_LIFE}
+    census = checkpointed(user_census(tables, cutoff))
 
     listed = StoredTable(spark, f"{folder}/dormant_users")
     if edition not in listed.labels():
-        listed.replace(dormant_users(tables, cutoff), [edition])
+        listed.replace(dormant_users(census), [edition])
     dormant = listed.read()
 
-    without_dormant, purged = _purged_tables(tables, dormant), {}
-    for name, rows in tables.items():
-        month_column = _first_of(rows, "shard_month", "visit_month")
-        table = StoredTable(spark, f"{folder}/{name}", month_column=month_column)
-        if edition not in table.labels():
-            table.replace(without_dormant(name), [edition])
-        purged[name] = table.read()
+    with scratch_space(spark):
+        without_dormant, purged = _purged_tables(tables, census, dormant), {}
+        for name, rows in tables.items():
+            month_column = _first_of(rows, "shard_month", "visit_month")
+            table = StoredTable(spark, f"{folder}/{name}", month_column=month_column)
+            if edition not in table.labels():
+                table.replace(without_dormant(name), [edition])
+            purged[name] = table.read()
 
-    account = checkpointed(purge_account(tables, purged, dormant))
+    account = checkpointed(purge_account(census, purged, dormant))
     if unclean := account.where(F.col("dormant_rows") > 0).first():
         raise PurgeError(f"{unclean.source_table} keeps {unclean.dormant_rows} dormant users' rows")
     return account.drop("dormant_rows")
