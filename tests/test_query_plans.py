@@ -164,6 +164,15 @@ def test_copies_are_thinned_out_before_a_stream_shuffles_them(spark):
     assert rows(distinct_in_stream(copies)) == [("A",), (None,)]
 
 
+def test_like_rows_reach_the_shuffle_of_a_stream_side_by_side(spark, monkeypatch):
+    brand = F.element_at(F.lit(["B", None, "A"]), (F.col("id") % 3 + 1).cast("int"))
+    copies = spark.range(12, numPartitions=1).select(brand.alias("brand"), F.expr("id % 2 visit"))
+    monkeypatch.setattr(type(copies), "dropDuplicates", lambda thinned: thinned)
+    expected = [(name, visit) for name in ("A", "B", None) for visit in (0, 1)]
+    assert distinct_in_stream(copies).collect() == expected
+    assert distinct_in_stream(copies.where("visit > 1")).collect() == []
+
+
 def test_hot_key_is_split_although_the_lookup_was_grouped_by_it(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000).alias("key")
     facts = spark.range(0, 30_000, numPartitions=8).select(key, F.xxhash64("id").alias("payload"))

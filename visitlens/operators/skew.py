@@ -76,12 +76,15 @@ def distinct_in_stream(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream, once.
 
     Unlike a batch ``distinct``, streaming deduplication does not combine rows before its shuffle,
-    so all copies of a row would go to one task. Here each task thins them out first.
+    so all copies of a row would go to one task. Here each task thins them out first. It also
+    sorts each Arrow batch, since the shuffle compresses better when like rows lie side by side.
+    So put the columns that repeat most first.
     """
+    order = [(column, "ascending") for column in rows.columns]
 
     def thin_out(batches):
         for batch in batches:
             groups = pa.Table.from_batches([batch]).group_by(batch.column_names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
+            yield from groups.aggregate([]).sort_by(order).to_batches()
 
     return rows.mapInArrow(thin_out, rows.schema).dropDuplicates()
