@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from visitlens.operators.updates import upsert, without_keys
 from visitlens.sources import files
 from visitlens.sources.stored import StoredTable
+from visitlens.sources.workspace import checkpointed
 
 BatchSink = Callable[[DataFrame, int], None]
 
@@ -73,20 +74,18 @@ def batch_writer(changes: DataFrame, table: StoredTable, apply: BatchSink) -> Da
 
 
 def computed_once(apply: BatchSink) -> BatchSink:
-    """Cache each batch of a stateful stream, which would otherwise update its state at every use.
+    """Store each batch of a stateful stream, which would otherwise update its state at every use.
 
+    A cache would not do: where a plan uses a batch twice, Spark finds it in the cache only once.
     An empty batch is computed too, since that saves the state, but is not passed on.
     """
 
-    def with_cache(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if batch.count():
-                apply(batch, batch_id)
-        finally:
-            batch.unpersist()
+    def with_checkpoint(batch: DataFrame, batch_id: int) -> None:
+        computed = checkpointed(batch)
+        if not computed.isEmpty():
+            apply(computed, batch_id)
 
-    return with_cache
+    return with_checkpoint
 
 
 def input_log(table: StoredTable) -> StoredTable:
